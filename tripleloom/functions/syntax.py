@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripleloom.functions import strings
+from tripleloom.functions import strings, terms
 from tripleloom.model import BLANK, BLANK_PREFIX, IRI
 from tripleloom.vocabulary import XSD
 
@@ -34,6 +34,34 @@ def string_body(quote: str) -> str:
     return rf"(?:[^{quote}\\\n\r]++|{STRING_ESCAPE})*+"
 
 
+# The terminals that only Turtle has.
+_LOCAL_ESCAPE = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%]"
+_NAME_REST = rf"(?:\.*+[{NAME_CHARACTERS}]++)*+"
+_LOCAL_NAME = (
+    rf"(?:[{NAME_LETTERS}_:0-9]|{_LOCAL_ESCAPE})"
+    rf"(?:\.*+(?:[{NAME_CHARACTERS}:]++|{_LOCAL_ESCAPE}))*+"
+)
+_TERMINALS = (
+    rf"<{IRI_BODY}>",
+    r"[;,\[\]()]|\^\^",
+    *(rf"{q * 3}(?:{q}{{0,2}}+(?:[^{q}\\]++|{STRING_ESCAPE}))*+{q * 3}" for q in "\"'"),
+    *(q + string_body(q) + q for q in "\"'"),
+    rf"(?:[{NAME_LETTERS}]{_NAME_REST})?:(?:{_LOCAL_NAME})?",
+    rf"_:[{NAME_LETTERS}_0-9]{_NAME_REST}",
+    r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)",
+    rf"\.|@{terms.LANGUAGE_TAG}",
+    r"(?:a|true|false|(?i:prefix|base))(?![A-Za-z])",
+)
+# Skips white space and comments, then takes a token. Failing that, it takes all the rest of the
+# text outside the group, which gives one last, empty token.
+_TOKEN = r"\G(?:[ \t\r\n]++|#[^\r\n]*+)*+(?:({})|[\s\S]++)".format("|".join(_TERMINALS))
+
+
+def turtle_tokens(text: Column) -> Column:
+    """The tokens of a Turtle text. If it cannot be read to its end, the last token is empty."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+
+
 def is_absolute_iri(text: Column) -> Column:
     """Whether the text has a scheme and only characters that may stand between ``<`` and ``>``."""
     return text.rlike(rf"\A{SCHEME}{IRI_CHARACTER}*+\z")

@@ -86,10 +86,10 @@ def group_concat(
     )
 
     def join_in_order(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
-        in_order = "sort_array(collect_list(struct(sample, joined, distinct_joined))) AS _parts"
+        bound_part = F.expr("if(sample IS NULL, NULL, struct(sample, joined, distinct_joined))")
         return (
             parts.groupBy(*groups)
-            .agg(F.expr(in_order))
+            .agg(F.sort_array(F.collect_list(bound_part)).alias("_parts"))
             .select(
                 *keys,
                 F.array_join("_parts.joined", separator).alias("joined"),

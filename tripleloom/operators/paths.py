@@ -17,7 +17,7 @@ from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import Snapshot, snapshot
 
-_STEPS_PER_PASS = 3
+_STEPS_PER_SHORTCUT = 5
 _SHORTCUT_GROWTH = 4
 
 
@@ -70,20 +70,21 @@ def closure(path: DataFrame) -> DataFrame:
     Each pass doubles the length covered, by extending only the pairs that are exactly that far
     apart. The result can be quadratic in the graph; use :func:`reachable` if the starts are known.
     """
-    pairs = snapshot(path.selectExpr("source", "target", "1L AS hops"), longest=F.max("hops"))
+    pairs, covered = path.selectExpr("source", "target", "1L AS hops"), 1
     for loop_pass in count(1):
-        covered = 2 ** (loop_pass - 1)
-        if pairs.metrics["longest"] != covered:
-            return pairs.frame
-        farthest = pairs.join_side().where(f"hops = {covered}")
-        extended = pairs.frame.unionByName(_chain(farthest, pairs.frame, "hops", "+"))
-        shortest = extended.groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
-        pairs = snapshot(shortest, loop_pass, longest=F.max("hops"))
+        is_farthest = F.expr(f"hops = {covered}")
+        stored = snapshot(pairs, loop_pass, farthest=F.count_if(is_farthest))
+        if not stored.metrics["farthest"]:
+            return stored.frame
+        farthest = stored.part(stored.frame.where(is_farthest), stored.metrics["farthest"])
+        extended = stored.frame.unionByName(_chain(farthest.join_side(), stored.frame, "hops", "+"))
+        pairs = extended.groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
+        covered *= 2
 
 
 def zero_or_one(seeds: DataFrame, path: DataFrame) -> DataFrame:
     """Each node of the one-column frame ``seeds``, paired with itself and its direct targets."""
-    starts = seeds.toDF("source").dropna().distinct()
+    starts = _starts(seeds)
     direct = equi_join(path.select("source", "target"), starts, ["source"], "left_semi")
     return starts.selectExpr("source", "source AS target").unionByName(direct).distinct()
 
@@ -96,46 +97,66 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
     that lengthen with every pass, so their passes grow with the logarithm of their length.
     """
     edges = snapshot(path.where("source != target").selectExpr("source", "target", "1L AS hops"))
-    reached = (
-        seeds.toDF("source")
-        .dropna()
-        .distinct()
-        .selectExpr("source", "source AS target", "0L AS hops", "true AS open")
+    reached = frontier = _starts(seeds).selectExpr(
+        "source", "source AS target", "0L AS hops", "true AS open"
     )
-    moves, shortcuts = edges, None
+    moves, shortcuts, steps = edges, _sole_exits(edges), 0
     for loop_pass in count(1):
-        for _ in range(_STEPS_PER_PASS):
-            reached = _advance(reached, moves.join_side())
+        if moves.is_small():
+            for _ in range(_STEPS_PER_SHORTCUT):
+                reached = _extend_in_place(reached, moves.join_side())
+            steps += _STEPS_PER_SHORTCUT
+        else:
+            reached = _extend_frontier(reached, frontier, moves.frame)
+            steps += 1
         stored = snapshot(reached, loop_pass, open=F.count_if("open"))
         reached = stored.frame
         if not stored.metrics["open"]:
             return reached.drop("open")
-        chains_remain = shortcuts is None or shortcuts.rows > 0
-        if chains_remain and _SHORTCUT_GROWTH**loop_pass <= edges.rows:
-            shortcuts = _longer_shortcuts(shortcuts or _sole_exits(edges), loop_pass)
+        frontier = stored.part(reached.where("open"), stored.metrics["open"]).join_side()
+
+        level, steps_since = divmod(steps, _STEPS_PER_SHORTCUT)
+        if steps_since == 0 and shortcuts.rows and _SHORTCUT_GROWTH**level <= edges.rows:
+            shortcuts = _longer_shortcuts(shortcuts, level)
             moves = moves.union(shortcuts)
 
 
-def _advance(reached: DataFrame, moves: DataFrame) -> DataFrame:
-    # The lowest bit of a rank marks a new offer, so at equal hops a known pair stays closed.
-    offers = _chain(reached.where("open"), moves, "hops", "+")
-    ranked = reached.selectExpr("source", "target", "hops * 2 AS rank").unionByName(
-        offers.selectExpr("source", "target", "hops * 2 + 1 AS rank")
+def _starts(seeds: DataFrame) -> DataFrame:
+    return seeds.toDF("source").dropna().distinct()
+
+
+def _extend_frontier(reached: DataFrame, frontier: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step over many moves. Only the open pairs are joined, and a hub's moves can be split."""
+    offers = _chain(frontier, moves, "hops", "+").selectExpr("*", "true AS open")
+    return _shortest(reached.withColumn("open", F.lit(False)).unionByName(offers))
+
+
+def _extend_in_place(reached: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step over broadcast moves. It reads the pairs once, so several steps fit in one job."""
+    leaving = moves.selectExpr("source AS middle", "target AS next", "hops AS more")
+    both = reached.join(leaving, F.expr("open AND target = middle"), "left").selectExpr(
+        "source", "stack(2, target, hops, false, next, hops + more, true) AS (target, hops, open)"
     )
-    best = ranked.groupBy("source", "target").agg(F.expr("min(rank) AS rank"))
+    return _shortest(both.where("target IS NOT NULL"))
+
+
+def _shortest(pairs: DataFrame) -> DataFrame:
+    """The fewest hops of each pair. Being open is the lowest bit, so a tie leaves a pair closed."""
+    best = pairs.groupBy("source", "target").agg(F.expr("min(hops * 2 + int(open)) AS rank"))
     return best.selectExpr("source", "target", "rank DIV 2 AS hops", "rank % 2 = 1 AS open")
 
 
 def _sole_exits(edges: Snapshot) -> Snapshot:
     exits = edges.frame.groupBy("source").agg(
-        F.expr("min(target) AS target"), F.expr("count(*) AS hops")
+        F.expr("min(target) AS target"), F.expr("count(*) AS exits")
     )
-    return edges.narrowed(exits.where("hops = 1"))
+    sole = exits.where("exits = 1").selectExpr("source", "target", "1L AS hops")
+    return edges.part(sole, edges.rows)
 
 
-def _longer_shortcuts(shortcuts: Snapshot, loop_pass: int) -> Snapshot:
+def _longer_shortcuts(shortcuts: Snapshot, level: int) -> Snapshot:
     """A node has at most one shortcut of each length, so chaining them never multiplies rows."""
     longer = shortcuts.frame
     for _ in range(_SHORTCUT_GROWTH - 1):
         longer = _chain(longer, shortcuts.join_side(), "hops", "+")
-    return snapshot(longer.where("source != target"), loop_pass)
+    return snapshot(longer.where("source != target"), level)

@@ -1,18 +1,15 @@
 """Turn fetched RSS and Atom documents into title triples, in batch or as a stream."""
 
-from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.frames import arrow_schema
 from tripleloom.functions import terms
 from tripleloom.sources.records import triples_from_records
-from tripleloom.workers import ship_with_tasks
+from tripleloom.workers import Rows, map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -47,7 +44,7 @@ def _atom_link(entry: Element) -> str:
     return next((link.get("href", "") for link in pages), "").strip(_WHITE_SPACE)
 
 
-def _read_feed(content: str | None, max_entries: int) -> dict:
+def _read_feed(content: str | None, max_entries: int | None) -> dict:
     nothing = {"entries": 0, "taken": []}
     if content is None:
         return nothing | {"format": "missing", "fault": "The fetch failed"}
@@ -65,20 +62,16 @@ def _read_feed(content: str | None, max_entries: int) -> dict:
     return {"format": kind, "entries": len(entries), "taken": taken}
 
 
-def _read_feeds(
-    batches: Iterator[pa.RecordBatch], max_entries: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fetches = batch.to_pylist()
-        contents = {fetch["content"] for fetch in fetches}
-        feeds = {content: _read_feed(content, max_entries) for content in contents}
-        yield pa.RecordBatch.from_pylist([f | feeds[f["content"]] for f in fetches], schema)
+def _read_feeds(fetches: Rows, max_entries: int | None) -> Rows:
+    # A feed often comes back unchanged.
+    read = lru_cache(maxsize=64)(_read_feed)
+    return (fetch | read(fetch["content"], max_entries) for fetch in fetches)
 
 
 def parse_fetches(fetches: DataFrame, max_entries: int | None = DEFAULT_MAX_ENTRIES) -> DataFrame:
     """Each fetch's ``format``, number of ``entries``, the first ones ``taken`` and any ``fault``."""
-    read = partial(_read_feeds, max_entries=max_entries, schema=arrow_schema(_PARSED_SCHEMA))
-    return fetches.select("fetch_id", "url", "content").mapInArrow(read, _PARSED_SCHEMA)
+    read = partial(_read_feeds, max_entries=max_entries)
+    return map_rows(fetches.select("fetch_id", "url", "content"), read, _PARSED_SCHEMA)
 
 
 def offered_entries(parsed: DataFrame) -> DataFrame:

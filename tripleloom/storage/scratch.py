@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -69,20 +69,30 @@ class Snapshot:
     frame: DataFrame
     rows: int
     size: int
-    metrics: dict[str, Any]
+    widest_row: int
+    metrics: dict[str, Any] = field(default_factory=dict)
 
-    def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast only if their measured size is within Spark's limit."""
+    def is_small(self) -> bool:
+        """Whether the measured size is within the session's limit for broadcasts."""
         limit = size_setting(self.frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        return F.broadcast(self.frame) if self.size <= limit else self.frame
+        return self.size <= limit
 
-    def union(self, other: Snapshot) -> Snapshot:
-        frame = self.frame.unionByName(other.frame)
-        return Snapshot(frame, self.rows + other.rows, self.size + other.size, {})
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast only if they are small."""
+        return F.broadcast(self.frame) if self.is_small() else self.frame
 
-    def narrowed(self, subset: DataFrame) -> Snapshot:
-        """Some of the rows, for which the measured size remains an upper bound."""
-        return Snapshot(subset, self.rows, self.size, {})
+    def part(self, subset: DataFrame, most_rows: int) -> Snapshot:
+        """Some of the rows, with an upper bound on their size."""
+        size = min(self.size, most_rows * self.widest_row)
+        return Snapshot(subset, most_rows, size, self.widest_row)
+
+    def union(self, other: Snapshot) -> Snapshot:
+        return Snapshot(
+            self.frame.unionByName(other.frame),
+            self.rows + other.rows,
+            self.size + other.size,
+            max(self.widest_row, other.widest_row),
+        )
 
 
 def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapshot:
@@ -98,6 +108,7 @@ def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapsho
         observation,
         F.expr("count(*) AS rows"),
         F.expr(f"coalesce(sum({row_size}), 0) AS size"),
+        F.expr(f"coalesce(max({row_size}), 0) AS widest_row"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     if loop_pass and loop_pass % _PASSES_BETWEEN_TABLES == 0:
@@ -107,4 +118,5 @@ def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapsho
     else:
         stored = checkpointed(observed)
     measured = observation.get
-    return Snapshot(stored, measured.pop("rows"), measured.pop("size"), measured)
+    sizes = [measured.pop(name) for name in ("rows", "size", "widest_row")]
+    return Snapshot(stored, *sizes, measured)

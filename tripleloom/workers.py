@@ -1,10 +1,20 @@
 """Support for the few steps that run Python on executors."""
 
-from __future__ import annotations
-
 import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tripleloom.frames import arrow_schema
+
+Rows = Iterator[dict]
+
+# Rows grow tenfold and more as Python objects, so only this much of a batch is unpacked at a time.
+_UNPACKED_BYTES = 2 * 1024**2
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -14,3 +24,31 @@ def ship_with_tasks(module_name: str) -> None:
     modules of the package, but not their functions or classes.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
+def map_rows(frame: DataFrame, step: Callable[[Rows], Rows], schema: StructType | str) -> DataFrame:
+    """Stream each partition, in Arrow batches, through a generator that gives one row for each row."""
+    return frame.mapInArrow(partial(_in_batches, step=step, schema=arrow_schema(schema)), schema)
+
+
+def _in_batches(
+    batches: Iterator[pa.RecordBatch], step: Callable[[Rows], Rows], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    unpacked = []
+
+    def unpack() -> Rows:
+        for batch in batches:
+            size = max(1, batch.num_rows * _UNPACKED_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, size):
+                unpacked[:] = batch.slice(start, size).to_pylist()
+                yield from unpacked
+
+    results = []
+    for result in step(unpack()):
+        results.append(result)
+        if len(results) == len(unpacked):
+            yield pa.RecordBatch.from_pylist(results, schema)
+            results = []
