@@ -80,6 +80,16 @@ def test_export_feed_graph(spark, data_dir):
     assert bag(exporting.export_feed_graph(spark, data_dir)) == bag(expected)
 
 
+def test_audit_exports(spark, data_dir):
+    def is_writable(s, p, o, kind, datatype, _):
+        iris = [p] + [s] * (not s.startswith("_:")) + {1: [], 2: [o], 3: [datatype]}[kind]
+        return all(map(brute_force.is_absolute_iri, iris))
+
+    writable = sum(is_writable(*row) for row in brute_force.triples(data_dir))
+    expected = [(syntax, writable, writable, 0, 0) for syntax in ("turtle", "ntriples") if writable]
+    assert bag(exporting.audit_exports(spark, data_dir)) == bag(expected)
+
+
 def test_text_token_counts(spark, data_dir):
     documents = table_rows(data_dir, "documents")
     expected = [(row["doc_id"], brute_force.tokens(row["text"])) for row in documents]
@@ -98,12 +108,22 @@ def test_request_token_usage(spark, data_dir):
     assert bag(tokens.request_token_usage(spark, data_dir)) == bag(expected)
 
 
+def token_totals(data_dir, key):
+    group_of = {row["request_id"]: row[key] for row in table_rows(data_dir, "prompt_requests")}
+    groups = defaultdict(list)
+    for request, _, used, made in brute_force.request_tokens(data_dir):
+        counts = (1, 0, used, made, used + made) if used <= 10_000 else (1, 1, 0, 0, 0)
+        groups[group_of[request]].append(counts)
+    return bag((group, *map(sum, zip(*rows))) for group, rows in groups.items())
+
+
 def test_stream_session_tokens(spark, data_dir):
-    sessions = defaultdict(list)
-    for _, session, used, made in brute_force.request_tokens(data_dir):
-        sessions[session].append((1, 0, used, made, used + made) if used <= 10_000 else (1, 1, 0, 0, 0))
-    expected = [(session, *map(sum, zip(*rows))) for session, rows in sessions.items()]
-    assert bag(streams.stream_session_tokens(spark, data_dir)) == bag(expected)
+    expected = token_totals(data_dir, "session_id")
+    assert bag(streams.stream_session_tokens(spark, data_dir)) == expected
+
+
+def test_endpoint_token_usage(spark, data_dir):
+    assert bag(tokens.endpoint_token_usage(spark, data_dir)) == token_totals(data_dir, "endpoint")
 
 
 def test_term_casts(spark, data_dir):

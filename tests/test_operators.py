@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import EX, bag, graph_of, triple, typed
-from tripleloom import OWL, RDF, RDFS, Literal
+from tripleloom import OWL, RDF, RDFS, TRIPLE_COLUMNS, Literal
 from tripleloom.frames import small_table
 from tripleloom.functions import values
 from tripleloom.operators import (
@@ -84,6 +84,11 @@ def test_structure(people):
     assert paths.closure(paths.step(people, EX.knows)).count() == 10
 
 
+def test_an_orphan_with_very_many_triples(spark):
+    hub = spark.range(25_001).selectExpr("'hub'", "'p'", "string(id)", "2Y", "''", "''")
+    assert bag(structure.orphans(hub.toDF(*TRIPLE_COLUMNS), None)) == {("hub",): 25_001}
+
+
 def test_relationships_of_one_subject(people):
     expected = [(EX.b, EX.age, typed("9", "integer")), (EX.b, EX.knows, EX.a)]
     assert bag(traversal.relationships(people, EX.b, 2)) == bag(triple(*t) for t in expected)

@@ -139,9 +139,9 @@ def test_searches_write_their_lines_and_their_refusals(spark, untidy_dir, tmp_pa
 
 
 def test_requests_are_written_to_either_side_of_the_limit(spark, untidy_dir, tmp_path):
-    judged = tokens.request_token_budget(spark, untidy_dir, str(tmp_path), max_tokens=2)
+    measured = tokens.request_token_budget(spark, untidy_dir, str(tmp_path), max_tokens=2)
     accepted, rejected = (written_rows(tmp_path / f"{x}_requests") for x in ("accepted", "rejected"))
-    assert len(accepted) + len(rejected) == judged.count()
+    assert len(accepted) + len(rejected) == measured.count()
     assert max(row["input_tokens"] for row in accepted) == 2
     assert all(row["input_tokens"] > row["max_tokens"] == 2 for row in rejected)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import EX, bag, graph_of, triple
 from tripleloom import Literal
-from tripleloom.storage import graphs, scratch
+from tripleloom.storage import scratch
 from tripleloom.storage.outputs import Outputs
 
 
@@ -32,9 +32,9 @@ def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     assert (tmp_path / "numbers/notes.txt").read_text() == "keep me"
 
 
-@pytest.mark.parametrize("broadcast_up_to", [0, graphs.MAX_BROADCAST_TRIPLES])
+@pytest.mark.parametrize("broadcast_up_to", [0, scratch.MAX_BROADCAST_HASHES])
 def test_merging_adds_only_what_is_missing(spark, tmp_path, monkeypatch, broadcast_up_to):
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_TRIPLES", broadcast_up_to)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_HASHES", broadcast_up_to)
     old, tagged, node = ((EX.s, EX.p, o) for o in (Literal(EX.o), Literal(EX.o, lang="en"), EX.o))
     stored = Outputs(spark, tmp_path).graph()
     assert stored.replace(graph_of(spark, [old, old])) == 1

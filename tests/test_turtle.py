@@ -239,13 +239,15 @@ def test_small_and_large_files_load_together(spark, tmp_path):
 def test_any_text_survives_export(spark, texts):
     literals = [*map(Literal, texts), *(t for t in TEXTS if " " not in t.datatype)]
     graph = graph_of(spark, [(s, EX.p, o) for s in (EX.s, "_:b") for o in [*literals, "_:b", EX.o]])
-    assert bag(rdf.write_turtle(graph, Outputs(spark).folder("turtle"))) == bag(graph.distinct())
+    written = rdf.write_turtle(graph, *map(Outputs(spark).folder, ["turtle", "unwritable"]))
+    assert bag(written) == bag(graph.distinct())
 
 
 def test_a_large_subject_takes_several_blocks_and_each_file_is_valid(spark, as_if_large, tmp_path):
     statements = [(EX.hub, EX.p, EX[f"o{n}"]) for n in range(600)] * 2
     graph = graph_of(spark, [*statements, (EX.small, EX.p, EX.a), (EX.small, EX.q, EX.b)])
-    written = rdf.write_turtle(graph, Outputs(spark, tmp_path).folder("turtle"), block_bytes=2000)
+    folders = map(Outputs(spark, tmp_path).folder, ["turtle", "unwritable"])
+    written = rdf.write_turtle(graph, *folders, block_bytes=2000)
     assert bag(written) == bag(graph.distinct())
 
     files = written_files(tmp_path / "turtle")

@@ -1,70 +1,26 @@
-"""How Turtle and N-Triples spell terms: their shared terminals, and writing and reading them."""
+"""Write and read terms as Turtle and N-Triples spell them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripleloom.functions import strings, terms
+from tripleloom.functions import strings
+from tripleloom.grammar import ABSOLUTE_IRI, CONTROL_ESCAPES, STRING_ESCAPE, TURTLE_TOKEN
 from tripleloom.model import BLANK, BLANK_PREFIX, IRI
 from tripleloom.vocabulary import XSD
 
-# Terminals of the RDF 1.1 grammars, as Java regular expressions. All loops are possessive, so that
-# matching is linear and needs no stack, however long a text is.
-SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-IRI_CHARACTER = r"""[^\x00-\x20<>"{}|^`\\]"""
-CODE_POINT_ESCAPE = (
-    r"\\(?:(?:u|U0000)(?![dD][89a-fA-F])|U00(?:0[1-9a-fA-F]|10))[0-9a-fA-F]{4}"
-)
-STRING_ESCAPE = rf"""\\[tbnrf"'\\]|{CODE_POINT_ESCAPE}"""
-IRI_BODY = rf"(?:{IRI_CHARACTER}++|{CODE_POINT_ESCAPE})*+"
-NAME_LETTERS = (
-    r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D"
-    r"\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
-)
-NAME_CHARACTERS = rf"{NAME_LETTERS}_\-0-9\u00B7\u0300-\u036F\u203F-\u2040"
-
-# What a backslash and one letter stand for. Any other escaped character stands for itself.
-CONTROL_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f"}
 _WRITTEN_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
 
 
-def string_body(quote: str) -> str:
-    """What may stand between the quotes of a one-line string."""
-    return rf"(?:[^{quote}\\\n\r]++|{STRING_ESCAPE})*+"
-
-
-# The terminals that only Turtle has.
-_LOCAL_ESCAPE = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%]"
-_NAME_REST = rf"(?:\.*+[{NAME_CHARACTERS}]++)*+"
-_LOCAL_NAME = (
-    rf"(?:[{NAME_LETTERS}_:0-9]|{_LOCAL_ESCAPE})"
-    rf"(?:\.*+(?:[{NAME_CHARACTERS}:]++|{_LOCAL_ESCAPE}))*+"
-)
-_TERMINALS = (
-    rf"<{IRI_BODY}>",
-    r"[;,\[\]()]|\^\^",
-    *(rf"{q * 3}(?:{q}{{0,2}}+(?:[^{q}\\]++|{STRING_ESCAPE}))*+{q * 3}" for q in "\"'"),
-    *(q + string_body(q) + q for q in "\"'"),
-    rf"(?:[{NAME_LETTERS}]{_NAME_REST})?:(?:{_LOCAL_NAME})?",
-    rf"_:[{NAME_LETTERS}_0-9]{_NAME_REST}",
-    r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++|[0-9]*+\.[0-9]++|[0-9]++)",
-    rf"\.|@{terms.LANGUAGE_TAG}",
-    r"(?:a|true|false|(?i:prefix|base))(?![A-Za-z])",
-)
-# Skips white space and comments, then takes a token. Failing that, it takes all the rest of the
-# text outside the group, which gives one last, empty token.
-_TOKEN = r"\G(?:[ \t\r\n]++|#[^\r\n]*+)*+(?:({})|[\s\S]++)".format("|".join(_TERMINALS))
-
-
 def turtle_tokens(text: Column) -> Column:
     """The tokens of a Turtle text. If it cannot be read to its end, the last token is empty."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+    return F.regexp_extract_all(text, F.lit(TURTLE_TOKEN), 1)
 
 
 def is_absolute_iri(text: Column) -> Column:
     """Whether the text has a scheme and only characters that may stand between ``<`` and ``>``."""
-    return text.rlike(rf"\A{SCHEME}{IRI_CHARACTER}*+\z")
+    return text.rlike(ABSOLUTE_IRI)
 
 
 def is_writable() -> Column:

@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripleloom.grammar import LANGUAGE_TAG
 from tripleloom.model import (
     BLANK,
     BLANK_PREFIX,
@@ -19,8 +20,6 @@ from tripleloom.model import (
 )
 from tripleloom.vocabulary import RDF, XSD
 
-LANGUAGE_TAG = r"[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
-
 
 def _term(
     text: Column | str, kind: Column | int, datatype: Column | str = "", lang: Column | str = ""

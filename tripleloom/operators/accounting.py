@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tripleloom.functions.tokens import token_count
 
 DEFAULT_MAX_TOKENS = 10_000
+TOKEN_COLUMNS = ("input_tokens", "output_tokens", "total_tokens")
+USAGE_COLUMNS = ("accepted", *TOKEN_COLUMNS)
 
 
 def with_budget(requests: DataFrame, max_tokens: int = DEFAULT_MAX_TOKENS) -> DataFrame:
@@ -42,8 +44,5 @@ def usage_totals(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
     return usage.groupBy(*keys).agg(
         F.expr("count(*) AS requests"),
         F.expr("count_if(NOT accepted) AS rejected"),
-        *(
-            F.expr(f"sum(if(accepted, {name}, 0)) AS {name}")
-            for name in ("input_tokens", "output_tokens", "total_tokens")
-        ),
+        *(F.expr(f"sum(if(accepted, {name}, 0)) AS {name}") for name in TOKEN_COLUMNS),
     )

@@ -8,11 +8,14 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.operators.joins import with_labels
+from tripleloom.functions import terms
+from tripleloom.operators.labels import look_up_labels, with_labels
 from tripleloom.operators.ordering import DEFAULT_LIMIT, capped, top_k
 from tripleloom.operators.patterns import instances, links, match
+from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import texts
 from tripleloom.operators.statistics import predicate_frequencies
+from tripleloom.storage.scratch import snapshot
 from tripleloom.vocabulary import OWL, RDF, RDFS
 
 # The classes whose instances make up a schema, with the short names that listings show.
@@ -38,14 +41,17 @@ def schema_elements(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> Data
     return top_k(declared, ["type", "entity"], limit)
 
 
+def _labelled_classes(graph: DataFrame) -> DataFrame:
+    return look_up_labels(match(graph, None, RDF.type, "?class"), graph, "class")
+
+
 def classes_in_use(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """Every ``class`` that has an instance, with its labels."""
-    labelled = with_labels(match(graph, None, RDF.type, "?class"), graph, "class")
-    return capped(texts(labelled).distinct(), limit)
+    return capped(texts(_labelled_classes(graph)).distinct(), limit)
 
 
 def _declared_properties(graph: DataFrame, kind: str, limit: int | None) -> DataFrame:
-    return capped(with_labels(instances(graph, "?property", kind), graph, "property"), limit)
+    return capped(look_up_labels(instances(graph, "?property", kind), graph, "property"), limit)
 
 
 def object_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
@@ -60,17 +66,21 @@ def data_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> Data
 
 def used_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """Every ``property`` that some triple uses, declared or not, with its labels."""
-    return capped(with_labels(match(graph, None, "?property", None), graph, "property"), limit)
+    return capped(look_up_labels(match(graph, None, "?property", None), graph, "property"), limit)
 
 
 def typed_entities(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """Every ``entity`` and ``class`` of it, with each combination of their labels."""
-    typings = match(graph, "?entity", RDF.type, "?class")
-    # Different class terms can have one text, so rows are made distinct once that is all they show.
-    classes = texts(with_labels(typings, graph, "class", "class_label", "class_lang")).distinct()
-    entities = with_labels(classes, graph, "entity", "entity_label", "entity_lang")
-    columns = "entity", "entity_label", "entity_lang", "class", "class_label", "class_lang"
-    return capped(entities.select(*columns), limit)
+    classes = snapshot(_labelled_classes(graph).toDF("class", "class_label", "class_lang"))
+    typings = graph.where(F.col("p") == RDF.type).select(
+        F.col("s").alias("entity"), terms.object_term().alias("class")
+    )
+    # Different class terms can have one text, so repeats are removed once that is all they show.
+    typed = texts(equi_join(typings, classes.join_side(), ["class"])).distinct()
+    entities = with_labels(typed, graph, "entity").selectExpr(
+        "entity", "label AS entity_label", "label_lang AS entity_lang", *classes.frame.columns
+    )
+    return capped(entities, limit)
 
 
 def schema_usage(graph: DataFrame) -> DataFrame:

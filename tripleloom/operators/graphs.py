@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,15 @@ def _relabelled(graph: DataFrame, scope: str) -> DataFrame:
     return graph.withColumns({"s": scoped("s"), "o": obj})
 
 
+def occurrences(graphs: Mapping[str, DataFrame]) -> DataFrame:
+    """Each triple of any of the graphs, with a column per graph that counts its rows there."""
+    named = (
+        graph.select(*TRIPLE_COLUMNS, F.lit(name).alias("_graph")) for name, graph in graphs.items()
+    )
+    counts = (F.count_if(F.col("_graph") == name).alias(name) for name in graphs)
+    return reduce(DataFrame.union, named).groupBy(*TRIPLE_COLUMNS).agg(*counts)
+
+
 def preview(graph: DataFrame, limit: int = DEFAULT_LIMIT, by: str | None = None) -> DataFrame:
     """The first ``limit`` triples with their ``position``, of the graph or of each value of ``by``."""
     if by is None:

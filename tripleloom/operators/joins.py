@@ -19,14 +19,12 @@ from tripleloom.functions import terms
 from tripleloom.model import Constant
 from tripleloom.operators.routing import ROUTE, equi_join, routed
 from tripleloom.operators.solutions import (
-    as_node,
     as_term,
     constant_table,
     holds_nodes,
     holds_terms,
     may_be_unbound,
 )
-from tripleloom.vocabulary import RDFS
 
 # The ways in which two solutions can be compatible in one variable. Exactly one applies to a pair.
 _BOTH_BOUND, _LEFT_UNBOUND, _ONLY_RIGHT_UNBOUND = 0, 1, 2
@@ -240,20 +238,3 @@ def federated_join(*groups: DataFrame) -> DataFrame:
         return group.where(reduce(operator.and_, tests, F.lit(True)))
 
     return join(*map(portable, groups))
-
-
-def with_labels(
-    solutions: DataFrame,
-    graph: DataFrame,
-    variable: str,
-    label: str = "label",
-    lang: str = "label_lang",
-) -> DataFrame:
-    """One row for each distinct text and tag among a node's labels; nulls if it has none."""
-    labels = (
-        graph.where(F.col("p") == RDFS.label)
-        .selectExpr("s AS _labelled", f"o AS `{label}`", f"o_lang AS `{lang}`")
-        .distinct()
-    )
-    keyed = solutions.withColumn("_labelled", as_node(solutions, variable))
-    return equi_join(keyed, labels, ["_labelled"], "left").drop("_labelled")

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleloom.functions import values
-from tripleloom.model import BLANK_PREFIX
-from tripleloom.operators.solutions import holds_nodes, holds_terms
+from tripleloom.operators.solutions import as_term
 from tripleloom.storage.scratch import checkpointed
 
 DEFAULT_LIMIT = 100
@@ -22,25 +21,23 @@ _INDEX_BITS = 33
 Order = Sequence[Column | str]
 
 
-def term_order(solutions: DataFrame, *keys: str) -> list[Column]:
-    """Sort columns that order variables as terms; ``"-name"`` sorts descending.
+def order_by(solutions: DataFrame, *keys: str | Column, with_position: bool = False) -> DataFrame:
+    """Sort by variables in the order of :func:`tripleloom.functions.values.sort_key`.
 
-    See :func:`tripleloom.functions.values.sort_key` for the order.
+    ``"-name"`` sorts descending, and a Column is used as it is.
     """
-    order = []
+    keyed, order = solutions, []
     for key in keys:
-        name = key.removeprefix("-")
-        parts = [F.col(name)]
-        if holds_terms(solutions, name):
-            parts = [values.sort_key(parts[0])]
-        elif holds_nodes(solutions, name):
-            parts.insert(0, ~parts[0].startswith(BLANK_PREFIX))
-        order += [part.desc() if key.startswith("-") else part.asc() for part in parts]
-    return order
-
-
-def order_by(solutions: DataFrame, *keys: str) -> DataFrame:
-    return solutions.orderBy(*term_order(solutions, *keys))
+        if isinstance(key, Column):
+            order.append(key)
+            continue
+        # As a column of its own, the key is worked out once per row and not in every comparison.
+        name = f"_key{len(order)}"
+        keyed = keyed.withColumn(name, values.sort_key(as_term(solutions, key.removeprefix("-"))))
+        order.append(F.desc(name) if key.startswith("-") else F.asc(name))
+    if with_position:
+        return numbered(keyed, order).select("position", *solutions.columns)
+    return keyed.orderBy(*order).select(*solutions.columns)
 
 
 def capped(frame: DataFrame, limit: int | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripleloom.frames import small_table
 from tripleloom.functions import regex
 from tripleloom.model import BLANK, TRIPLE_COLUMNS
-from tripleloom.operators.joins import with_labels
+from tripleloom.operators.labels import look_up_labels
 from tripleloom.operators.ordering import DEFAULT_LIMIT, capped
 from tripleloom.operators.patterns import match
 from tripleloom.storage.outputs import Outputs
@@ -35,7 +35,7 @@ def search(graph: DataFrame, expression: str, limit: int | None = DEFAULT_LIMIT)
     if fault := regex.syntax_error(graph.sparkSession, expression, _FLAGS):
         raise ValueError(f"Malformed search expression {expression!r}: {fault}")
     found = graph.where((F.col("o_kind") != BLANK) & regex.matches(F.col("o"), expression, _FLAGS))
-    return capped(with_labels(match(found, "?s", None, None), graph, "s"), limit)
+    return capped(look_up_labels(match(found, "?s", None, None), graph, "s"), limit)
 
 
 def search_all(

@@ -13,13 +13,33 @@ from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import checkpointed
 from tripleloom.vocabulary import RDF
 
+_ROWS_PER_PORTION = 10_000
+
 
 def orphans(
     graph: DataFrame, limit: int | None = DEFAULT_LIMIT, *, distinct: bool = False
 ) -> DataFrame:
     """The subjects ``s`` that nothing links to, once per outgoing triple unless ``distinct``."""
-    subjects = graph.select(*(["s"] if distinct else TRIPLE_COLUMNS)).distinct().select("s")
-    return capped(equi_join(subjects, links(graph, None, None, "?s"), ["s"], "left_anti"), limit)
+    stated = graph if distinct else graph.select(*TRIPLE_COLUMNS).distinct()
+    mentions = stated.selectExpr("s", "false AS is_target").union(
+        graph.where(F.col("o_kind") != LITERAL).selectExpr("o", "true")
+    )
+    unlinked = (
+        mentions.groupBy("s")
+        .agg(F.expr("count(*) AS triples"), F.expr("bool_or(is_target) AS linked"))
+        .where("NOT linked")
+    )
+    return capped(unlinked.select("s") if distinct else _once_per_triple(unlinked), limit)
+
+
+def _once_per_triple(counted: DataFrame) -> DataFrame:
+    """A large count is dealt out to many tasks in portions before it turns into rows."""
+    portions = counted.selectExpr(
+        "s", f"explode(sequence(triples, 1, -{_ROWS_PER_PORTION})) AS remaining"
+    )
+    rows = f"explode(array_repeat(s, int(least(remaining, {_ROWS_PER_PORTION})))) AS s"
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    return portions.repartition(tasks, "s", "remaining").selectExpr(rows)
 
 
 def reciprocal_links(

@@ -11,6 +11,7 @@ from tripleloom.operators.components import connected_components
 from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k_per_group
 from tripleloom.operators.patterns import links, match
 from tripleloom.operators.routing import equi_join
+from tripleloom.storage.scratch import snapshot
 from tripleloom.vocabulary import OWL, RDF, RDFS
 
 
@@ -34,8 +35,10 @@ def relationships(
 def describe(graph: DataFrame, subjects: DataFrame) -> DataFrame:
     """Each ``subject`` with its outgoing triples and those of the blank nodes it leads to."""
     to_blank_nodes = links(graph.where(F.col("o_kind") == BLANK), "?source", None, "?target")
-    parts = paths.reachable(subjects, to_blank_nodes).selectExpr("source AS subject", "target AS s")
-    return equi_join(parts, relationships(graph, parts.select("s"), limit=None), ["s"])
+    reached = paths.reachable(subjects, to_blank_nodes)
+    parts = snapshot(reached.selectExpr("source AS subject", "target AS s"))
+    outgoing = parts.prefilter(graph.select(*TRIPLE_COLUMNS), ["s"], ["s"]).distinct()
+    return equi_join(parts.join_side(), outgoing, ["s"])
 
 
 def collection_members(graph: DataFrame, heads: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Suggest a class for untyped subjects from the predicates around them.
 
-The evidence about a subject is the set of predicates that leave it and the set that point at it,
-``rdf:type`` aside. The model is made of counts alone, so training is a few aggregations:
+The *shape* of a subject is the set of predicates that leave it and the set that point at it,
+``rdf:type`` aside. Subjects of one shape get one suggestion, so the model works on the few shapes
+and not the many subjects. It is made of counts alone:
 
-1. Naive Bayes over single predicates gives every subject a first estimate.
+1. Naive Bayes over single predicates gives every shape a first estimate.
 2. The classes of training subjects with the very same outgoing predicates refine it.
 3. So do those of training subjects that also have the same incoming predicates.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tripleloom.model import BLANK_PREFIX, IRI
 from tripleloom.operators.joins import with_scalars
 from tripleloom.operators.routing import equi_join
-from tripleloom.storage.scratch import checkpointed
+from tripleloom.storage.scratch import Snapshot, checkpointed, snapshot
 from tripleloom.vocabulary import RDF
 
 # A labelled subject is held out if the hex MD5 of its IRI starts with one of these: 3 in 16.
@@ -35,28 +36,29 @@ def suggest_types(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
     IRIs typed with exactly one of ``classes`` train the model, except for those ``held_out`` to
     measure it, which also have their ``actual_class``. IRIs without any type are ``untyped``.
     """
-    facts = checkpointed(_facts(graph, classes))
+    classes = sorted(classes)
+    facts = _facts(graph, classes)
     subjects = checkpointed(_subjects(facts))
-    training = subjects.where("role = 'train'")
-    evidence = facts.where("kind != 'type'").select("s", "feature")
+    examples = _per_class(classes, "count_if(role = 'train' AND class_number = {})")
+    shapes = snapshot(
+        subjects.groupBy("shape", "outgoing_shape").agg(F.min("s").alias("s"), examples.alias("examples"))
+    )
 
-    scored = _naive_bayes(subjects.where("role != 'train'"), training, evidence, len(classes))
-    for shape in ("outgoing_shape", "whole_shape"):
-        alike = training.groupBy(shape).agg(_per_class(len(classes)).alias("alike"))
-        refined = """
-            if(alike IS NULL, chances, zip_with(alike, chances,
-                (examples, chance) -> (examples + chance) / aggregate(alike, 1L, (a, b) -> a + b)))
-        """
-        scored = equi_join(scored, alike, [shape], "left")
-        scored = scored.withColumn("chances", F.expr(refined)).drop("alike")
-
-    names, confidence = F.lit(sorted(classes)), F.array_max("chances")
-    best = F.array_position("chances", confidence).cast("int") - 1
-    return scored.select(
+    estimated = _naive_bayes(shapes, facts, classes)
+    kin = shapes.frame.groupBy("outgoing_shape").agg(_sum_of_examples(classes).alias("kin"))
+    chances = (
+        equi_join(estimated, kin, ["outgoing_shape"])
+        .withColumn("chances", _refined_by("kin"))
+        .withColumn("chances", _refined_by("examples"))
+    )
+    names, confidence = F.lit(classes), F.array_max("chances")
+    best = F.get(names, F.array_position("chances", confidence).cast("int") - 1)
+    verdicts = chances.select("shape", best.alias("predicted_class"), confidence.alias("confidence"))
+    return equi_join(subjects.where("role != 'train'"), verdicts, ["shape"]).select(
         "s",
         "role",
-        F.get(names, best).alias("predicted_class"),
-        confidence.alias("confidence"),
+        "predicted_class",
+        "confidence",
         F.get(names, F.col("class_number")).alias("actual_class"),
     )
 
@@ -70,10 +72,10 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _facts(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Distinct facts about IRIs: an ``out`` or ``in`` predicate as its hash, or a ``type``."""
+def _facts(graph: DataFrame, classes: list[str]) -> DataFrame:
+    """Facts about IRIs: an ``out`` or ``in`` predicate as its hash, or a ``type``."""
     is_type, is_link = F.col("p") == RDF.type, F.col("o_kind") == IRI
-    place = F.array_position(F.lit(sorted(classes)), F.col("o")).cast("int")
+    place = F.array_position(F.lit(classes), F.col("o")).cast("int")
     own = graph.where(~F.col("s").startswith(BLANK_PREFIX)).select(
         "s",
         F.when(is_type, "type").otherwise("out").alias("kind"),
@@ -83,58 +85,65 @@ def _facts(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
     incoming = graph.where(is_link & ~is_type).selectExpr(
         "o AS s", "'in' AS kind", "xxhash64('in', p) AS feature"
     )
-    return own.unionByName(incoming, allowMissingColumns=True).distinct()
+    return own.unionByName(incoming, allowMissingColumns=True)
 
 
 def _subjects(facts: DataFrame) -> DataFrame:
     """One row per subject that has a role. A shape is the combined hash of a set of features."""
-    summary = facts.groupBy("s").agg(
+    summary = facts.distinct().groupBy("s").agg(
         F.expr("bool_or(kind = 'type') AS typed"),
         F.expr("bool_or(kind = 'out') AS described"),
         F.expr("count(class_number) AS classes"),
         F.expr("min(class_number) AS class_number"),
         F.expr("bit_xor(if(kind = 'out', feature, 0)) AS outgoing_shape"),
-        F.expr("bit_xor(if(kind = 'type', 0, feature)) AS whole_shape"),
+        F.expr("bit_xor(if(kind = 'type', 0, feature)) AS shape"),
     )
     held_out = F.md5("s").substr(1, 1).isin(*HELD_OUT_DIGITS)
     role = F.when(F.col("classes") == 1, F.when(held_out, "held_out").otherwise("train")).when(
         F.expr("described AND NOT typed"), "untyped"
     )
-    kept = summary.select("s", role.alias("role"), "class_number", "outgoing_shape", "whole_shape")
+    kept = summary.select("s", role.alias("role"), "class_number", "outgoing_shape", "shape")
     return kept.where("role IS NOT NULL")
 
 
-def _per_class(classes: int, aggregate: str = "count_if(class_number = {})") -> Column:
-    return F.expr("array({})".format(", ".join(aggregate.format(n) for n in range(classes))))
+def _per_class(classes: Sequence[str], aggregate: str) -> Column:
+    return F.expr("array({})".format(", ".join(map(aggregate.format, range(len(classes))))))
+
 
+def _sum_of_examples(classes: Sequence[str]) -> Column:
+    return _per_class(classes, "sum(examples[{}])")
 
-def _naive_bayes(
-    asked: DataFrame, training: DataFrame, evidence: DataFrame, classes: int
-) -> DataFrame:
+
+def _refined_by(counts: str) -> Column:
+    weight = f"aggregate({counts}, 1L, (sum, count) -> sum + count)"
+    return F.expr(f"zip_with({counts}, chances, (count, chance) -> (count + chance) / {weight})")
+
+
+def _naive_bayes(shapes: Snapshot, facts: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Add ``chances``, one for each class; null for a class without training subjects."""
-    uses = (
-        equi_join(evidence, training.select("s", "class_number"), ["s"])
-        .groupBy("feature")
-        .agg(_per_class(classes).alias("uses"))
+    # One subject of each shape tells what its features are.
+    evidence = facts.where("kind != 'type'").select("s", "feature")
+    features = checkpointed(
+        equi_join(evidence, shapes.join_side(), ["s"]).select("shape", "examples", "feature").distinct()
     )
-    asked_evidence = equi_join(evidence, asked.select("s"), ["s"], "left_semi")
+    uses = features.groupBy("feature").agg(_sum_of_examples(classes).alias("uses"))
     support = (
-        equi_join(asked_evidence, uses, ["feature"])
-        .groupBy("s")
+        equi_join(features, uses, ["feature"])
+        .groupBy("shape")
         .agg(
             F.expr("count(*) AS features"),
             _per_class(classes, f"sum(ln(uses[{{}}] + {_SMOOTHING}D))").alias("support"),
         )
     )
-    sizes = training.agg(_per_class(classes).alias("sizes"))
+    sizes = shapes.frame.agg(_sum_of_examples(classes).alias("sizes"))
     scores = f"""
         transform(sizes, (size, n) -> ln(nullif(size, 0))
             + coalesce(support[n] - features * ln(size + 2 * {_SMOOTHING}D), 0))
     """
     total = "aggregate(odds, 0D, (sum, odd) -> sum + coalesce(odd, 0))"
     return (
-        with_scalars(equi_join(asked, support, ["s"], "left"), sizes)
+        with_scalars(equi_join(shapes.frame, support, ["shape"], "left"), sizes)
         .withColumn("scores", F.expr(scores))
         .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-        .select(*asked.columns, F.expr(f"transform(odds, odd -> odd / {total}) AS chances"))
+        .withColumn("chances", F.expr(f"transform(odds, odd -> odd / {total})"))
     )

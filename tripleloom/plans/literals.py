@@ -19,7 +19,7 @@ from tripleloom.functions import (
 )
 from tripleloom.model import Literal
 from tripleloom.operators.joins import join, not_exists
-from tripleloom.operators.ordering import numbered, term_order
+from tripleloom.operators.ordering import order_by
 from tripleloom.operators.patterns import instances, match, triples_with
 from tripleloom.operators.solutions import bind, texts, union
 from tripleloom.plans.inputs import KG, main_graph
@@ -62,7 +62,7 @@ def term_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_mixed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the notes in term order, times and numbers by value, and equal notes by subject."""
     notes = _notes_and_gaps(main_graph(spark, data_dir))
-    in_order = numbered(notes, [*term_order(notes, "note"), F.desc("s")])
+    in_order = order_by(notes, "note", F.desc("s"), with_position=True)
     return in_order.select("position", "s", *terms.object_columns(F.col("note")))
 
 

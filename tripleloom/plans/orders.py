@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripleloom.functions import logic, numeric, terms, values
 from tripleloom.model import Literal
 from tripleloom.operators import aggregates
-from tripleloom.operators.joins import exists, join, not_exists, optional, star_join, with_labels
+from tripleloom.operators.joins import exists, join, not_exists, optional, star_join
+from tripleloom.operators.labels import with_labels
 from tripleloom.operators.patterns import construct, instances, links, match
 from tripleloom.operators.ranges import range_join
 from tripleloom.operators.routing import equi_join

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripleloom.functions import values
 from tripleloom.model import Literal
 from tripleloom.operators import aggregates
-from tripleloom.operators.joins import inline_values, join, minus, optional, with_labels
+from tripleloom.operators.joins import inline_values, join, minus, optional
+from tripleloom.operators.labels import with_labels
 from tripleloom.operators.ordering import top_k
 from tripleloom.operators.patterns import instances, labelled, links, match
 from tripleloom.operators.solutions import texts, union

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
 from tripleloom.operators.graphs import remote_graph
-from tripleloom.operators.joins import federated_join, join, optional, with_labels
+from tripleloom.operators.joins import federated_join, join, optional
+from tripleloom.operators.labels import with_labels
 from tripleloom.operators.patterns import instances, labelled, links, match
 from tripleloom.operators.solutions import texts
 from tripleloom.plans.inputs import (

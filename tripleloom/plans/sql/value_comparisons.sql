@@ -7,7 +7,7 @@ pairs AS (
             x.flag = y.flag, x.text = y.text) AS level
     FROM notes x JOIN notes y USING (s)
 ),
-judged AS (
+compared AS (
     SELECT x.s AS s, x.o AS a, y.o AS b,
         CASE WHEN level IS NOT NULL THEN level AND NOT has_nan
              WHEN x.term = y.term THEN true
@@ -22,4 +22,4 @@ judged AS (
 SELECT s, a, b, eq, NOT eq AS ne, lt, le, gt, ge, lt OR ne AS lt_or_ne, le AND ne AS le_and_ne,
     eq OR is_seven AS in_list, NOT in_list AS not_in_list,
     CASE lt WHEN true THEN 'less' WHEN false THEN 'not less' ELSE 'error' END AS verdict
-FROM judged
+FROM compared

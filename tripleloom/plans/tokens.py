@@ -34,9 +34,9 @@ def request_token_budget(
     max_tokens: int = DEFAULT_MAX_TOKENS,
 ) -> DataFrame:
     """Split the requests by the input limit into ``accepted_requests`` and ``rejected_requests``."""
-    judged = accounting.with_budget(_requests(spark, data_dir), max_tokens).distinct()
+    measured = accounting.with_budget(_requests(spark, data_dir), max_tokens).distinct()
     outputs = Outputs(spark, out_dir)
-    with cached(judged) as requests:
+    with cached(measured) as requests:
         over_limit = requests.where("NOT accepted").withColumn("max_tokens", F.lit(max_tokens))
         accepted = write_table(requests.where("accepted"), outputs.folder("accepted_requests"))
         rejected = write_table(over_limit, outputs.folder("rejected_requests"))
@@ -49,6 +49,13 @@ def request_token_usage(
 ) -> DataFrame:
     """Give the input, output and total tokens of each request within the limit."""
     usage = accounting.with_usage(_requests(spark, data_dir), max_tokens).where("accepted")
-    return usage.select(
-        "request_id", "session_id", "input_tokens", "output_tokens", "total_tokens"
-    ).distinct()
+    return usage.select("request_id", "session_id", *accounting.TOKEN_COLUMNS).distinct()
+
+
+def endpoint_token_usage(
+    spark: SparkSession, data_dir: str, max_tokens: int = DEFAULT_MAX_TOKENS
+) -> DataFrame:
+    """Total the requests and tokens of each remote graph, and of the main graph under null."""
+    usage = accounting.with_usage(_requests(spark, data_dir), max_tokens)
+    requests = usage.select("request_id", "endpoint", *accounting.USAGE_COLUMNS).distinct()
+    return accounting.usage_totals(requests, ["endpoint"])

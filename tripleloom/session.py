@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Triples compress more than tenfold, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.checkpoint.compress": "true",

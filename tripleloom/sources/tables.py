@@ -48,8 +48,8 @@ def read_table_at(
 ) -> DataFrame:
     """Read a table, with the declared schema if it has one.
 
-    ``spread`` is for costly work on each row. A table too small to give every core a split is then
-    dealt out to all of them; a larger one is never shuffled.
+    ``spread`` is for costly work on each row. A table with too few files and bytes to give every
+    core a split is then dealt out to all of them; a larger one is never shuffled.
     """
     files.require(spark, location)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
@@ -61,7 +61,8 @@ def spread_if_small(table: DataFrame, location: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return table.repartition(cores) if files.total_bytes(spark, location) < cores * split else table
+    file_count, size = files.count_and_size(spark, location)
+    return table.repartition(cores) if file_count < cores and size < cores * split else table
 
 
 def read_table_stream(

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -38,9 +38,11 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
+def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at a location, and their bytes."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def folder_depth(spark: SparkSession, location: str) -> int:

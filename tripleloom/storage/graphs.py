@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
+from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import snapshot
 from tripleloom.storage.versions import VersionedFolder
 
-# Each broadcast triple is one 64-bit hash, so this bounds the broadcast at some 100 MB in memory.
-MAX_BROADCAST_TRIPLES = 2_000_000
-
 
 def triple_writer(triples: DataFrame) -> DataFrameWriter:
     """Keeps each predicate's rows together in a file, so that pattern scans skip the others."""
@@ -51,8 +49,8 @@ class StoredGraph:
     def merge(self, triples: DataFrame) -> int:
         """Append the triples that the graph lacks, and return their number.
 
-        Stored triples are never rewritten. For a batch of up to ``MAX_BROADCAST_TRIPLES`` they are
-        not shuffled either: the batch's hashes pick the possible repeats out during the scan.
+        Stored triples are never rewritten. Unless the batch is very large they are not shuffled
+        either: the batch's hashes pick the possible repeats out during the scan.
         """
         if not self.folder.current_paths():
             return self.replace(triples)
@@ -64,11 +62,8 @@ class StoredGraph:
         stored = self.read().where(
             F.col("p").between(batch.metrics["least"], batch.metrics["greatest"])
         )
-        if batch.rows <= MAX_BROADCAST_TRIPLES:
-            fingerprint = F.xxhash64(*TRIPLE_COLUMNS)
-            wanted = F.broadcast(batch.frame.select(fingerprint.alias("wanted")))
-            stored = stored.join(wanted, fingerprint == F.col("wanted"), "left_semi")
-        unseen = batch.frame.join(stored, list(TRIPLE_COLUMNS), "left_anti")
+        candidates = batch.prefilter(stored, TRIPLE_COLUMNS, TRIPLE_COLUMNS)
+        unseen = equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti")
         return _write_counting(unseen, self.folder.append)
 
     def compact(self) -> int:

@@ -8,17 +8,23 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripleloom.session import size_setting
 from tripleloom.storage import files
 
+Key = Column | str
+
+# A hash has 64 bits, so this many make a broadcast table of some 100 MB at most.
+MAX_BROADCAST_HASHES = 2_000_000
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
 # A checkpoint inherits its plan's size estimate, which every join multiplies. In a long loop that
@@ -81,6 +87,17 @@ class Snapshot:
         """The rows, marked for broadcast only if they are small."""
         return F.broadcast(self.frame) if self.is_small() else self.frame
 
+    def prefilter(self, large: DataFrame, key: Sequence[Key], own_key: Sequence[Key]) -> DataFrame:
+        """Drop from a large table, as it is scanned, rows whose ``key`` is in none of these rows.
+
+        It spares the exact join that must follow from shuffling the large table. Only hashes are
+        broadcast, and beyond ``MAX_BROADCAST_HASHES`` rows the table is returned whole.
+        """
+        if self.rows > MAX_BROADCAST_HASHES:
+            return large
+        wanted = F.broadcast(self.frame.select(F.xxhash64(*own_key).alias("_wanted")))
+        return large.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
     def part(self, subset: DataFrame, most_rows: int) -> Snapshot:
         """Some of the rows, with an upper bound on their size."""
         size = min(self.size, most_rows * self.widest_row)
@@ -96,13 +113,12 @@ class Snapshot:
 
 
 def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapshot:
-    """Store a frame of flat columns, taking its size and the given aggregates in the same job.
+    """Store the rows, taking their size and the given aggregates in the same job.
 
     Loops give the number of their pass, from 1, so that planning stays cheap however long they run.
     """
     spark = frame.sparkSession
-    widths = [f"coalesce(octet_length(`{n}`), 0)" for n, kind in frame.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *widths])
+    row_size = " + ".join(_size_of(f"`{column.name}`", column.dataType) for column in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -120,3 +136,18 @@ def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapsho
     measured = observation.get
     sizes = [measured.pop(name) for name in ("rows", "size", "widest_row")]
     return Snapshot(stored, *sizes, measured)
+
+
+def _size_of(value: str, value_type: T.DataType) -> str:
+    """SQL for about how many bytes a value takes in a row."""
+    match value_type:
+        case T.StringType() | T.BinaryType():
+            content = f"octet_length({value})"
+        case T.StructType():
+            content = " + ".join(_size_of(f"{value}.`{f.name}`", f.dataType) for f in value_type)
+        case T.ArrayType():
+            item = _size_of("item", value_type.elementType)
+            content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
+        case _:
+            content = "0"
+    return f"{_BYTES_PER_FIELD}L + coalesce({content}, 0)"

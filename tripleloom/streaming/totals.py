@@ -34,10 +34,9 @@ def running_session_tokens(
     requests: DataFrame, max_tokens: int = accounting.DEFAULT_MAX_TOKENS
 ) -> DataFrame:
     """Each session's requests and tokens so far. Texts are counted first and never shuffled."""
-    usage = accounting.with_usage(requests, max_tokens).select(
-        "request_id", "session_id", "accepted", "input_tokens", "output_tokens", "total_tokens"
-    )
-    return accounting.usage_totals(core.first_occurrences(usage, "request_id"), ["session_id"])
+    usage = accounting.with_usage(requests, max_tokens)
+    counts = usage.select("request_id", "session_id", *accounting.USAGE_COLUMNS)
+    return accounting.usage_totals(core.first_occurrences(counts, "request_id"), ["session_id"])
 
 
 @dataclass(frozen=True)
