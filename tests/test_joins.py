@@ -133,7 +133,8 @@ def test_a_star_shares_only_its_subject(spark):
         joins.star_join("s", arm, arm)
 
 
-def test_range_join_with_ranges_of_every_width(spark, as_if_large):
+@pytest.mark.parametrize("ends", ["[)", "[]", "(]", "()"])
+def test_range_join_with_ranges_of_every_width(spark, as_if_large, ends):
     chance = random.Random(7)
     edges = [0.0, -0.0, 5e-324, 1.0, math.nextafter(1, 2), 1.7e308, math.inf, -math.inf, math.nan]
     numbers = edges + [chance.uniform(-1, 1) * 10 ** chance.randint(-15, 15) for _ in range(120)]
@@ -142,11 +143,11 @@ def test_range_join_with_ranges_of_every_width(spark, as_if_large):
     points = small_table(spark, list(enumerate([*numbers, None])), "point int, x double")
     ranges = small_table(spark, [(n, *s) for n, s in enumerate(spans)], "span int, a double, b double")
 
-    found = range_join(points, F.col("x"), ranges, F.col("a"), F.col("b")).select("point", "span")
+    found = range_join(points, F.col("x"), ranges, F.col("a"), F.col("b"), ends)
     expected = [
         {"point": point, "span": span}
         for point, x in enumerate(numbers)
         for span, (low, high) in enumerate(spans)
-        if low <= x < high
+        if (low <= x if "[" in ends else low < x) and (x <= high if "]" in ends else x < high)
     ]
-    assert_same(found, expected)
+    assert_same(found.select("point", "span"), expected)

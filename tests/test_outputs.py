@@ -50,7 +50,6 @@ def test_compressed_dumps_and_very_long_literals(spark, tmp_path):
 
 def test_ingesting_feeds_again_changes_neither_graph(spark, untidy_dir, tmp_path):
     outputs, initial = Outputs(spark, tmp_path), brute_force.triples(untidy_dir)
-    outputs.graph().start_from(spark.read.parquet(f"{untidy_dir}/triples.parquet"))
     listed = bag(loading.ingest_feeds(spark, untidy_dir, str(tmp_path), endpoint_mode=True))
     feed_graph = bag(outputs.graph("feed_graph").read())
     assert {row[1] for row in feed_graph} == {TITLE}
@@ -60,8 +59,13 @@ def test_ingesting_feeds_again_changes_neither_graph(spark, untidy_dir, tmp_path
         assert bag(loading.ingest_feeds(spark, untidy_dir, str(tmp_path))) == listed
         assert bag(outputs.graph("feed_graph").read()) == feed_graph
         assert bag(outputs.graph().read()) == bag(initial | set(feed_graph))
-    reasons = {row["reason"].split(":")[0] for row in written_rows(tmp_path / "quarantine/feeds")}
-    assert reasons >= {"The fetch failed", "Not well-formed XML", "The entry has no link"}
+    set_aside = written_rows(tmp_path / "quarantine/feeds")
+    assert {(row["reason"].split(":")[0], row["content"]) for row in set_aside} >= {
+        ("The fetch failed", None),
+        ("Not well-formed XML", ""),
+        ("Not a feed but <html>", "<html><body>Moved</body></html>"),
+        ("The entry has no link", None),
+    }
 
 
 def test_merging_again_changes_nothing(spark, untidy_dir, tmp_path):

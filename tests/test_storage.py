@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EX, bag, graph_of, triple
+from tests.support import EX, bag, graph_of, triple, written_rows
 from tripleloom import Literal
 from tripleloom.storage import scratch
 from tripleloom.storage.outputs import Outputs
@@ -47,6 +47,18 @@ def test_merging_adds_only_what_is_missing(spark, tmp_path, monkeypatch, broadca
     assert len(stored.folder.current_paths()) == 1
 
 
+def test_an_adopted_table_is_extended_without_being_copied(spark, tmp_path):
+    old, new = (EX.s, EX.p, EX.old), (EX.s, EX.p, EX.new)
+    graph_of(spark, [old, old]).write.parquet(str(tmp_path / "table"))
+    Outputs(spark, tmp_path).graph().adopt(str(tmp_path / "table"))
+
+    stored = Outputs(spark, tmp_path).graph()
+    assert stored.merge(graph_of(spark, [old, new])) == 1
+    assert bag(stored.read_with_origin()) == bag([(*triple(*old), False), (*triple(*new), True)])
+    assert len(written_rows(tmp_path / "graph")) == 1
+    assert stored.compact() == len(written_rows(tmp_path / "graph")) == stored.read().count() == 2
+
+
 def test_a_stopped_merge_can_be_rerun(spark, tmp_path):
     statements = [(EX.s, EX.p, EX[name]) for name in "abc"]
     stored = Outputs(spark, tmp_path).graph()

@@ -20,7 +20,7 @@ from tests.support import (
     written_lines,
     written_rows,
 )
-from tests.untidy_tables import TEXTS
+from tests.untidy_tables import TEXTS, TURTLE_DOCS
 from tripleloom import RDF, Literal
 from tripleloom.frames import small_table
 from tripleloom.plans import loading
@@ -159,9 +159,10 @@ def test_report_and_load_of_untidy_documents(spark, untidy_dir, tmp_path):
         expected += [(blank, RDF.first, t) for t in (typed("1", "integer"), Literal("a", lang="en"))]
     loaded = loading.load_turtle_graph(spark, untidy_dir, str(tmp_path))
     assert bag(loaded) == bag((*triple(*statement), 1) for statement in expected)
-    set_aside = {row["doc_id"]: row["reason"] for row in written_rows(tmp_path / "quarantine/turtle")}
+    set_aside = {row["doc_id"]: row for row in written_rows(tmp_path / "quarantine/turtle")}
     assert set_aside.keys() == {"late fault.ttl", "missing.ttl"}
-    assert "nowhere:" in set_aside["late fault.ttl"]
+    assert "nowhere:" in set_aside["late fault.ttl"]["reason"]
+    assert set_aside["late fault.ttl"]["text"] == TURTLE_DOCS["late fault.ttl"]
 
 
 def test_load_from_a_folder(spark, tmp_path):

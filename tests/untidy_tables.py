@@ -211,6 +211,7 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
         *(triple(node, KG.orderedBy, chance.choice(NODES[:3])) for node in NODES),
         *(triple(node, KG.orderDate, typed("2024-06-02T00:00:00", "dateTime")) for node in NODES[::3]),
         *(triple(node, RDF.type, KG.Division) for node in NODES[::2]),
+        *(triple(node, RDF.type, KG.Product) for node in NODES[1::2]),
     ]
     sent = chance.sample(triples, 20) + chance.sample(_statements(chance, VOCABULARY), 60)
     sent += sent[:30] + [(*row[:n], None, *row[n + 1 :]) for n, row in enumerate(sent[:6])]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.operators.routing import equi_join
 
+_COMPARISONS = {"[)": ("<=", "<"), "[]": ("<=", "<="), "(]": ("<", "<="), "()": ("<", "<")}
 # log1p of the largest double is just under 710, so the whole scale fits 52 bits.
 _SCALE_END = 710.0
 _TICKS_PER_UNIT = float(2**40)
@@ -19,20 +20,28 @@ def _tick(value: Column) -> Column:
 
 
 def range_join(
-    points: DataFrame, value: Column, ranges: DataFrame, low: Column, high: Column
+    points: DataFrame,
+    value: Column,
+    ranges: DataFrame,
+    low: Column,
+    high: Column,
+    ends: str = "[)",
 ) -> DataFrame:
-    """Pair each point with each range for which ``low <= value < high``.
+    """Pair each point with each range that holds its value.
 
-    The three are numbers; null and NaN fit nothing, and an infinite bound makes a one-sided
-    inequality. Ranges may overlap and be of any width, and both sides may be large.
+    ``ends`` tells which bounds belong to a range; the default means ``low <= value < high``. All
+    three are numbers. Null and NaN fit nothing, and an infinite bound makes a one-sided inequality.
+    Ranges may overlap and be of any width, and both sides may be large.
 
     The number line is covered by grids, each four times as coarse as the one before. A range is
     filed under the few cells it touches in the grid that suits its width. A point looks up its own
     cell in each grid that is in use, so it only meets ranges that lie close to it.
     """
+    if ends not in _COMPARISONS:
+        raise ValueError(f"A range's ends must be one of {', '.join(_COMPARISONS)}, not {ends!r}")
     ranges = (
         ranges.withColumns({"_low": low.cast("double"), "_high": high.cast("double")})
-        .where("_low < _high AND NOT isnan(_high)")
+        .where("_low <= _high AND NOT isnan(_high)")
         .withColumns({"_first": _tick(F.col("_low")), "_last": _tick(F.col("_high"))})
         .selectExpr("*", "2 * CAST(log(4, _last - _first + 1) AS int) AS _grid")
     )
@@ -47,6 +56,6 @@ def range_join(
         .selectExpr("*", "explode(_grids) AS _grid")
         .selectExpr("*", "shiftright(_tick, _grid) AS _cell")
     )
-    inside = F.expr("_low <= _value AND _value < _high")
+    inside = F.expr("_low {} _value AND _value {} _high".format(*_COMPARISONS[ends]))
     visible = [name for name in points.columns + ranges.columns if not name.startswith("_")]
     return equi_join(lookups, filed, ["_grid", "_cell"], condition=inside).select(*visible)

@@ -89,20 +89,20 @@ def capped_stats(
     """Statistics of bounded size for each graph, as rows of ``measure``, ``class`` and ``value``.
 
     The three distinct counts stop at ``cap``. The first ``class_cap`` classes have exact counts.
+
+    No terms are shuffled for the capped counts. A theta sketch keeps every 64-bit hash until it has
+    several times ``cap`` of them, so it only starts to estimate far above the cap.
     """
-    counts = (
-        _count_distinct(graphs, [by], measure).select(
-            by,
-            F.lit(measure).alias("measure"),
-            F.lit(None).cast("string").alias("class"),
-            F.least(measure, F.lit(cap)).alias("value"),
-        )
-        for measure in TERM_MEASURES
-    )
-    classes = top_k_per_group(class_frequencies(graphs, [by]), [by], ["class"], class_cap).selectExpr(
+
+    def capped_count(measure: str) -> Column:
+        sketch = F.theta_sketch_agg(F.xxhash64(*SIZE_MEASURES[measure]), max(10, cap.bit_length() + 2))
+        return F.least(F.theta_sketch_estimate(sketch), F.lit(cap)).alias(measure)
+
+    counts = graphs.groupBy(by).agg(*map(capped_count, TERM_MEASURES))
+    classes = top_k_per_group(class_frequencies(graphs, [by]), [by], ["class"], class_cap)
+    return classes.selectExpr(
         by, "'class_freq' AS measure", "class.text AS class", "instances AS value"
-    )
-    return reduce(DataFrame.unionByName, [*counts, classes])
+    ).unionByName(counts.unpivot(by, None, "measure", "value"), allowMissingColumns=True)
 
 
 def _estimate(measure: str, precision: int) -> Column:

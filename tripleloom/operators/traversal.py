@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.model import BLANK, BLANK_PREFIX, IRI, OBJECT_COLUMNS, TRIPLE_COLUMNS
+from tripleloom.model import BLANK, BLANK_PREFIX, IRI, LITERAL, OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators import paths
 from tripleloom.operators.components import connected_components
 from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k_per_group
@@ -55,11 +55,12 @@ def collection_members(graph: DataFrame, heads: DataFrame) -> DataFrame:
 
 def inherited_class_counts(graph: DataFrame) -> DataFrame:
     """Each class with its ``direct_instances``, and its ``instances`` through any subclass too."""
-    typed = links(graph, "?entity", RDF.type, "?source")
-    used_classes = links(graph, None, RDF.type, "?class")
-    ancestors = paths.reachable(used_classes, paths.step(graph, RDFS.subClassOf))
+    is_typing = (F.col("p") == RDF.type) & (F.col("o_kind") != LITERAL)
+    typings = graph.where(is_typing).selectExpr("s AS entity", "o AS source")
+    superclass = paths.step(graph, RDFS.subClassOf)
+    ancestors = snapshot(paths.reachable(typings.select("source"), superclass))
     memberships = (
-        equi_join(typed, ancestors, ["source"])
+        equi_join(typings, ancestors.join_side(), ["source"])
         .groupBy("entity", F.col("target").alias("class"))
         .agg(F.expr("min(hops) AS hops"))
     )

@@ -13,6 +13,7 @@ from tripleloom.functions import syntax, temporal, terms
 from tripleloom.model import BLANK, BLANK_PREFIX, TRIPLE_COLUMNS
 from tripleloom.operators import statistics
 from tripleloom.operators.graphs import complete_rows, incomplete_rows
+from tripleloom.operators.patterns import triples_with
 from tripleloom.operators.routing import equi_join
 from tripleloom.plans.inputs import KG, main_graph
 from tripleloom.sinks.results import write_json, write_table
@@ -32,7 +33,7 @@ def load_turtle(source: str, outputs: Outputs, base: str = DEFAULT_BASE, strict:
     """Store the Turtle documents at ``source`` as ``graph``, and return the number of triples.
 
     A missing or invalid document fails a ``strict`` load, which leaves the stored graph as it was.
-    Otherwise it is named in ``quarantine/turtle`` with the reason.
+    Otherwise it goes to ``quarantine/turtle`` with the reason.
     """
     documents = turtle.read_documents(outputs.spark, source)
     with cached(turtle.parse_documents(documents, base)) as parsed:
@@ -113,8 +114,11 @@ def load_turtle_graph(
     """
     outputs = Outputs(spark, out_dir)
     load_turtle(tables.table_or_folder(spark, data_dir, "turtle_docs"), outputs, strict=strict)
-    shown = _with_blank_nodes_shown(outputs.graph().read(), with_label=False)
-    return shown.groupBy(*TRIPLE_COLUMNS).agg(F.expr("count(*) AS triples"))
+    graph = outputs.graph().read()
+    has_blank_node = F.col("s").startswith(BLANK_PREFIX) | (F.col("o_kind") == BLANK)
+    shown = _with_blank_nodes_shown(graph.where(has_blank_node), with_label=False)
+    alike = shown.groupBy(*TRIPLE_COLUMNS).agg(F.expr("count(*) AS triples"))
+    return alike.unionByName(graph.where(~has_blank_node).selectExpr("*", "1L AS triples"))
 
 
 def validate_turtle_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +209,10 @@ def ingest_feeds(
 
     Lists the feed graph, marking the titles that the main graph did not start with.
     """
-    outputs, initial = Outputs(spark, out_dir), main_graph(spark, data_dir)
-    if not endpoint_mode:
-        outputs.graph().start_from(initial)
+    outputs = Outputs(spark, out_dir)
+    outputs.graph().adopt(tables.table_location(data_dir, "triples"))
     take_in_feeds(tables.table_location(data_dir, "feed_fetches"), outputs, endpoint_mode)
-    known = initial.where(F.col("p") == feeds.TITLE).distinct().withColumn("known", F.lit(True))
+    known = triples_with(main_graph(spark, data_dir), feeds.TITLE).withColumn("known", F.lit(True))
     return equi_join(outputs.graph("feed_graph").read(), known, TRIPLE_COLUMNS, "left").selectExpr(
         "s AS link", "o AS title", "known IS NULL AS is_new"
     )

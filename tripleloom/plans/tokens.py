@@ -1,6 +1,6 @@
 """Jobs that count what texts and logged requests cost in language-model tokens.
 
-Tokens are counted before repeated requests are removed, so that only numbers are shuffled.
+Tokens are counted before repeated requests are removed, so a report shuffles numbers, not texts.
 """
 
 from __future__ import annotations

@@ -7,18 +7,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Adaptive execution is what splits the hot keys of a join.
+# No result depends on these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution splits the hot keys of a join. Beyond 2000 shuffle partitions it only sees
+    # them if the sizes of unusually large blocks are recorded.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Triples compress more than tenfold, so even a file of a few megabytes is worth splitting.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Triples compress more than tenfold, so even a megabyte of them is worth dividing.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.checkpoint.compress": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams remember all they have seen, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -18,7 +18,7 @@ DEFAULT_MAX_ENTRIES = 5
 
 _PARSED_SCHEMA = (
     "fetch_id bigint, url string, format string, entries int, "
-    "taken array<struct<link string, title string>>, fault string"
+    "taken array<struct<link string, title string>>, fault string, content string"
 )
 _WHITE_SPACE = " \t\n\r"
 
@@ -59,7 +59,7 @@ def _read_feed(content: str | None, max_entries: int | None) -> dict:
     else:
         return nothing | {"format": "other", "fault": f"Not a feed but <{root.tag}>"}
     taken = [(link(entry), _child_text(entry, "title")) for entry in entries[:max_entries]]
-    return {"format": kind, "entries": len(entries), "taken": taken}
+    return {"format": kind, "entries": len(entries), "taken": taken, "content": None}
 
 
 def _read_feeds(fetches: Rows, max_entries: int | None) -> Rows:
@@ -69,22 +69,26 @@ def _read_feeds(fetches: Rows, max_entries: int | None) -> Rows:
 
 
 def parse_fetches(fetches: DataFrame, max_entries: int | None = DEFAULT_MAX_ENTRIES) -> DataFrame:
-    """Each fetch's ``format``, number of ``entries``, the first ones ``taken`` and any ``fault``."""
+    """Each fetch's ``format``, its number of ``entries`` and the first ones, which are ``taken``.
+
+    A document that is no feed has a ``fault`` instead, and only then is its ``content`` kept.
+    """
     read = partial(_read_feeds, max_entries=max_entries)
     return map_rows(fetches.select("fetch_id", "url", "content"), read, _PARSED_SCHEMA)
 
 
 def offered_entries(parsed: DataFrame) -> DataFrame:
-    """A row for each taken entry and each unreadable document. ``reason`` is null if it is usable."""
+    """A row for each taken entry and each unreadable document, with a ``reason`` if unusable."""
     reason = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.col("entry.link") == "", "The entry has no link")
         .when(F.col("entry.title") == "", "The entry has no title")
     )
+    position = F.expr("index + 1 AS position")
     return (
         parsed.select("*", F.posexplode_outer("taken").alias("index", "entry"))
         .where("entry IS NOT NULL OR fault IS NOT NULL")
-        .select("fetch_id", "url", F.expr("index + 1 AS position"), "entry.*", reason.alias("reason"))
+        .select("fetch_id", "url", position, "entry.*", reason.alias("reason"), "content")
     )
 
 

@@ -30,6 +30,13 @@ def require(spark: SparkSession, location: str) -> None:
         raise FileNotFoundError(f"Input location does not exist: {location}")
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """An existing location, spelled so that any session finds it."""
+    require(spark, location)
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, path = _resolve(spark, location)

@@ -8,11 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from tripleloom.frames import small_table
 from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from tripleloom.operators.routing import equi_join
+from tripleloom.storage import files
 from tripleloom.storage.scratch import snapshot
 from tripleloom.storage.versions import VersionedFolder
 
+_LINK_SCHEMA = "location string"
+
 
 def triple_writer(triples: DataFrame) -> DataFrameWriter:
     """Keeps each predicate's rows together in a file, so that pattern scans skip the others."""
@@ -22,18 +26,26 @@ def triple_writer(triples: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class StoredGraph:
+    """A graph that is replaced as a whole, or grows by appending the triples it lacks."""
+
     folder: VersionedFolder
 
+    def exists(self) -> bool:
+        return bool(self.folder.current_paths() or self._link().current_paths())
+
     def read(self) -> DataFrame:
-        return self.folder.read(TRIPLE_SCHEMA)
+        own = self.folder.read(TRIPLE_SCHEMA)
+        adopted = self._adopted_table()
+        return own if adopted is None else adopted.distinct().union(own)
 
     def read_with_origin(self) -> DataFrame:
-        """The triples with ``is_new``, true for those merged in after the first version."""
-        first, *later = self.folder.current_paths()
+        """The triples with ``is_new``, which is false for those the graph started with."""
         reader = self.folder.spark.read.schema(TRIPLE_SCHEMA)
-        graph = reader.parquet(first).withColumn("is_new", F.lit(False))
-        if later:
-            graph = graph.unionByName(reader.parquet(*later).withColumn("is_new", F.lit(True)))
+        added, adopted = self.folder.current_paths(), self._adopted_table()
+        initial = reader.parquet(added.pop(0)) if adopted is None else adopted.distinct()
+        graph = initial.withColumn("is_new", F.lit(False))
+        if added:
+            graph = graph.union(reader.parquet(*added).withColumn("is_new", F.lit(True)))
         return graph
 
     def replace(self, triples: DataFrame, *, has_repeats: bool = True) -> int:
@@ -42,34 +54,56 @@ class StoredGraph:
         return _write_counting(triples.distinct() if has_repeats else triples, self.folder.replace)
 
     def start_from(self, triples: DataFrame) -> None:
-        """Import the initial triples, unless an earlier run has stored the graph already."""
-        if not self.folder.current_paths():
+        """Start as a copy of these triples, unless an earlier run has started the graph."""
+        if not self.exists():
             self.replace(triples)
 
+    def adopt(self, table: str) -> None:
+        """Start as the triple table at a location, unless an earlier run has started the graph.
+
+        The table is neither copied nor changed. It is read in place until the graph is compacted.
+        """
+        if not self.exists():
+            spark = self.folder.spark
+            link = small_table(spark, [(files.absolute(spark, table),)], _LINK_SCHEMA)
+            self._link().replace(link.write.format("json"))
+
     def merge(self, triples: DataFrame) -> int:
         """Append the triples that the graph lacks, and return their number.
 
         Stored triples are never rewritten. Unless the batch is very large they are not shuffled
         either: the batch's hashes pick the possible repeats out during the scan.
         """
-        if not self.folder.current_paths():
+        if not self.exists():
             return self.replace(triples)
         batch = snapshot(
             triples.select(*TRIPLE_COLUMNS).distinct(), least=F.min("p"), greatest=F.max("p")
         )
         if batch.rows == 0:
             return 0
-        stored = self.read().where(
+        stored, adopted = self.folder.read(TRIPLE_SCHEMA), self._adopted_table()
+        nearby = (stored if adopted is None else stored.union(adopted)).where(
             F.col("p").between(batch.metrics["least"], batch.metrics["greatest"])
         )
-        candidates = batch.prefilter(stored, TRIPLE_COLUMNS, TRIPLE_COLUMNS)
+        candidates = batch.prefilter(nearby, TRIPLE_COLUMNS, TRIPLE_COLUMNS)
+        if adopted is not None:
+            candidates = candidates.distinct()
         unseen = equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti")
         return _write_counting(unseen, self.folder.append)
 
     def compact(self) -> int:
-        """Rewrite the many small additions of a long-running merge as one version."""
+        """Rewrite the graph, with all its small additions, as one version."""
         return self.replace(self.read(), has_repeats=False)
 
+    def _link(self) -> VersionedFolder:
+        return VersionedFolder(self.folder.spark, files.child(self.folder.location, "adopted"))
+
+    def _adopted_table(self) -> DataFrame | None:
+        if self.folder.has_full_version() or not self._link().current_paths():
+            return None
+        location = self._link().read(_LINK_SCHEMA, "json").first().location
+        return self.folder.spark.read.schema(TRIPLE_SCHEMA).parquet(location).select(*TRIPLE_COLUMNS)
+
 
 def _write_counting(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
     observation = Observation()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tripleloom.frames import small_table
 from tripleloom.storage import files
 
-_VERSION = re.compile(r"v(\d+)-(\w+)")
+_VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>\w+)")
 _FULL = "full"
 
 
@@ -40,7 +40,7 @@ class VersionedFolder:
         label = f"batch{batch_id}"
         complete = (version for version in self._newest_first() if self._is_complete(version))
         newest = next(complete, None)
-        if newest and newest[2] == label:
+        if newest and newest["label"] == label:
             return False
         self._write(writer, label)
         return True
@@ -49,11 +49,14 @@ class VersionedFolder:
         """The subfolders that make up the content, oldest first."""
         paths = []
         for version in filter(self._is_complete, self._newest_first()):
-            paths.append(files.child(self.location, version[0]))
-            if version[2] == _FULL:
+            paths.append(files.child(self.location, version.string))
+            if version["label"] == _FULL:
                 break
         return paths[::-1]
 
+    def has_full_version(self) -> bool:
+        return any(v["label"] == _FULL and self._is_complete(v) for v in self._newest_first())
+
     def read(self, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         """The content as it is now; later writes do not show in the returned frame."""
         paths = self.current_paths()
@@ -63,14 +66,14 @@ class VersionedFolder:
 
     def _newest_first(self) -> list[re.Match]:
         versions = map(_VERSION.fullmatch, files.names_in(self.spark, self.location))
-        return sorted(filter(None, versions), key=lambda version: -int(version[1]))
+        return sorted(filter(None, versions), key=lambda version: -int(version["number"]))
 
     def _is_complete(self, version: re.Match) -> bool:
-        return files.exists(self.spark, files.child(self.location, f"{version[0]}/_SUCCESS"))
+        return files.exists(self.spark, files.child(self.location, f"{version.string}/_SUCCESS"))
 
     def _write(self, writer: DataFrameWriter, label: str) -> str:
         earlier = self._newest_first()
-        number = int(earlier[0][1]) + 1 if earlier else 1
+        number = int(earlier[0]["number"]) + 1 if earlier else 1
         path = files.child(self.location, f"v{number:06d}-{label}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
