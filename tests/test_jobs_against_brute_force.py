@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
-from tests import brute_force
+from tests import brute_force, slow_turtle
 from tests.support import bag, table_rows, triple, written_lines
 from tripleloom import OWL, RDF, RDFS, TRIPLE_COLUMNS, XSD, Literal
 from tripleloom.plans import (
@@ -25,16 +25,49 @@ from tripleloom.plans.inputs import KG
 from tripleloom.sources.feeds import TITLE
 
 
+def turtle_outcomes(data_dir):
+    for row in table_rows(data_dir, "turtle_docs"):
+        stated = None if row["text"] is None else slow_turtle.read(row["text"], str(KG))
+        status = "missing" if row["text"] is None else "invalid" if stated is None else "ok"
+        yield row["doc_id"], status, stated
+
+
+def test_load_turtle_graph(spark, data_dir):
+    stored = set()
+    for name, _, stated in turtle_outcomes(data_dir):
+        for s, p, o, kind, *rest in stated or []:
+            subject, obj = f"_:{name}" if s.startswith("_:") else s, f"_:{name}" if kind == 1 else o
+            stored.add(((subject, p, obj, kind, *rest), s, o))
+    shown = Counter(row for row, *_ in stored)
+    expected = [(*row, count) for row, count in shown.items()]
+    assert bag(loading.load_turtle_graph(spark, data_dir)) == bag(expected)
+
+
+def test_validate_turtle_docs(spark, data_dir):
+    def counts(stated):
+        nodes = {t[0] for t in stated} | {t[2] for t in stated if t[3] == 1}
+        return len(stated), sum(node.startswith("_:") for node in nodes), None
+
+    expected = [
+        (name, status, *(counts(stated) if status == "ok" else (None, None, True)))
+        for name, status, stated in turtle_outcomes(data_dir)
+    ]
+    report = loading.validate_turtle_docs(spark, data_dir)
+    assert bag(report.withColumn("reason", report.reason != "")) == bag(expected)
+
+
 def dump_outcomes(data_dir):
     files = defaultdict(dict)
     for row in table_rows(data_dir, "dump_lines"):
-        files[row["file_name"]][row["line_no"]] = brute_force.dump_line(row["line"], row["file_name"])
+        name = row["file_name"]
+        files[name][row["line_no"]] = brute_force.dump_line(row["line"], name)
     return files
 
 
 def test_load_ntriples_dump(spark, data_dir):
     outcomes = {outcome for lines in dump_outcomes(data_dir).values() for outcome in lines.values()}
-    assert bag(loading.load_ntriples_dump(spark, data_dir)) == bag(outcomes - {"skipped", "rejected"})
+    stated = outcomes - {"skipped", "rejected"}
+    assert bag(loading.load_ntriples_dump(spark, data_dir)) == bag(stated)
 
 
 def test_validate_ntriples_dump(spark, data_dir):
@@ -181,7 +214,8 @@ def test_term_constructors(spark, data_dir):
     for row in result.collect():
         fresh[row.form].add(row.fresh)
     uuid = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-    for form, shape in {"blank": "_:[a-z0-9]+", "uuid": "urn:uuid:" + uuid, "uuid_text": uuid}.items():
+    shapes = {"blank": "_:[a-z0-9]+", "uuid": "urn:uuid:" + uuid, "uuid_text": uuid}
+    for form, shape in shapes.items():
         assert len(fresh[form]) == len(tags)
         assert all(re.fullmatch(shape, text) for text in fresh[form])
     assert not {text.removeprefix("urn:uuid:") for text in fresh["uuid"]} & fresh["uuid_text"]

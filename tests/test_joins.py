@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EX, bag, graph_of, plan_of, typed
+from tests.support import EX, bag, graph_of, plan_of
 from tripleloom import Literal
 from tripleloom.frames import small_table
 from tripleloom.operators import joins
@@ -27,7 +27,8 @@ def solutions(spark, own: str, firm: list[str], loose: list[str]):
         for _ in range(40 if own == "x" else 9)
     ]
     rows += rows[:3]
-    columns = [f"{own} int", *(f"{n} string NOT NULL" for n in firm), *(f"{n} string" for n in loose)]
+    columns = [f"{own} int", *(f"{name} string NOT NULL" for name in firm)]
+    columns += [f"{name} string" for name in loose]
     return rows, small_table(spark, [tuple(row.values()) for row in rows], ", ".join(columns))
 
 
@@ -57,7 +58,8 @@ def sides(request, spark):
 
 def test_join(sides):
     left, left_frame, right, right_frame = sides
-    assert_same(joins.join(left_frame, right_frame), [m for row in left for m in partners(row, right)])
+    expected = [merged for row in left for merged in partners(row, right)]
+    assert_same(joins.join(left_frame, right_frame), expected)
 
 
 @pytest.mark.parametrize("hot_right", [False, True])
@@ -111,7 +113,7 @@ def test_sides_that_share_no_variable(spark):
 
 def test_a_literal_never_joins_the_node_that_it_spells(spark):
     graph = graph_of(
-        spark, [(EX.a, EX.p, EX.b), (EX.c, EX.p, Literal(EX.b)), (EX.b, EX.q, typed("1", "integer"))]
+        spark, [(EX.a, EX.p, EX.b), (EX.c, EX.p, Literal(EX.b)), (EX.b, EX.q, Literal("1"))]
     )
     first, second = match(graph, "?s", EX.p, "?m"), match(graph, "?m", EX.q, "?v")
     for joined in (joins.join(first, second), joins.join(second, first)):
@@ -141,7 +143,8 @@ def test_range_join_with_ranges_of_every_width(spark, as_if_large, ends):
     spans = [(low, high) for low in edges for high in edges]
     spans += [(x, x + abs(x) * 10 ** chance.randint(-14, 3)) for x in numbers]
     points = small_table(spark, list(enumerate([*numbers, None])), "point int, x double")
-    ranges = small_table(spark, [(n, *s) for n, s in enumerate(spans)], "span int, a double, b double")
+    numbered = [(number, *span) for number, span in enumerate(spans)]
+    ranges = small_table(spark, numbered, "span int, a double, b double")
 
     found = range_join(points, F.col("x"), ranges, F.col("a"), F.col("b"), ends)
     expected = [

@@ -1,4 +1,4 @@
-"""Patterns, aggregates, ordering, search and the reports on a graph small enough to count by hand."""
+"""Patterns, aggregates, ordering, search and reports on a graph small enough to count by hand."""
 
 import random
 
@@ -76,7 +76,8 @@ def test_discovery_and_its_limits(people):
 
 
 def test_structure(people):
-    assert bag(structure.orphans(people)) == {(EX.Team,): 1, (EX.age,): 1, (EX.d,): 3, (EX.knows,): 2}
+    orphans = {(EX.Team,): 1, (EX.age,): 1, (EX.d,): 3, (EX.knows,): 2}
+    assert bag(structure.orphans(people)) == orphans
     assert structure.orphans(people, distinct=True).count() == 4
     mutual = structure.reciprocal_links(people).select("s", "o")
     assert bag(mutual) == {(EX.a, EX.b): 2, (EX.b, EX.a): 2, (EX.c, EX.c): 1}
@@ -121,7 +122,8 @@ def test_repeated_variables_and_impossible_patterns(spark):
 def test_bind_filter_and_construct(people):
     ages = bind(match(people, "?who", EX.age, "?age"), "twice", values.number(F.col("age")) * 2)
     ages = bind(ages, "group", F.when(F.col("twice") > 36, "adult"))
-    assert bag(project(filter_solutions(ages, F.col("group")), "who", "other")) == bag([(EX.a, None)])
+    grouped = filter_solutions(ages, F.col("group"))
+    assert bag(project(grouped, "who", "other")) == bag([(EX.a, None)])
     templates = [("?who", EX.twice, "?twice"), ("?who", EX.group, "?group")]
     illegal = [("?age", EX.of, "?who"), ("?who", "?age", EX.o), ("?who", EX.p, "?unknown")]
     assert bag(construct(ages, templates + illegal)) == bag(
@@ -179,7 +181,8 @@ def test_numbering_and_deep_pages_span_partitions(spark, as_if_large):
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_per_group(spark, k):
     rows = spark.range(6000).selectExpr("id < 5990 AS hot", "id")
-    expected = [(True, n, n + 1) for n in range(k)] + [(False, 5990 + n, n + 1) for n in range(10)][:k]
+    expected = [(True, n, n + 1) for n in range(k)]
+    expected += [(False, 5990 + n, n + 1) for n in range(min(k, 10))]
     assert bag(ordering.top_k_per_group(rows, ["hot"], ["id"], k)) == bag(expected)
 
 

@@ -23,7 +23,7 @@ def written_objects(folder) -> list[dict]:
     return [json.loads(line) for line in written_lines(folder)]
 
 
-def test_dump_files_read_in_splits_give_what_their_table_gives(spark, untidy_dir, configure, tmp_path):
+def test_dump_files_read_in_splits_match_their_table(spark, untidy_dir, configure, tmp_path):
     folder = tmp_path / "dump_lines"
     folder.mkdir()
     (folder / "all é.nt").write_bytes("\r\n".join(DUMP_LINES).encode())
@@ -87,7 +87,8 @@ def test_an_export_accounts_for_every_triple_and_a_rerun_replaces_it(
 
 def test_each_endpoint_gets_one_valid_preview_document(spark, untidy_dir, tmp_path):
     previews = exporting.export_endpoint_preview(spark, untidy_dir, str(tmp_path)).collect()
-    documents = [(json.loads(t.split("\n")[0][2:]), t) for t in written_files(tmp_path / "previews")]
+    files = written_files(tmp_path / "previews")
+    documents = [(json.loads(text.split("\n")[0].removeprefix("# ")), text) for text in files]
     assert sorted(name for name, _ in documents) == sorted({row.endpoint for row in previews})
     frame = small_table(spark, documents, "doc_id string, text string")
     for document in turtle.parse_documents(frame, "", shared_blank_labels=True).collect():
@@ -124,11 +125,13 @@ def test_statistics_are_written_as_json(spark, sample_dir, tmp_path):
     size = profiling.graph_stats(spark, sample_dir, str(tmp_path)).first()
     assert written_objects(tmp_path / "size") == [size.asDict()]
     classes = written_objects(tmp_path / "class_frequencies")
-    assert bag(row.values() for row in classes) == bag(profiling.class_frequencies(spark, sample_dir))
+    frequencies = profiling.class_frequencies(spark, sample_dir)
+    assert bag(row.values() for row in classes) == bag(frequencies)
 
     profiling.endpoint_capped_stats(spark, sample_dir, str(tmp_path), cap=3, class_cap=2)
     summaries = {row["endpoint"]: row for row in written_objects(tmp_path / "endpoint_statistics")}
-    assert summaries.keys() == {row["endpoint"] for row in table_rows(sample_dir, "endpoint_triples")}
+    copies = table_rows(sample_dir, "endpoint_triples")
+    assert summaries.keys() == {row["endpoint"] for row in copies}
     assert summaries[MUSIC_ENDPOINT]["unique_objects"] == 3
     assert [set(c) for c in summaries[MUSIC_ENDPOINT]["class_freq"]] == [{"class", "instances"}] * 2
 
@@ -139,12 +142,14 @@ def test_searches_write_their_lines_and_their_refusals(spark, untidy_dir, tmp_pa
     assert len(lines) == found.count() and {line.count("\t") for line in lines} == {2}
     exploring.batch_text_search(spark, untidy_dir, str(tmp_path))
     refused = written_objects(tmp_path / "refused_searches")
-    assert {row["term_id"]: row["reason"] for row in refused} == {9: "Unclosed group", 10: "No expression"}
+    reasons = {row["term_id"]: row["reason"] for row in refused}
+    assert reasons == {9: "Unclosed group", 10: "No expression"}
 
 
 def test_requests_are_written_to_either_side_of_the_limit(spark, untidy_dir, tmp_path):
     measured = tokens.request_token_budget(spark, untidy_dir, str(tmp_path), max_tokens=2)
-    accepted, rejected = (written_rows(tmp_path / f"{x}_requests") for x in ("accepted", "rejected"))
+    accepted = written_rows(tmp_path / "accepted_requests")
+    rejected = written_rows(tmp_path / "rejected_requests")
     assert len(accepted) + len(rejected) == measured.count()
     assert max(row["input_tokens"] for row in accepted) == 2
     assert all(row["input_tokens"] > row["max_tokens"] == 2 for row in rejected)
@@ -173,7 +178,8 @@ def test_an_adhoc_query_answers_each_graph_or_reports_its_error(spark, untidy_di
 def test_the_command_line(spark, sample_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["top_predicates", sample_dir, str(tmp_path), "--limit", "3"])
-    assert len(written_rows(tmp_path / "result")) == len(written_lines(tmp_path / "top_predicates")) == 3
+    assert len(written_rows(tmp_path / "result")) == 3
+    assert len(written_lines(tmp_path / "top_predicates")) == 3
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "frequent_buyers" in capsys.readouterr().out

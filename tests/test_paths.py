@@ -74,6 +74,23 @@ def test_closure_of_a_chain_takes_logarithmic_passes(spark, stored_tables):
     assert len(stored_tables) == 8
 
 
+def test_loops_survive_losing_all_that_executors_hold(spark, monkeypatch):
+    store, context = paths.snapshot, spark.sparkContext._jsc
+
+    def store_then_lose_the_executor(*arguments, **metrics):
+        stored = store(*arguments, **metrics)
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for held in context.getPersistentRDDs().values():
+            held.unpersist(True)
+        return stored
+
+    monkeypatch.setattr(paths, "snapshot", store_then_lose_the_executor)
+    edges = chain(8)
+    assert paths.closure(edge_frame(spark, edges)).count() == 8 * 9 // 2
+    assert paths.reachable(seed_frame(spark, edges[0][:1]), edge_frame(spark, edges)).count() == 9
+
+
 def test_zero_or_one_and_alternatives(spark):
     graph = graph_of(spark, [(EX.a, EX.p, EX.b), (EX.b, EX.p, EX.c), (EX.b, EX.q, EX.a)])
     forwards, backwards = paths.step(graph, EX.p), paths.inverse(paths.step(graph, EX.q))
@@ -98,7 +115,7 @@ def test_components_of_chains_hubs_and_tangles(spark, stored_tables):
 def test_triangles_with_self_loops_and_rotations(spark):
     edges = random_edges(9, 45)
     assert any(a == b for a, b in edges)
-    expected = [(a, b, c) for a, b in edges for middle, c in edges if middle == b and (c, a) in edges]
+    expected = [(a, b, c) for a, b in edges for via, c in edges if via == b and (c, a) in edges]
     assert bag(structure.triangles(edge_frame(spark, edges))) == bag(expected)
 
 

@@ -73,7 +73,7 @@ def test_totals_stay_current_while_the_stream_runs_and_after_compaction(spark, t
 
     deliver(1, "a:one")
     deliver(2, "a:one")
-    arrivals = tables.read_table_stream(spark, str(source), "triple_arrivals", max_bytes_per_batch=1)
+    arrivals = tables.read_table_stream(spark, source, "triple_arrivals", max_bytes_per_batch=1)
     counts = totals.running_predicate_counts(arrivals)
     table = totals.TotalsTable(Outputs(spark, tmp_path), "counts", counts, "predicate")
     running = table.keep_current(every="100 milliseconds")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests import brute_force
+from tests import brute_force, slow_turtle
 from tests.support import (
     EX,
     bag,
@@ -104,13 +104,15 @@ INVALID = [
     *[":s :p 1e .", ":s :p +-1 .", ":s :p 0x1 .", ":s :p _: .", ":s :p <a b> .", ":s :p <a\\n> ."],
     *[":s :p <a\\u0020b> .", ':s :p "\\uD800" .', ':s :p "\\U00110000" .', ':s :p "\\q" .'],
     *[':s :p "a\nb" .', ':s :p """a .', ':s :p """a"""" .', ':s :p "a"@1 .', ':s :p "a"@en^^:t .'],
-    *[':s :p "a"^^"t" .', ':s :p "a"^^_:t .', "@prefix a: <a:>", "PREFIX a: <a:> .", "@BASE <a:> ."],
+    *[':s :p "a"^^"t" .', ':s :p "a"^^_:t .'],
+    *["@prefix a: <a:>", "PREFIX a: <a:> .", "@BASE <a:> ."],
     *["@prefix a <a:> .", "@prefix a:b <a:> .", "@prefix a: :b .", "@prefix", "{ :s :p :o } ."],
 ]
 
 
 def parse(spark, texts) -> list:
-    documents = small_table(spark, [(f"{n:04}", t) for n, t in enumerate(texts)], "doc_id string, text string")
+    rows = [(f"{number:04}", text) for number, text in enumerate(texts)]
+    documents = small_table(spark, rows, "doc_id string, text string")
     return turtle.parse_documents(documents, BASE).orderBy("doc_id").collect()
 
 
@@ -123,8 +125,9 @@ def without_labels(triples) -> Counter:
 
 def test_valid_documents(spark):
     parsed = parse(spark, [HEADER + text for text in DOCUMENTS])
-    found = {text: row.reason or without_labels(row.triples) for text, row in zip(DOCUMENTS, parsed)}
-    assert found == {text: Counter(triple(*t) for t in stated) for text, stated in DOCUMENTS.items()}
+    outcomes = (row.reason or without_labels(row.triples) for row in parsed)
+    expected = {text: Counter(triple(*t) for t in stated) for text, stated in DOCUMENTS.items()}
+    assert dict(zip(DOCUMENTS, outcomes)) == expected
 
 
 def test_invalid_documents_give_a_reason_and_no_triples(spark):
@@ -132,6 +135,25 @@ def test_invalid_documents_give_a_reason_and_no_triples(spark):
     assert [text for text, row in zip(INVALID, parsed) if row.triples or not row.reason] == []
 
 
+def test_corrupted_documents_are_read_as_the_grammar_says(spark):
+    chance, texts = random.Random(5), []
+    for _ in range(4000):
+        characters = list(" ".join(chance.sample(sorted(DOCUMENTS), 2)))
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(characters) + 1)
+            replacement = chance.choice(["", *" \n.,;:'\"[]()@^\\#_-+e1aé%"])
+            characters[at : at + chance.randint(0, 2)] = replacement
+        texts.append(HEADER + "".join(characters))
+
+    def literals(triples):
+        return triples is not None and Counter(t[2:] if t[3] == 3 else t[3] for t in triples)
+
+    expected = {text: literals(slow_turtle.read(text, BASE)) for text in texts}
+    assert 500 < sum(map(bool, expected.values())) < 3500
+    found = (literals(row.triples) for row in parse(spark, texts))
+    assert dict(zip(texts, found)) == expected
+
+
 def test_depth_and_length_have_no_limit(spark):
     nested = ":s :p " + "[ :p " * 5000 + "1" + " ]" * 5000 + " ."
     long_text = ':s :p """' + 'a "b" \\n' * 100_000 + '""" .'
@@ -152,11 +174,15 @@ def test_report_and_load_of_untidy_documents(spark, untidy_dir, tmp_path):
             ("missing.ttl", "missing", None, None),
         ]
     )
-    expected = [(KG.rel, EX.p, typed("07", "integer")), ("http://news.example/1", TITLE, Literal("One"))]
+    expected = [
+        (KG.rel, EX.p, typed("07", "integer")),
+        ("http://news.example/1", TITLE, Literal("One")),
+    ]
     for blank in ("_:one.ttl", "_:copy é.ttl"):
         expected += [(blank, p, blank) for p in (EX.p, EX.q, RDF.rest)]
         expected += [(blank, EX.p, KG.rel), (blank, RDF.rest, RDF.nil)]
-        expected += [(blank, RDF.first, t) for t in (typed("1", "integer"), Literal("a", lang="en"))]
+        members = typed("1", "integer"), Literal("a", lang="en")
+        expected += [(blank, RDF.first, member) for member in members]
     loaded = loading.load_turtle_graph(spark, untidy_dir, str(tmp_path))
     assert bag(loaded) == bag((*triple(*statement), 1) for statement in expected)
     set_aside = {row["doc_id"]: row for row in written_rows(tmp_path / "quarantine/turtle")}
@@ -209,7 +235,12 @@ def tangled_file(seed: int) -> str:
 @pytest.mark.parametrize("lines_per_run", [1, 7])
 def test_large_files_read_in_pieces_state_the_same(spark, configure, tmp_path, lines_per_run):
     good = tangled_file(lines_per_run)
-    texts = {"good": good, "other": tangled_file(0), "cut": good + "\n:s :p '''\n.\n", "bad": "@base .\n" + good}
+    texts = {
+        "good": good,
+        "other": tangled_file(0),
+        "cut": good + "\n:s :p '''\n.\n",
+        "bad": "@base .\n" + good,
+    }
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
@@ -232,7 +263,8 @@ def test_small_and_large_files_load_together(spark, tmp_path):
     (tmp_path / "large.ttl").write_text("<a:s> <a:p> [] .\n" * 12_000)
     documents = turtle.read_documents(spark, str(tmp_path), max_whole_bytes=100)
     assert documents.count() > 3
-    assert turtle.stated_triples(turtle.parse_documents(documents, BASE)).distinct().count() == 12_001
+    stated = turtle.stated_triples(turtle.parse_documents(documents, BASE))
+    assert stated.distinct().count() == 12_001
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -262,18 +294,22 @@ def test_build_reports_each_stage_and_repeats_itself(spark, data_dir, untidy_dir
     parsed = turtle.parse_documents(documents, str(KG)).collect()
     assert len(parsed) == len(table_rows(data_dir, "turtle_docs"))
     loaded = {tuple(stated) for row in parsed for stated in row.triples or []}
-    feed = {triple(link, TITLE, Literal(title)) for link, title in brute_force.feed_titles(data_dir)}
+    titles = brute_force.feed_titles(data_dir)
+    feed = {triple(link, TITLE, Literal(title)) for link, title in titles}
     expected = bag(
         (stage, len(graph), *(len({t[part] for t in graph}) for part in (0, 1, slice(2, 6))))
         for stage, graph in {"loaded": loaded, "feed": feed, "merged": loaded | feed}.items()
     )
     for _ in range(2 if data_dir == untidy_dir else 1):
         assert bag(loading.build_and_profile_graph(spark, data_dir, str(tmp_path))) == expected
-        assert bag(json.loads(x).values() for x in written_lines(tmp_path / "statistics")) == expected
+        written = map(json.loads, written_lines(tmp_path / "statistics"))
+        assert bag(stage.values() for stage in written) == expected
         assert bag(Outputs(spark, tmp_path).graph().read()) == bag(loaded | feed)
 
 
 def test_build_fails_before_writing_if_an_input_is_missing(spark, untidy_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
-        loading.build_graph(spark, f"{untidy_dir}/turtle_docs.parquet", f"{untidy_dir}/absent", str(tmp_path))
+        loading.build_graph(
+            spark, f"{untidy_dir}/turtle_docs.parquet", f"{untidy_dir}/absent", str(tmp_path)
+        )
     assert not list(tmp_path.iterdir())

@@ -39,7 +39,8 @@ NUMBERS = [
     *(typed(t, "integer") for t in ["9223372036854775807", "-9223372036854775809", "9" * 400]),
     *(typed(t, "decimal") for t in ["7.", ".5", "-2.5", "2.5", "500.00", "", " 1", "1e3", "."]),
     *(typed(t, "decimal") for t in ["0.49999999999999994", "0." + "9" * 45, "-0.0000000000005"]),
-    *(typed(t, "double") for t in ["7E0", "1.185E+02", "INF", "-INF", "NaN", "+INF", "1d", "1e-400"]),
+    *(typed(t, "double") for t in ["7E0", "1.185E+02", "1d", "1e-400"]),
+    *(typed(t, "double") for t in ["INF", "-INF", "NaN", "+INF"]),
     *(typed(t, "float") for t in ["7.5", "1e39", "0e99", "Infinity", "4503599627370497"]),
 ]
 TIMES = [
@@ -121,7 +122,7 @@ REMOTE_VOCABULARY = {
 # Several of these documents, lines and feeds are corrupted on purpose.
 TURTLE_DOCS = {
     "one.ttl": '@prefix : <http://example.org/> . _:x :p [ :q (1 "a"@EN) ], <rel> . <rel> :p 07 .',
-    "copy é.ttl": '@prefix : <http://example.org/> . _:x :p [ :q (1 "a"@en) ], <rel> . <rel> :p 07 .',
+    "copy é.ttl": 'PREFIX : <http://example.org/> _:x :p [ :q (1 "a"@en) ], <rel> . <rel> :p 07 .',
     "title.ttl": '<http://news.example/1> <http://example.org/title> "One", "One" .',
     "empty.ttl": "",
     "late fault.ttl": "<a> <b> <c> . <a> <b> nowhere:c .",
@@ -166,7 +167,10 @@ def story(number: int, title: str) -> str:
 
 FEEDS = [
     rss(*(story(number, "One" if number == 1 else "More") for number in range(1, 8))),
-    rss(story(1, "Changed"), "<title>No link</title>", story(2, " \n"), "", story(3, "More"), story(9, "x")),
+    rss(
+        *[story(1, "Changed"), "<title>No link</title>", story(2, " \n"), "", story(3, "More")],
+        story(9, "Sixth"),
+    ),
     rss("<m:title>No</m:title>" + story(4, "\n <![CDATA[a &amp; <b>]]> &amp;amp; &#233;\u00a0 ")),
     rss(story(5, 'A "<i>b</i>"\\&#13;\nc') + "<title>Second</title>"),
     rss("<link>_:b0</link><title>Odd</title>", "<link>no scheme</link><title>Odd</title>"),
@@ -209,7 +213,7 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
         *(triple(node, KG.shipTo, KG.city_capital) for node in NODES[::4]),
         *(triple(node, OWL.sameAs, chance.choice(NODES)) for node in NODES[::2]),
         *(triple(node, KG.orderedBy, chance.choice(NODES[:3])) for node in NODES),
-        *(triple(node, KG.orderDate, typed("2024-06-02T00:00:00", "dateTime")) for node in NODES[::3]),
+        *(triple(n, KG.orderDate, typed("2024-06-02T00:00:00", "dateTime")) for n in NODES[::3]),
         *(triple(node, RDF.type, KG.Division) for node in NODES[::2]),
         *(triple(node, RDF.type, KG.Product) for node in NODES[1::2]),
     ]
@@ -245,7 +249,9 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
         "prompt_requests": requests + requests[::2],
         "documents": list(enumerate(PROMPTS + PROMPTS)),
         "nation": [(1, ""), (1, ""), (1, "Other"), (2, None)],
-        "customer": [(n, ["A", None][n % 2], [1, None, 9][n % 3], x, "") for n, x in enumerate(AMOUNTS)],
+        "customer": [
+            (n, ["A", None][n % 2], [1, None, 9][n % 3], x, "") for n, x in enumerate(AMOUNTS)
+        ],
         "orders": [(n, [1, None][n % 2], x, times[n % 3]) for n, x in enumerate(AMOUNTS)],
         "lineitem": [(1, 1), (1, 1), (1, None), (99, -2)],
     }

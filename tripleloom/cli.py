@@ -20,7 +20,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("out_dir", help="where the result and the job's other outputs go")
         for option, default in _options(job).items():

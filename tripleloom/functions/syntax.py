@@ -78,7 +78,8 @@ def unescaped(text: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]++|{STRING_ESCAPE}"), 0)
-    return F.when(text.contains("\\"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    decoded = F.array_join(F.transform(pieces, decode), "")
+    return F.when(text.contains("\\"), decoded).otherwise(text)
 
 
 # A blank label holds only within its file. The stored label spells the file's name in upper-case

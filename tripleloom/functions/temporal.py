@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tripleloom.functions import values
 
 # Start and width of the fixed fields of YYYY-MM-DDThh:mm.
-_FIELD_SPANS = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hours": (12, 2), "minutes": (15, 2)}
+_FIELD_SPANS = {
+    "year": (1, 4),
+    "month": (6, 2),
+    "day": (9, 2),
+    "hours": (12, 2),
+    "minutes": (15, 2),
+}
 
 
 def written_fields(term: Column) -> Column:

@@ -69,7 +69,7 @@ def group_stats(solutions: DataFrame, keys: Sequence[str], variable: str) -> Dat
 def group_concat(
     solutions: DataFrame, keys: Sequence[str], variable: str, separator: str = " "
 ) -> DataFrame:
-    """Each group's texts in ascending order: ``joined``, ``distinct_joined`` and the first, ``sample``.
+    """Each group's sorted texts as ``joined`` and ``distinct_joined``, and the first as ``sample``.
 
     Texts are sorted and joined in runs across range partitions. Only a group's finished runs, which
     are no larger than its result, meet in one task.

@@ -29,14 +29,14 @@ PROPERTY_DECLARATIONS = {
 
 
 def _declarations(graph: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Each ``entity`` of one of the given classes, with the name given for that class as ``type``."""
+    """Each ``entity`` of one of the given classes, with that class's given name as ``type``."""
     declared = links(graph.where(F.col("o").isin(*names)), "?entity", RDF.type, "?class")
     lookup = F.create_map(*map(F.lit, chain.from_iterable(names.items())))
     return declared.select(lookup[F.col("class")].alias("type"), "entity")
 
 
 def schema_elements(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
-    """The declared classes and properties as ``position``, ``type`` and ``entity``, in that order."""
+    """Each declared ``entity`` with its ``type`` and ``position``, sorted by type and entity."""
     declared = _declarations(graph, CLASS_DECLARATIONS | PROPERTY_DECLARATIONS)
     return top_k(declared, ["type", "entity"], limit)
 

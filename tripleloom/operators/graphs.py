@@ -46,7 +46,7 @@ def occurrences(graphs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def preview(graph: DataFrame, limit: int = DEFAULT_LIMIT, by: str | None = None) -> DataFrame:
-    """The first ``limit`` triples with their ``position``, of the graph or of each value of ``by``."""
+    """The first ``limit`` triples and their ``position``, overall or for each value of ``by``."""
     if by is None:
         return top_k(graph.select(*TRIPLE_COLUMNS).distinct(), TRIPLE_COLUMNS, limit)
     triples = graph.select(by, *TRIPLE_COLUMNS).distinct()

@@ -57,15 +57,20 @@ def _align(left: DataFrame, right: DataFrame, *, keeps_left: bool) -> _Sides:
     for name in shared:
         if left_types[name] == right_types[name]:
             continue
-        if name in firm and holds_nodes(left, name) and holds_terms(right, name):
+        if name in firm and _can_narrow(right, left, name):
             right = _only_nodes(right, name)
-        elif name in firm and holds_nodes(right, name) and holds_terms(left, name) and not keeps_left:
+        elif name in firm and _can_narrow(left, right, name) and not keeps_left:
             left = _only_nodes(left, name)
         else:
             left, right = (side.withColumn(name, as_term(side, name)) for side in (left, right))
     return _Sides(left, right, firm, loose)
 
 
+def _can_narrow(side: DataFrame, other: DataFrame, name: str) -> bool:
+    """Literals cannot meet a side that holds only nodes, and plain strings make a cheaper key."""
+    return holds_terms(side, name) and holds_nodes(other, name)
+
+
 def _only_nodes(solutions: DataFrame, name: str) -> DataFrame:
     term = F.col(name)
     return solutions.where(~terms.is_literal(term)).withColumn(name, term["text"])
@@ -117,7 +122,8 @@ def _merge(sides: _Sides, how: str, condition: Column | None) -> DataFrame:
 def _by_presence(left: DataFrame, found: DataFrame, names: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join on identical values of ``names``, where unbound is identical to unbound."""
     row = F.struct(*names).alias("_row")
-    return equi_join(left.select("*", row), found.select(row).distinct(), ["_row"], how).drop("_row")
+    keyed = left.select("*", row)
+    return equi_join(keyed, found.select(row).distinct(), ["_row"], how).drop("_row")
 
 
 def _by_partner(sides: _Sides, how: str, *, needs_overlap: bool = False) -> DataFrame:

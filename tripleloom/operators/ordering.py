@@ -41,7 +41,7 @@ def order_by(solutions: DataFrame, *keys: str | Column, with_position: bool = Fa
 
 
 def capped(frame: DataFrame, limit: int | None) -> DataFrame:
-    """The first ``limit`` rows by all columns, the same ones in every run; all rows for ``None``."""
+    """The first ``limit`` rows by all columns, the same in every run; all rows for ``None``."""
     return frame if limit is None else frame.orderBy(*frame.columns).limit(limit)
 
 

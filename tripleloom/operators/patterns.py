@@ -37,7 +37,7 @@ def variable_name(position: Position) -> str | None:
         return None
     # Spark ignores the case of column names, and a leading underscore marks working columns.
     if not re.fullmatch(r"\?[a-z][a-z0-9_]*", position):
-        raise ValueError(f"Variable {position!r} must be lower-case letters, digits and underscores")
+        raise ValueError(f"Variable {position!r} may hold only lower-case letters, digits and _")
     return position[1:]
 
 
@@ -53,7 +53,8 @@ def pattern_filter(subject: Position, predicate: Position, obj: Position) -> Col
         elif position is None:
             continue
         elif column != "o":
-            tests.append(F.lit(False) if isinstance(position, Literal) else F.col(column) == position)
+            can_match = not isinstance(position, Literal)
+            tests.append(F.col(column) == position if can_match else F.lit(False))
         else:
             decisive = OBJECT_COLUMNS if isinstance(position, Literal) else ("o", "o_kind")
             tests += [F.col(c) == value for c, value in zip(decisive, term_fields(position))]
@@ -143,6 +144,6 @@ def construct(
     return (
         solutions.select(F.inline(F.array(*filled)))
         .where(~terms.is_literal(subject) & terms.is_iri(predicate) & obj.isNotNull())
-        .select(subject["text"].alias("s"), predicate["text"].alias("p"), *terms.object_columns(obj))
+        .select(F.expr("s.text AS s"), F.expr("p.text AS p"), *terms.object_columns(obj))
         .distinct()
     )

@@ -74,7 +74,7 @@ def overview_markdown(rows: DataFrame) -> DataFrame:
 def neighbourhood_dot(
     graph: DataFrame, subjects: DataFrame, max_edges: int = DEFAULT_MAX_EDGES
 ) -> DataFrame:
-    """For each ``subject`` of a one-column frame, a ``dot`` digraph of its first outgoing ``edges``."""
+    """For each ``subject`` of a one-column frame, a ``dot`` digraph of its first ``edges`` out."""
     source, label, target = (syntax.quoted(F.col(name)) for name in "spo")
     edge = F.concat(source, F.lit(" -> "), target, F.lit(" [label="), label, F.lit("];"))
     in_order = F.sort_array(F.collect_list(F.struct("p", *OBJECT_COLUMNS, edge.alias("line"))))

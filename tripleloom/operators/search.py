@@ -70,12 +70,16 @@ def _search_once(graph: DataFrame, searches: Sequence[Row]) -> SearchResults:
     spark = graph.sparkSession
     usable, refused = {}, []
     for term_id, expression in searches:
-        fault = "No expression" if expression is None else regex.syntax_error(spark, expression, _FLAGS)
+        if expression is None:
+            fault = "No expression"
+        else:
+            fault = regex.syntax_error(spark, expression, _FLAGS)
         if fault:
             refused.append((term_id, expression, fault))
         else:
             usable[term_id] = expression
-    return SearchResults(_count_matches(graph, usable), small_table(spark, refused, _REFUSED_SCHEMA))
+    refusals = small_table(spark, refused, _REFUSED_SCHEMA)
+    return SearchResults(_count_matches(graph, usable), refusals)
 
 
 def _count_matches(graph: DataFrame, expressions: Mapping[int, str]) -> DataFrame:

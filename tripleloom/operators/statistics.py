@@ -95,7 +95,8 @@ def capped_stats(
     """
 
     def capped_count(measure: str) -> Column:
-        sketch = F.theta_sketch_agg(F.xxhash64(*SIZE_MEASURES[measure]), max(10, cap.bit_length() + 2))
+        size_bits = max(10, cap.bit_length() + 2)
+        sketch = F.theta_sketch_agg(F.xxhash64(*SIZE_MEASURES[measure]), size_bits)
         return F.least(F.theta_sketch_estimate(sketch), F.lit(cap)).alias(measure)
 
     counts = graphs.groupBy(by).agg(*map(capped_count, TERM_MEASURES))
@@ -112,7 +113,7 @@ def _estimate(measure: str, precision: int) -> Column:
 
 
 def estimated_graph_size(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`graph_size` with a standard error of 0.8%, from one scan that shuffles only sketches."""
+    """:func:`graph_size` with a standard error of 0.8%, from one scan that shuffles no triples."""
     return graph.groupBy(*by).agg(*(_estimate(name, 14).alias(name) for name in SIZE_MEASURES))
 
 

@@ -54,10 +54,10 @@ def reciprocal_links(
 
 
 def triangles(edges: DataFrame) -> DataFrame:
-    """All ``a``, ``b``, ``c`` with edges a to b, b to c and c to a, among distinct two-column edges.
+    """All rings from ``a`` to ``b`` to ``c`` and back, in a two-column frame of distinct edges.
 
     The nodes need not differ, and rotations are separate rows. Joining edges end to end would pair
-    everything that enters a hub with everything that leaves it. Instead each ring is found only from
+    everything that enters a hub with everything that leaves it. Instead each ring is found from
     its node of least degree, which bounds the candidates at the number of edges to the power 1.5
     (Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last Reducer", 2011).
     """

@@ -70,7 +70,7 @@ def inherited_class_counts(graph: DataFrame) -> DataFrame:
 
 
 def same_as_groups(graph: DataFrame) -> DataFrame:
-    """Each IRI in an ``owl:sameAs`` link, with the least IRI for the same thing and their number."""
+    """Each IRI in an ``owl:sameAs`` link, with the least IRI and the size of its group."""
     between_iris = (
         (F.col("p") == OWL.sameAs) & (F.col("o_kind") == IRI) & ~F.col("s").startswith(BLANK_PREFIX)
     )

@@ -2,14 +2,11 @@
 
 The *shape* of a subject is the set of predicates that leave it and the set that point at it,
 ``rdf:type`` aside. Subjects of one shape get one suggestion, so the model works on the few shapes
-and not the many subjects. It is made of counts alone:
+and not the many subjects. It is made of counts alone, and takes the first of these that applies:
 
-1. Naive Bayes over single predicates gives every shape a first estimate.
-2. The classes of training subjects with the very same outgoing predicates refine it.
-3. So do those of training subjects that also have the same incoming predicates.
-
-In each refinement the earlier estimate weighs as much as one training subject. A common shape is
-thus decided by its own examples, and one never seen by its single predicates.
+1. A vote among the training subjects of the very same shape, if there are enough to rely on.
+2. A vote among those with the same outgoing predicates, if there are any.
+3. Naive Bayes over the single predicates that enough training subjects have.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ from tripleloom.vocabulary import RDF
 
 # A labelled subject is held out if the hex MD5 of its IRI starts with one of these: 3 in 16.
 HELD_OUT_DIGITS = ("0", "1", "2")
+_ENOUGH_EXAMPLES = 20
 _SMOOTHING = 0.05
 
 
@@ -39,22 +37,26 @@ def suggest_types(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
     classes = sorted(classes)
     facts = _facts(graph, classes)
     subjects = checkpointed(_subjects(facts))
-    examples = _per_class(classes, "count_if(role = 'train' AND class_number = {})")
     shapes = snapshot(
-        subjects.groupBy("shape", "outgoing_shape").agg(F.min("s").alias("s"), examples.alias("examples"))
+        subjects.groupBy("shape", "outgoing_shape").agg(
+            F.min("s").alias("s"),
+            _per_class(classes, "count_if(role = 'train' AND class_number = {})").alias("examples"),
+        )
     )
-
-    estimated = _naive_bayes(shapes, facts, classes)
     kin = shapes.frame.groupBy("outgoing_shape").agg(_sum_of_examples(classes).alias("kin"))
     chances = (
-        equi_join(estimated, kin, ["outgoing_shape"])
-        .withColumn("chances", _refined_by("kin"))
-        .withColumn("chances", _refined_by("examples"))
+        F.when(_total("examples") >= _ENOUGH_EXAMPLES, _vote("examples"))
+        .when(_total("kin") > 0, _vote("kin"))
+        .otherwise(F.col("chances"))
     )
+    scored = equi_join(_naive_bayes(shapes, facts, classes), kin, ["outgoing_shape"])
+
     names, confidence = F.lit(classes), F.array_max("chances")
     best = F.get(names, F.array_position("chances", confidence).cast("int") - 1)
-    verdicts = chances.select("shape", best.alias("predicted_class"), confidence.alias("confidence"))
-    return equi_join(subjects.where("role != 'train'"), verdicts, ["shape"]).select(
+    suggestions = scored.withColumn("chances", chances).select(
+        "shape", best.alias("predicted_class"), confidence.alias("confidence")
+    )
+    return equi_join(subjects.where("role != 'train'"), suggestions, ["shape"]).select(
         "s",
         "role",
         "predicted_class",
@@ -90,7 +92,8 @@ def _facts(graph: DataFrame, classes: list[str]) -> DataFrame:
 
 def _subjects(facts: DataFrame) -> DataFrame:
     """One row per subject that has a role. A shape is the combined hash of a set of features."""
-    summary = facts.distinct().groupBy("s").agg(
+    distinct = facts.distinct()
+    summary = distinct.groupBy("s").agg(
         F.expr("bool_or(kind = 'type') AS typed"),
         F.expr("bool_or(kind = 'out') AS described"),
         F.expr("count(class_number) AS classes"),
@@ -114,21 +117,24 @@ def _sum_of_examples(classes: Sequence[str]) -> Column:
     return _per_class(classes, "sum(examples[{}])")
 
 
-def _refined_by(counts: str) -> Column:
-    weight = f"aggregate({counts}, 1L, (sum, count) -> sum + count)"
-    return F.expr(f"zip_with({counts}, chances, (count, chance) -> (count + chance) / {weight})")
+def _total(numbers: str) -> Column:
+    return F.expr(f"aggregate({numbers}, 0D, (sum, number) -> sum + coalesce(number, 0))")
+
+
+def _vote(counts: str) -> Column:
+    """Each class's share of the votes, with one abstention so that few voters are never certain."""
+    return F.transform(counts, lambda count: count / (_total(counts) + 1))
 
 
 def _naive_bayes(shapes: Snapshot, facts: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Add ``chances``, one for each class; null for a class without training subjects."""
     # One subject of each shape tells what its features are.
     evidence = facts.where("kind != 'type'").select("s", "feature")
-    features = checkpointed(
-        equi_join(evidence, shapes.join_side(), ["s"]).select("shape", "examples", "feature").distinct()
-    )
+    described = equi_join(shapes.prefilter(evidence, ["s"], ["s"]).distinct(), shapes.frame, ["s"])
+    features = checkpointed(described.select("shape", "examples", "feature"))
     uses = features.groupBy("feature").agg(_sum_of_examples(classes).alias("uses"))
     support = (
-        equi_join(features, uses, ["feature"])
+        equi_join(features, uses.where(_total("uses") >= _ENOUGH_EXAMPLES), ["feature"])
         .groupBy("shape")
         .agg(
             F.expr("count(*) AS features"),
@@ -140,10 +146,9 @@ def _naive_bayes(shapes: Snapshot, facts: DataFrame, classes: Sequence[str]) ->
         transform(sizes, (size, n) -> ln(nullif(size, 0))
             + coalesce(support[n] - features * ln(size + 2 * {_SMOOTHING}D), 0))
     """
-    total = "aggregate(odds, 0D, (sum, odd) -> sum + coalesce(odd, 0))"
     return (
         with_scalars(equi_join(shapes.frame, support, ["shape"], "left"), sizes)
         .withColumn("scores", F.expr(scores))
         .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-        .withColumn("chances", F.expr(f"transform(odds, odd -> odd / {total})"))
+        .withColumn("chances", F.transform("odds", lambda odd: F.try_divide(odd, _total("odds"))))
     )

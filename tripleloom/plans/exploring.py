@@ -16,7 +16,8 @@ def subject_relationships(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Give the outgoing triples of each asked subject: all, or its first ``limit``."""
-    found = traversal.relationships(main_graph(spark, data_dir), asked_subjects(spark, data_dir), limit)
+    subjects = asked_subjects(spark, data_dir)
+    found = traversal.relationships(main_graph(spark, data_dir), subjects, limit)
     return write_json(found, Outputs(spark, out_dir).folder("relationships"))
 
 

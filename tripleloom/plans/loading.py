@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 DEFAULT_BASE = str(KG)
 
 
-def load_turtle(source: str, outputs: Outputs, base: str = DEFAULT_BASE, strict: bool = True) -> int:
+def load_turtle(
+    source: str, outputs: Outputs, base: str = DEFAULT_BASE, strict: bool = True
+) -> int:
     """Store the Turtle documents at ``source`` as ``graph``, and return the number of triples.
 
     A missing or invalid document fails a ``strict`` load, which leaves the stored graph as it was.
@@ -90,16 +92,18 @@ def build_graph(
     named = (graph.withColumn("stage", F.lit(stage)) for stage, graph in stages.items())
     sizes = statistics.graph_size(reduce(DataFrame.union, named), ["stage"], has_repeats=False)
     all_stages = small_table(spark, [(stage,) for stage in stages], "stage string")
-    return write_json(all_stages.join(sizes, "stage", "left").fillna(0), outputs.folder("statistics"))
+    report = all_stages.join(sizes, "stage", "left").fillna(0)
+    return write_json(report, outputs.folder("statistics"))
 
 
 def _with_blank_nodes_shown(graph: DataFrame, *, with_label: bool) -> DataFrame:
-    """Replace each stored blank label by the name of its file, and by its written label if asked."""
+    """Show each blank node as the name of its file, followed by its written label if asked."""
 
     def shown(column: str, is_blank: Column) -> Column:
         name = F.col(column)
         parts = [syntax.blank_source(name), *([syntax.blank_label(name)] if with_label else [])]
-        return F.when(is_blank, F.concat(F.lit(BLANK_PREFIX), F.concat_ws("/", *parts))).otherwise(name)
+        readable = F.concat(F.lit(BLANK_PREFIX), F.concat_ws("/", *parts))
+        return F.when(is_blank, readable).otherwise(name)
 
     subject = shown("s", F.col("s").startswith(BLANK_PREFIX))
     return graph.withColumns({"s": subject, "o": shown("o", F.col("o_kind") == BLANK)})
@@ -130,7 +134,7 @@ def validate_turtle_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ntriples_dump(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the N-Triples dump into one stored graph, listed with blank nodes as ``_:file/label``."""
+    """Load the N-Triples dump into one stored graph, and list it with blank nodes by their file."""
     outputs = Outputs(spark, out_dir)
     load_ntriples(tables.table_or_folder(spark, data_dir, "dump_lines"), outputs, strict=strict)
     return _with_blank_nodes_shown(outputs.graph().read(), with_label=True)
@@ -139,7 +143,8 @@ def load_ntriples_dump(
 def validate_ntriples_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each dump file, and point to its first malformed one."""
     source = tables.table_or_folder(spark, data_dir, "dump_lines")
-    return ntriples.file_report(ntriples.parse_lines(ntriples.read_lines(spark, source, numbered=True)))
+    lines = ntriples.read_lines(spark, source, numbered=True)
+    return ntriples.file_report(ntriples.parse_lines(lines))
 
 
 def tables_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,7 +164,7 @@ def tables_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = No
         for name in ("nation", "customer", "orders", "lineitem")
     )
     ordered_at = temporal.clock_text(F.col("o_orderdate"), fraction=False)
-    # Customer and order keys are unique. The other two lose their repeats while rows are still narrow.
+    # Customer and order keys are unique. Line items lose their repeats while they are two numbers.
     parts = (
         mapped(
             nation.select("n_nationkey", "n_name"),
@@ -225,7 +230,7 @@ def feed_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the arrived triples into the stored main graph, and list it with the new ones marked."""
+    """Merge the arrived triples into the stored main graph, and list it with new ones marked."""
     outputs = Outputs(spark, out_dir)
     arrivals = tables.read_table(spark, data_dir, "triple_arrivals")
     graph = outputs.graph()
@@ -240,4 +245,5 @@ def build_and_profile_graph(
 ) -> DataFrame:
     """Build the graph from the Turtle documents and the feeds, and give its size at each stage."""
     turtle_source = tables.table_or_folder(spark, data_dir, "turtle_docs")
-    return build_graph(spark, turtle_source, tables.table_location(data_dir, "feed_fetches"), out_dir)
+    feed_source = tables.table_location(data_dir, "feed_fetches")
+    return build_graph(spark, turtle_source, feed_source, out_dir)

@@ -15,7 +15,7 @@ from tripleloom.vocabulary import RDF
 
 
 def fixed_length_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the routes along four paths: to home and delivery cities, to divisions, and the rest."""
+    """Count the routes to home cities, to delivery cities, to divisions and along other links."""
     graph = main_graph(spark, data_dir)
     ordered_by = paths.step(graph, KG.orderedBy)
     named = {

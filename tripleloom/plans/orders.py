@@ -61,7 +61,8 @@ def frequent_buyers(
     )
     counts = aggregates.group_count(purchases, ["customer"], distinct={"products": "product"})
     frequent = counts.where(F.col("products") > more_than)
-    return with_labels(frequent, graph, "customer").select("customer", "label", "label_lang", "products")
+    named = with_labels(frequent, graph, "customer")
+    return named.select("customer", "label", "label_lang", "products")
 
 
 def star_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def star_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_join_order_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the customer, region and country of every order."""
     graph = main_graph(spark, data_dir)
-    # From the few large places to the many orders, so that the orders are shuffled for one join only.
+    # From the few large places to the many orders, which are then shuffled for one join only.
     chain = join(
         links(graph, "?region", KG.locatedIn, "?country"),
         links(graph, "?city", KG.locatedIn, "?region"),
@@ -94,7 +95,7 @@ def chain_join_order_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_orders(
     spark: SparkSession, data_dir: str, above: float = 500, since: str = "2024-07-01T00:00:00Z"
 ) -> DataFrame:
-    """Keep the orders that are large or recent. One of the two is enough if the other is unreadable."""
+    """Keep the orders that are large or recent, even if the other value is unreadable."""
     graph = main_graph(spark, data_dir)
     orders = optional(_totals(graph), match(graph, "?order_node", KG.orderDate, "?order_date"))
     threshold = logic.comparable(terms.constant(Literal(str(above), XSD.double)))
@@ -224,4 +225,5 @@ def range_join_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_concat_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each subject's tags into one text, and pick one tag to stand for them."""
     tags = match(main_graph(spark, data_dir), "?s", KG.tag, "?tag")
-    return aggregates.group_concat(tags, ["s"], "tag").toDF("s", "tags", "distinct_tags", "sample_tag")
+    joined = aggregates.group_concat(tags, ["s"], "tag")
+    return joined.toDF("s", "tags", "distinct_tags", "sample_tag")

@@ -91,7 +91,8 @@ def minus_opted_out(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = main_graph(spark, data_dir)
 
     def contacts(who: str, class_iri: str) -> DataFrame:
-        with_email = optional(instances(graph, who, class_iri), match(graph, who, KG.email, "?email"))
+        members = instances(graph, who, class_iri)
+        with_email = optional(members, match(graph, who, KG.email, "?email"))
         return optional(with_email, match(graph, who, KG.phone, "?phone"))
 
     return texts(minus(contacts("?customer", KG.Customer), contacts("?opt_out", KG.OptOut)))

@@ -56,9 +56,9 @@ def endpoint_capped_stats(
     copies = endpoint_copies(spark, data_dir)
     stats = checkpointed(statistics.capped_stats(copies, "endpoint", cap, class_cap))
     frequency = "if(measure = 'class_freq', struct(class, value AS instances), NULL)"
+    counts = (f"max(if(measure = '{m}', value, NULL)) AS {m}" for m in statistics.TERM_MEASURES)
     summaries = stats.groupBy("endpoint").agg(
-        *(F.expr(f"max(if(measure = '{m}', value, NULL)) AS {m}") for m in statistics.TERM_MEASURES),
-        F.expr(f"sort_array(collect_list({frequency})) AS class_freq"),
+        *map(F.expr, counts), F.expr(f"sort_array(collect_list({frequency})) AS class_freq")
     )
     write_json(summaries, Outputs(spark, out_dir).folder("endpoint_statistics"))
     return stats

@@ -56,10 +56,11 @@ def _answer(
     spark: SparkSession, data_dir: str, query: Query, endpoint: str | None, folder: VersionedFolder
 ) -> DataFrame:
     try:
-        status, lines = "ok", write_lines(text_lines(query(_graph_at(spark, data_dir, endpoint))), folder)
+        solutions = query(_graph_at(spark, data_dir, endpoint))
+        status, lines = "ok", write_lines(text_lines(solutions), folder)
     except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
         log.exception("The query failed on %s", endpoint or "the main graph")
-        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+        cause = str(error.java_exception if isinstance(error, Py4JJavaError) else error)
         report = small_table(spark, [("Query error: " + cause.partition("\n")[0],)], "line string")
         status, lines = "error", write_lines(report, folder)
     return lines.select(

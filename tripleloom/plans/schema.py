@@ -19,7 +19,8 @@ def schema_listing(
     listing = discovery.schema_elements(main_graph(spark, data_dir), limit).selectExpr(
         "*", "concat(type, ': ', entity) AS line"
     )
-    write_lines(listing.orderBy("position").select("line"), Outputs(spark, out_dir).folder("schema"))
+    lines = listing.orderBy("position").select("line")
+    write_lines(lines, Outputs(spark, out_dir).folder("schema"))
     return listing
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs. Each takes in the files that have arrived since its last run in ``out_dir``.
 
-To keep one running instead, start the same stream from :mod:`tripleloom.streaming` with an interval.
+To keep one running, start the same stream from :mod:`tripleloom.streaming` with an interval.
 """
 
 from __future__ import annotations

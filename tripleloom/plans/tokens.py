@@ -33,7 +33,7 @@ def request_token_budget(
     out_dir: str | None = None,
     max_tokens: int = DEFAULT_MAX_TOKENS,
 ) -> DataFrame:
-    """Split the requests by the input limit into ``accepted_requests`` and ``rejected_requests``."""
+    """Write the requests within the input limit and those above it to separate tables."""
     measured = accounting.with_budget(_requests(spark, data_dir), max_tokens).distinct()
     outputs = Outputs(spark, out_dir)
     with cached(measured) as requests:

@@ -14,12 +14,12 @@ _LINE_ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
 def with_json(solutions: DataFrame) -> DataFrame:
-    """The solutions' texts, and each solution as a ``json`` object without its unbound variables."""
+    """The solutions' texts, and each solution as a ``json`` object of its bound variables."""
     return texts(solutions).withColumn("json", F.to_json(F.struct("*"), _WITHOUT_NULLS))
 
 
 def text_lines(solutions: DataFrame, separator: str = "\t") -> DataFrame:
-    """One ``line`` per solution. Unbound is empty; backslashes, tabs and line breaks are escaped."""
+    """One ``line`` per solution, with backslashes, tabs and line breaks escaped. Unbound is ''."""
     cells = (
         strings.substitute(F.expr(f"coalesce(CAST(`{name}` AS string), '')"), _LINE_ESCAPES)
         for name in solutions.columns

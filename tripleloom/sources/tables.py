@@ -53,7 +53,7 @@ def read_table_at(
     """
     files.require(spark, location)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    table = reader.parquet(location)
+    table = reader.parquet(str(location))
     return spread_if_small(table, location) if spread else table
 
 
@@ -75,4 +75,4 @@ def read_table_stream(
         folder, slash, file_name = str(location).rpartition("/")
         location = f"{folder}{slash}{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(location)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(str(location))

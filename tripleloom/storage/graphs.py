@@ -102,7 +102,8 @@ class StoredGraph:
         if self.folder.has_full_version() or not self._link().current_paths():
             return None
         location = self._link().read(_LINK_SCHEMA, "json").first().location
-        return self.folder.spark.read.schema(TRIPLE_SCHEMA).parquet(location).select(*TRIPLE_COLUMNS)
+        table = self.folder.spark.read.schema(TRIPLE_SCHEMA).parquet(location)
+        return table.select(*TRIPLE_COLUMNS)
 
 
 def _write_counting(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:

@@ -26,7 +26,9 @@ def new_feed_entries(fetches: DataFrame, max_entries: int = feeds.DEFAULT_MAX_EN
     return core.first_occurrences(keyed, "key").drop("key")
 
 
-def grow_feed_graph(fetches: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+def grow_feed_graph(
+    fetches: DataFrame, outputs: Outputs, every: str | None = None
+) -> StreamingQuery:
     """Append each new title triple to ``feed_graph``, which no other job may write.
 
     What has been seen is stream state, so a batch costs the same however large the graph is.
@@ -44,7 +46,9 @@ def grow_feed_graph(fetches: DataFrame, outputs: Outputs, every: str | None = No
     return core.start(new_feed_entries(fetches), write_batch, outputs, "feed_graph", every)
 
 
-def merge_arrivals(arrivals: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+def merge_arrivals(
+    arrivals: DataFrame, outputs: Outputs, every: str | None = None
+) -> StreamingQuery:
     """Merge arriving triples into ``graph``.
 
     The stored graph itself tells what has been seen, so there is no stream state and a replayed

@@ -26,7 +26,10 @@ def running_predicate_counts(arrivals: DataFrame) -> DataFrame:
     return (
         core.first_occurrences(seen, "key")
         .groupBy("predicate")
-        .agg(F.expr("count_if(is_message) AS messages"), F.expr("count_if(NOT is_message) AS triples"))
+        .agg(
+            F.expr("count_if(is_message) AS messages"),
+            F.expr("count_if(NOT is_message) AS triples"),
+        )
     )
 
 

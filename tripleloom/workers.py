@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 
 
 def map_rows(frame: DataFrame, step: Callable[[Rows], Rows], schema: StructType | str) -> DataFrame:
-    """Stream each partition, in Arrow batches, through a generator that gives one row for each row."""
+    """Stream each partition, in Arrow batches, through a generator that yields a row per row."""
     return frame.mapInArrow(partial(_in_batches, step=step, schema=arrow_schema(schema)), schema)
 
 
