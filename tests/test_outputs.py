@@ -180,6 +180,12 @@ def test_the_command_line(spark, sample_dir, tmp_path, monkeypatch, capsys):
     cli.main(["top_predicates", sample_dir, str(tmp_path), "--limit", "3"])
     assert len(written_rows(tmp_path / "result")) == 3
     assert len(written_lines(tmp_path / "top_predicates")) == 3
+    patterns = [["?who", KG.segment, {"text": "trade"}], ["?who", KG.email, "?email"]]
+    options = ["--patterns", json.dumps(patterns), "--endpoints", "[null]"]
+    cli.main(["adhoc_graph_query", sample_dir, str(tmp_path), *options])
+    trade = {t[0] for t in brute_force.triples(sample_dir, KG.segment) if t[2::3] == ("trade", "")}
+    emails = [t for t in brute_force.triples(sample_dir, KG.email) if t[0] in trade]
+    assert len(written_lines(tmp_path / "solutions/1")) == len(emails) > 0
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "frequent_buyers" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions.tokens import token_count
@@ -18,25 +18,22 @@ TOKEN_COLUMNS = ("input_tokens", "output_tokens", "total_tokens")
 USAGE_COLUMNS = ("accepted", *TOKEN_COLUMNS)
 
 
-def with_budget(requests: DataFrame, max_tokens: int = DEFAULT_MAX_TOKENS) -> DataFrame:
-    """Add ``input_tokens`` and ``accepted``, which is false only above the limit."""
+def _with_counts(requests: DataFrame, max_tokens: int, **further: Column) -> DataFrame:
     if max_tokens <= 0:
         raise ValueError(f"The token limit must be positive, not {max_tokens}")
-    counted = requests.withColumn("input_tokens", token_count("prompt", "query_text"))
+    counted = requests.withColumns({"input_tokens": token_count("prompt", "query_text"), **further})
     return counted.withColumn("accepted", F.col("input_tokens") <= max_tokens)
 
 
+def with_budget(requests: DataFrame, max_tokens: int = DEFAULT_MAX_TOKENS) -> DataFrame:
+    """Add ``input_tokens`` and ``accepted``, which is false only above the limit."""
+    return _with_counts(requests, max_tokens)
+
+
 def with_usage(requests: DataFrame, max_tokens: int = DEFAULT_MAX_TOKENS) -> DataFrame:
-    """Add the columns of :func:`with_budget`, ``output_tokens`` and ``total_tokens``.
-
-    A rejected request counts as never run, so it has no output.
-    """
-    output = F.when(F.col("accepted"), F.col("result_text"))
-    return (
-        with_budget(requests, max_tokens)
-        .withColumn("output_tokens", token_count(output))
-        .withColumn("total_tokens", F.expr("input_tokens + output_tokens"))
-    )
+    """Add the columns of :func:`with_budget`, ``output_tokens`` and ``total_tokens``."""
+    counted = _with_counts(requests, max_tokens, output_tokens=token_count("result_text"))
+    return counted.withColumn("total_tokens", F.expr("input_tokens + output_tokens"))
 
 
 def usage_totals(usage: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
 from tripleloom.functions import strings, syntax
 from tripleloom.model import OBJECT_COLUMNS
-from tripleloom.operators import discovery, statistics
+from tripleloom.operators import statistics
+from tripleloom.operators.labels import look_up_labels
 from tripleloom.operators.ordering import DEFAULT_LIMIT, numbered
+from tripleloom.operators.patterns import match
 from tripleloom.operators.routing import equi_join
+from tripleloom.operators.solutions import union
 from tripleloom.operators.traversal import relationships
+from tripleloom.vocabulary import RDF
 
 DEFAULT_MAX_EDGES = 50
 
@@ -35,20 +37,17 @@ def overview_rows(graph: DataFrame, top: int = DEFAULT_LIMIT) -> DataFrame:
 
     All classes and predicates in use are listed with their labels, then the ``top`` predicates.
     """
-    sections = {
-        "classes": discovery.classes_in_use(graph, None).selectExpr("0", "class", "label"),
-        "used_properties": discovery.used_properties(graph, None).selectExpr(
-            "0", "property", "label"
-        ),
-        "top_predicates": statistics.top_predicates(graph, top).selectExpr(
-            "position", "predicate", "CAST(triples AS string)"
-        ),
-    }
-    named = (
-        rows.toDF("rank", "item", "value").withColumn("section", F.lit(section))
-        for section, rows in sections.items()
+    in_use = union(
+        match(graph, None, RDF.type, "?item").withColumn("section", F.lit("classes")),
+        match(graph, None, "?item", None).withColumn("section", F.lit("used_properties")),
+    )
+    labelled = look_up_labels(in_use, graph, "item").selectExpr(
+        "section", "0 AS rank", "item.text AS item", "label AS value"
+    )
+    ranking = statistics.top_predicates(graph, top).selectExpr(
+        "'top_predicates'", "position", "predicate", "CAST(triples AS string)"
     )
-    rows = numbered(reduce(DataFrame.union, named).distinct(), ["section", "rank", "item", "value"])
+    rows = numbered(labelled.distinct().union(ranking), ["section", "rank", "item", "value"])
     starts = rows.groupBy("section").agg(F.min("position").alias("start"))
     line = F.concat(
         F.lit("| "), _cell(F.col("item")), F.lit(" | "), _cell(F.col("value")), F.lit(" |")

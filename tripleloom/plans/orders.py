@@ -7,8 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.functions import logic, numeric, terms, values
-from tripleloom.model import Literal
+from tripleloom.functions import numeric, terms, values
 from tripleloom.operators import aggregates
 from tripleloom.operators.joins import exists, join, not_exists, optional, star_join
 from tripleloom.operators.labels import with_labels
@@ -18,7 +17,6 @@ from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import bind, filter_solutions, project, texts
 from tripleloom.plans.inputs import KG, main_graph
 from tripleloom.storage.outputs import Outputs
-from tripleloom.vocabulary import XSD
 
 
 def _buyers(graph: DataFrame) -> DataFrame:
@@ -98,8 +96,7 @@ def filter_orders(
     """Keep the orders that are large or recent, even if the other value is unreadable."""
     graph = main_graph(spark, data_dir)
     orders = optional(_totals(graph), match(graph, "?order_node", KG.orderDate, "?order_date"))
-    threshold = logic.comparable(terms.constant(Literal(str(above), XSD.double)))
-    small = logic.at_most(logic.comparable(F.col("total")), threshold)
+    small = values.number(F.col("total")) <= above
     recent = values.instant(F.col("order_date")) >= _in_utc(since)
     return texts(filter_solutions(orders, ~small | recent))
 

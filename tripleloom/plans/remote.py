@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
+from tripleloom.model import Literal
 from tripleloom.operators.graphs import remote_graph
 from tripleloom.operators.joins import federated_join, join, optional
 from tripleloom.operators.labels import with_labels
-from tripleloom.operators.patterns import instances, labelled, links, match
+from tripleloom.operators.patterns import Position, instances, labelled, links, match
 from tripleloom.operators.solutions import texts
 from tripleloom.plans.inputs import (
     KG,
@@ -43,6 +44,16 @@ def named_instances(graph: DataFrame) -> DataFrame:
     return optional(typed, match(graph, "?node", RDFS.label, "?name"))
 
 
+def pattern_query(patterns: Sequence[Sequence[Position | dict]]) -> Query:
+    """The query that joins triple patterns in order. A dict gives the fields of a literal."""
+
+    def query(graph: DataFrame) -> DataFrame:
+        filled = ([Literal(**p) if isinstance(p, dict) else p for p in row] for row in patterns)
+        return join(*(match(graph, *pattern) for pattern in filled))
+
+    return query
+
+
 def _graph_at(spark: SparkSession, data_dir: str, endpoint: str | None) -> DataFrame:
     if endpoint is None:
         return main_graph(spark, data_dir)
@@ -74,13 +85,16 @@ def adhoc_graph_query(
     out_dir: str | None = None,
     query: Query = named_instances,
     endpoints: Sequence[str | None] = (None, MUSIC_ENDPOINT),
+    patterns: Sequence[Sequence[Position | dict]] = (),
 ) -> DataFrame:
     """Run the caller's query on each named graph, where ``None`` is the main graph.
 
-    A query is a function from a graph to solutions, composed of the library's operators. Its
-    solutions on the n-th graph are written to ``solutions/n``, one ``line`` each. Where it fails, a
-    single line with the ``status`` error reports why, and the other graphs are still answered.
+    A query is a function from a graph to solutions, composed of the library's operators, or else
+    a list of triple ``patterns`` to join. Its solutions on the n-th graph are written to
+    ``solutions/n``, one ``line`` each. Where it fails, a single line with the ``status`` error
+    reports why, and the other graphs are still answered.
     """
+    query = pattern_query(patterns) if patterns else query
     outputs = Outputs(spark, out_dir)
     answers = (
         _answer(spark, data_dir, query, endpoint, outputs.folder(f"solutions/{number}"))

@@ -24,7 +24,7 @@ _WHITE_SPACE = " \t\n\r"
 
 
 def _root(content: str) -> Element:
-    # Spark's from_xml is not made to judge a whole document, and its xpath fails on a broken one.
+    # Spark's from_xml is not made to validate a document, and its xpath fails on a broken one.
     # Expat checks well-formedness, leaves prefixes in the names and fetches no external entity.
     parser, tree = expat.ParserCreate(), TreeBuilder()
     parser.buffer_text = True

@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 
 
 def map_rows(frame: DataFrame, step: Callable[[Rows], Rows], schema: StructType | str) -> DataFrame:
-    """Stream each partition, in Arrow batches, through a generator that yields a row per row."""
+    """Stream each partition's rows, in order and as dictionaries, through a generator."""
     return frame.mapInArrow(partial(_in_batches, step=step, schema=arrow_schema(schema)), schema)
 
 
@@ -59,6 +59,8 @@ def _in_batches(
     results = []
     for result in step(unpack()):
         results.append(result)
-        if len(results) == len(unpacked):
+        if len(results) >= len(unpacked):
             yield pa.RecordBatch.from_pylist(results, schema)
             results = []
+    if results:
+        yield pa.RecordBatch.from_pylist(results, schema)
