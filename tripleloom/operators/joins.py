@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
 from tripleloom.model import Constant
-from tripleloom.operators.routing import ROUTE, equi_join, routed
+from tripleloom.operators.routing import ROUTE, equi_join, routed, salted_join
 from tripleloom.operators.solutions import (
     as_term,
     constant_table,
@@ -154,6 +154,14 @@ def join(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """:func:`join` for sides that may both repeat a key many times. It counts the keys first."""
+    sides = _align(left, right, keeps_left=False)
+    if sides.loose or not sides.firm:
+        return _merge(sides, "inner", None)
+    return salted_join(sides.left, sides.right, sides.firm)
+
+
 def star_join(subject: str, *patterns: DataFrame) -> DataFrame:
     """Join patterns that share only their subject, shuffling each once and no partial result.
 

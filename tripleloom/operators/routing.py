@@ -17,7 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.storage.scratch import snapshot
+
 ROUTE = "_route"
+PAIRS_PER_SALT = 250_000
 
 
 def _route_of(keys: Sequence[str]) -> str:
@@ -25,6 +28,7 @@ def _route_of(keys: Sequence[str]) -> str:
 
 
 def routed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the route of the keys as the column ``ROUTE``."""
     return frame.selectExpr("*", f"{_route_of(keys)} AS {ROUTE}")
 
 
@@ -48,3 +52,34 @@ def equi_join(
     test = F.expr(" AND ".join(f"`{name}` = {other}" for name, other in right_names.items()))
     joined = routed(left, keys).join(right, test if condition is None else test & condition, how)
     return joined.drop(ROUTE, *right_names.values())
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides at once.
+
+    Adaptive execution goes by the size of the input, and so misses a key whose few thousand rows
+    make millions of pairs. Here the pairs are counted first. The left rows of such a key are dealt
+    into enough salts, and its right rows are copied to each.
+    """
+    left_sizes, right_sizes = (
+        side.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
+        for side, name in ((left, "_lefts"), (right, "_rights"))
+    )
+    salts = F.expr(f"least(_lefts, ceil(_lefts / {PAIRS_PER_SALT} * _rights)) AS _salts")
+    sizes = equi_join(left_sizes, right_sizes, keys)
+    heavy = snapshot(sizes.select(*keys, salts).where("_salts > 1"))
+    if heavy.rows == 0:
+        return equi_join(left, right, keys)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        salted = equi_join(side, heavy.join_side(), keys, "left").withColumn("_salt", salt)
+        return routed(salted.drop("_salts"), [*keys, "_salt"])
+
+    count = F.expr("coalesce(_salts, 1)")
+    dealt = with_salt(left, F.pmod(F.xxhash64(*left.columns), count))
+    copied = with_salt(right, F.explode(F.sequence(F.lit(0), count - 1)))
+    # A stated number of partitions keeps the small inputs from being merged into one task again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [ROUTE, *keys, "_salt"]
+    joined = dealt.repartition(tasks, *on).join(copied.hint("shuffle_merge"), on)
+    return joined.select(*left.columns, *(name for name in right.columns if name not in keys))

@@ -18,7 +18,7 @@ from tripleloom.functions import (
     values,
 )
 from tripleloom.model import Literal
-from tripleloom.operators.joins import join, not_exists
+from tripleloom.operators.joins import join, many_to_many_join, not_exists
 from tripleloom.operators.ordering import order_by
 from tripleloom.operators.patterns import instances, match, triples_with
 from tripleloom.operators.solutions import bind, texts, union
@@ -113,11 +113,14 @@ def term_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the notes of each subject with one another by value."""
+    """Compare the notes of each subject with one another by value.
+
+    The result has a row for every pair, so it grows with the square of a subject's notes.
+    """
     notes = match(main_graph(spark, data_dir), "?s", KG.note, "?note")
     operands = notes.select("s", logic.comparable(F.col("note")))
     a, b = F.col("a"), F.col("b")
-    compared = join(operands.toDF("s", "a"), operands.toDF("s", "b")).select(
+    compared = many_to_many_join(operands.toDF("s", "a"), operands.toDF("s", "b")).select(
         "s",
         *_named(
             a=a["term"]["text"],
