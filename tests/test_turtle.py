@@ -258,6 +258,13 @@ def test_large_files_read_in_pieces_state_the_same(spark, configure, tmp_path, l
     assert {row[0] for row in report if row[1] == "ok"} == {"good", "other"}
 
 
+def test_a_string_that_never_closes_does_not_make_one_huge_piece(spark, tmp_path):
+    (tmp_path / "open.ttl").write_text('<a:s> <a:p> """\n' + "<a:s> <a:p> <a:o> .\n" * 1000)
+    pieces = cut_into_pieces(text_files.read_large_files(spark, str(tmp_path), 0, 10))
+    assert max(len(row.text) for row in pieces.collect()) < 500
+    assert turtle.stated_triples(turtle.parse_documents(pieces, BASE), strict=False).count() == 0
+
+
 def test_small_and_large_files_load_together(spark, tmp_path):
     (tmp_path / "small.ttl").write_text("<a:s> <a:p> [] .")
     (tmp_path / "large.ttl").write_text("<a:s> <a:p> [] .\n" * 12_000)

@@ -60,6 +60,7 @@ def to_string(term: Column) -> Column:
 
 
 def to_boolean(term: Column) -> Column:
+    """Of the numbers, only zero and NaN are false."""
     number = values.number(term)
     from_number = F.nanvl(number, F.lit(0.0)) != 0
     return F.coalesce(
@@ -68,6 +69,7 @@ def to_boolean(term: Column) -> Column:
 
 
 def to_integer(term: Column) -> Column:
+    """The exact written value, cut toward zero."""
     return _scaled_digits(_numeral(term, values.INTEGER_FORM), 0).try_cast("bigint")
 
 

@@ -14,6 +14,7 @@ from tripleloom.vocabulary import XSD
 
 
 def blank_node() -> Column:
+    """A blank node that no graph holds yet."""
     return terms.blank(F.expr("concat('u', replace(uuid(), '-', ''))"))
 
 

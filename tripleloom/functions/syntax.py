@@ -49,6 +49,7 @@ def written_node(name: Column) -> Column:
 
 
 def written_term(term: Column) -> Column:
+    """A term as both syntaxes write it in full."""
     text, kind, datatype, lang = term["text"], term["kind"], term["datatype"], term["lang"]
     suffix = (
         F.when(lang != "", F.concat(F.lit("@"), lang))
@@ -93,6 +94,7 @@ def blank_scope(source: Column) -> Column:
 
 
 def scoped_blank(source: Column, label: Column) -> Column:
+    """The stored name of the blank node with this label in the file ``source``."""
     return F.concat(blank_scope(source), F.lit("x"), F.hex(label))
 
 

@@ -54,4 +54,5 @@ def clock_text(clock: Column, *, fraction: bool = True) -> Column:
 
 
 def instant_text(timestamp: Column) -> Column:
+    """A timestamp as ``YYYY-MM-DDThh:mm:ssZ`` in UTC, with any fraction."""
     return F.concat(clock_text(utc_clock(timestamp)), F.lit("Z"))

@@ -29,6 +29,7 @@ def _term(
 
 
 def constant(value: Constant) -> Column:
+    """The same term in every row."""
     return _term(*term_fields(value))
 
 
@@ -107,6 +108,7 @@ def node_name(term: Column) -> Column:
 
 
 def datatype(term: Column) -> Column:
+    """The datatype of a literal. A node has none."""
     return F.when(is_literal(term), term["datatype"])
 
 

@@ -59,6 +59,7 @@ def boolean(term: Column) -> Column:
 
 
 def day(term: Column) -> Column:
+    """The date of an ``xsd:date`` without a zone."""
     text = term["text"]
     return F.when((term["datatype"] == XSD.date) & fits(text, DAY_FORM), text.try_cast("date"))
 
@@ -71,10 +72,12 @@ def parse_instant(text: Column) -> Column:
 
 
 def instant(term: Column) -> Column:
+    """The timestamp of an ``xsd:dateTime``, cut to microseconds."""
     return F.when(term["datatype"] == XSD.dateTime, parse_instant(term["text"]))
 
 
 def plain_string(term: Column) -> Column:
+    """The text of a string without a language tag."""
     return F.when(term["datatype"] == XSD.string, term["text"])
 
 

@@ -43,10 +43,12 @@ def step_except(graph: DataFrame, *predicates: str) -> DataFrame:
 
 
 def inverse(path: DataFrame) -> DataFrame:
+    """The path followed backwards."""
     return path.selectExpr("target AS source", "source AS target", "routes")
 
 
 def alternative(*paths: DataFrame) -> DataFrame:
+    """Any one of the paths."""
     return _sum_routes(reduce(DataFrame.unionByName, paths))
 
 

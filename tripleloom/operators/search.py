@@ -24,6 +24,8 @@ _REFUSED_SCHEMA = "term_id bigint, search_term string, reason string"
 
 @dataclass(frozen=True)
 class SearchResults:
+    """What a table of searches found, and which of them could not run."""
+
     matches: DataFrame
     """``term_id``, subject ``s`` and its number of ``matches``, which are distinct triples."""
     refused: DataFrame

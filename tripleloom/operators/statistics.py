@@ -34,6 +34,7 @@ def _count_distinct(graph: DataFrame, by: Sequence[str], measure: str) -> DataFr
 
 
 def count_triples(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of distinct triples as ``triple_count``."""
     return _count_distinct(graph, by, "triple_count")
 
 
@@ -72,14 +73,17 @@ def predicate_frequencies(graph: DataFrame) -> DataFrame:
 
 
 def top_predicates(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+    """The most used predicates, ties in the order of their IRIs."""
     return top_k(predicate_frequencies(graph), [F.desc("triples"), "predicate"], limit)
 
 
 def rarest_predicates(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+    """The least used predicates, ties in the order of their IRIs."""
     return top_k(predicate_frequencies(graph), ["triples", "predicate"], limit)
 
 
 def rarest_classes(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+    """The classes with the fewest instances, ties in the order of their terms."""
     return top_k(class_frequencies(graph), ["instances", "class"], limit)
 
 

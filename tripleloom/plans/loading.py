@@ -159,10 +159,10 @@ def tables_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def mapped(records: DataFrame, kind: str, key: str, objects: dict) -> DataFrame:
         return triples_from_records(records, link(kind, key)["text"], objects)
 
-    nation, customer, orders, lineitem = (
-        tables.read_table(spark, data_dir, name)
-        for name in ("nation", "customer", "orders", "lineitem")
+    nation, customer, lineitem = (
+        tables.read_table(spark, data_dir, name) for name in ("nation", "customer", "lineitem")
     )
+    orders = tables.read_table(spark, data_dir, "orders", spread=True)
     ordered_at = temporal.clock_text(F.col("o_orderdate"), fraction=False)
     # Customer and order keys are unique. Line items lose their repeats while they are two numbers.
     parts = (

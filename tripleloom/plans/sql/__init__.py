@@ -21,6 +21,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """The whole statement for a job, ready to run."""
     shared, query = (
         files(__package__).joinpath(f"{stem}.sql").read_text("utf-8") for stem in ("_graph", name)
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these.
@@ -33,11 +35,20 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. ``settings`` and what spark-submit was given beat the defaults."""
     builder = SparkSession.builder.appName("tripleloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    submitted = _submitted_settings()
+    defaults = {name: submitted.get(name, value) for name, value in DEFAULT_SETTINGS.items()}
+    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+
+
+def _submitted_settings() -> SparkConf:
+    # Under spark-submit the JVM is running already, and holds them once it is attached to.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()
 
 
 def size_setting(spark: SparkSession, name: str) -> int:

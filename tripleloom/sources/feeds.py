@@ -99,6 +99,7 @@ def title_triples(entries: DataFrame) -> DataFrame:
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
+    """The incomplete entries and unreadable documents, for quarantine."""
     return entries.where("reason IS NOT NULL")
 
 

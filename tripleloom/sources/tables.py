@@ -40,6 +40,7 @@ def table_or_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The named table of a data folder; see :func:`read_table_at`."""
     return read_table_at(spark, table_location(data_dir, name), name, spread=spread)
 
 
@@ -58,6 +59,7 @@ def read_table_at(
 
 
 def spread_if_small(table: DataFrame, location: str) -> DataFrame:
+    """Deal rows out to all cores if the files that they come from cannot keep those busy."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = size_setting(spark, "spark.sql.files.maxPartitionBytes")

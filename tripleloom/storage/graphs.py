@@ -34,6 +34,7 @@ class StoredGraph:
         return bool(self.folder.current_paths() or self._link().current_paths())
 
     def read(self) -> DataFrame:
+        """The triples as they are now; later writes do not show in the returned frame."""
         own = self.folder.read(TRIPLE_SCHEMA)
         adopted = self._adopted_table()
         return own if adopted is None else adopted.distinct().union(own)

@@ -56,6 +56,8 @@ class TotalsTable:
     key: str
 
     def keep_current(self, every: str | None = None) -> StreamingQuery:
+        """Start the stream, to run ``every`` so often or until what has arrived is done."""
+
         def write_batch(changed: DataFrame, batch_id: int) -> None:
             stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self.outputs.folder(self.name).append(stamped.write.format("parquet"))
@@ -63,6 +65,7 @@ class TotalsTable:
         return core.start(self.totals, write_batch, self.outputs, self.name, every, "update")
 
     def read(self) -> DataFrame:
+        """The current totals, one row per key."""
         return self._newest().drop("batch_id")
 
     def compact(self) -> None:
