@@ -25,6 +25,14 @@ def test_a_replacement_counts_only_once_it_is_complete(spark, tmp_path):
     assert bag(folder.read("id bigint")) == bag([(1,)])
 
 
+def test_a_replayed_batch_is_recognised_even_after_compaction(spark, tmp_path):
+    folder = Outputs(spark, tmp_path).folder("numbers")
+    assert folder.append_batch(spark.range(1).write, 7)
+    folder.replace(folder.read("id bigint").write)
+    assert not folder.append_batch(spark.range(1).write, 7)
+    assert folder.read("id bigint").count() == 1
+
+
 def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers/notes.txt").write_text("keep me")

@@ -11,7 +11,7 @@ from tripleloom.plans import streams
 from tripleloom.sources import tables
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.versions import VersionedFolder
-from tripleloom.streaming import core, totals
+from tripleloom.streaming import core, graphs, totals
 
 JOBS = {
     streams.stream_feed_graph: ("feed_fetches", "feeds"),
@@ -64,6 +64,15 @@ def test_a_stream_resumes_without_loss_or_repeats(spark, untidy_dir, tmp_path, m
         assert set_aside and set_aside == quarantined(spark, at_once, quarantine)
 
 
+def test_streamed_titles_can_flow_into_the_main_graph(spark, untidy_dir, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    outputs.graph().adopt(f"{untidy_dir}/triples.parquet")
+    before = bag(outputs.graph().read())
+    fetches = tables.read_table_stream(spark, f"{untidy_dir}/feed_fetches.parquet", "feed_fetches")
+    graphs.grow_feed_graph(fetches, outputs, into_main_graph=True).awaitTermination()
+    assert bag(outputs.graph().read()) == before | bag(outputs.graph("feed_graph").read()) != before
+
+
 def test_totals_stay_current_while_the_stream_runs_and_after_compaction(spark, tmp_path):
     source = tmp_path / "arrivals"
 

@@ -180,6 +180,9 @@ FEEDS = [
     '<entry><title>Empty</title><link rel="alternate"/><link href="a:late"/></entry></feed>',
     '<m:feed xmlns:m="urn:m"><entry/></m:feed>',
     "<rss><item>" + story(7, "Outside a channel") + "</item></rss>",
+    '\ufeff<?xml version="1.0" encoding="Shift_JIS"?>' + rss(story(10, "嵐")),
+    ' <?xml version="1.0"?>' + rss(story(8, "Late declaration")),
+    '<!DOCTYPE rss [<!ENTITY own "Own">]>' + rss(story(11, "&own;<!-- not this -->")),
     rss(),
     rss(story(8, "Cut"))[:-3],
     rss(story(8, "Trailing")) + "<more/>",

@@ -231,6 +231,7 @@ def inline_values(
 ) -> DataFrame:
     """Restrict and extend solutions by a table written in the query. ``None`` matches anything."""
     table = constant_table(solutions.sparkSession, variables, rows)
+    # The table is made of constants in the plan, so it does not grow with the data.
     return join(solutions, F.broadcast(table))
 
 

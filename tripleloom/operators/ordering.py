@@ -50,6 +50,7 @@ def top_k(frame: DataFrame, order: Order, k: int | None) -> DataFrame:
     if k is None or k > MAX_TOP_K:
         ranked = numbered(frame, order)
         return ranked if k is None else ranked.where(F.col("position") <= k)
+    # The window has no partitions, but sees only the k rows that the limit lets through.
     position = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(k).select(position.alias("position"), "*")
 

@@ -61,7 +61,9 @@ def pattern_filter(subject: Position, predicate: Position, obj: Position) -> Col
     return reduce(operator.and_, tests) if tests else F.lit(True)
 
 
-def _solutions(rows: DataFrame, pattern: Pattern, object_is_node: bool) -> DataFrame:
+def _solutions(
+    rows: DataFrame, pattern: Pattern, has_repeats: bool, object_is_node: bool
+) -> DataFrame:
     sources: dict[str, str] = {}
     for column, position in zip("spo", pattern):
         if name := variable_name(position):
@@ -78,18 +80,37 @@ def _solutions(rows: DataFrame, pattern: Pattern, object_is_node: bool) -> DataF
             # Files declare every column nullable; this tells later joins that it is always bound.
             needed.append(f"coalesce({column}, '') AS {column}")
             variables.append(F.expr(f"{column} AS `{name}`"))
-    return rows.selectExpr(*needed).distinct().select(*variables)
+    rows = rows.selectExpr(*needed)
+    return (rows.distinct() if has_repeats or None in pattern else rows).select(*variables)
 
 
-def match(graph: DataFrame, subject: Position, predicate: Position, obj: Position) -> DataFrame:
-    """One solution for each distinct way to fill the pattern's variables."""
-    return _solutions(graph, (subject, predicate, obj), object_is_node=False)
+def match(
+    graph: DataFrame,
+    subject: Position,
+    predicate: Position,
+    obj: Position,
+    *,
+    has_repeats: bool = True,
+) -> DataFrame:
+    """One solution for each distinct way to fill the pattern's variables.
 
+    For a graph that holds each triple once, as a stored one does, ``has_repeats=False`` saves a
+    shuffle.
+    """
+    return _solutions(graph, (subject, predicate, obj), has_repeats, object_is_node=False)
 
-def links(graph: DataFrame, subject: Position, predicate: Position, target: Position) -> DataFrame:
+
+def links(
+    graph: DataFrame,
+    subject: Position,
+    predicate: Position,
+    target: Position,
+    *,
+    has_repeats: bool = True,
+) -> DataFrame:
     """Like :func:`match`, but only where the object is a node. Cheaper to join and to group."""
     node_objects = graph.where(f"o_kind < {LITERAL}")
-    return _solutions(node_objects, (subject, predicate, target), object_is_node=True)
+    return _solutions(node_objects, (subject, predicate, target), has_repeats, object_is_node=True)
 
 
 def instances(graph: DataFrame, variable: str, class_iri: str) -> DataFrame:

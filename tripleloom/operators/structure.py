@@ -49,8 +49,13 @@ def reciprocal_links(
 
     Both directions appear. With ``distinct``, each pair of nodes appears without its predicates.
     """
-    forth, back = (None, None) if distinct else ("?p", "?q")
-    return capped(join(links(graph, "?s", forth, "?o"), links(graph, "?o", back, "?s")), limit)
+    # A link enters the join on one side only, by the order of its ends, and its matches are then
+    # mirrored. A self-loop enters on both sides, so it is not.
+    forth = links(graph.where("s <= o"), "?s", "?p", "?o")
+    back = links(graph.where("s >= o"), "?o", "?q", "?s")
+    both_ways = "array(struct(s, p, o, q), struct(o AS s, q AS p, s AS o, p AS q))"
+    found = join(forth, back).selectExpr(f"inline(slice({both_ways}, 1, if(s = o, 1, 2)))")
+    return capped(found.select("s", "o").distinct() if distinct else found, limit)
 
 
 def triangles(edges: DataFrame) -> DataFrame:

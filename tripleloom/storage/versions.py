@@ -17,7 +17,7 @@ from tripleloom.frames import small_table
 from tripleloom.storage import files
 
 _VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>\w+)")
-_FULL = "full"
+_FULL, _ADDED, _BATCH = "full", "added", "batch"
 
 
 @dataclass(frozen=True)
@@ -33,14 +33,14 @@ class VersionedFolder:
 
     def append(self, writer: DataFrameWriter) -> str:
         """Add to the content, and return the path of the addition."""
-        return self._write(writer, "added")
+        return self._write(writer, _ADDED)
 
     def append_batch(self, writer: DataFrameWriter, batch_id: int) -> bool:
         """Add a stream's micro-batch, unless it is a replay of the last one added."""
-        label = f"batch{batch_id}"
-        complete = (version for version in self._newest_first() if self._is_complete(version))
-        newest = next(complete, None)
-        if newest and newest["label"] == label:
+        label = f"{_BATCH}{batch_id}"
+        batches = (v for v in self._newest_first() if v["label"].startswith(_BATCH))
+        last = next(filter(self._is_complete, batches), None)
+        if last and last["label"] == label:
             return False
         self._write(writer, label)
         return True

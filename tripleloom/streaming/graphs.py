@@ -27,25 +27,33 @@ def new_feed_entries(fetches: DataFrame, max_entries: int = feeds.DEFAULT_MAX_EN
 
 
 def grow_feed_graph(
-    fetches: DataFrame, outputs: Outputs, every: str | None = None
+    fetches: DataFrame, outputs: Outputs, every: str | None = None, *, into_main_graph: bool = False
 ) -> StreamingQuery:
     """Append each new title triple to ``feed_graph``, which no other job may write.
 
-    What has been seen is stream state, so a batch costs the same however large the graph is.
+    What has been seen is stream state, so a batch costs the same however large the feed graph is.
+    ``into_main_graph`` also merges the new triples into ``graph``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as entries:
             rejects = feeds.rejected_entries(entries).write.format("parquet")
             outputs.quarantine("feeds").append_batch(rejects, batch_id)
-            triples = triple_writer(feeds.title_triples(entries))
-            if not outputs.folder("feed_graph").append_batch(triples, batch_id):
+            triples = feeds.title_triples(entries)
+            if not outputs.folder("feed_graph").append_batch(triple_writer(triples), batch_id):
                 # A replayed batch must still be computed, or its state would not be stored.
                 entries.count()
+            if into_main_graph:
+                _merge_into_main_graph(triples, outputs)
 
     return core.start(new_feed_entries(fetches), write_batch, outputs, "feed_graph", every)
 
 
+def _merge_into_main_graph(triples: DataFrame, outputs: Outputs) -> None:
+    # A micro-batch has a session of its own, in which the stored graph must be read too.
+    Outputs(triples.sparkSession, outputs.location).graph().merge(triples)
+
+
 def merge_arrivals(
     arrivals: DataFrame, outputs: Outputs, every: str | None = None
 ) -> StreamingQuery:
@@ -58,6 +66,6 @@ def merge_arrivals(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejects = incomplete_rows(batch).write.format("parquet")
         outputs.quarantine("arrivals").append_batch(rejects, batch_id)
-        Outputs(batch.sparkSession, outputs.location).graph().merge(complete_rows(batch))
+        _merge_into_main_graph(complete_rows(batch), outputs)
 
     return core.start(arrivals, write_batch, outputs, "graph", every)
