@@ -189,3 +189,13 @@ def test_the_command_line(spark, sample_dir, tmp_path, monkeypatch, capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "frequent_buyers" in capsys.readouterr().out
+
+
+def test_a_loaded_file_can_be_explored_from_its_output_folder(spark, tmp_path):
+    (tmp_path / "my graph.ttl").write_text("<a> <knows> <b>, <c> . <b> <knows> <a> .")
+    out_dir = str(tmp_path / "out")
+    loading.load_turtle_graph(spark, str(tmp_path), out_dir, source="my graph.ttl", base="x:/")
+    mutual = exploring.reciprocal_links(spark, out_dir).select("s", "o")
+    assert bag(mutual) == bag([("x:/a", "x:/b"), ("x:/b", "x:/a")])
+    with pytest.raises(FileNotFoundError):
+        exploring.reciprocal_links(spark, str(tmp_path))

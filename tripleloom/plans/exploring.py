@@ -49,7 +49,7 @@ def full_text_search(
 
 def batch_text_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all saved searches together, and write those that cannot run to ``refused_searches``."""
-    graph = read_table(spark, data_dir, "triples", spread=True)
+    graph = main_graph(spark, data_dir, spread=True)
     results = search.search_all(graph, read_table(spark, data_dir, "search_terms"))
     write_json(results.refused, Outputs(spark, out_dir).folder("refused_searches"))
     return results.matches

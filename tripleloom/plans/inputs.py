@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleloom.sources.tables import read_table
+from tripleloom.sources.tables import read_table, table_location
+from tripleloom.storage import files
+from tripleloom.storage.outputs import Outputs
 from tripleloom.vocabulary import Namespace
 
 KG = Namespace("http://example.org/kg/")
@@ -15,8 +17,13 @@ PLACES_ENDPOINT = "http://places.example/sparql"
 REVIEWS_ENDPOINT = "http://reviews.example/sparql"
 
 
-def main_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "triples")
+def main_graph(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+    """The table ``triples``, or else the graph that a loading job has stored in this folder."""
+    if not files.exists(spark, table_location(data_dir, "triples")):
+        stored = Outputs(spark, data_dir).graph()
+        if stored.exists():
+            return stored.read()
+    return read_table(spark, data_dir, "triples", spread=spread)
 
 
 def endpoint_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that check raw inputs and turn them into stored graphs."""
+"""Jobs that check raw inputs and turn them into stored graphs.
+
+A job's ``source`` names a table, a folder or a single file within its data folder.
+"""
 
 from __future__ import annotations
 
@@ -110,14 +113,19 @@ def _with_blank_nodes_shown(graph: DataFrame, *, with_label: bool) -> DataFrame:
 
 
 def load_turtle_graph(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str = "turtle_docs",
+    base: str = DEFAULT_BASE,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the Turtle documents into one stored graph.
 
     Lists the stored triples with each blank node shown as its document, and how many look alike.
     """
     outputs = Outputs(spark, out_dir)
-    load_turtle(tables.table_or_folder(spark, data_dir, "turtle_docs"), outputs, strict=strict)
+    load_turtle(tables.table_or_files(spark, data_dir, source), outputs, base, strict)
     graph = outputs.graph().read()
     has_blank_node = F.col("s").startswith(BLANK_PREFIX) | (F.col("o_kind") == BLANK)
     shown = _with_blank_nodes_shown(graph.where(has_blank_node), with_label=False)
@@ -125,25 +133,33 @@ def load_turtle_graph(
     return alike.unionByName(graph.where(~has_blank_node).selectExpr("*", "1L AS triples"))
 
 
-def validate_turtle_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_turtle_docs(
+    spark: SparkSession, data_dir: str, source: str = "turtle_docs", base: str = DEFAULT_BASE
+) -> DataFrame:
     """Tell for each Turtle document whether it would load, and how much it states."""
-    documents = turtle.read_documents(spark, tables.table_or_folder(spark, data_dir, "turtle_docs"))
-    return turtle.document_report(turtle.parse_documents(documents, DEFAULT_BASE))
+    documents = turtle.read_documents(spark, tables.table_or_files(spark, data_dir, source))
+    return turtle.document_report(turtle.parse_documents(documents, base))
 
 
 def load_ntriples_dump(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str = "dump_lines",
+    strict: bool = False,
 ) -> DataFrame:
     """Load the N-Triples dump into one stored graph, and list it with blank nodes by their file."""
     outputs = Outputs(spark, out_dir)
-    load_ntriples(tables.table_or_folder(spark, data_dir, "dump_lines"), outputs, strict=strict)
+    load_ntriples(tables.table_or_files(spark, data_dir, source), outputs, strict)
     return _with_blank_nodes_shown(outputs.graph().read(), with_label=True)
 
 
-def validate_ntriples_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_ntriples_dump(
+    spark: SparkSession, data_dir: str, source: str = "dump_lines"
+) -> DataFrame:
     """Account for every line of each dump file, and point to its first malformed one."""
-    source = tables.table_or_folder(spark, data_dir, "dump_lines")
-    lines = ntriples.read_lines(spark, source, numbered=True)
+    location = tables.table_or_files(spark, data_dir, source)
+    lines = ntriples.read_lines(spark, location, numbered=True)
     return ntriples.file_report(ntriples.parse_lines(lines))
 
 
@@ -244,6 +260,6 @@ def build_and_profile_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the graph from the Turtle documents and the feeds, and give its size at each stage."""
-    turtle_source = tables.table_or_folder(spark, data_dir, "turtle_docs")
+    turtle_source = tables.table_or_files(spark, data_dir, "turtle_docs")
     feed_source = tables.table_location(data_dir, "feed_fetches")
     return build_graph(spark, turtle_source, feed_source, out_dir)

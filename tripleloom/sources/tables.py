@@ -33,8 +33,8 @@ def is_table(location: str) -> bool:
     return str(location).rstrip("/").endswith(_SUFFIX)
 
 
-def table_or_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where raw RDF lies: in the table of that name, or else as files in a folder of that name."""
+def table_or_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where raw RDF lies: in the table of that name, or else in the folder or file of that name."""
     table = table_location(data_dir, name)
     return table if files.exists(spark, table) else files.child(data_dir, name)
 
