@@ -63,6 +63,15 @@ def test_a_long_ring_takes_few_passes_and_no_quadratic_work(spark, stored_tables
     assert len(stored_tables) < 20 and max(stored_tables) <= len(edges)
 
 
+def test_a_long_chain_with_side_branches_takes_few_passes(spark, stored_tables):
+    edges = chain(1500)
+    start = edges[0][0]
+    edges += [(cell, f"member {cell}") for cell, _ in edges]
+    found = paths.reachable(seed_frame(spark, [start]), edge_frame(spark, edges))
+    assert bag(found.drop("source")) == bag(brute_force.distances(start, edges).items())
+    assert len(stored_tables) < 25
+
+
 def test_closure_pairs_a_node_with_itself_only_on_a_loop(spark):
     edges = random_edges(30, 34) | set(chain(20)) | {("x", "x"), ("y", "x")}
     expected = {(s, node) for s, t in edges for node in brute_force.distances(t, edges)}

@@ -7,6 +7,7 @@ with distinct ``source`` and ``target`` nodes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -95,14 +96,14 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
     """What each node of the one-column frame ``seeds`` reaches in zero or more steps.
 
     One row per ``source`` and ``target``, with the fewest ``hops``. Only pairs that are new or got
-    shorter are extended, so loops end. Chains without branches, such as collections, gain shortcuts
-    that lengthen with every pass, so their passes grow with the logarithm of their length.
+    shorter are extended, so loops end. A search that goes deep gains ever longer shortcuts along
+    chains, such as collections, so its passes grow with the logarithm of their length.
     """
     edges = snapshot(path.where("source != target").selectExpr("source", "target", "1L AS hops"))
     reached = frontier = _starts(seeds).selectExpr(
         "source", "source AS target", "0L AS hops", "true AS open"
     )
-    moves, shortcuts, steps = edges, _sole_exits(edges), 0
+    moves, shortcuts, steps = edges, _shortcuts(edges), 0
     for loop_pass in count(1):
         if moves.is_small():
             for _ in range(_STEPS_PER_SHORTCUT):
@@ -116,11 +117,8 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
         if not stored.metrics["open"]:
             return reached.drop("open")
         frontier = stored.part(reached.where("open"), stored.metrics["open"]).join_side()
-
-        level, steps_since = divmod(steps, _STEPS_PER_SHORTCUT)
-        if steps_since == 0 and shortcuts.rows and _SHORTCUT_GROWTH**level <= edges.rows:
-            shortcuts = _longer_shortcuts(shortcuts, level)
-            moves = moves.union(shortcuts)
+        if steps % _STEPS_PER_SHORTCUT == 0 and (longer := next(shortcuts, None)):
+            moves = moves.union(longer)
 
 
 def _starts(seeds: DataFrame) -> DataFrame:
@@ -148,6 +146,23 @@ def _shortest(pairs: DataFrame) -> DataFrame:
     return best.selectExpr("source", "target", "rank DIV 2 AS hops", "rank % 2 = 1 AS open")
 
 
+def _shortcuts(edges: Snapshot) -> Iterator[Snapshot]:
+    """Ever longer shortcuts from the nodes that have a single way on, made only when asked for.
+
+    When they run out, dead ends are pruned. That makes plain chains of those with short branches.
+    """
+    while edges.rows:
+        shortcuts, level = _sole_exits(edges), 1
+        while shortcuts.rows and _SHORTCUT_GROWTH**level <= edges.rows:
+            shortcuts, level = _longer_shortcuts(shortcuts, level), level + 1
+            yield shortcuts
+        leading_on = edges.frame.selectExpr("source AS target").distinct()
+        pruned = snapshot(equi_join(edges.frame, leading_on, ["target"], "left_semi"))
+        if pruned.rows == edges.rows:
+            return
+        edges = pruned
+
+
 def _sole_exits(edges: Snapshot) -> Snapshot:
     exits = edges.frame.groupBy("source").agg(
         F.expr("min(target) AS target"), F.expr("count(*) AS exits")
