@@ -2,33 +2,69 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import Snapshot, snapshot
+from tripleloom.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+EDGE_BYTES_PER_TASK = 32 * 1024**2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a two-column edge list, its group's least node and size.
+    """For each ``node`` of a two-column edge list, its group's least node and size."""
+    members = least_reachable(edges)
+    sizes = members.groupBy("canonical").agg(F.expr("count(*) AS group_size"))
+    return equi_join(members, sizes, ["canonical"])
+
 
-    Every node takes its least neighbour as parent, and every edge moves up to the parents of its
-    ends, until each component is a star around its least node (Liu and Tarjan, "Simple Concurrent
-    Labeling Algorithms for Connected Components", 2019). The edges never grow in number, passes
-    grow polylogarithmically, and no step gathers a node's neighbours, so hubs do no harm.
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of a two-column edge list, the least node that it reaches: ``canonical``.
+
+    Tasks first reduce their own bounded share of the edges to stars. Then every node takes its
+    least neighbour as parent, and every edge moves up to the parents of its ends, until each
+    component is one star around its least node (Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components", 2019). The edges never grow in number, passes grow
+    polylogarithmically, and no step gathers a node's neighbours, so hubs do no harm.
     """
-    current = snapshot(_downward(edges.toDF("one", "other")))
+    given = snapshot(edges.toDF("one", "other").dropna())
+    shares = given.frame.repartition(max(1, math.ceil(given.size / EDGE_BYTES_PER_TASK)))
+    current = snapshot(_downward(shares.mapInArrow(_local_stars, given.frame.schema)))
     for loop_pass in count(1):
         nodes = _nodes_with_parents(current.frame)
         if not nodes.metrics["unsettled"]:
-            members = nodes.frame.selectExpr("node", "parent AS canonical")
-            sizes = members.groupBy("canonical").agg(F.expr("count(*) AS group_size"))
-            return equi_join(members, sizes, ["canonical"])
+            return nodes.frame.selectExpr("node", "parent AS canonical")
         current = snapshot(_moved_up(current.frame, nodes.join_side()), loop_pass)
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from each node to the least node that these edges alone connect it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.chunked_array([batch[name] for name in ("one", "other") for batch in batches])
+    nodes = ends.unique().sort()
+    edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while edges.size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        edges = root[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    yield pa.record_batch({"one": nodes, "other": nodes.take(root)})
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()
 
@@ -36,7 +72,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _nodes_with_parents(edges: DataFrame) -> Snapshot:
     ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     nodes = ends.groupBy("node").agg(
-        F.expr("least(node, min(neighbour)) AS parent"), F.expr("count(*) AS degree")
+        F.expr("least(node, min(neighbour)) AS parent"),
+        F.expr("count_if(neighbour != node) AS degree"),
     )
     # In a star, every node but the centre has exactly one edge.
     return snapshot(nodes, unsettled=F.expr("count_if(parent < node AND degree > 1)"))

@@ -1,4 +1,4 @@
-"""Read-only questions about locations on any file system that Spark can reach."""
+"""Locations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -37,6 +37,13 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make the folder unless it is there, and return its absolute location."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return absolute(spark, location)
+
+
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, path = _resolve(spark, location)
