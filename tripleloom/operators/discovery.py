@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
+from tripleloom.model import IRI
 from tripleloom.operators.labels import look_up_labels, with_labels
-from tripleloom.operators.ordering import DEFAULT_LIMIT, capped, top_k
+from tripleloom.operators.ordering import capped, top_k
 from tripleloom.operators.patterns import instances, links, match
 from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import texts
@@ -28,24 +29,34 @@ PROPERTY_DECLARATIONS = {
 }
 
 
-def _declarations(graph: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def _declarations(graph: DataFrame, names: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Each ``entity`` of one of the given classes, with that class's given name as ``type``."""
-    declared = links(graph.where(F.col("o").isin(*names)), "?entity", RDF.type, "?class")
+    is_typing = (F.col("p") == RDF.type) & (F.col("o_kind") == IRI)
+    declared = graph.where(is_typing & F.col("o").isin(*names)).select(*by, "o", "s").distinct()
     lookup = F.create_map(*map(F.lit, chain.from_iterable(names.items())))
-    return declared.select(lookup[F.col("class")].alias("type"), "entity")
+    return declared.select(*by, lookup[F.col("o")].alias("type"), F.col("s").alias("entity"))
 
 
-def schema_elements(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def schema_declarations(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each declared ``entity`` with its ``type``. ``by`` divides the rows into separate graphs."""
+    return _declarations(graph, CLASS_DECLARATIONS | PROPERTY_DECLARATIONS, by)
+
+
+def schema_elements(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Each declared ``entity`` with its ``type`` and ``position``, sorted by type and entity."""
-    declared = _declarations(graph, CLASS_DECLARATIONS | PROPERTY_DECLARATIONS)
-    return top_k(declared, ["type", "entity"], limit)
+    return top_k(schema_declarations(graph), ["type", "entity"], limit)
+
+
+def schema_line() -> Column:
+    """How listings show a declaration."""
+    return F.concat_ws(": ", "type", "entity")
 
 
 def _labelled_classes(graph: DataFrame) -> DataFrame:
     return look_up_labels(match(graph, None, RDF.type, "?class"), graph, "class")
 
 
-def classes_in_use(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def classes_in_use(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Every ``class`` that has an instance, with its labels."""
     return capped(texts(_labelled_classes(graph)).distinct(), limit)
 
@@ -54,22 +65,22 @@ def _declared_properties(graph: DataFrame, kind: str, limit: int | None) -> Data
     return capped(look_up_labels(instances(graph, "?property", kind), graph, "property"), limit)
 
 
-def object_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def object_properties(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Every ``property`` declared to link nodes, used or not, with its labels."""
     return _declared_properties(graph, OWL.ObjectProperty, limit)
 
 
-def data_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def data_properties(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Every ``property`` declared to have literal values, used or not, with its labels."""
     return _declared_properties(graph, OWL.DatatypeProperty, limit)
 
 
-def used_properties(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def used_properties(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Every ``property`` that some triple uses, declared or not, with its labels."""
     return capped(look_up_labels(match(graph, None, "?property", None), graph, "property"), limit)
 
 
-def typed_entities(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+def typed_entities(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """Every ``entity`` and ``class`` of it, with each combination of their labels."""
     classes = snapshot(_labelled_classes(graph).toDF("class", "class_label", "class_lang"))
     typings = graph.where(F.col("p") == RDF.type).select(

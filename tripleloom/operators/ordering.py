@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleloom.functions import values
+from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import as_term
 from tripleloom.storage.scratch import checkpointed
 
@@ -51,16 +52,23 @@ def top_k(frame: DataFrame, order: Order, k: int | None) -> DataFrame:
         ranked = numbered(frame, order)
         return ranked if k is None else ranked.where(F.col("position") <= k)
     # The window has no partitions, but sees only the k rows that the limit lets through.
-    position = F.row_number().over(Window.orderBy(*order))
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return frame.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
-def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``position`` from 1.
+def top_k_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int | None
+) -> DataFrame:
+    """The first ``k`` rows of each group, or all for ``None``, with their ``position`` from 1.
 
     Each input partition passes on at most ``k`` rows of a group, so a hot group is thinned before
     it meets in one task. Spark does that itself for small ``k``.
     """
+    if k is None:
+        rows = numbered(frame, [*keys, *order]).withColumn("_group", F.struct(*keys))
+        starts = rows.groupBy("_group").agg(F.min("position").alias("_start"))
+        position = F.expr("position - _start + 1 AS position")
+        return equi_join(rows, starts, ["_group"]).select(*frame.columns, position)
 
     def keep_first(rows: DataFrame, *groups: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
@@ -70,7 +78,12 @@ def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int)
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), F.lit(1024)))
         frame = keep_first(salted, *keys, "_salt").drop("position", "_salt")
-    return keep_first(frame, *keys)
+    return keep_first(frame, *keys).withColumn("position", F.col("position").cast("bigint"))
+
+
+def with_int_position(ranking: DataFrame) -> DataFrame:
+    """Operators count positions in 64 bits. Short reports publish them in 32."""
+    return ranking.withColumn("position", F.col("position").cast("int"))
 
 
 def numbered(frame: DataFrame, order: Order) -> DataFrame:
@@ -94,6 +107,4 @@ def page(frame: DataFrame, order: Order, offset: int, limit: int) -> DataFrame:
     """The ``limit`` rows after the first ``offset``, with their ``position`` in the whole order."""
     if offset < 0 or limit < 0:
         raise ValueError("A page's offset and limit cannot be negative")
-    position = F.col("position")
-    rows = top_k(frame, order, offset + limit).where(position > offset)
-    return rows.withColumn("position", position.cast("bigint"))
+    return top_k(frame, order, offset + limit).where(F.col("position") > offset)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.model import LITERAL, TRIPLE_COLUMNS
 from tripleloom.operators.joins import join
-from tripleloom.operators.ordering import DEFAULT_LIMIT, capped
+from tripleloom.operators.ordering import capped
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import checkpointed
@@ -16,9 +16,7 @@ from tripleloom.vocabulary import RDF
 _ROWS_PER_PORTION = 10_000
 
 
-def orphans(
-    graph: DataFrame, limit: int | None = DEFAULT_LIMIT, *, distinct: bool = False
-) -> DataFrame:
+def orphans(graph: DataFrame, limit: int | None = None, *, distinct: bool = False) -> DataFrame:
     """The subjects ``s`` that nothing links to, once per outgoing triple unless ``distinct``."""
     stated = graph if distinct else graph.select(*TRIPLE_COLUMNS).distinct()
     mentions = stated.selectExpr("s", "false AS is_target").union(
@@ -43,7 +41,7 @@ def _once_per_triple(counted: DataFrame) -> DataFrame:
 
 
 def reciprocal_links(
-    graph: DataFrame, limit: int | None = DEFAULT_LIMIT, *, distinct: bool = False
+    graph: DataFrame, limit: int | None = None, *, distinct: bool = False
 ) -> DataFrame:
     """Links from ``s`` to ``o`` by ``p`` that have a link back by ``q``, self-loops included.
 

@@ -24,15 +24,20 @@ from tripleloom.vocabulary import RDF
 
 # A labelled subject is held out if the hex MD5 of its IRI starts with one of these: 3 in 16.
 HELD_OUT_DIGITS = ("0", "1", "2")
-_ENOUGH_EXAMPLES = 20
+DEFAULT_MIN_EXAMPLES = 20
 _SMOOTHING = 0.05
 
 
-def suggest_types(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
+def suggest_types(
+    graph: DataFrame, classes: Sequence[str], min_examples: int = DEFAULT_MIN_EXAMPLES
+) -> DataFrame:
     """A ``predicted_class`` and ``confidence`` for each subject ``s`` whose ``role`` needs one.
 
     IRIs typed with exactly one of ``classes`` train the model, except for those ``held_out`` to
     measure it, which also have their ``actual_class``. IRIs without any type are ``untyped``.
+
+    ``min_examples`` is how many training subjects a shape needs for a vote of its own, and a single
+    predicate to count as evidence. It applies alike at every size of graph.
     """
     classes = sorted(classes)
     facts = _facts(graph, classes)
@@ -45,11 +50,11 @@ def suggest_types(graph: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
     kin = shapes.frame.groupBy("outgoing_shape").agg(_sum_of_examples(classes).alias("kin"))
     chances = (
-        F.when(_total("examples") >= _ENOUGH_EXAMPLES, _vote("examples"))
+        F.when(_total("examples") >= min_examples, _vote("examples"))
         .when(_total("kin") > 0, _vote("kin"))
         .otherwise(F.col("chances"))
     )
-    scored = equi_join(_naive_bayes(shapes, facts, classes), kin, ["outgoing_shape"])
+    scored = equi_join(_naive_bayes(shapes, facts, classes, min_examples), kin, ["outgoing_shape"])
 
     names, confidence = F.lit(classes), F.array_max("chances")
     best = F.get(names, F.array_position("chances", confidence).cast("int") - 1)
@@ -126,7 +131,9 @@ def _vote(counts: str) -> Column:
     return F.transform(counts, lambda count: count / (_total(counts) + 1))
 
 
-def _naive_bayes(shapes: Snapshot, facts: DataFrame, classes: Sequence[str]) -> DataFrame:
+def _naive_bayes(
+    shapes: Snapshot, facts: DataFrame, classes: Sequence[str], min_examples: int
+) -> DataFrame:
     """Add ``chances``, one for each class; null for a class without training subjects."""
     # One subject of each shape tells what its features are.
     evidence = facts.where("kind != 'type'").select("s", "feature")
@@ -134,7 +141,7 @@ def _naive_bayes(shapes: Snapshot, facts: DataFrame, classes: Sequence[str]) ->
     features = checkpointed(described.select("shape", "examples", "feature"))
     uses = features.groupBy("feature").agg(_sum_of_examples(classes).alias("uses"))
     support = (
-        equi_join(features, uses.where(_total("uses") >= _ENOUGH_EXAMPLES), ["feature"])
+        equi_join(features, uses.where(_total("uses") >= min_examples), ["feature"])
         .groupBy("shape")
         .agg(
             F.expr("count(*) AS features"),
