@@ -1,14 +1,22 @@
-"""Regular expressions with SPARQL's flags and anchors, matched by Spark's own engine.
+"""Regular expressions with SPARQL's flags and anchors, on texts of any length.
 
 The flags are ``i`` (ignore case in any script), ``s`` (the dot also matches a line break), ``m``
 (``^`` and ``$`` also hold at each line feed) and ``x`` (ignore white space in the expression).
-Java reads the dot, the anchors and a few other things differently, so those are respelled first.
+
+Most expressions run on Spark's own engine, Java's. That one recurses for every repetition of a
+group, so a long text would overflow the stack and end the executor, and it folds the case of a few
+letters in a way of its own. Expressions that could meet either run on Arrow's RE2, in linear time,
+or on the ``regex`` package if they need what RE2 lacks.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +24,7 @@ from pyspark.sql import functions as F
 _FLAGS = frozenset("ismx")
 _PIECE = re.compile(
     r"""
-      \\Q.*?(?:\\E|\Z) | \\[pPx]\{[^}]*\} | \\k<\w+> | \\.
+      \\Q(?P<quoted>.*?)(?:\\E|\Z) | \\[pPx]\{[^}]*\} | \\k<\w+> | \\.
     | \[(?P<negated>\^?)(?P<members>\]?(?:\\.|[^\]\\])*)\]
     | \(\?(?P<on>[a-zA-Z]*)(?:-(?P<off>[a-zA-Z]+))?(?P<scope>[:)])
     | \(\?P?<\w+>
@@ -25,37 +33,60 @@ _PIECE = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
-# Simple case folding keeps the dotted and the dotless i apart, while Java treats all four as one.
+_DEEP_REPETITION = re.compile(r"\)\s*[*+{]|[0-9]{4}\}")
+# Letters, and ranges or escapes that may hold some. Digits and the usual shorthands have no case.
+_MAY_HAVE_CASE = re.compile(r"(?<!\\)[A-Za-z]|\\[^dDsSnrt\W]|[^\x00-\x7f]|-[^0-9]")
+_SHARP_S = frozenset("ßẞ")
+# Simple case folding keeps the dotted and the dotless i apart, which not every engine does.
 _I_LETTERS = {"i": "(?-i:[iI])", "I": "(?-i:[iI])", "İ": "(?-i:İ)", "ı": "(?-i:ı)"}
 
 
-def _respell(piece: str, flags: frozenset[str]) -> str:
+@dataclass(frozen=True)
+class _Dialect:
+    """How an engine spells what the engines disagree on."""
+
+    prefix: str
+    line_start: str
+    line_end: str
+    text_end: str
+    named_group: str
+
+
+_JAVA = _Dialect("(?u)", r"(?:\A|(?<=\n))", r"(?=\n|\z)", r"\z", "(?<")
+_RE2 = _Dialect("", "(?m:^)", "(?m:$)", r"\z", "(?P<")
+_PYTHON = _Dialect("", r"(?:\A|(?<=\n))", r"(?=\n|\Z)", r"\Z", "(?P<")
+
+
+def _respell(piece: str, flags: frozenset[str], dialect: _Dialect) -> str:
     if piece == ".":
-        return "(?s:.)" if "s" in flags else r"[^\n\r]"
+        return r"[\s\S]" if "s" in flags else r"[^\n\r]"
     if piece == "^":
-        return r"(?:\A|(?<=\n))" if "m" in flags else r"\A"
-    if piece == "$":
-        return r"(?=\n|\z)" if "m" in flags else r"\z"
+        return dialect.line_start if "m" in flags else r"\A"
+    if piece in ("$", r"\z"):
+        return dialect.line_end if "m" in flags and piece == "$" else dialect.text_end
     if piece == "{":
         return r"\{"
-    if piece.startswith("(?P<"):
-        return piece.replace("P", "", 1)
+    if piece.startswith(("(?P<", "(?<")):
+        return dialect.named_group + piece.partition("<")[2]
+    if piece.startswith(r"\k<") and dialect is _PYTHON:
+        return f"(?P={piece[3:-1]})"
     if "x" in flags and piece in " \t\n\r":
         return ""
     return _I_LETTERS.get(piece, piece) if "i" in flags else piece
 
 
-def java_pattern(expression: str, flags: str = "") -> str:
-    """The expression as Spark's regex functions need it."""
+def _spelled(expression: str, flags: str, dialect: _Dialect) -> str:
     if not _FLAGS.issuperset(flags):
         raise ValueError(f"Regular expression flags must be among i, s, m and x, not {flags!r}")
     scopes = [frozenset(flags)]
-    pieces = ["(?iu)" if "i" in flags else "(?u)"]
+    pieces = [dialect.prefix, "(?i)" if "i" in flags else ""]
     for found in _PIECE.finditer(expression):
         piece = found[0]
         if found["members"] is not None:
             members = re.sub(r"(\\.)|[\[&]", lambda m: m[1] or "\\" + m[0], found["members"])
             piece = f"[{found['negated']}{members}]"
+        elif found["quoted"] is not None:
+            piece = re.escape(found["quoted"])
         elif piece.startswith("("):
             inner = scopes[-1].union(found["on"] or "").difference(found["off"] or "")
             if found["scope"] == ")":
@@ -63,24 +94,69 @@ def java_pattern(expression: str, flags: str = "") -> str:
             scopes.append(inner)
         elif piece == ")" and len(scopes) > 1:
             scopes.pop()
-        pieces.append(_respell(piece, scopes[-1]))
+        pieces.append(_respell(piece, scopes[-1], dialect))
     return "".join(pieces)
 
 
+def java_pattern(expression: str, flags: str = "") -> str:
+    """The expression as Spark's regex functions need it."""
+    return _spelled(expression, flags, _JAVA)
+
+
+def _suits_java(expression: str, flags: str) -> bool:
+    pieces = list(_PIECE.finditer(expression))
+    ignores_case = "i" in flags or any("i" in (piece["on"] or "") for piece in pieces)
+    folds_wrongly = not _SHARP_S.isdisjoint(expression) or any(
+        _MAY_HAVE_CASE.search(piece["members"] or "") for piece in pieces
+    )
+    return not (_DEEP_REPETITION.search(expression) or ignores_case and folds_wrongly)
+
+
+def _suits_re2(expression: str, flags: str) -> bool:
+    try:
+        pc.match_substring_regex(pa.array([""]), _spelled(expression, flags, _RE2))
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def matches(text: Column, expression: str, flags: str = "") -> Column:
     """Whether the expression matches anywhere in the text."""
-    return text.rlike(java_pattern(expression, flags))
+    if _suits_java(expression, flags):
+        return text.rlike(java_pattern(expression, flags))
+    if _suits_re2(expression, flags):
+        pattern = _spelled(expression, flags, _RE2)
+        return F.arrow_udf(lambda texts: pc.match_substring_regex(texts, pattern), "boolean")(text)
+    compiled = regex.compile(_spelled(expression, flags, _PYTHON))
+    return _per_text(lambda own: bool(compiled.search(own)), text, pa.bool_(), "boolean")
 
 
 def replace(text: Column, expression: str, replacement: str, flags: str = "") -> Column:
     """Replace every match; ``$1`` in the replacement stands for the first group."""
-    return F.regexp_replace(text, java_pattern(expression, flags), replacement)
+    if _suits_java(expression, flags):
+        return F.regexp_replace(text, java_pattern(expression, flags), replacement)
+    compiled = regex.compile(_spelled(expression, flags, _PYTHON))
+    template = re.sub(
+        r"\$([0-9])|\\(.)", lambda m: rf"\g<{m[1]}>" if m[1] else m[2].replace(
+            "\\", r"\\"
+        ), replacement
+    )
+    return _per_text(lambda own: compiled.sub(template, own), text, pa.string(), "string")
+
+
+def _per_text(function, text: Column, arrow_type: pa.DataType, spark_type: str) -> Column:
+    def apply(texts):
+        return pa.array([None if t is None else function(t) for t in texts.to_pylist()], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text))
 
 
 def syntax_error(spark: SparkSession, expression: str, flags: str = "") -> str | None:
-    """What Spark's regex engine objects to in the expression, if anything. Runs no job."""
+    """What is wrong with the expression, if anything. Runs no job."""
     try:
         spark._jvm.java.util.regex.Pattern.compile(java_pattern(expression, flags))
-    except IllegalArgumentException as error:
-        return re.split(r" near index|\n", str(error), maxsplit=1)[0]
+        if not _suits_java(expression, flags) and not _suits_re2(expression, flags):
+            regex.compile(_spelled(expression, flags, _PYTHON))
+    except (IllegalArgumentException, regex.error) as error:
+        return re.split(r" near index| at position|\n", str(error), maxsplit=1)[0]
     return None
