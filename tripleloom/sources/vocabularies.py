@@ -19,8 +19,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def shared_file(spark: SparkSession, path: str) -> Broadcast:
-    """The file's bytes, for all executors."""
+def read_vocabulary(path: str) -> bytes:
+    """The file's bytes, provided that they are few enough to broadcast."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary: over {MAX_FILE_BYTES} bytes")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
+
+
+def shared_file(spark: SparkSession, path: str) -> Broadcast:
+    """The file's bytes, for all executors."""
+    return spark.sparkContext.broadcast(read_vocabulary(path))
