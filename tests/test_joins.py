@@ -62,15 +62,16 @@ def test_join(sides):
     assert_same(joins.join(left_frame, right_frame), expected)
 
 
-@pytest.mark.parametrize("hot_right", [False, True])
-def test_optional(sides, hot_right):
+@pytest.mark.parametrize("hot_from", ["256MB", "1b"])
+def test_optional(sides, configure, hot_from):
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": hot_from})
     left, left_frame, right, right_frame = sides
     assert_same(
-        joins.optional(left_frame, right_frame, hot_right=hot_right),
+        joins.optional(left_frame, right_frame),
         [merged for row in left for merged in partners(row, right) or [row]],
     )
     assert_same(
-        joins.optional(left_frame, right_frame, F.expr("x < y"), hot_right=hot_right),
+        joins.optional(left_frame, right_frame, F.expr("x < y")),
         [merged for row in left for merged in partners(row, right, x_below_y) or [row]],
     )
 

@@ -209,3 +209,51 @@ def test_held_out_types_do_not_influence_suggestions(spark):
     assert [row[2] for row in suggestions if row[0] == EX.stray] == [EX.Dog]
     assert bag(suggest(types | dict.fromkeys(held_out, EX.Fish))) == suggestions
     assert {row[2:] for row in bag(suggest(held_out))} == {(None, None)}
+
+
+def test_repeated_groups_are_searched_for_in_a_huge_text(spark):
+    texts = {EX.hit: "abc\n🦉" * 200_000 + "abc" * 200_000 + "xzzzz", EX.miss: "abc" * 400_000}
+    graph = graph_of(spark, [(subject, EX.p, Literal(text)) for subject, text in texts.items()])
+    saved = [r"^(.|\n)*zzzz", "(ab|c)*x", "^abc", "^(?=a)(ab|c)*$", "(?s)^.*?z"]
+    searches = small_table(spark, list(enumerate(saved)), "term_id bigint, search_term string")
+    found = search.search_all(graph, searches).matches.drop("matches")
+    hits = [(0, EX.hit), (1, EX.hit), (2, EX.hit), (2, EX.miss), (3, EX.miss), (4, EX.hit)]
+    assert bag(found) == bag(hits)
+    assert bag(search.search(graph, saved[0]).select("s")) == bag([(EX.hit,)])
+
+
+def test_no_listing_is_cut_short_unless_asked(spark):
+    nodes = [EX[f"n{number}"] for number in range(130)]
+    kinds = OWL.ObjectProperty, OWL.DatatypeProperty
+    statements = [(node, RDF.type, kind) for node in nodes for kind in (*kinds, node + "Class")]
+    statements += [(EX.hub, node, node + "Class") for node in nodes]
+    graph = graph_of(spark, statements + [(node + "Class", node, EX.hub) for node in nodes])
+    sizes = {
+        discovery.schema_elements: 260,
+        discovery.classes_in_use: 132,
+        discovery.object_properties: 130,
+        discovery.data_properties: 130,
+        discovery.used_properties: 131,
+        discovery.typed_entities: 390,
+        structure.orphans: 390,
+        structure.reciprocal_links: 260,
+        lambda graph: search.search(graph, "hub"): 130,
+        lambda graph: traversal.relationships(graph, EX.hub): 130,
+    }
+    assert [listing(graph).count() for listing in sizes] == list(sizes.values())
+
+
+def test_positions_have_one_type_whatever_the_limit(spark):
+    rows = spark.range(3).selectExpr("id", "0 AS key")
+    for k in (2, 10**6, None):
+        both = ordering.top_k(rows, ["id"], k), ordering.top_k_per_group(rows, ["key"], ["id"], k)
+        assert {dict(ranking.dtypes)["position"] for ranking in both} == {"bigint"}
+
+
+def test_the_caps_of_endpoint_mode_can_be_lifted(people):
+    copies = people.selectExpr("explode(array('a', 'b')) AS endpoint", "*")
+    previews = graphs.preview(copies, None, by="endpoint").select("endpoint", "position")
+    assert bag(previews) == bag((name, position) for name in "ab" for position in range(1, 24))
+    assert bag(
+        statistics.capped_stats(copies, "endpoint", None, None)
+    ) == bag(statistics.capped_stats(copies, "endpoint"))

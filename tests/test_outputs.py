@@ -7,8 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import bag, table_rows, written_files, written_lines, written_rows
-from tests.untidy_tables import DUMP_LINES
+from tests.support import (
+    bag,
+    plan_of,
+    table_rows,
+    triple,
+    written_files,
+    written_lines,
+    written_rows,
+)
+from tests.untidy_tables import DUMP_LINES, write_table
 from tripleloom import TRIPLE_COLUMNS, cli
 from tripleloom.frames import small_table
 from tripleloom.operators.patterns import match
@@ -104,7 +112,7 @@ def test_schema_lines_are_written_in_order(spark, sample_dir, as_if_large, tmp_p
 
 def test_the_markdown_report(spark, untidy_dir, as_if_large, tmp_path):
     rows = schema.exploration_report(spark, untidy_dir, str(tmp_path)).orderBy("position").collect()
-    expected = ["# RDF Exploration Report"]
+    expected = ["# Overview of the graph"]
     for heading, header in {
         "Classes": "| class | label |",
         "Used Properties": "| property | label |",
@@ -199,3 +207,26 @@ def test_a_loaded_file_can_be_explored_from_its_output_folder(spark, tmp_path):
     assert bag(mutual) == bag([("x:/a", "x:/b"), ("x:/b", "x:/a")])
     with pytest.raises(FileNotFoundError):
         exploring.reciprocal_links(spark, str(tmp_path))
+
+
+def test_loading_a_folder_that_was_exported_to_twice_gives_the_second_graph(spark, tmp_path):
+    for name in ("first", "second"):
+        write_table(tmp_path / name / "triples.parquet", "triples", [triple(KG.s, KG.p, KG[name])])
+        for job in (exporting.export_graph_turtle, exporting.export_graph_ntriples):
+            assert "Arrow" not in plan_of(job(spark, str(tmp_path / name), str(tmp_path)))
+    expected = bag([triple(KG.s, KG.p, KG.second)])
+    assert bag(turtle.read_turtle(spark, str(tmp_path / "turtle"), "")) == expected
+    assert bag(ntriples.read_ntriples(spark, str(tmp_path / "ntriples"))) == expected
+
+
+def test_a_failure_of_the_storage_is_not_blamed_on_the_query(spark, untidy_dir, tmp_path):
+    (tmp_path / "solutions").write_text("A file where a folder is needed.")
+    with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
+        remote.adhoc_graph_query(spark, untidy_dir, str(tmp_path))
+
+
+def test_all_entries_of_a_feed_can_be_taken(spark, sample_dir):
+    report = loading.feed_fetch_report(spark, sample_dir, max_entries=None)
+    assert report.where("taken != entries").isEmpty() and not report.where("taken > 5").isEmpty()
+    uncapped = loading.ingest_feeds(spark, sample_dir, max_entries=None)
+    assert uncapped.count() > len(brute_force.feed_titles(sample_dir))

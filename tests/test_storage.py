@@ -1,14 +1,17 @@
 """Versioned outputs, stored graphs and the shared folder."""
 
+import hashlib
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EX, bag, graph_of, triple, written_rows
-from tripleloom import Literal
-from tripleloom.storage import scratch
+from tests.support import EX, bag, graph_of, newest_version, triple, written_rows
+from tripleloom import TRIPLE_COLUMNS, Literal
+from tripleloom.plans import loading
+from tripleloom.storage import graphs, scratch
 from tripleloom.storage.outputs import Outputs
 
 
@@ -97,3 +100,55 @@ def test_only_snapshots_of_a_small_measured_size_are_broadcast(spark, configure)
     stored = scratch.snapshot(spark.range(20).select(F.repeat(F.lit("é"), 500).alias("text")))
     assert stored.size > 20_000 and not stored.is_small()
     assert stored.part(stored.frame.limit(5), 5).is_small()
+
+
+def test_the_origin_of_triples_survives_compaction(spark, untidy_dir, tmp_path):
+    before = bag(loading.merge_graphs(spark, untidy_dir, str(tmp_path)))
+    Outputs(spark, tmp_path).graph().compact()
+    assert any(row[-1] for row in before)
+    assert bag(loading.merge_graphs(spark, untidy_dir, str(tmp_path))) == before
+
+
+def test_live_versions_stay_few_over_many_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_ADDITIONS", 2)
+    stored = Outputs(spark, tmp_path).graph()
+    statements = [(EX.s, EX.p, EX[f"o{number}"]) for number in range(8)]
+    for statement in statements:
+        stored.merge(graph_of(spark, [statement]))
+        names = [Path(path).name for path in stored.folder.current_paths()]
+        assert len(names) <= 3 and names[0] == "v000001-full"
+        assert (tmp_path / "graph/_CURRENT").read_text().split() == names
+    expected = [(*triple(*own), own != statements[0]) for own in statements]
+    assert bag(stored.read_with_origin()) == bag(expected)
+
+
+@pytest.mark.parametrize("predicates", [["p3"], ["p0", "p9"]])
+def test_a_merge_reads_only_the_files_near_its_batch(spark, as_if_large, tmp_path, predicates):
+    rows = spark.range(20_000).selectExpr(
+        "md5(string(id))", "'p' || id % 10", "'o'", "2Y", "''", "''"
+    )
+    stored = Outputs(spark, tmp_path).graph()
+    assert stored.replace(rows.toDF(*TRIPLE_COLUMNS)) == 20_000
+    skipped = 0
+    for path in newest_version(tmp_path / "graph").glob("*.parquet"):
+        table = pq.read_table(path)
+        if set(predicates).isdisjoint(table["p"].to_pylist()):
+            # Corrupted on purpose: reading more of this file than its footer would fail.
+            with path.open("r+b") as file:
+                file.write(bytes(200))
+            skipped += len(table)
+    known = hashlib.md5(predicates[0][1:].encode()).hexdigest()
+    assert stored.merge(
+        graph_of(spark, [(known, p, "o") for p in predicates])
+    ) == len(predicates) - 1
+    assert skipped > 12_000
+
+
+def test_versions_of_another_graph_are_absorbed_once_until_a_reload(spark, tmp_path, monkeypatch):
+    main, feed = map(Outputs(spark, tmp_path).graph, ["graph", "feed_graph"])
+    feed.replace(graph_of(spark, [(EX.s, EX.p, EX.title)]))
+    for _ in range(2):
+        main.replace(graph_of(spark, [(EX.s, EX.p, EX.o)]))
+        assert main.absorb(feed) == 1
+    monkeypatch.delattr(graphs.StoredGraph, "merge")
+    assert main.absorb(feed) == 0

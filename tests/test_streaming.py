@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import untidy_tables
-from tests.support import bag, table_rows
-from tripleloom.plans import streams
+from tests.support import bag, plan_of, table_rows
+from tripleloom.plans import loading, streams
 from tripleloom.sources import tables
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.versions import VersionedFolder
@@ -95,3 +95,37 @@ def test_totals_stay_current_while_the_stream_runs_and_after_compaction(spark, t
     deliver(3, "a:two")
     table.keep_current().awaitTermination()
     assert bag(table.read()) == bag([("a:p", 3, 2)])
+
+
+def test_a_stream_adds_nothing_that_a_batch_job_has_stored(spark, untidy_dir, tmp_path):
+    titles = loading.ingest_feeds(spark, untidy_dir, str(tmp_path)).count()
+    rejects = quarantined(spark, tmp_path, "feeds")
+    assert streams.stream_feed_graph(spark, untidy_dir, str(tmp_path)).count() == titles
+    assert quarantined(spark, tmp_path, "feeds") == rejects
+
+
+def test_counting_predicates_runs_no_python(spark, untidy_dir):
+    arrivals = tables.read_table(spark, untidy_dir, "triple_arrivals")
+    assert "Arrow" not in plan_of(totals.running_predicate_counts(arrivals))
+
+
+@pytest.mark.parametrize(
+    "job, name, quarantine",
+    [
+        (loading.merge_graphs, "triple_arrivals", "arrivals"),
+        (loading.ingest_feeds, "feed_fetches", "feeds"),
+    ],
+)
+def test_the_rejects_of_all_batches_stay_once_each(
+    spark, untidy_dir, tmp_path, job, name, quarantine
+):
+    rows = [tuple(row.values()) for row in table_rows(untidy_dir, name)]
+    untidy_tables.write_table(tmp_path / "triples.parquet", "triples", [])
+    for batch in (rows[::2], rows[1::2], rows[::3], []):
+        untidy_tables.write_table(tmp_path / f"{name}.parquet", name, batch)
+        job(spark, str(tmp_path), str(tmp_path / "in turn"))
+    job(spark, untidy_dir, str(tmp_path / "at once"))
+    in_turn, at_once = (
+        quarantined(spark, tmp_path / own, quarantine) for own in ("in turn", "at once")
+    )
+    assert in_turn == at_once != {}

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -23,12 +24,13 @@ from tests.support import (
 from tests.untidy_tables import TEXTS, TURTLE_DOCS
 from tripleloom import RDF, Literal
 from tripleloom.frames import small_table
+from tripleloom.functions import syntax
 from tripleloom.plans import loading
 from tripleloom.plans.inputs import KG
 from tripleloom.sinks import rdf
-from tripleloom.sources import text_files, turtle
+from tripleloom.sources import turtle, turtle_pieces
+from tripleloom.sources._turtle_outlines import outline
 from tripleloom.sources.feeds import TITLE
-from tripleloom.sources.turtle_pieces import cut_into_pieces
 from tripleloom.storage.outputs import Outputs
 
 BASE = "http://a/b/c/d;p?q"
@@ -215,63 +217,106 @@ def test_load_from_a_folder(spark, tmp_path):
 
 
 def tangled_file(seed: int) -> str:
-    """Statements whose meaning depends on everything before them."""
+    """Statements whose meaning depends on everything before them. A ~ may end a line."""
     chance = random.Random(seed)
+    members = "~".join(["1", "'x'~@base", "[~]", "(~)", "'y'~^^~:t", "[~:q~(~2~3~)~]", "<m>"] * 4)
     parts = [
-        "@prefix\n :\n <p{n}/> .",
-        "BASE\n<b{n}/>",
+        "@prefix~:~<p{n}/>~.",
+        "BASE~<b{n}/>",
         "@base <http://host{n}/> .",
         "prefix q: <http://q{n}/>",
-        ':s{n} :p """\n:not :a :triple .\n@prefix : <wrong> .\r\n\'\'\'\n""" ;\n q:base <o> .',
-        "<s{n}> :p '''\n\"\"\" .\n\\''' .\n''', \"a . # '''\" .",
+        ':s{n} :p """\n:not :a :triple .\n@prefix : <wrong> .\r\n\'\'\'\n"""~@en ;\n q:base <o> .',
+        "<s{n}> :p '''\n\"\"\" .\né\\''' .\n''', \"a . # '''\" .",
         '# """ BASE <wrong> .',
-        "_:same :p [\n :q 1.5, :a\\. , :b\\' ] ; :r ( 'x'@base <it's#{n}> ).",
-        ":again :p :o .",
+        "_:same :p [~:q 1.5,~:a\\. , :b\\' ]~;~;~:r ( 'x'@base <it's#{n}> ).",
+        ":again :p :o .# end",
+        ":s~:p~:o{n}.<t>~a~<u>.",
+        f"(~{members}~)~:p~(~{members}~)~,~1~,~2~,~3~;~:q~4~,~5~;~:r~[~]~.",
+        "(~)~:p~1~.~[~]~:p~2~.~[~:p~[~:q~1~;~:r~2~;~]~]~.~[~:p~1~]~:q~2~,~3~.",
     ]
-    lines = (chance.choice(parts).format(n=number) for number in range(150))
-    return HEADER + "PREFIX q: <q:>\n" + "\n".join(lines)
-
-
-@pytest.mark.parametrize("lines_per_run", [1, 7])
-def test_large_files_read_in_pieces_state_the_same(spark, configure, tmp_path, lines_per_run):
-    good = tangled_file(lines_per_run)
-    texts = {
-        "good": good,
-        "other": tangled_file(0),
-        "cut": good + "\n:s :p '''\n.\n",
-        "bad": "@base .\n" + good,
-    }
+    lines = "\n".join(chance.choice(parts).format(n=number) for number in range(150))
+    return HEADER + "PREFIX q: <q:>\n" + re.sub("~", lambda _: chance.choice(" \n"), lines)
+
+
+@pytest.mark.parametrize("run_bytes", [1, 90, 700])
+def test_large_files_read_in_pieces_state_the_same(
+    spark, configure, monkeypatch, tmp_path, run_bytes
+):
+    good = tangled_file(run_bytes)
+    texts = {"good": good, "other": tangled_file(0), "bad": "@base .\n" + good}
+    texts |= {"cut": good + "\n:s :p '''\n.\n", "open": good + "\n:s :p 1,\n2\n# end"}
+    spread = (text.replace(" ", "\n") for text in INVALID)
+    texts |= {f"{number}": f"{HEADER}:a :b 1 .\n{text}" for number, text in enumerate(spread)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(turtle_pieces, "RUN_BYTES", run_bytes)
 
     whole = turtle.parse_documents(turtle.read_documents(spark, str(tmp_path)), BASE)
-    pieces = cut_into_pieces(text_files.read_large_files(spark, str(tmp_path), 0, lines_per_run))
-    parted = turtle.parse_documents(pieces, BASE)
+    parted = turtle.parse_documents(turtle.read_documents(spark, str(tmp_path), 0), BASE)
 
-    assert pieces.where("doc_id = 'good'").count() > 30
-    expected = turtle.stated_triples(whole, strict=False).distinct().collect()
-    found = turtle.stated_triples(parted, strict=False).distinct().collect()
-    assert without_labels(found) == without_labels(expected)
+    assert parted.where("doc_id = 'good'").count() > 10
+    expected, found = (turtle.stated_triples(own, strict=False) for own in (whole, parted))
+    assert bag(found.distinct()) == bag(expected.distinct())
     report = bag(turtle.document_report(parted).drop("reason"))
     assert report == bag(turtle.document_report(whole).drop("reason"))
     assert {row[0] for row in report if row[1] == "ok"} == {"good", "other"}
 
 
-def test_a_string_that_never_closes_does_not_make_one_huge_piece(spark, tmp_path):
-    (tmp_path / "open.ttl").write_text('<a:s> <a:p> """\n' + "<a:s> <a:p> <a:o> .\n" * 1000)
-    pieces = cut_into_pieces(text_files.read_large_files(spark, str(tmp_path), 0, 10))
-    assert max(len(row.text) for row in pieces.collect()) < 500
-    assert turtle.stated_triples(turtle.parse_documents(pieces, BASE), strict=False).count() == 0
+HUGE = {
+    "comments after full stops": (
+        "".join(f"<s{n}>\n <p> 1, 2\n.# end\n" for n in range(900)),
+        1800,
+    ),
+    "IRIs after full stops": (
+        "<s> " + "".join(f"<p>\n{n} .<s>\n" for n in range(900)) + "a <c>.",
+        901,
+    ),
+    "one subject": ("<s>" + "".join(f" <p{n}> 1 ;\n" for n in range(900)) + ".", 900),
+    "one predicate": ("<s> <p> [ <q>" + ",\n".join(f" {n}" for n in range(1900)) + " ] .", 1901),
+    "one collection": ("<s> <p> (" + "'member'\n" * 900 + ") .", 1801),
+    "a string that never closes": ('<s> <p> """\n' + "<s> <p> <o> .\n" * 900, 0),
+}
+
+
+@pytest.mark.parametrize("name", HUGE)
+def test_pieces_and_their_outlines_stay_small(spark, monkeypatch, tmp_path, name):
+    text, triples = HUGE[name]
+    (tmp_path / "huge.ttl").write_text(text)
+    monkeypatch.setattr(turtle_pieces, "RUN_BYTES", 120)
+    documents = turtle.read_documents(spark, str(tmp_path / "huge.ttl"), 0)
+    pieces = turtle_pieces.cut_into_pieces(documents.lines, BASE)
+    for text, tokens in pieces.select("text", syntax.turtle_tokens(pieces.text)).collect():
+        assert len(text) < 150 and len(outline(tokens)) < 12
+    stated = turtle.stated_triples(turtle.parse_documents(pieces, BASE), strict=False)
+    assert stated.distinct().count() == triples
 
 
 def test_small_and_large_files_load_together(spark, tmp_path):
     (tmp_path / "small.ttl").write_text("<a:s> <a:p> [] .")
-    (tmp_path / "large.ttl").write_text("<a:s> <a:p> [] .\n" * 12_000)
-    documents = turtle.read_documents(spark, str(tmp_path), max_whole_bytes=100)
-    assert documents.count() > 3
-    stated = turtle.stated_triples(turtle.parse_documents(documents, BASE))
-    assert stated.distinct().count() == 12_001
+    (tmp_path / "large.ttl").write_text("<a:s> <a:p> [] .\n" * 32_000)
+    parsed = turtle.parse_documents(turtle.read_documents(spark, str(tmp_path), 100), BASE)
+    assert parsed.count() > 3
+    assert turtle.stated_triples(parsed).distinct().count() == 32_001
+
+
+def test_every_file_of_a_folder_is_loaded_reported_or_refused(spark, tmp_path):
+    for name in ("a", "_b", ".c", "_sub/d", "_SUCCESS", ".a2.crc", "k=v/e"):
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True, parents=True)
+        (tmp_path / "in" / name).write_text("<a:s> <a:p> <a:o> .")
+    (tmp_path / "in/empty").touch()
+    hidden = "_b", ".c", "_sub/d"
+
+    report = loading.validate_turtle_docs(spark, str(tmp_path), "in").drop("blank_nodes", "reason")
+    readable = [("a", "ok", 1), ("k=v/e", "ok", 1), ("empty", "ok", 0)]
+    assert bag(report) == bag(readable + [(name, "invalid", None) for name in hidden])
+    report = loading.validate_ntriples_dump(spark, str(tmp_path), "in")
+    readable = [("a", 1, 0), ("k=v/e", 1, 0), ("empty", 0, 0)]
+    expected = readable + [(name, 1, 1) for name in hidden]
+    assert bag(report.select("file_name", "lines", "rejected")) == bag(expected)
+    for load in (loading.load_turtle_graph, loading.load_ntriples_dump):
+        with pytest.raises(Exception, match="so rename it"):
+            load(spark, "unused", source=str(tmp_path / "in"), strict=True)
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)

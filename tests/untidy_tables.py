@@ -20,6 +20,7 @@ COLUMNS = {
     "endpoint_triples": {"endpoint": TEXT} | TRIPLE,
     "turtle_docs": {"doc_id": TEXT, "text": TEXT},
     "dump_lines": {"file_name": TEXT, "line_no": NUMBER, "line": TEXT},
+    "turtle_lines": {"file_name": TEXT, "line_no": NUMBER, "line": TEXT},
     "feed_fetches": {"fetch_id": NUMBER, "url": TEXT, "fetched_at": TIME, "content": TEXT},
     "asked_subjects": {"subject": TEXT},
     "search_terms": {"term_id": NUMBER, "search_term": TEXT},
@@ -246,6 +247,11 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
             for name, lines in {"all é.nt": DUMP_LINES, "good.nt": DUMP_LINES[:8], "": [""]}.items()
             for number, line in enumerate(lines, start=1)
         ],
+        "turtle_lines": [
+            (name, 7 * number - 20, line)
+            for name, text in TURTLE_DOCS.items()
+            for number, line in enumerate((text or "#").replace(" ", "\r ").split(" "))
+        ][::-1],
         "feed_fetches": fetches + fetches[::2],
         "asked_subjects": [(s,) for s in [*NODES[::2], *NODES[::4], None, "", " " + KG.n1, KG.N1]],
         "search_terms": list(enumerate(SEARCHES)),

@@ -1,14 +1,27 @@
-"""Small conversions between Spark, Arrow and rows that the caller holds."""
+"""Small helpers for DataFrames, their Arrow schemas and rows that the caller holds."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_KNOWN_DISTINCT: WeakSet[DataFrame] = WeakSet()
+
+
+def known_distinct(frame: DataFrame) -> DataFrame:
+    """Note that this very frame repeats no row. Frames derived from it do not inherit that."""
+    _KNOWN_DISTINCT.add(frame)
+    return frame
+
+
+def may_repeat(frame: DataFrame) -> bool:
+    return frame not in _KNOWN_DISTINCT
+
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

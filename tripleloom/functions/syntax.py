@@ -84,8 +84,8 @@ def unescaped(text: Column) -> Column:
 
 
 # A blank label holds only within its file. The stored label spells the file's name in upper-case
-# hex, then "x" and the written label in hex, or "n" and a number for a node without a label. It is
-# therefore the same in every run, cannot clash, and can be written in any RDF syntax.
+# hex, then "x" and the written label in hex, or "n" or "c" and a number for a node without a label.
+# It is thus the same in every run, cannot clash, and can be written in any RDF syntax.
 
 
 def blank_scope(source: Column) -> Column:
@@ -106,3 +106,9 @@ def blank_source(name: Column) -> Column:
 def blank_label(name: Column) -> Column:
     """The label that a loaded blank node had in its file; empty if it had none."""
     return F.unhex(F.regexp_extract(name, r"x([0-9A-F]*)\z", 1)).cast("string")
+
+
+def readable_blank(name: Column, *, with_label: bool = True) -> Column:
+    """A stored blank node as ``_:source/label``, or as ``_:source`` without a label."""
+    label = [F.nullif(blank_label(name), F.lit(""))] if with_label else []
+    return F.concat(F.lit(BLANK_PREFIX), F.concat_ws("/", blank_source(name), *label))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +29,20 @@ def merge(*graphs: DataFrame, shared_blank_nodes: bool = True) -> DataFrame:
 
 
 def _relabelled(graph: DataFrame, scope: str) -> DataFrame:
-    def scoped(column: str) -> Column:
-        return F.regexp_replace(column, rf"\A{BLANK_PREFIX}", BLANK_PREFIX + scope)
+    return with_blank_nodes(
+        graph, lambda name: F.overlay(name, F.lit(scope), len(BLANK_PREFIX) + 1, 0)
+    )
+
 
-    obj = F.when(F.col("o_kind") == BLANK, scoped("o")).otherwise(F.col("o"))
-    return graph.withColumns({"s": scoped("s"), "o": obj})
+def with_blank_nodes(graph: DataFrame, rename: Callable[[Column], Column]) -> DataFrame:
+    """Rename every blank subject and blank object."""
+    subject, obj = F.col("s"), F.col("o")
+    return graph.withColumns(
+        {
+            "s": F.when(subject.startswith(BLANK_PREFIX), rename(subject)).otherwise(subject),
+            "o": F.when(F.col("o_kind") == BLANK, rename(obj)).otherwise(obj),
+        }
+    )
 
 
 def occurrences(graphs: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +54,9 @@ def occurrences(graphs: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, named).groupBy(*TRIPLE_COLUMNS).agg(*counts)
 
 
-def preview(graph: DataFrame, limit: int = DEFAULT_LIMIT, by: str | None = None) -> DataFrame:
+def preview(
+    graph: DataFrame, limit: int | None = DEFAULT_LIMIT, by: str | None = None
+) -> DataFrame:
     """The first ``limit`` triples and their ``position``, overall or for each value of ``by``."""
     if by is None:
         return top_k(graph.select(*TRIPLE_COLUMNS).distinct(), TRIPLE_COLUMNS, limit)

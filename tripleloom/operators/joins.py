@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions import terms
 from tripleloom.model import Constant
-from tripleloom.operators.routing import ROUTE, equi_join, routed, salted_join
+from tripleloom.operators.routing import (
+    ROUTE,
+    equi_join,
+    left_join,
+    may_hold_hot_key,
+    routed,
+    salted_join,
+)
 from tripleloom.operators.solutions import (
     as_term,
     constant_table,
@@ -163,34 +170,32 @@ def many_to_many_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def star_join(subject: str, *patterns: DataFrame) -> DataFrame:
-    """Join patterns that share only their subject, shuffling each once and no partial result.
+    """Join patterns that share only their subject.
 
-    A hot subject is split where the first two patterns meet, so put many-valued ones first.
+    Patterns too small for any subject to be hot are joined in one stage. Spark cannot split a key
+    in such a stage, so larger ones are joined one by one.
     """
     uses = Counter(name for pattern in patterns for name in pattern.columns)
     if {name for name, count in uses.items() if count > 1} - {subject}:
         raise ValueError(f"The patterns of a star may share no variable but {subject!r}")
-    arms = (routed(pattern, [subject]) for pattern in patterns)
-    return reduce(lambda star, arm: star.join(arm, [ROUTE, subject]), arms).drop(ROUTE)
+    if any(map(may_hold_hot_key, patterns)):
+        star = reduce(lambda star, arm: equi_join(star, arm, [subject]), patterns)
+    else:
+        arms = (routed(pattern, [subject]) for pattern in patterns)
+        star = reduce(lambda star, arm: star.join(arm, [ROUTE, subject]), arms)
+    return star.select(*uses)
 
 
-def optional(
-    left: DataFrame,
-    right: DataFrame,
-    condition: Column | None = None,
-    *,
-    hot_right: bool = False,
-) -> DataFrame:
+def optional(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
     """Extend each left solution by its compatible right ones, or keep it as it is if it has none.
 
-    ``condition`` belongs to the join: it picks partners and never drops a left solution.
-
-    Spark cannot split a hot key on the right of an outer join. Set ``hot_right`` if one left
-    solution may have a great many partners, as a customer has orders. The matches then come from an
-    inner join, which can be split, and the unmatched solutions are added afterwards.
+    ``condition`` belongs to the join: it picks partners and never drops a left solution. A hot key
+    is split on either side, as by :func:`~tripleloom.operators.routing.left_join`.
     """
     sides = _align(left, right, keeps_left=True)
-    if sides.firm and not hot_right and (condition is None or not sides.loose):
+    if sides.firm and not sides.loose and condition is None:
+        return left_join(sides.left, sides.right, sides.firm)
+    if sides.firm and (condition is None or not sides.loose) and not may_hold_hot_key(sides.right):
         return _merge(sides, "left", condition)
     matched = _matches_with_left_row(sides, condition)
     unmatched = _by_presence(sides.left, matched.select("_left.*"), left.columns, "left_anti")

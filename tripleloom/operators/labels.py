@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.operators.routing import equi_join
+from tripleloom.operators.routing import left_join
 from tripleloom.operators.solutions import as_node
 from tripleloom.storage.scratch import snapshot
 from tripleloom.vocabulary import RDFS
 
 
-def with_labels(solutions: DataFrame, graph: DataFrame, variable: str) -> DataFrame:
-    """One row for each distinct ``label`` and ``label_lang`` of a node; nulls if it has none."""
+def with_labels(
+    solutions: DataFrame, graph: DataFrame, variable: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each distinct ``label`` and ``label_lang`` of a node; nulls if it has none.
+
+    ``by`` names columns of both frames, such as an endpoint, that divide them into separate graphs.
+    """
     labels = (
         graph.where(F.col("p") == RDFS.label)
-        .selectExpr("s AS _labelled", "o AS label", "o_lang AS label_lang")
+        .selectExpr(*by, "s AS _labelled", "o AS label", "o_lang AS label_lang")
         .distinct()
     )
     keyed = solutions.withColumn("_labelled", as_node(solutions, variable))
-    return equi_join(keyed, labels, ["_labelled"], "left").drop("_labelled")
+    return left_join(keyed, labels, [*by, "_labelled"]).drop("_labelled")
 
 
-def look_up_labels(solutions: DataFrame, graph: DataFrame, variable: str) -> DataFrame:
+def look_up_labels(
+    solutions: DataFrame, graph: DataFrame, variable: str, by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`with_labels` for solutions that are likely far fewer than the graph's labels.
 
     They are computed at once, so that the labels of all other nodes are dropped in the scan.
     """
     found = snapshot(solutions)
     about_them = found.prefilter(graph, ["s"], [as_node(solutions, variable)])
-    return with_labels(found.frame, about_them, variable)
+    return with_labels(found.frame, about_them, variable, by)

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.frames import may_repeat
 from tripleloom.functions import terms
 from tripleloom.model import (
     LITERAL,
@@ -94,9 +95,10 @@ def match(
 ) -> DataFrame:
     """One solution for each distinct way to fill the pattern's variables.
 
-    For a graph that holds each triple once, as a stored one does, ``has_repeats=False`` saves a
-    shuffle.
+    For a graph that holds each triple once, ``has_repeats=False`` saves a shuffle. A stored graph
+    is known to be such a one.
     """
+    has_repeats = has_repeats and may_repeat(graph)
     return _solutions(graph, (subject, predicate, obj), has_repeats, object_is_node=False)
 
 
@@ -109,6 +111,7 @@ def links(
     has_repeats: bool = True,
 ) -> DataFrame:
     """Like :func:`match`, but only where the object is a node. Cheaper to join and to group."""
+    has_repeats = has_repeats and may_repeat(graph)
     node_objects = graph.where(f"o_kind < {LITERAL}")
     return _solutions(node_objects, (subject, predicate, target), has_repeats, object_is_node=True)
 

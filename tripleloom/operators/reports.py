@@ -1,25 +1,29 @@
-"""Graph reports for people: a Markdown overview and DOT drawings."""
+"""Graph reports for people: a Markdown overview and DOT drawings.
+
+``by`` names extra columns, such as an endpoint, that divide the rows into separate graphs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
-from tripleloom.functions import strings, syntax
-from tripleloom.model import OBJECT_COLUMNS
+from tripleloom.functions import strings, syntax, terms
+from tripleloom.model import OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators import statistics
 from tripleloom.operators.labels import look_up_labels
-from tripleloom.operators.ordering import DEFAULT_LIMIT, numbered
-from tripleloom.operators.patterns import match
+from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k, top_k_per_group
 from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import union
-from tripleloom.operators.traversal import relationships
+from tripleloom.storage.scratch import checkpointed
 from tripleloom.vocabulary import RDF
 
 DEFAULT_MAX_EDGES = 50
 
-REPORT_TITLE = "# RDF Exploration Report"
+REPORT_TITLE = "# Overview of the graph"
 # The sections in order, each with its heading and the headers of its two columns.
 SECTIONS = {
     "classes": ("Classes", "class", "label"),
@@ -32,59 +36,78 @@ def _cell(text: Column) -> Column:
     return strings.substitute(F.coalesce(text, F.lit("")), {"|": "\\|", "\r": " ", "\n": " "})
 
 
-def overview_rows(graph: DataFrame, top: int = DEFAULT_LIMIT) -> DataFrame:
+def overview_rows(
+    graph: DataFrame, top: int | None = DEFAULT_LIMIT, by: Sequence[str] = ()
+) -> DataFrame:
     """The table rows of the overview: ``section``, ``position``, ``item``, ``value`` and ``line``.
 
     All classes and predicates in use are listed with their labels, then the ``top`` predicates.
     """
+    frequencies = checkpointed(statistics.predicate_frequencies(graph, by))
+    classes = graph.where(F.col("p") == RDF.type).select(*by, *OBJECT_COLUMNS).distinct()
     in_use = union(
-        match(graph, None, RDF.type, "?item").withColumn("section", F.lit("classes")),
-        match(graph, None, "?item", None).withColumn("section", F.lit("used_properties")),
+        classes.select(*by, terms.object_term().alias("item"), F.lit("classes").alias("section")),
+        frequencies.selectExpr(*by, "predicate AS item", "'used_properties' AS section"),
     )
-    labelled = look_up_labels(in_use, graph, "item").selectExpr(
-        "section", "0 AS rank", "item.text AS item", "label AS value"
+    labelled = look_up_labels(in_use, graph, "item", by).selectExpr(
+        *by, "section", "0L AS rank", "item.text AS item", "label AS value"
     )
-    ranking = statistics.top_predicates(graph, top).selectExpr(
-        "'top_predicates'", "position", "predicate", "CAST(triples AS string)"
+    order = [F.desc("triples"), "predicate"]
+    most_used = top_k_per_group(
+        frequencies, by, order, top
+    ) if by else top_k(frequencies, order, top)
+    ranking = most_used.selectExpr(
+        *by, "'top_predicates'", "position", "predicate", "string(triples)"
     )
-    rows = numbered(labelled.distinct().union(ranking), ["section", "rank", "item", "value"])
-    starts = rows.groupBy("section").agg(F.min("position").alias("start"))
+    listed = labelled.distinct().union(ranking)
+    rows = top_k_per_group(listed, [*by, "section"], ["rank", "item", "value"], None)
     line = F.concat(
         F.lit("| "), _cell(F.col("item")), F.lit(" | "), _cell(F.col("value")), F.lit(" |")
     )
-    # There is one start for each of the three sections.
-    return rows.join(F.broadcast(starts), "section").select(
-        "section", F.expr("position - start + 1 AS position"), "item", "value", line.alias("line")
-    )
+    return rows.select(*by, "section", "position", "item", "value", line.alias("line"))
+
 
+def overview_markdown(rows: DataFrame, graphs: DataFrame | None = None) -> DataFrame:
+    """The Markdown for :func:`overview_rows`: each ``line``, by ``section`` and ``position``.
 
-def overview_markdown(rows: DataFrame) -> DataFrame:
-    """The Markdown document for :func:`overview_rows`, as a sorted frame of ``line``."""
-    headings = [(0, 0, REPORT_TITLE)] + [
-        (number, 0, f"\n## {heading}\n\n| {item} | {value} |\n| --- | --- |")
-        for number, (heading, item, value) in enumerate(SECTIONS.values(), start=1)
+    If the rows are divided into graphs, ``graphs`` lists those, and each gets its own headings.
+    """
+    graphs = rows.sparkSession.range(1).select() if graphs is None else graphs
+    headings = [REPORT_TITLE] + [
+        f"\n## {heading}\n\n| {item} | {value} |\n| --- | --- |"
+        for heading, item, value in SECTIONS.values()
     ]
-    frame = small_table(rows.sparkSession, headings, "section bigint, position bigint, line string")
+    frame = graphs.select("*", F.posexplode(F.lit(headings)).alias("section", "line"))
     section = F.array_position(F.lit(list(SECTIONS)), F.col("section"))
-    lines = frame.union(rows.select(section, "position", "line"))
-    return lines.orderBy("section", "position").select("line")
+    body = rows.select(*graphs.columns, section, "line", "position")
+    return frame.withColumn("position", F.lit(0)).union(body)
 
 
 def neighbourhood_dot(
-    graph: DataFrame, subjects: DataFrame, max_edges: int = DEFAULT_MAX_EDGES
+    graph: DataFrame,
+    subjects: DataFrame | str,
+    max_edges: int = DEFAULT_MAX_EDGES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each ``subject`` of a one-column frame, a ``dot`` digraph of its first ``edges`` out."""
+    """For each ``subject``, a ``dot`` digraph of its first ``edges`` out.
+
+    ``subjects`` is one node, or a frame with the columns ``by`` and then one of nodes.
+    """
+    if isinstance(subjects, str):
+        graph = graph.where(F.col("s") == subjects)
+        subjects = small_table(graph.sparkSession, [(subjects,)], "s string")
+    keys = [*by, "s"]
+    asked = subjects.toDF(*keys).dropna().distinct()
+    outgoing = equi_join(graph.select(*by, *TRIPLE_COLUMNS), asked, keys, "left_semi").distinct()
+    first = top_k_per_group(outgoing, keys, ["p", *OBJECT_COLUMNS], max_edges)
+
     source, label, target = (syntax.quoted(F.col(name)) for name in "spo")
     edge = F.concat(source, F.lit(" -> "), target, F.lit(" [label="), label, F.lit("];"))
     in_order = F.sort_array(F.collect_list(F.struct("p", *OBJECT_COLUMNS, edge.alias("line"))))
-    drawn = (
-        relationships(graph, subjects, max_edges)
-        .groupBy(F.col("s").alias("subject"))
-        .agg(in_order["line"].alias("lines"))
-    )
-    asked = subjects.toDF("subject").dropna().distinct()
-    return equi_join(asked, drawn, ["subject"], "left").select(
-        "subject",
+    drawn = first.groupBy(*keys).agg(in_order["line"].alias("lines"))
+    return equi_join(asked, drawn, keys, "left").select(
+        *by,
+        F.col("s").alias("subject"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("edges"),
         F.concat_ws("\n", F.lit("digraph G {"), "lines", F.lit("}")).alias("dot"),
     )

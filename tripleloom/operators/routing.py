@@ -17,10 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.session import size_setting
 from tripleloom.storage.scratch import snapshot
 
 ROUTE = "_route"
 PAIRS_PER_SALT = 250_000
+_SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 
 def _route_of(keys: Sequence[str]) -> str:
@@ -54,6 +56,24 @@ def equi_join(
     return joined.drop(ROUTE, *right_names.values())
 
 
+def may_hold_hot_key(side: DataFrame) -> bool:
+    """Whether a side may be larger than the least partition that Spark would split."""
+    limit = size_setting(side.sparkSession, _SKEW_THRESHOLD)
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left outer :func:`equi_join` in which a hot key is split on either side.
+
+    Spark cannot split the right side of an outer join. So unless that side is small, the matches
+    come from an inner join, and the left rows whose key it lacks are added to them.
+    """
+    if not may_hold_hot_key(right):
+        return equi_join(left, right, keys, "left")
+    unmatched = equi_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return equi_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may be frequent on both sides at once.
 

@@ -13,8 +13,7 @@ from tripleloom.frames import small_table
 from tripleloom.functions import regex
 from tripleloom.model import BLANK, TRIPLE_COLUMNS
 from tripleloom.operators.labels import look_up_labels
-from tripleloom.operators.ordering import DEFAULT_LIMIT, capped
-from tripleloom.operators.patterns import match
+from tripleloom.operators.ordering import capped
 from tripleloom.storage.outputs import Outputs
 
 SEARCHES_PER_SCAN = 200
@@ -32,12 +31,17 @@ class SearchResults:
     """``term_id``, ``search_term`` and ``reason`` of the expressions that could not be run."""
 
 
-def search(graph: DataFrame, expression: str, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
-    """The subjects ``s`` with an object that the expression matches anywhere, with their labels."""
+def search(
+    graph: DataFrame, expression: str, limit: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The subjects ``s`` with an object that the expression matches anywhere, with their labels.
+
+    ``by`` names columns, such as an endpoint, that divide the rows into separate graphs.
+    """
     if fault := regex.syntax_error(graph.sparkSession, expression, _FLAGS):
         raise ValueError(f"Malformed search expression {expression!r}: {fault}")
     found = graph.where((F.col("o_kind") != BLANK) & regex.matches(F.col("o"), expression, _FLAGS))
-    return capped(look_up_labels(match(found, "?s", None, None), graph, "s"), limit)
+    return capped(look_up_labels(found.select(*by, "s").distinct(), graph, "s", by), limit)
 
 
 def search_all(

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.frames import may_repeat
 from tripleloom.functions import terms
 from tripleloom.model import OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k, top_k_per_group
@@ -33,9 +34,13 @@ def _count_distinct(graph: DataFrame, by: Sequence[str], measure: str) -> DataFr
     return values.groupBy(*by).agg(F.expr(f"count(*) AS {measure}"))
 
 
+def _distinct_triples(graph: DataFrame, by: Sequence[str]) -> DataFrame:
+    return graph.select(*by, *TRIPLE_COLUMNS).distinct() if may_repeat(graph) else graph
+
+
 def count_triples(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of distinct triples as ``triple_count``."""
-    return _count_distinct(graph, by, "triple_count")
+    return _distinct_triples(graph, by).groupBy(*by).agg(F.expr("count(*) AS triple_count"))
 
 
 def graph_size(graph: DataFrame, by: Sequence[str] = (), *, has_repeats: bool = True) -> DataFrame:
@@ -44,7 +49,7 @@ def graph_size(graph: DataFrame, by: Sequence[str] = (), *, has_repeats: bool =
     Subjects and predicates are counted from scans of their one column, which is much cheaper than
     the fourfold copy of every row that four distinct counts in one aggregation would make.
     """
-    triples = graph.select(*by, *TRIPLE_COLUMNS).distinct() if has_repeats else graph
+    triples = _distinct_triples(graph, by) if has_repeats else graph
     per_object = triples.groupBy(*by, *OBJECT_COLUMNS).count()
     parts = [
         per_object.groupBy(*by).agg(
@@ -66,10 +71,10 @@ def class_frequencies(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counted.select(*by, terms.object_term().alias("class"), "instances")
 
 
-def predicate_frequencies(graph: DataFrame) -> DataFrame:
+def predicate_frequencies(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``predicate`` with its number of ``triples``."""
-    triples = graph.select(*TRIPLE_COLUMNS).distinct()
-    return triples.groupBy(F.col("p").alias("predicate")).agg(F.expr("count(*) AS triples"))
+    triples = _distinct_triples(graph, by)
+    return triples.groupBy(*by, F.col("p").alias("predicate")).agg(F.expr("count(*) AS triples"))
 
 
 def top_predicates(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
@@ -88,11 +93,15 @@ def rarest_classes(graph: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataF
 
 
 def capped_stats(
-    graphs: DataFrame, by: str, cap: int = DISTINCT_CAP, class_cap: int = DEFAULT_LIMIT
+    graphs: DataFrame,
+    by: str,
+    cap: int | None = DISTINCT_CAP,
+    class_cap: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Statistics of bounded size for each graph, as rows of ``measure``, ``class`` and ``value``.
 
     The three distinct counts stop at ``cap``. The first ``class_cap`` classes have exact counts.
+    ``None`` lifts either cap.
 
     No terms are shuffled for the capped counts. A theta sketch keeps every 64-bit hash until it has
     several times ``cap`` of them, so it only starts to estimate far above the cap.
@@ -103,7 +112,10 @@ def capped_stats(
         sketch = F.theta_sketch_agg(F.xxhash64(*SIZE_MEASURES[measure]), size_bits)
         return F.least(F.theta_sketch_estimate(sketch), F.lit(cap)).alias(measure)
 
-    counts = graphs.groupBy(by).agg(*map(capped_count, TERM_MEASURES))
+    if cap is None:
+        counts = graph_size(graphs, [by]).select(by, *TERM_MEASURES)
+    else:
+        counts = graphs.groupBy(by).agg(*map(capped_count, TERM_MEASURES))
     classes = top_k_per_group(class_frequencies(graphs, [by]), [by], ["class"], class_cap)
     return classes.selectExpr(
         by, "'class_freq' AS measure", "class.text AS class", "instances AS value"

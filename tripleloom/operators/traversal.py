@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.model import BLANK, BLANK_PREFIX, IRI, LITERAL, OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators import paths
-from tripleloom.operators.components import connected_components
-from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k_per_group
+from tripleloom.operators.components import connected_components, least_reachable
+from tripleloom.operators.ordering import top_k_per_group
 from tripleloom.operators.patterns import links, match
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import snapshot
@@ -16,7 +16,7 @@ from tripleloom.vocabulary import OWL, RDF, RDFS
 
 
 def relationships(
-    graph: DataFrame, subjects: DataFrame | str, limit: int | None = DEFAULT_LIMIT
+    graph: DataFrame, subjects: DataFrame | str, limit: int | None = None
 ) -> DataFrame:
     """The outgoing triples of one subject, or of each in a one-column frame.
 
@@ -69,9 +69,27 @@ def inherited_class_counts(graph: DataFrame) -> DataFrame:
     )
 
 
+def _is_identity_link() -> Column:
+    is_between_iris = (F.col("o_kind") == IRI) & ~F.col("s").startswith(BLANK_PREFIX)
+    return (F.col("p") == OWL.sameAs) & is_between_iris
+
+
 def same_as_groups(graph: DataFrame) -> DataFrame:
     """Each IRI in an ``owl:sameAs`` link, with the least IRI and the size of its group."""
-    between_iris = (
-        (F.col("p") == OWL.sameAs) & (F.col("o_kind") == IRI) & ~F.col("s").startswith(BLANK_PREFIX)
-    )
-    return connected_components(graph.where(between_iris).select("s", "o"))
+    return connected_components(graph.where(_is_identity_link()).select("s", "o"))
+
+
+def with_canonical_iris(graph: DataFrame) -> DataFrame:
+    """Replace each subject and object IRI by the least one that ``owl:sameAs`` equates it with.
+
+    The ``owl:sameAs`` links between IRIs go. Predicates and literals stay as they are, and repeats
+    may result.
+    """
+    names = least_reachable(graph.where(_is_identity_link()).select("s", "o"))
+    aliases = snapshot(names.where("node != canonical")).join_side()
+    renamed = graph.where(~_is_identity_link())
+    # A literal keeps its own text as key, so that literals do not all meet in one task.
+    for column, is_node in (("s", F.lit(True)), ("o", F.col("o_kind") == IRI)):
+        known = equi_join(renamed, aliases.toDF(column, "canonical"), [column], "left", is_node)
+        renamed = known.withColumn(column, F.coalesce("canonical", column)).drop("canonical")
+    return renamed

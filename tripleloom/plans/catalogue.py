@@ -19,11 +19,13 @@ from tripleloom.plans import (
     profiling,
     remote,
     schema,
+    sessions,
     streams,
     tokens,
 )
 
 _MODULES = (
+    sessions,
     loading,
     streams,
     exporting,

@@ -1,11 +1,14 @@
-"""Jobs that search a graph and look around its nodes."""
+"""Jobs that search a graph and look around its nodes.
+
+Each looks at the main graph, or with ``endpoint`` at the copy of that remote graph.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators import reports, search, structure, traversal
-from tripleloom.plans.inputs import asked_subjects, main_graph
+from tripleloom.plans.inputs import asked_subjects, graph_at
 from tripleloom.sinks.results import text_lines, write_json, write_lines
 from tripleloom.sources.tables import read_table
 from tripleloom.storage.outputs import Outputs
@@ -13,25 +16,44 @@ from tripleloom.storage.scratch import checkpointed
 
 
 def subject_relationships(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    subject: str = "",
+    endpoint: str = "",
 ) -> DataFrame:
-    """Give the outgoing triples of each asked subject: all, or its first ``limit``."""
-    subjects = asked_subjects(spark, data_dir)
-    found = traversal.relationships(main_graph(spark, data_dir), subjects, limit)
+    """Give the outgoing triples of one subject, or of each asked one: all, or ``limit`` each."""
+    subjects = subject or asked_subjects(spark, data_dir)
+    found = traversal.relationships(graph_at(spark, data_dir, endpoint), subjects, limit)
     return write_json(found, Outputs(spark, out_dir).folder("relationships"))
 
 
-def describe_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each asked subject in full, following blank nodes to any depth."""
-    return traversal.describe(main_graph(spark, data_dir), asked_subjects(spark, data_dir))
+def describe_subjects(
+    spark: SparkSession, data_dir: str, subject: str = "", endpoint: str = ""
+) -> DataFrame:
+    """Describe one subject, or each asked one, in full, following blank nodes to any depth."""
+    subjects = asked_subjects(spark, data_dir, subject)
+    return traversal.describe(graph_at(spark, data_dir, endpoint), subjects)
 
 
 def neighbourhood_dot(
-    spark: SparkSession, data_dir: str, max_edges: int = reports.DEFAULT_MAX_EDGES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_edges: int = reports.DEFAULT_MAX_EDGES,
+    subject: str = "",
+    endpoint: str = "",
 ) -> DataFrame:
-    """Draw the first outgoing edges of each asked subject for Graphviz."""
-    subjects = asked_subjects(spark, data_dir)
-    return reports.neighbourhood_dot(main_graph(spark, data_dir), subjects, max_edges)
+    """Draw the first outgoing edges of each asked subject for Graphviz.
+
+    With ``subject``, only that one is drawn, and also written to ``drawing``.
+    """
+    subjects = subject or asked_subjects(spark, data_dir)
+    drawings = reports.neighbourhood_dot(graph_at(spark, data_dir, endpoint), subjects, max_edges)
+    if subject:
+        write_lines(drawings.select("dot"), Outputs(spark, out_dir).folder("drawing"))
+    return drawings
 
 
 def full_text_search(
@@ -40,26 +62,33 @@ def full_text_search(
     out_dir: str | None = None,
     expression: str = "quél.o|city_[0-9]*7$",
     limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """Find the subjects with a value that matches a regular expression, with their labels."""
-    found = checkpointed(search.search(main_graph(spark, data_dir), expression, limit))
+    found = checkpointed(search.search(graph_at(spark, data_dir, endpoint), expression, limit))
     write_lines(text_lines(found), Outputs(spark, out_dir).folder("search"))
     return found
 
 
-def batch_text_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_text_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, endpoint: str = ""
+) -> DataFrame:
     """Run all saved searches together, and write those that cannot run to ``refused_searches``."""
-    graph = main_graph(spark, data_dir, spread=True)
+    graph = graph_at(spark, data_dir, endpoint, spread=True)
     results = search.search_all(graph, read_table(spark, data_dir, "search_terms"))
     write_json(results.refused, Outputs(spark, out_dir).folder("refused_searches"))
     return results.matches
 
 
-def orphan_subjects(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+def orphan_subjects(
+    spark: SparkSession, data_dir: str, limit: int | None = None, endpoint: str = ""
+) -> DataFrame:
     """Find the subjects that nothing links to, once for each triple they have."""
-    return structure.orphans(main_graph(spark, data_dir), limit)
+    return structure.orphans(graph_at(spark, data_dir, endpoint), limit)
 
 
-def reciprocal_links(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+def reciprocal_links(
+    spark: SparkSession, data_dir: str, limit: int | None = None, endpoint: str = ""
+) -> DataFrame:
     """Find the nodes that link to each other or to themselves."""
-    return structure.reciprocal_links(main_graph(spark, data_dir), limit)
+    return structure.reciprocal_links(graph_at(spark, data_dir, endpoint), limit)

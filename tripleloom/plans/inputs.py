@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleloom.sources.tables import read_table, table_location
+from tripleloom.frames import small_table
+from tripleloom.operators.graphs import remote_graph
+from tripleloom.sources.tables import SCHEMAS, read_table, table_location
 from tripleloom.storage import files
 from tripleloom.storage.outputs import Outputs
 from tripleloom.vocabulary import Namespace
@@ -26,10 +28,34 @@ def main_graph(spark: SparkSession, data_dir: str, *, spread: bool = False) -> D
     return read_table(spark, data_dir, "triples", spread=spread)
 
 
-def endpoint_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triples of all remote graphs, each under its ``endpoint``."""
+def has_remote_graphs(spark: SparkSession, data_dir: str) -> bool:
+    return files.exists(spark, table_location(data_dir, "endpoint_triples"))
+
+
+def endpoint_copies(spark: SparkSession, data_dir: str, *, required: bool = True) -> DataFrame:
+    """The triples of all remote graphs, each under its ``endpoint``.
+
+    Unless they are ``required``, a folder without that table simply has no remote graphs.
+    """
+    if not required and not has_remote_graphs(spark, data_dir):
+        return small_table(spark, [], SCHEMAS["endpoint_triples"])
     return read_table(spark, data_dir, "endpoint_triples")
 
 
-def asked_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_at(
+    spark: SparkSession, data_dir: str, endpoint: str | None, *, spread: bool = False
+) -> DataFrame:
+    """The copy of the remote graph at an endpoint, or the main graph if none is named."""
+    if not endpoint:
+        return main_graph(spark, data_dir, spread=spread)
+    graph = remote_graph(endpoint_copies(spark, data_dir, required=False), endpoint)
+    if graph.isEmpty():
+        raise ValueError(f"There is no copy of the graph at {endpoint}")
+    return graph
+
+
+def asked_subjects(spark: SparkSession, data_dir: str, subject: str = "") -> DataFrame:
+    """The one ``subject`` if it is given, and otherwise the table of those that users asked for."""
+    if subject:
+        return small_table(spark, [(subject,)], SCHEMAS["asked_subjects"])
     return read_table(spark, data_dir, "asked_subjects")

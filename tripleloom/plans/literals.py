@@ -18,7 +18,7 @@ from tripleloom.functions import (
     values,
 )
 from tripleloom.model import Literal
-from tripleloom.operators.joins import join, many_to_many_join, not_exists
+from tripleloom.operators.joins import many_to_many_join, not_exists
 from tripleloom.operators.ordering import order_by
 from tripleloom.operators.patterns import instances, match, triples_with
 from tripleloom.operators.solutions import bind, texts, union
@@ -190,7 +190,7 @@ def numeric_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = main_graph(spark, data_dir)
     balances = match(graph, "?s", KG.balance, "?balance")
     limits = match(graph, "?s", KG.creditLimit, "?credit_limit")
-    pairs = join(
+    pairs = many_to_many_join(
         bind(balances, "x", values.number(F.col("balance"))),
         bind(limits, "y", values.number(F.col("credit_limit"))),
     )

@@ -1,12 +1,13 @@
 """Jobs that check raw inputs and turn them into stored graphs.
 
-A job's ``source`` names a table, a folder or a single file within its data folder.
+A job's ``source`` names a table, a folder or a single file: within its data folder, or by an
+absolute location.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,10 @@ from tripleloom.frames import small_table
 from tripleloom.functions import syntax, temporal, terms
 from tripleloom.model import BLANK, BLANK_PREFIX, TRIPLE_COLUMNS
 from tripleloom.operators import statistics
-from tripleloom.operators.graphs import complete_rows, incomplete_rows
-from tripleloom.operators.patterns import triples_with
+from tripleloom.operators.graphs import complete_rows, incomplete_rows, with_blank_nodes
 from tripleloom.operators.routing import equi_join
 from tripleloom.plans.inputs import KG, main_graph
-from tripleloom.sinks.results import write_json, write_table
+from tripleloom.sinks.results import add_missing_rows, write_json, write_table
 from tripleloom.sources import feeds, ntriples, tables, turtle
 from tripleloom.sources.records import triples_from_records
 from tripleloom.storage import files
@@ -60,24 +60,34 @@ def load_ntriples(source: str, outputs: Outputs, strict: bool = True) -> int:
     return loaded
 
 
-def take_in_feeds(source: str, outputs: Outputs, endpoint_mode: bool = False) -> None:
+def take_in_feeds(
+    source: str,
+    outputs: Outputs,
+    endpoint_mode: bool = False,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
+) -> None:
     """Add the titles in a table of fetches to ``feed_graph``, and merge that into ``graph``.
 
     In ``endpoint_mode`` the main graph belongs to someone else and is left unchanged. Unreadable
-    documents and incomplete entries go to ``quarantine/feeds``.
+    documents and incomplete entries are added to ``quarantine/feeds``. Of each fetch the first
+    ``max_entries`` are taken, or all for ``None``.
     """
     fetches = tables.read_table_at(outputs.spark, source, "feed_fetches", spread=True)
     feed_graph = outputs.graph("feed_graph")
-    with cached(feeds.offered_entries(feeds.parse_fetches(fetches))) as entries:
+    with cached(feeds.offered_entries(feeds.parse_fetches(fetches, max_entries))) as entries:
         added = feed_graph.merge(feeds.title_triples(entries))
-        write_table(feeds.rejected_entries(entries).distinct(), outputs.quarantine("feeds"))
+        add_missing_rows(feeds.rejected_entries(entries), outputs.quarantine("feeds"))
     log.info("Added %d triples from %s to the feed graph", added, source)
     if not endpoint_mode:
-        outputs.graph().merge(feed_graph.read())
+        outputs.graph().absorb(feed_graph)
 
 
 def build_graph(
-    spark: SparkSession, turtle_source: str, feed_source: str, out_dir: str | None = None
+    spark: SparkSession,
+    turtle_source: str,
+    feed_source: str,
+    out_dir: str | None = None,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
 ) -> DataFrame:
     """Load Turtle, take in feeds and merge them. Returns the graph's size at each ``stage``.
 
@@ -89,7 +99,7 @@ def build_graph(
     outputs = Outputs(spark, out_dir)
     load_turtle(turtle_source, outputs, strict=False)
     stages = {"loaded": outputs.graph().read()}
-    take_in_feeds(feed_source, outputs)
+    take_in_feeds(feed_source, outputs, max_entries=max_entries)
     stages |= {"feed": outputs.graph("feed_graph").read(), "merged": outputs.graph().read()}
 
     named = (graph.withColumn("stage", F.lit(stage)) for stage, graph in stages.items())
@@ -99,17 +109,13 @@ def build_graph(
     return write_json(report, outputs.folder("statistics"))
 
 
-def _with_blank_nodes_shown(graph: DataFrame, *, with_label: bool) -> DataFrame:
-    """Show each blank node as the name of its file, followed by its written label if asked."""
-
-    def shown(column: str, is_blank: Column) -> Column:
-        name = F.col(column)
-        parts = [syntax.blank_source(name), *([syntax.blank_label(name)] if with_label else [])]
-        readable = F.concat(F.lit(BLANK_PREFIX), F.concat_ws("/", *parts))
-        return F.when(is_blank, readable).otherwise(name)
-
-    subject = shown("s", F.col("s").startswith(BLANK_PREFIX))
-    return graph.withColumns({"s": subject, "o": shown("o", F.col("o_kind") == BLANK)})
+def _listing(graph: DataFrame, *, with_label: bool) -> DataFrame:
+    """The triples with readable blank nodes, and how many stored ``triples`` look like each."""
+    has_blank_node = F.col("s").startswith(BLANK_PREFIX) | (F.col("o_kind") == BLANK)
+    readable = partial(syntax.readable_blank, with_label=with_label)
+    shown = with_blank_nodes(graph.where(has_blank_node), readable)
+    alike = shown.groupBy(*TRIPLE_COLUMNS).agg(F.expr("count(*) AS triples"))
+    return alike.unionByName(graph.where(~has_blank_node).selectExpr("*", "1L AS triples"))
 
 
 def load_turtle_graph(
@@ -126,11 +132,24 @@ def load_turtle_graph(
     """
     outputs = Outputs(spark, out_dir)
     load_turtle(tables.table_or_files(spark, data_dir, source), outputs, base, strict)
-    graph = outputs.graph().read()
-    has_blank_node = F.col("s").startswith(BLANK_PREFIX) | (F.col("o_kind") == BLANK)
-    shown = _with_blank_nodes_shown(graph.where(has_blank_node), with_label=False)
-    alike = shown.groupBy(*TRIPLE_COLUMNS).agg(F.expr("count(*) AS triples"))
-    return alike.unionByName(graph.where(~has_blank_node).selectExpr("*", "1L AS triples"))
+    return _listing(outputs.graph().read(), with_label=False)
+
+
+def load_large_turtle_file(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str = "turtle_lines",
+    base: str = DEFAULT_BASE,
+    strict: bool = False,
+) -> DataFrame:
+    """Load Turtle files that are too large for one task, by path or from a table of their lines.
+
+    Lists the stored triples with each blank node shown as its file and its label, if it has one.
+    """
+    outputs = Outputs(spark, out_dir)
+    load_turtle(tables.table_or_files(spark, data_dir, source), outputs, base, strict)
+    return _listing(outputs.graph().read(), with_label=True)
 
 
 def validate_turtle_docs(
@@ -151,7 +170,7 @@ def load_ntriples_dump(
     """Load the N-Triples dump into one stored graph, and list it with blank nodes by their file."""
     outputs = Outputs(spark, out_dir)
     load_ntriples(tables.table_or_files(spark, data_dir, source), outputs, strict)
-    return _with_blank_nodes_shown(outputs.graph().read(), with_label=True)
+    return with_blank_nodes(outputs.graph().read(), syntax.readable_blank)
 
 
 def validate_ntriples_dump(
@@ -224,25 +243,37 @@ def tables_to_graph(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, endpoint_mode: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint_mode: bool = False,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
 ) -> DataFrame:
     """Take the fetched feeds into the feed graph and the main graph.
 
+    That is the graph stored in ``out_dir``, which starts as the data folder's if there is none yet.
     Lists the feed graph, marking the titles that the main graph did not start with.
     """
     outputs = Outputs(spark, out_dir)
-    outputs.graph().adopt(tables.table_location(data_dir, "triples"))
-    take_in_feeds(tables.table_location(data_dir, "feed_fetches"), outputs, endpoint_mode)
-    known = triples_with(main_graph(spark, data_dir), feeds.TITLE).withColumn("known", F.lit(True))
-    return equi_join(outputs.graph("feed_graph").read(), known, TRIPLE_COLUMNS, "left").selectExpr(
-        "s AS link", "o AS title", "known IS NULL AS is_new"
+    graph, table = outputs.graph(), tables.table_location(data_dir, "triples")
+    if files.exists(spark, table):
+        graph.adopt(table)
+    elif not graph.exists():
+        graph.start_from(main_graph(spark, data_dir))
+    take_in_feeds(
+        tables.table_location(data_dir, "feed_fetches"), outputs, endpoint_mode, max_entries
     )
+    initial = graph.read_with_origin().where((F.col("p") == feeds.TITLE) & ~F.col("is_new"))
+    listed = equi_join(outputs.graph("feed_graph").read(), initial, TRIPLE_COLUMNS, "left")
+    return listed.selectExpr("s AS link", "o AS title", "is_new IS NULL AS is_new")
 
 
-def feed_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_fetch_report(
+    spark: SparkSession, data_dir: str, max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES
+) -> DataFrame:
     """Report for each feed fetch what it held and how many entries were taken."""
     fetches = tables.read_table(spark, data_dir, "feed_fetches", spread=True)
-    return feeds.fetch_report(feeds.parse_fetches(fetches))
+    return feeds.fetch_report(feeds.parse_fetches(fetches, max_entries))
 
 
 def merge_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -251,15 +282,18 @@ def merge_graphs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     arrivals = tables.read_table(spark, data_dir, "triple_arrivals")
     graph = outputs.graph()
     graph.start_from(main_graph(spark, data_dir))
-    write_table(incomplete_rows(arrivals), outputs.quarantine("arrivals"))
+    add_missing_rows(incomplete_rows(arrivals), outputs.quarantine("arrivals"))
     log.info("Merged in %d new triples", graph.merge(complete_rows(arrivals)))
     return graph.read_with_origin()
 
 
 def build_and_profile_graph(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
 ) -> DataFrame:
     """Build the graph from the Turtle documents and the feeds, and give its size at each stage."""
     turtle_source = tables.table_or_files(spark, data_dir, "turtle_docs")
     feed_source = tables.table_location(data_dir, "feed_fetches")
-    return build_graph(spark, turtle_source, feed_source, out_dir)
+    return build_graph(spark, turtle_source, feed_source, out_dir, max_entries)

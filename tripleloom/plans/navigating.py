@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.operators import paths, structure, traversal
+from tripleloom.functions import syntax
+from tripleloom.model import BLANK_PREFIX, LITERAL
+from tripleloom.operators import cycles, paths, structure, traversal
+from tripleloom.operators.graphs import with_blank_nodes
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
 from tripleloom.plans.inputs import KG, asked_subjects, endpoint_copies, main_graph
+from tripleloom.storage.outputs import Outputs
 from tripleloom.vocabulary import RDF
 
+# Ends the stored label of a remote graph's blank node. The main graph's labels have no hyphen.
+_REMOTE_MARK = "-remote"
+
 
 def fixed_length_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the routes to home cities, to delivery cities, to divisions and along other links."""
@@ -66,5 +73,34 @@ def collection_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_as_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the IRIs that name one thing, across the main graph and all remote graphs."""
-    remote = endpoint_copies(spark, data_dir).drop("endpoint")
+    remote = endpoint_copies(spark, data_dir, required=False).drop("endpoint")
     return traversal.same_as_groups(main_graph(spark, data_dir).unionByName(remote))
+
+
+def consolidate_linked_graphs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the main graph and all remote ones as one, with a single node for each thing.
+
+    Graphs share no blank nodes. The list shows a remote graph's as ``_:endpoint/label``.
+    """
+
+    def stored(name: Column) -> Column:
+        label = F.substr(name, F.lit(len(BLANK_PREFIX) + 1))
+        return F.concat(syntax.scoped_blank(F.col("endpoint"), label), F.lit(_REMOTE_MARK))
+
+    def shown(name: Column) -> Column:
+        readable = syntax.readable_blank(F.substring_index(name, _REMOTE_MARK, 1))
+        return F.when(name.endswith(_REMOTE_MARK), readable).otherwise(name)
+
+    remote = with_blank_nodes(endpoint_copies(spark, data_dir, required=False), stored)
+    together = main_graph(spark, data_dir).unionByName(remote.drop("endpoint"))
+    combined = Outputs(spark, out_dir).graph("combined_graph")
+    combined.replace(traversal.with_canonical_iris(together))
+    return with_blank_nodes(combined.read(), shown)
+
+
+def cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cycles of any length, and group the nodes that lead back to each other."""
+    steps = main_graph(spark, data_dir).where(F.col("o_kind") != LITERAL)
+    return cycles.cycle_groups(steps.select("s", "o"))

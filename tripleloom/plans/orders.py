@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tripleloom.functions import numeric, terms, values
 from tripleloom.operators import aggregates
-from tripleloom.operators.joins import exists, join, not_exists, optional, star_join
+from tripleloom.operators.joins import (
+    exists,
+    join,
+    many_to_many_join,
+    not_exists,
+    optional,
+    star_join,
+)
 from tripleloom.operators.labels import with_labels
 from tripleloom.operators.patterns import construct, instances, links, match
 from tripleloom.operators.ranges import range_join
@@ -108,7 +115,6 @@ def optional_orders_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
         match(graph, "?customer", KG.creditLimit, "?credit_limit"),
         join(_buyers(graph), _totals(graph)),
         _number("total") > _number("credit_limit"),
-        hot_right=True,
     )
     return texts(rows, "customer", "credit_limit", "order_node", "total")
 
@@ -178,7 +184,7 @@ def construct_purchase_graph(
 ) -> DataFrame:
     """Derive and store a graph of who bought what and which categories interest them."""
     graph = main_graph(spark, data_dir)
-    lines = join(
+    lines = many_to_many_join(
         match(graph, "?order_node", KG.orderedBy, "?buyer"),
         match(graph, "?order_node", KG.contains, "?item"),
     )

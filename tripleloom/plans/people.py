@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tripleloom.functions import values
 from tripleloom.model import Literal
 from tripleloom.operators import aggregates
-from tripleloom.operators.joins import inline_values, join, minus, optional
+from tripleloom.operators.joins import inline_values, join, many_to_many_join, minus, optional
 from tripleloom.operators.labels import with_labels
-from tripleloom.operators.ordering import top_k
+from tripleloom.operators.ordering import top_k, with_int_position
 from tripleloom.operators.patterns import instances, labelled, links, match
 from tripleloom.operators.solutions import texts, union
 from tripleloom.plans.inputs import KG, main_graph
@@ -43,7 +43,7 @@ def division_members(spark: SparkSession, data_dir: str, name: str = "Sales") ->
     return with_labels(members.select("employee", "division"), graph, "employee")
 
 
-def oldest_customers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def oldest_customers(spark: SparkSession, data_dir: str, limit: int | None = 5) -> DataFrame:
     """Find the customers with the earliest valid birth dates."""
     graph = main_graph(spark, data_dir)
     births = (
@@ -52,13 +52,14 @@ def oldest_customers(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
         .agg(F.min(values.day(F.col("born"))).alias("birth_date"))
         .where("birth_date IS NOT NULL")
     )
-    return top_k(join(births, _customers(graph)), ["birth_date", "customer"], limit)
+    oldest = top_k(join(births, _customers(graph)), ["birth_date", "customer"], limit)
+    return with_int_position(oldest)
 
 
 def values_segment_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer the offers that apply to their segment and channel."""
     graph = main_graph(spark, data_dir)
-    customers = join(
+    customers = many_to_many_join(
         match(graph, "?customer", KG.segment, "?segment"),
         match(graph, "?customer", KG.channel, "?channel"),
     )

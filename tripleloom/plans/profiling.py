@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.operators import statistics
-from tripleloom.operators.ordering import DEFAULT_LIMIT
+from tripleloom.operators.ordering import DEFAULT_LIMIT, with_int_position
 from tripleloom.plans.inputs import endpoint_copies, main_graph
 from tripleloom.sinks.results import write_json
 from tripleloom.storage.outputs import Outputs
@@ -19,7 +19,7 @@ def _for_every_graph(
     spark: SparkSession, data_dir: str, measure: Callable[..., DataFrame]
 ) -> DataFrame:
     """A row for each endpoint, and one with a null endpoint for the main graph."""
-    remote = measure(endpoint_copies(spark, data_dir), by=["endpoint"])
+    remote = measure(endpoint_copies(spark, data_dir, required=False), by=["endpoint"])
     return remote.unionByName(measure(main_graph(spark, data_dir)), allowMissingColumns=True)
 
 
@@ -49,8 +49,8 @@ def endpoint_capped_stats(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    cap: int = statistics.DISTINCT_CAP,
-    class_cap: int = DEFAULT_LIMIT,
+    cap: int | None = statistics.DISTINCT_CAP,
+    class_cap: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Give capped statistics of each remote graph, and write one JSON object for each."""
     copies = endpoint_copies(spark, data_dir)
@@ -76,26 +76,37 @@ def class_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_predicates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Rank the most used predicates."""
     ranking = statistics.top_predicates(main_graph(spark, data_dir), limit)
-    return write_json(ranking, Outputs(spark, out_dir).folder("top_predicates"))
+    return write_json(with_int_position(ranking), Outputs(spark, out_dir).folder("top_predicates"))
 
 
 def rarest_properties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Rank the least used predicates."""
     ranking = statistics.rarest_predicates(main_graph(spark, data_dir), limit)
-    return write_json(ranking, Outputs(spark, out_dir).folder("rarest_properties"))
+    return write_json(
+        with_int_position(ranking), Outputs(spark, out_dir).folder("rarest_properties")
+    )
 
 
 def rarest_classes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
     """Rank the classes with the fewest instances."""
     ranking = statistics.rarest_classes(main_graph(spark, data_dir), limit).selectExpr(
         "position", "class.text AS class", "class.kind AS class_kind", "instances"
     )
-    return write_json(ranking, Outputs(spark, out_dir).folder("rarest_classes"))
+    return write_json(with_int_position(ranking), Outputs(spark, out_dir).folder("rarest_classes"))

@@ -6,8 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from tripleloom.plans.inputs import (
     REMOTE,
     REVIEWS_ENDPOINT,
     endpoint_copies,
+    graph_at,
+    has_remote_graphs,
     main_graph,
 )
 from tripleloom.sinks.results import text_lines, write_lines
@@ -37,6 +38,10 @@ log = logging.getLogger(__name__)
 
 Query = Callable[[DataFrame], DataFrame]
 
+_BAD_QUERIES = AnalysisException, LookupError, TypeError, ValueError
+# The SQLSTATE classes of too many rows, of bad values, and of errors that a query raises itself.
+_BAD_VALUE_STATES = ("21", "22", "P0")
+
 
 def named_instances(graph: DataFrame) -> DataFrame:
     """A query that suits any graph: each typed node with its class and, if it has one, its name."""
@@ -54,25 +59,23 @@ def pattern_query(patterns: Sequence[Sequence[Position | dict]]) -> Query:
     return query
 
 
-def _graph_at(spark: SparkSession, data_dir: str, endpoint: str | None) -> DataFrame:
-    if endpoint is None:
-        return main_graph(spark, data_dir)
-    graph = remote_graph(endpoint_copies(spark, data_dir), endpoint)
-    if graph.isEmpty():
-        raise ValueError(f"There is no copy of the graph at {endpoint}")
-    return graph
+def _is_query_fault(error: Exception) -> bool:
+    """Whether the query is to blame, rather than the cluster or the storage."""
+    return isinstance(error, _BAD_QUERIES) or (error.getSqlState() or "")[:2] in _BAD_VALUE_STATES
 
 
 def _answer(
     spark: SparkSession, data_dir: str, query: Query, endpoint: str | None, folder: VersionedFolder
 ) -> DataFrame:
     try:
-        solutions = query(_graph_at(spark, data_dir, endpoint))
+        solutions = query(graph_at(spark, data_dir, endpoint))
         status, lines = "ok", write_lines(text_lines(solutions), folder)
-    except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
+    except (PySparkException, *_BAD_QUERIES) as error:
+        if not _is_query_fault(error):
+            raise
         log.exception("The query failed on %s", endpoint or "the main graph")
-        cause = str(error.java_exception if isinstance(error, Py4JJavaError) else error)
-        report = small_table(spark, [("Query error: " + cause.partition("\n")[0],)], "line string")
+        cause = str(error).strip().partition("\n")[0]
+        report = small_table(spark, [(f"Query error: {cause}",)], "line string")
         status, lines = "error", write_lines(report, folder)
     return lines.select(
         F.lit(endpoint).cast("string").alias("endpoint"), F.lit(status).alias("status"), "line"
@@ -84,7 +87,7 @@ def adhoc_graph_query(
     data_dir: str,
     out_dir: str | None = None,
     query: Query = named_instances,
-    endpoints: Sequence[str | None] = (None, MUSIC_ENDPOINT),
+    endpoints: Sequence[str | None] = (),
     patterns: Sequence[Sequence[Position | dict]] = (),
 ) -> DataFrame:
     """Run the caller's query on each named graph, where ``None`` is the main graph.
@@ -92,8 +95,13 @@ def adhoc_graph_query(
     A query is a function from a graph to solutions, composed of the library's operators, or else
     a list of triple ``patterns`` to join. Its solutions on the n-th graph are written to
     ``solutions/n``, one ``line`` each. Where it fails, a single line with the ``status`` error
-    reports why, and the other graphs are still answered.
+    reports why, and the other graphs are still answered. Any other failure, such as a full disk,
+    stops the job and leaves earlier output in force.
+
+    By default the main graph is asked, and the music graph if the folder has remote graphs.
     """
+    if not endpoints:
+        endpoints = (None, MUSIC_ENDPOINT) if has_remote_graphs(spark, data_dir) else (None,)
     query = pattern_query(patterns) if patterns else query
     outputs = Outputs(spark, out_dir)
     answers = (

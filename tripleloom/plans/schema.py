@@ -1,11 +1,14 @@
-"""Jobs that tell which classes and properties a graph has. They list everything unless limited."""
+"""Jobs that tell which classes and properties a graph has. They list everything unless limited.
+
+Each looks at the main graph, or with ``endpoint`` at the copy of that remote graph.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators import discovery, reports, structure, type_suggestions
-from tripleloom.plans.inputs import KG, main_graph
+from tripleloom.plans.inputs import KG, graph_at
 from tripleloom.sinks.results import write_json, write_lines, write_table
 from tripleloom.storage.outputs import Outputs
 
@@ -13,72 +16,98 @@ ENTITY_CLASSES = (KG.Customer, KG.Employee, KG.Product, KG.Order, KG.City, KG.Re
 
 
 def schema_listing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the declared classes and properties as sorted text lines."""
-    listing = discovery.schema_elements(main_graph(spark, data_dir), limit).selectExpr(
-        "*", "concat(type, ': ', entity) AS line"
-    )
+    elements = discovery.schema_elements(graph_at(spark, data_dir, endpoint), limit)
+    listing = elements.withColumn("line", discovery.schema_line())
     lines = listing.orderBy("position").select("line")
     write_lines(lines, Outputs(spark, out_dir).folder("schema"))
     return listing
 
 
-def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, endpoint: str = ""
+) -> DataFrame:
     """Write a Markdown overview of the classes, the predicates and the most used predicates."""
-    rows = reports.overview_rows(main_graph(spark, data_dir))
-    write_lines(reports.overview_markdown(rows), Outputs(spark, out_dir).folder("report"))
+    rows = reports.overview_rows(graph_at(spark, data_dir, endpoint))
+    lines = reports.overview_markdown(rows).orderBy("section", "position").select("line")
+    write_lines(lines, Outputs(spark, out_dir).folder("report"))
     return rows
 
 
 def classes_in_use(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the classes that have instances, with their labels."""
-    classes = discovery.classes_in_use(main_graph(spark, data_dir), limit)
+    classes = discovery.classes_in_use(graph_at(spark, data_dir, endpoint), limit)
     return write_json(classes, Outputs(spark, out_dir).folder("classes"))
 
 
 def object_properties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the declared object properties, with their labels."""
-    properties = discovery.object_properties(main_graph(spark, data_dir), limit)
+    properties = discovery.object_properties(graph_at(spark, data_dir, endpoint), limit)
     return write_json(properties, Outputs(spark, out_dir).folder("object_properties"))
 
 
 def data_properties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the declared datatype properties, with their labels."""
-    properties = discovery.data_properties(main_graph(spark, data_dir), limit)
+    properties = discovery.data_properties(graph_at(spark, data_dir, endpoint), limit)
     return write_json(properties, Outputs(spark, out_dir).folder("data_properties"))
 
 
 def used_properties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the predicates in use, declared or not, with their labels."""
-    properties = discovery.used_properties(main_graph(spark, data_dir), limit)
+    properties = discovery.used_properties(graph_at(spark, data_dir, endpoint), limit)
     return write_json(properties, Outputs(spark, out_dir).folder("used_properties"))
 
 
 def typed_entities(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit: int | None = None,
+    endpoint: str = "",
 ) -> DataFrame:
     """List the entities with their classes and the labels of both."""
-    entities = discovery.typed_entities(main_graph(spark, data_dir), limit)
+    entities = discovery.typed_entities(graph_at(spark, data_dir, endpoint), limit)
     return write_json(entities, Outputs(spark, out_dir).folder("entities"))
 
 
-def class_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_link_summary(spark: SparkSession, data_dir: str, endpoint: str = "") -> DataFrame:
     """Count which classes lead to which classes and datatypes, and by which predicates."""
-    return structure.class_links(main_graph(spark, data_dir))
+    return structure.class_links(graph_at(spark, data_dir, endpoint))
 
 
-def schema_usage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_usage_gaps(spark: SparkSession, data_dir: str, endpoint: str = "") -> DataFrame:
     """Set the declared schema beside its use, to show what is unused and what is undeclared."""
-    return discovery.schema_usage(main_graph(spark, data_dir))
+    return discovery.schema_usage(graph_at(spark, data_dir, endpoint))
 
 
 def suggest_missing_types(
@@ -86,11 +115,13 @@ def suggest_missing_types(
     data_dir: str,
     out_dir: str | None = None,
     classes: tuple[str, ...] = ENTITY_CLASSES,
+    min_examples: int = type_suggestions.DEFAULT_MIN_EXAMPLES,
+    endpoint: str = "",
 ) -> DataFrame:
     """Suggest a class for each untyped entity, and write the accuracy on held-out typed ones."""
     outputs = Outputs(spark, out_dir)
     suggestions = write_table(
-        type_suggestions.suggest_types(main_graph(spark, data_dir), classes),
+        type_suggestions.suggest_types(graph_at(spark, data_dir, endpoint), classes, min_examples),
         outputs.folder("suggested_types"),
     )
     write_json(type_suggestions.held_out_accuracy(suggestions), outputs.folder("accuracy"))

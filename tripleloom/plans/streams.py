@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators.accounting import DEFAULT_MAX_TOKENS
 from tripleloom.plans.inputs import main_graph
-from tripleloom.sources import tables
+from tripleloom.sources import feeds, tables
 from tripleloom.storage.outputs import Outputs
 from tripleloom.streaming import graphs, totals
 
@@ -18,10 +18,16 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_table_stream(spark, tables.table_location(data_dir, name), name)
 
 
-def stream_feed_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_graph(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
+) -> DataFrame:
     """Grow the feed graph from arriving fetches, emitting each title triple once."""
     outputs = Outputs(spark, out_dir)
-    graphs.grow_feed_graph(_stream(spark, data_dir, "feed_fetches"), outputs).awaitTermination()
+    fetches = _stream(spark, data_dir, "feed_fetches")
+    graphs.grow_feed_graph(fetches, outputs, max_entries=max_entries).awaitTermination()
     return outputs.graph("feed_graph").read()
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.functions import strings
 from tripleloom.operators.solutions import texts
+from tripleloom.storage.scratch import snapshot
 from tripleloom.storage.versions import VersionedFolder
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
@@ -20,11 +23,15 @@ def with_json(solutions: DataFrame) -> DataFrame:
 
 def text_lines(solutions: DataFrame, separator: str = "\t") -> DataFrame:
     """One ``line`` per solution, with backslashes, tabs and line breaks escaped. Unbound is ''."""
+    return texts(solutions).select(text_line(solutions.columns, separator).alias("line"))
+
+
+def text_line(columns: Sequence[str], separator: str = "\t") -> Column:
     cells = (
         strings.substitute(F.expr(f"coalesce(CAST(`{name}` AS string), '')"), _LINE_ESCAPES)
-        for name in solutions.columns
+        for name in columns
     )
-    return texts(solutions).select(F.concat_ws(separator, *cells).alias("line"))
+    return F.concat_ws(separator, *cells)
 
 
 def write_json(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
@@ -42,7 +49,28 @@ def write_lines(lines: DataFrame, folder: VersionedFolder) -> DataFrame:
     return folder.read(lines.schema, "text")
 
 
+def write_documents(
+    lines: DataFrame, by: str, order: Sequence[str], folder: VersionedFolder
+) -> None:
+    """Write the column ``line`` as one subfolder of text for each value of ``by``.
+
+    A long document takes several files, which hold it in the order of their names.
+    """
+    readable = F.regexp_replace(by, "[^A-Za-z0-9]+", "-").substr(1, 100)
+    named = lines.withColumn("document", F.concat_ws("-", readable, F.md5(by)))
+    in_order = named.orderBy("document", *order).select("document", "line")
+    folder.replace(in_order.write.format("text").partitionBy("document"))
+
+
 def write_table(rows: DataFrame, folder: VersionedFolder) -> DataFrame:
     """Write the rows as Parquet. Returns them as the files hold them."""
     folder.replace(rows.write.format("parquet"))
     return folder.read(rows.schema)
+
+
+def add_missing_rows(rows: DataFrame, folder: VersionedFolder) -> None:
+    """Add to a Parquet table the distinct rows that it lacks, so that a rerun changes nothing."""
+    if not folder.current_paths():
+        folder.append(rows.distinct().write.format("parquet"))
+    elif (missing := snapshot(rows.subtract(folder.read(rows.schema)))).rows:
+        folder.append(missing.frame.write.format("parquet"))

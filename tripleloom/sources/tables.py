@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.model import TRIPLE_SCHEMA
@@ -14,6 +16,7 @@ SCHEMAS = {
     "endpoint_triples": f"endpoint string, {TRIPLE_SCHEMA}",
     "turtle_docs": "doc_id string, text string",
     "dump_lines": "file_name string, line_no bigint, line string",
+    "turtle_lines": "file_name string, line_no bigint, line string",
     "feed_fetches": "fetch_id bigint, url string, fetched_at timestamp_ntz, content string",
     "asked_subjects": "subject string",
     "search_terms": "term_id bigint, search_term string",
@@ -34,7 +37,9 @@ def is_table(location: str) -> bool:
 
 
 def table_or_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where raw RDF lies: in the table of that name, or else in the folder or file of that name."""
+    """Where raw RDF lies: at an absolute location, or in the table, folder or file so named."""
+    if re.match(r"/|[a-z][a-z0-9]*:/", name):
+        return name
     table = table_location(data_dir, name)
     return table if files.exists(spark, table) else files.child(data_dir, name)
 

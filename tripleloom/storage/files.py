@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -59,8 +62,29 @@ def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def walk(spark: SparkSession, location: str) -> Iterator[tuple[str, int]]:
+    """The size of each file under a folder, by its path from there; of a file, by its name."""
+    file_system, path = _resolve(spark, location)
+    pending = [("", path)]
+    while pending:
+        folder, path = pending.pop()
+        for status in file_system.listStatus(path):
+            name = folder + (path := status.getPath()).getName()
+            if status.isDirectory():
+                pending.append((f"{name}/", path))
+            else:
+                yield name, status.getLen()
+
+
 def folder_depth(spark: SparkSession, location: str) -> int:
     """How many path segments lead to the folder, or to the folder holding the file."""
     file_system, path = _resolve(spark, location)
     status = file_system.getFileStatus(path)
     return status.getPath().depth() - (0 if status.isDirectory() else 1)
+
+
+def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write one of the small files in which the library keeps notes beside its outputs."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())

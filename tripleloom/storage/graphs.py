@@ -1,27 +1,32 @@
-"""A graph kept as a Parquet triple table that holds each triple once."""
+"""A graph kept as a Parquet triple table that holds each triple once.
+
+Every version is sorted by predicate and subject across its files, so a scan for some of them skips
+the other files and pages. Triples that were merged in later carry ``is_new``.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from tripleloom.frames import small_table
+from tripleloom.frames import known_distinct, small_table
 from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage import files
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.scratch import Snapshot, snapshot
 from tripleloom.storage.versions import VersionedFolder
 
-_LINK_SCHEMA = "location string"
-
+MAX_ADDITIONS = 8
+MAX_PRUNING_RANGES = 64
 
-def triple_writer(triples: DataFrame) -> DataFrameWriter:
-    """Keeps each predicate's rows together in a file, so that pattern scans skip the others."""
-    clustered = triples.select(*TRIPLE_COLUMNS).sortWithinPartitions(F.xxhash64("p"))
-    return clustered.write.format("parquet")
+_LINK_SCHEMA = "location string"
+_STORED_SCHEMA = f"{TRIPLE_SCHEMA}, is_new boolean"
 
 
 @dataclass(frozen=True)
@@ -35,24 +40,19 @@ class StoredGraph:
 
     def read(self) -> DataFrame:
         """The triples as they are now; later writes do not show in the returned frame."""
-        own = self.folder.read(TRIPLE_SCHEMA)
-        adopted = self._adopted_table()
-        return own if adopted is None else adopted.distinct().union(own)
+        return known_distinct(self.read_with_origin().drop("is_new"))
 
     def read_with_origin(self) -> DataFrame:
         """The triples with ``is_new``, which is false for those the graph started with."""
-        reader = self.folder.spark.read.schema(TRIPLE_SCHEMA)
-        added, adopted = self.folder.current_paths(), self._adopted_table()
-        initial = reader.parquet(added.pop(0)) if adopted is None else adopted.distinct()
-        graph = initial.withColumn("is_new", F.lit(False))
-        if added:
-            graph = graph.union(reader.parquet(*added).withColumn("is_new", F.lit(True)))
-        return graph
+        own, adopted = self.folder.read(_STORED_SCHEMA), self._adopted_table()
+        if adopted is not None:
+            own = own.unionByName(adopted.distinct(), allowMissingColumns=True)
+        return own.fillna({"is_new": False})
 
     def replace(self, triples: DataFrame, *, has_repeats: bool = True) -> int:
         """Store these triples in place of the present ones, and return their number."""
         triples = triples.select(*TRIPLE_COLUMNS)
-        return _write_counting(triples.distinct() if has_repeats else triples, self.folder.replace)
+        return _write_sorted(triples.distinct() if has_repeats else triples, self.folder.replace)
 
     def start_from(self, triples: DataFrame) -> None:
         """Start as a copy of these triples, unless an earlier run has started the graph."""
@@ -72,29 +72,60 @@ class StoredGraph:
     def merge(self, triples: DataFrame) -> int:
         """Append the triples that the graph lacks, and return their number.
 
-        Stored triples are never rewritten. Unless the batch is very large they are not shuffled
-        either: the batch's hashes pick the possible repeats out during the scan.
+        Only the parts of the store in the batch's ranges of predicate and subject are read. Unless
+        the batch is very large they are not shuffled: its hashes pick possible repeats in the scan.
         """
         if not self.exists():
             return self.replace(triples)
-        batch = snapshot(
-            triples.select(*TRIPLE_COLUMNS).distinct(), least=F.min("p"), greatest=F.max("p")
-        )
+        bounds = {
+            f"{end}_{name}": F.expr(f"{end}({name})") for name in "ps" for end in ("min", "max")
+        }
+        batch = snapshot(triples.select(*TRIPLE_COLUMNS).distinct(), **bounds)
         if batch.rows == 0:
             return 0
         stored, adopted = self.folder.read(TRIPLE_SCHEMA), self._adopted_table()
-        nearby = (stored if adopted is None else stored.union(adopted)).where(
-            F.col("p").between(batch.metrics["least"], batch.metrics["greatest"])
-        )
+        nearby = (stored if adopted is None else stored.union(adopted)).where(_ranges_of(batch))
         candidates = batch.prefilter(nearby, TRIPLE_COLUMNS, TRIPLE_COLUMNS)
         if adopted is not None:
             candidates = candidates.distinct()
-        unseen = equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti")
-        return _write_counting(unseen, self.folder.append)
+        unseen = snapshot(equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti"))
+        if unseen.rows:
+            _write_sorted(unseen.frame.withColumn("is_new", F.lit(True)), self.folder.append)
+            self._combine_additions()
+        return unseen.rows
+
+    def absorb(self, other: StoredGraph) -> int:
+        """Merge in those versions of another stored graph that have not been merged before."""
+        spark = self.folder.spark
+        pending = [
+            p for p in other.folder.current_paths() if not files.exists(spark, self._receipt(p))
+        ]
+        added = self.merge(spark.read.schema(TRIPLE_SCHEMA).parquet(*pending)) if pending else 0
+        for path in pending:
+            files.write_marker(spark, self._receipt(path))
+        return added
 
     def compact(self) -> int:
-        """Rewrite the graph, with all its small additions, as one version."""
-        return self.replace(self.read(), has_repeats=False)
+        """Rewrite the graph, with all its additions, as one version."""
+        return _write_sorted(self.read_with_origin(), self.folder.replace)
+
+    def _combine_additions(self) -> None:
+        """Keep at most ``MAX_ADDITIONS``. A large one waits until later ones match its size."""
+        spark = self.folder.spark
+        additions = self.folder.current_paths()[self.folder.has_full_version() :]
+        if len(additions) <= MAX_ADDITIONS:
+            return
+        sizes = [files.count_and_size(spark, path)[1] for path in additions]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        newest = additions[next(outgrown, -2) :]
+        together = spark.read.schema(_STORED_SCHEMA).parquet(*newest)
+        _write_sorted(together, partial(self.folder.replace_since, newest[0]))
+
+    def _receipt(self, merged_path: str) -> str:
+        """Where it is noted that a path was merged. It holds until the graph is replaced."""
+        start = self.folder.current_paths()[0] if self.folder.has_full_version() else ""
+        name = hashlib.sha256(f"{start}\n{merged_path}".encode()).hexdigest()
+        return files.child(self.folder.location, f"_merged/{name}")
 
     def _link(self) -> VersionedFolder:
         return VersionedFolder(self.folder.spark, files.child(self.folder.location, "adopted"))
@@ -107,7 +138,19 @@ class StoredGraph:
         return table.select(*TRIPLE_COLUMNS)
 
 
-def _write_counting(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
+def _ranges_of(batch: Snapshot) -> Column:
+    """A test that Parquet's statistics can answer, and that all triples of the batch pass."""
+    p, s, bounds = F.col("p"), F.col("s"), batch.metrics
+    if bounds["min_p"] != bounds["max_p"]:
+        ranges = batch.frame.groupBy("p").agg(F.min(s), F.max(s)).take(MAX_PRUNING_RANGES + 1)
+        if len(ranges) <= MAX_PRUNING_RANGES:
+            return reduce(operator.or_, ((p == own) & s.between(*ends) for own, *ends in ranges))
+    return p.between(bounds["min_p"], bounds["max_p"]) & s.between(bounds["min_s"], bounds["max_s"])
+
+
+def _write_sorted(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
+    # The object is part of the order so that a subject with very many values spans files.
+    ordered = triples.orderBy("p", "s", "o")
     observation = Observation()
-    publish(triple_writer(triples.observe(observation, F.expr("count(*) AS triples"))))
+    publish(ordered.observe(observation, F.expr("count(*) AS triples")).write.format("parquet"))
     return observation.get["triples"]

@@ -3,10 +3,13 @@
 Every write goes to a new numbered subfolder and counts only once Spark has marked it complete.
 A job that stops half way therefore leaves the earlier content in force, a job may read an output
 while it writes the next version, and nothing is ever deleted. One job writes a folder at a time.
+
+For other readers, the file ``_CURRENT`` names the subfolders that make up the content.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -16,8 +19,9 @@ from pyspark.sql.types import StructType
 from tripleloom.frames import small_table
 from tripleloom.storage import files
 
-_VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>\w+)")
-_FULL, _ADDED, _BATCH = "full", "added", "batch"
+_VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>full|added|batch\d+|since\d+)")
+_FULL, _ADDED, _BATCH, _SINCE = "full", "added", "batch", "since"
+POINTER = "_CURRENT"
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,11 @@ class VersionedFolder:
         """Add to the content, and return the path of the addition."""
         return self._write(writer, _ADDED)
 
+    def replace_since(self, path: str, writer: DataFrameWriter) -> str:
+        """Write one addition that takes the place of the current one at ``path`` and all later."""
+        version = _VERSION.fullmatch(path.rpartition("/")[2])
+        return self._write(writer, f"{_SINCE}{_oldest_covered(version)}")
+
     def append_batch(self, writer: DataFrameWriter, batch_id: int) -> bool:
         """Add a stream's micro-batch, unless it is a replay of the last one added."""
         label = f"{_BATCH}{batch_id}"
@@ -47,11 +56,11 @@ class VersionedFolder:
 
     def current_paths(self) -> list[str]:
         """The subfolders that make up the content, oldest first."""
-        paths = []
-        for version in filter(self._is_complete, self._newest_first()):
-            paths.append(files.child(self.location, version.string))
-            if version["label"] == _FULL:
-                break
+        paths, covered = [], math.inf
+        for version in self._newest_first():
+            if int(version["number"]) < covered and self._is_complete(version):
+                paths.append(files.child(self.location, version.string))
+                covered = _oldest_covered(version)
         return paths[::-1]
 
     def has_full_version(self) -> bool:
@@ -76,4 +85,13 @@ class VersionedFolder:
         number = int(earlier[0]["number"]) + 1 if earlier else 1
         path = files.child(self.location, f"v{number:06d}-{label}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        names = "".join(f"{own.rpartition('/')[2]}\n" for own in self.current_paths())
+        files.write_marker(self.spark, files.child(self.location, POINTER), names)
         return path
+
+
+def _oldest_covered(version: re.Match) -> int:
+    """The least number among the versions whose place this one takes, itself included."""
+    if version["label"].startswith(_SINCE):
+        return int(version["label"].removeprefix(_SINCE))
+    return 0 if version["label"] == _FULL else int(version["number"])

@@ -1,71 +1,57 @@
-"""Streams that grow a stored graph."""
+"""Streams that grow a stored graph.
+
+The stored graph itself tells what has been seen. So there is no stream state, a replayed batch adds
+nothing, and batch jobs may add to the same graph between two runs of a stream.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.operators.graphs import complete_rows, incomplete_rows
+from tripleloom.sinks.results import add_missing_rows
 from tripleloom.sources import feeds
-from tripleloom.storage.graphs import triple_writer
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.scratch import cached
 from tripleloom.streaming import core
 
 
-def new_feed_entries(fetches: DataFrame, max_entries: int = feeds.DEFAULT_MAX_ENTRIES) -> DataFrame:
-    """Each pair of link and title the first time a fetch offers it, and each reject once."""
-    entries = feeds.offered_entries(feeds.parse_fetches(fetches, max_entries))
-    # Only a reject is told apart by where it came from.
-    origin = {
-        name: F.when(F.col("reason").isNotNull(), F.col(name))
-        for name in ("fetch_id", "url", "position")
-    }
-    keyed = entries.withColumns(origin).withColumn("key", core.fingerprint(*entries.columns))
-    return core.first_occurrences(keyed, "key").drop("key")
-
-
 def grow_feed_graph(
-    fetches: DataFrame, outputs: Outputs, every: str | None = None, *, into_main_graph: bool = False
+    fetches: DataFrame,
+    outputs: Outputs,
+    every: str | None = None,
+    *,
+    max_entries: int | None = feeds.DEFAULT_MAX_ENTRIES,
+    into_main_graph: bool = False,
 ) -> StreamingQuery:
-    """Append each new title triple to ``feed_graph``, which no other job may write.
+    """Append each new title triple to ``feed_graph``, and to ``graph`` if ``into_main_graph``."""
 
-    What has been seen is stream state, so a batch costs the same however large the feed graph is.
-    ``into_main_graph`` also merges the new triples into ``graph``.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, _: int) -> None:
+        own = _in_session_of(batch, outputs)
         with cached(batch) as entries:
-            rejects = feeds.rejected_entries(entries).write.format("parquet")
-            outputs.quarantine("feeds").append_batch(rejects, batch_id)
-            triples = feeds.title_triples(entries)
-            if not outputs.folder("feed_graph").append_batch(triple_writer(triples), batch_id):
-                # A replayed batch must still be computed, or its state would not be stored.
-                entries.count()
-            if into_main_graph:
-                _merge_into_main_graph(triples, outputs)
+            own.graph("feed_graph").merge(feeds.title_triples(entries))
+            add_missing_rows(feeds.rejected_entries(entries), own.quarantine("feeds"))
+        if into_main_graph:
+            own.graph().absorb(own.graph("feed_graph"))
 
-    return core.start(new_feed_entries(fetches), write_batch, outputs, "feed_graph", every)
-
-
-def _merge_into_main_graph(triples: DataFrame, outputs: Outputs) -> None:
-    # A micro-batch has a session of its own, in which the stored graph must be read too.
-    Outputs(triples.sparkSession, outputs.location).graph().merge(triples)
+    offered = feeds.offered_entries(feeds.parse_fetches(fetches, max_entries))
+    return core.start(offered, write_batch, outputs, "feed_titles", every)
 
 
 def merge_arrivals(
     arrivals: DataFrame, outputs: Outputs, every: str | None = None
 ) -> StreamingQuery:
-    """Merge arriving triples into ``graph``.
-
-    The stored graph itself tells what has been seen, so there is no stream state and a replayed
-    batch adds nothing.
-    """
+    """Merge arriving triples into ``graph``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejects = incomplete_rows(batch).write.format("parquet")
         outputs.quarantine("arrivals").append_batch(rejects, batch_id)
-        _merge_into_main_graph(complete_rows(batch), outputs)
+        _in_session_of(batch, outputs).graph().merge(complete_rows(batch))
 
     return core.start(arrivals, write_batch, outputs, "graph", every)
+
+
+def _in_session_of(batch: DataFrame, outputs: Outputs) -> Outputs:
+    """A micro-batch has a session of its own, in which stored tables must be read too."""
+    return Outputs(batch.sparkSession, outputs.location)

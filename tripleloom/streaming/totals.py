@@ -24,7 +24,7 @@ def running_predicate_counts(arrivals: DataFrame) -> DataFrame:
     )
     seen = complete_rows(arrivals).select(F.col("p").alias("predicate"), F.inline(sightings))
     return (
-        core.first_occurrences(seen, "key")
+        seen.dropDuplicates(["key"])
         .groupBy("predicate")
         .agg(
             F.expr("count_if(is_message) AS messages"),
@@ -39,7 +39,7 @@ def running_session_tokens(
     """Each session's requests and tokens so far. Texts are counted first and never shuffled."""
     usage = accounting.with_usage(requests, max_tokens)
     counts = usage.select("request_id", "session_id", *accounting.USAGE_COLUMNS)
-    return accounting.usage_totals(core.first_occurrences(counts, "request_id"), ["session_id"])
+    return accounting.usage_totals(counts.dropDuplicates(["request_id"]), ["session_id"])
 
 
 @dataclass(frozen=True)
