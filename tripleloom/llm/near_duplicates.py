@@ -1,23 +1,18 @@
-"""Groups documents whose word shingles are nearly the same.
+"""Groups documents whose word shingles are nearly the same, by b-bit MinHash.
 
 1. One scan sketches every document. Documents with equal sets continue as one representative.
-2. Representatives that share a band key meet in that key's *bucket*. A bucket of any size is cut
-   into *tiles* of bounded size, in which packed signatures are compared.
-3. Each document proposes only its likeliest partners. They are confirmed on the full sets, and
-   confirmed links merge groups.
-4. Pairs within a group need no test, so later rounds look only at buckets that still hold several
-   groups, with a growing allowance of partners, until no likely pair has been held back.
-
-A large family of near copies thus costs a few confirmations per member, and yet every link that
-would join two groups is tested.
+2. Each is tried against the few that look most like it among those it shares a band with. Links are
+   confirmed on the full sets, and merge most of each family into one group.
+3. Pairs within a group need no test. All other likely pairs are tried, so no link that would join
+   two groups is left out. See :mod:`tripleloom.llm.band_tiles`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +20,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import head_positions, portions, ranges, run_heads
-from tripleloom.llm.batches import Batches, as_bytes, in_portions, list_array, whole_groups
+from tripleloom.llm import band_tiles
+from tripleloom.llm.arrays import offsets_of
+from tripleloom.llm.batches import Batches, as_bytes, in_portions, list_array
 from tripleloom.llm.corpus import without
-from tripleloom.llm.minhash import BBitMinHash, shingle_sets
+from tripleloom.llm.minhash import Similarity, shingle_sets
 from tripleloom.operators.components import least_reachable
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import Snapshot, checkpointed, snapshot
 
-TILE_MEMBERS = 256
-_ALLOWANCE_GROWTH = 8
-
 _SKETCH_SCHEMA = (
     "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
 )
-_PROPOSAL_SCHEMA = "low long, high long, held_back boolean"
-_TEST_SCHEMA = "low long, high long, linked boolean"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents are linked if the Jaccard similarity of their sets is ``threshold`` or more."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    minhash: BBitMinHash = BBitMinHash()
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-
-    def reached_by(self, common, total):
-        """Whether a ratio of integers reaches the threshold, without rounding."""
-        exact = Fraction(self.threshold).limit_denominator(10**6)
-        return common * exact.denominator >= total * exact.numerator
+_LINKS_PER_BATCH = 10_000
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,8 +57,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         ["digest"],
     )
     links = copies.select("node", "canonical").where("node != canonical")
-    near = _near_groups(representatives, texts, similarity)
-    groups = least_reachable(links if near is None else links.union(near))
+    groups = least_reachable(links.union(_near_links(representatives, texts, similarity)))
     labelled = equi_join(
         sketches.select("doc_id", "n_shingles"), groups.toDF("doc_id", "least"), ["doc_id"], "left"
     )
@@ -113,113 +86,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return ordinary.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _near_groups(
-    representatives: DataFrame, texts: DataFrame, rule: Similarity
-) -> DataFrame | None:
-    """The least id that each linked representative reaches; None if nothing is linked."""
-    members = _shared_buckets(representatives)
-    tiles, is_partial = _first_tiles(members.frame), members.metrics["is_split"]
-    tested = groups = None
-    for round_number in count():
-        proposed = _proposals(tiles, tested, rule, _ALLOWANCE_GROWTH**round_number)
-        if proposed.metrics["untested"]:
-            results = _confirm(proposed, texts, rule)
-            tested = results.frame if tested is None else tested.union(results.frame)
-            if results.metrics["links"]:
-                links = results.frame.where("linked").select("low", "high")
-                groups = least_reachable(links if groups is None else links.union(groups))
-        if not (is_partial or proposed.metrics["held_back"]):
-            return groups
-        members = _mixed_buckets(members.frame, groups)
-        if not members.rows:
-            return groups
-        tiles, is_partial = _complete_tiles(members.frame), False
-
-
-def _shared_buckets(representatives: DataFrame) -> Snapshot:
-    """The members of buckets that have several. Only those are given their signatures."""
-    entries = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = snapshot(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = equi_join(sizes.prefilter(entries, ["bucket"], ["bucket"]), sizes.frame, ["bucket"])
-    signatures = representatives.select("doc_id", "n_shingles", "signature")
-    members = equi_join(shared, signatures, ["doc_id"])
-    return snapshot(members, is_split=F.max("size") > TILE_MEMBERS)
-
-
-def _mixed_buckets(members: DataFrame, groups: DataFrame | None) -> Snapshot:
-    """The members of buckets that hold several groups, and which of those is the largest there."""
-    members = members.select("bucket", "doc_id", "n_shingles", "signature")
-    if groups is None:
-        labelled = members.withColumn("label", F.col("doc_id"))
-    else:
-        labelled = equi_join(members, groups.toDF("doc_id", "label"), ["doc_id"], "left")
-        labelled = checkpointed(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    shares = labelled.groupBy("bucket", "label").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.expr("sum(count) AS size"),
-        F.expr("sum(count) - max(count) AS outsiders"),
-        F.expr("max(struct(count, label)).label AS largest"),
-    )
-    return snapshot(equi_join(labelled, buckets.where("outsiders > 0"), ["bucket"]))
-
-
-def _chunk(members: str) -> str:
-    """SQL that deals so many members into chunks, differently in every bucket."""
-    return f"pmod(xxhash64(bucket, doc_id), ceil({members} / {TILE_MEMBERS}))"
-
-
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """Every member seeks partners in its own chunk of the bucket."""
-    return members.selectExpr(
-        "*",
-        f"xxhash64(bucket, {_chunk('size')}) AS tile",
-        "doc_id AS label",
-        "true AS seeks",
-        "true AS offers",
-        "true AS is_outsider",
-    )
-
-
-def _complete_tiles(members: DataFrame) -> DataFrame:
-    """Each chunk of those outside the largest group seeks partners in all chunks of the bucket."""
-    seeking = (
-        f"transform(sequence(0, (size - 1) DIV {TILE_MEMBERS}), "
-        f"other -> struct(xxhash64(bucket, {_chunk('outsiders')}, other) AS tile, true AS seeks))"
+def _near_links(representatives: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Enough confirmed links to connect whatever all links would."""
+    members = band_tiles.shared_buckets(representatives)
+    listed = F.coalesce(F.sum(F.size("members")), F.lit(0))
+    first = snapshot(band_tiles.likeliest_trials(members, rule), listed=listed)
+    groups = least_reachable(_confirm(first, texts, rule))
+    rest = snapshot(
+        band_tiles.remaining_trials(members, groups, rule).subtract(first.frame), listed=listed
     )
-    offering = (
-        f"transform(sequence(0, (outsiders - 1) DIV {TILE_MEMBERS}), "
-        f"other -> struct(xxhash64(bucket, other, {_chunk('size')}) AS tile, false AS seeks))"
-    )
-    roles = f"if(label = largest, {offering}, concat({offering}, {seeking}))"
-    placed = members.selectExpr("*", f"inline({roles})", "label != largest AS is_outsider")
-    return placed.withColumn("offers", ~F.col("seeks"))
+    return groups.union(_confirm(rest, texts, rule)) if rest.rows else groups
 
 
-def _proposals(
-    tiles: DataFrame, tested: DataFrame | None, rule: Similarity, allowance: int
-) -> Snapshot:
-    """The distinct proposed pairs, and whether each ``is_new``."""
-    columns = "tile doc_id label n_shingles signature seeks offers is_outsider".split()
-    ordered = tiles.select(columns).repartition("tile").sortWithinPartitions("tile", "doc_id")
-    pairs = ordered.mapInArrow(partial(_propose, rule=rule, allowance=allowance), _PROPOSAL_SCHEMA)
-    pairs = pairs.withColumn("is_new", F.lit(True))
-    if tested is not None:
-        pairs = pairs.union(tested.where("NOT linked").selectExpr("low", "high", "false", "false"))
-    distinct = pairs.groupBy("low", "high").agg(
-        F.max("held_back").alias("held_back"), F.min("is_new").alias("is_new")
+def _confirm(trials: Snapshot, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Bring the texts of each trial together, and compare their full sets."""
+    named = trials.frame.selectExpr("*", "unhex(md5(to_json(struct(members, seekers)))) AS trial")
+    places = named.selectExpr("trial", "seekers", "posexplode(members) AS (place, doc_id)")
+    wanted = trials.part(places, trials.metrics["listed"]).prefilter(texts, ["doc_id"], ["doc_id"])
+    together = equi_join(places, wanted, ["doc_id"]).repartition("trial")
+    in_order = together.sortWithinPartitions("trial", "place").selectExpr(
+        "trial", "doc_id", "place < seekers AS seeks", "text"
     )
-    return snapshot(distinct, untested=F.count_if("is_new"), held_back=F.max("held_back"))
-
-
-def _confirm(proposed: Snapshot, texts: DataFrame, rule: Similarity) -> Snapshot:
-    new = proposed.frame.where("is_new").select("low", "high")
-    untested = proposed.part(new, proposed.metrics["untested"])
-    pairs = untested.frame
-    for end in ("high", "low"):
-        side = untested.prefilter(texts.toDF(end, f"{end}_text"), [end], [end])
-        pairs = equi_join(pairs, side, [end])
-    results = pairs.mapInArrow(partial(_compare_sets, rule=rule), _TEST_SCHEMA)
-    return snapshot(results, links=F.count_if("linked"))
+    return in_order.mapInArrow(partial(_hold_trials, rule=rule), "one long, other long")
 
 
 def _sketch(batches: Batches, rule: Similarity) -> Batches:
@@ -238,43 +126,56 @@ def _sketch(batches: Batches, rule: Similarity) -> Batches:
         )
 
 
-def _propose(batches: Batches, rule: Similarity, allowance: int) -> Batches:
-    """For each seeker, its ``allowance`` likeliest partners of other groups in its tile."""
-    least_estimate = rule.minhash.least_estimate(rule.threshold)
-    for batch in whole_groups(batches, "tile"):
-        tile, doc_id, label, size, signature, seeks, offers, is_outsider = (
-            column.to_numpy(zero_copy_only=False) for column in batch.columns
-        )
-        signature = np.frombuffer(b"".join(signature), np.uint64).reshape(len(batch), -1)
-        seekers, offered = np.flatnonzero(seeks), np.flatnonzero(offers)
-        firsts = np.searchsorted(tile[offered], tile[seekers], "left")
-        choices = np.searchsorted(tile[offered], tile[seekers], "right") - firsts
-        for part in portions(choices, 100_000):
-            one = np.repeat(seekers[part], choices[part])
-            other = offered[ranges(firsts[part], choices[part])]
-            # Two outsiders meet from both sides, so only the later one proposes.
-            possible = (label[one] != label[other]) & (
-                ~is_outsider[other] | (doc_id[other] < doc_id[one])
+def _hold_trials(batches: Batches, rule: Similarity) -> Batches:
+    def members() -> Iterator[tuple]:
+        for portion in in_portions(batches):
+            sets = shingle_sets(as_bytes(portion["text"]), rule.shingle_words)
+            yield from zip(
+                *(portion[name].to_pylist() for name in ("trial", "doc_id", "seeks")), sets
             )
-            possible &= rule.reached_by(*np.sort([size[one], size[other]], axis=0))
-            one, other = one[possible], other[possible]
-            estimate = rule.minhash.similarity(signature[one], signature[other])
-            likely = np.flatnonzero(estimate >= least_estimate)
-            likely = likely[np.lexsort((-estimate[likely], one[likely]))]
-            place = np.arange(len(likely)) - head_positions(run_heads(one[likely]))
-            chosen = likely[place < allowance]
-            low, high = np.sort([doc_id[one[chosen]], doc_id[other[chosen]]], axis=0)
-            held_back = np.full(len(chosen), len(chosen) < len(likely))
-            yield pa.record_batch({"low": low, "high": high, "held_back": held_back})
 
+    def links() -> Iterator[dict]:
+        for _, trial in groupby(members(), itemgetter(0)):
+            _, doc_ids, seeks, sets = zip(*trial)
+            for one, other in _spanning_links(sets, sum(seeks), rule):
+                yield {"one": doc_ids[one], "other": doc_ids[other]}
 
-def _compare_sets(batches: Batches, rule: Similarity) -> Batches:
-    for portion in in_portions(batches):
-        lows, highs = as_bytes(portion["low_text"]), as_bytes(portion["high_text"])
-        texts = list({*lows, *highs})
-        sets = dict(zip(texts, shingle_sets(texts, rule.shingle_words)))
-        linked = []
-        for one, other in zip(map(sets.get, lows), map(sets.get, highs)):
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            linked.append(common > 0 and rule.reached_by(common, len(one) + len(other) - common))
-        yield pa.record_batch({"low": portion["low"], "high": portion["high"], "linked": linked})
+    found = links()
+    while some := list(islice(found, _LINKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _spanning_links(sets: Sequence[np.ndarray], seekers: int, rule: Similarity) -> Iterator[tuple]:
+    """Compares each seeker with all after it, and gives the links that connect something new."""
+    sizes, group = np.array([len(own) for own in sets]), np.arange(len(sets))
+    for one, common in zip(range(seekers), _intersections(sets)):
+        linked = rule.reached_by(common, sizes[one] + sizes[one + 1 :] - common) & (common > 0)
+        others = one + 1 + np.flatnonzero(linked)
+        while len(others := others[group[others] != group[one]]):
+            group[group == group[others[0]]] = group[one]
+            yield one, others[0]
+
+
+def _intersections(sets: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set in turn, how many shingles it shares with each later one.
+
+    The sets are much alike, so each is first reduced to where it departs from the majority. Two
+    sets differ in just those places where only one of them departs.
+    """
+    if len(sets) == 2:
+        yield np.array([len(np.intersect1d(*sets, assume_unique=True))])
+        return
+    sizes = np.array([len(own) for own in sets])
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * counts > len(sets))
+    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
+    departures = [np.setxor1d(own, usual, assume_unique=True) for own in numbered]
+    offsets, flat = offsets_of([len(own) for own in departures]), np.concatenate(departures)
+    marked = np.zeros(len(counts), bool)
+    for one, own in enumerate(departures):
+        later = offsets[one + 1 :]
+        marked[own] = True
+        shared = np.diff(np.flatnonzero(marked[flat[later[0] :]]).searchsorted(later - later[0]))
+        marked[own] = False
+        differing = len(own) + np.diff(later) - 2 * shared
+        yield (sizes[one] + sizes[one + 1 :] - differing) // 2
