@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough tasks to keep each within ``per_task``, and one for each core at least."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
+    """So many tasks that each has about ``per_task`` at most, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, round(amount / per_task / cores))
 
 
 def without(docs: DataFrame, key: Column, unwanted: scratch.Snapshot) -> DataFrame:
