@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import mix
 from tripleloom.llm.batches import as_bytes, column_function, list_array, struct_array
-from tripleloom.llm.corpus import unused_name
+from tripleloom.llm.corpus import releasing_shuffles, unused_name
 from tripleloom.llm.reference_index import reference_links
 from tripleloom.llm.words import WHITE_SPACE, Words, window_hashes
 from tripleloom.operators.routing import equi_join
@@ -85,12 +85,15 @@ def _with_cut(docs: DataFrame, min_words: int, block_words: int) -> tuple[DataFr
 
 def _reference_blocks(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """For each document that has any, the texts of its blocks: at most one for each window."""
-    links = snapshot(reference_links(docs, min_words, block_words))
-    wanted = links.frame.groupBy("reference_id").agg(F.collect_set("block").alias("blocks"))
+    with releasing_shuffles(docs.sparkSession):
+        links = snapshot(reference_links(docs, min_words, block_words))
+    wanted = snapshot(
+        links.frame.groupBy("reference_id").agg(F.collect_set("block").alias("blocks"))
+    )
     texts = docs.selectExpr("CAST(doc_id AS long) AS reference_id", "text")
-    texts = links.prefilter(texts, ["reference_id"], ["reference_id"])
+    texts = wanted.prefilter(texts, ["reference_id"], ["reference_id"])
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
-    split = equi_join(texts, wanted, ["reference_id"]).select(
+    split = equi_join(texts, wanted.join_side(), ["reference_id"]).select(
         "reference_id", "blocks", F.explode(F.array(words)).alias("words")
     )
 
