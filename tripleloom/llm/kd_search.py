@@ -53,7 +53,7 @@ def nearest_neighbours(
     number = "long" if all(isinstance(own, IntegralType) for own in components) else "double"
     queries, candidates = _usable(queries, number).distinct(), _usable(candidates, number)
     shards = task_count(queries.sparkSession, _components(candidates), SHARD_COMPONENTS)
-    blocks = max(1, math.ceil(_components(queries) / BLOCK_COMPONENTS))
+    blocks = max(math.isqrt(shards), math.ceil(_components(queries) / BLOCK_COMPONENTS))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     search = partial(_search_shard, k=k, metric=metric, exclude_self=exclude_self)
