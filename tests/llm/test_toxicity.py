@@ -1,5 +1,4 @@
 import math
-import os
 import random
 import zlib
 from pathlib import Path
@@ -90,8 +89,8 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path):
     ) == bag(jobs.toxicity_scores(spark, sample_dir))
 
 
-def test_held_out_precision_and_recall(spark):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def test_held_out_precision_and_recall(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
     scores = by_id(jobs.toxicity_scores(spark, data_dir).where("held_out"))
     labels = (row for row in table_rows(data_dir, "labels") if row["doc_id"] in scores)
     outcomes = bag((row["toxic"], scores[row["doc_id"]]["predicted"]) for row in labels)

@@ -26,6 +26,8 @@ SHARD_BYTES = 16 * 1024**2
 
 # The positions of a feature's words: single words, adjacent pairs, and pairs that skip one or two.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
+# Single words also count by their stem, so that an unseen form of a known insult is caught.
+STEM_BYTES = 5
 _HASH_BITS = 48
 _SIEVE_BITS = 22
 # Evidence is divided by the root of a text's length, counted in units of this many words.
@@ -115,14 +117,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a feature, and its text. Bits above the hash tell the kind of gram."""
+    """Every occurrence of a feature, and its text. The bit above the hash marks pairs of words."""
     hashes, features, owners = words.hashes(), [], []
-    for kind, gram in enumerate(GRAMS):
+    kinds = [(hashes, gram) for gram in GRAMS] + [(words.stem_hashes(STEM_BYTES), (0,))]
+    for kind, (units, gram) in enumerate(kinds):
         starts, texts = words.windows(gram[-1] + 1)
         combined = np.full(len(starts), kind, np.uint64)
         for position in gram:
-            combined = mix(combined + hashes[starts + position])
-        features.append((combined >> 64 - _HASH_BITS).view(np.int64) | kind << _HASH_BITS)
+            combined = mix(combined + units[starts + position])
+        is_pair = len(gram) > 1
+        features.append((combined >> 64 - _HASH_BITS).view(np.int64) | is_pair << _HASH_BITS)
         owners.append(texts)
     return np.concatenate(features), np.concatenate(owners)
 

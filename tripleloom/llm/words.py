@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tripleloom.llm.arrays import mix, offsets_of, owners_of, ranges
@@ -40,25 +42,34 @@ class Words:
 
     def ids(self) -> np.ndarray:
         """A small number for each word: equal exactly for equal words, within this batch."""
-        return self._dictionary().indices.to_numpy()
+        return self._dictionary.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        words = self._dictionary()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[words.indices.to_numpy()]
+        return _hashed(self._dictionary)
+
+    def stem_hashes(self, stem_bytes: int) -> np.ndarray:
+        """The like for the first bytes of each word, which its inflected forms mostly share."""
+        stems = pc.binary_slice(self._dictionary.dictionary, 0, stem_bytes)
+        return _hashed(stems.dictionary_encode())[self.ids()]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text of every run of ``width`` words that lies in one text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), owners_of(offsets_of(counts))
 
+    @cached_property
     def _dictionary(self) -> pa.DictionaryArray:
         letters = self.data.translate(None, self._separators)
         return binary_array(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
 
 
+def _hashed(values: pa.DictionaryArray) -> np.ndarray:
+    distinct = values.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[values.indices.to_numpy()]
+
+
 def binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
     """The pieces of ``data`` between consecutive offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
