@@ -107,7 +107,8 @@ def _confirm(trials: Snapshot, texts: DataFrame, rule: Similarity) -> DataFrame:
     in_order = together.sortWithinPartitions("trial", "place").selectExpr(
         "trial", "doc_id", "place < seekers AS seeks", "text"
     )
-    return in_order.mapInArrow(partial(_hold_trials, rule=rule), "one long, other long")
+    hold = partial(_hold_trials, rule=rule)
+    return checkpointed(in_order.mapInArrow(hold, "one long, other long"))
 
 
 def _sketch(batches: Batches, rule: Similarity) -> Batches:
