@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -41,6 +43,7 @@ def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -
     for batch in batches:
         for rows in portions(sum(map(_sizes, batch.columns)), limit):
             yield batch[rows]
+        _release_free_memory()
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:
@@ -74,6 +77,13 @@ def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _release_free_memory() -> None:
+    """A worker serves many steps, and its allocators would each keep the peak of the greediest."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     """About how many bytes each value takes."""
     if isinstance(column, pa.ListArray):
