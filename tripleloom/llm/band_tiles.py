@@ -23,9 +23,9 @@ from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import checkpointed, snapshot
 
 # The most that a chunk of a bucket is meant to hold. A tile is one or two chunks.
-CHUNK_MEMBERS, CHUNK_SHINGLES = 512, 250_000
+CHUNK_MEMBERS, CHUNK_SHINGLES = 1024, 500_000
 # Where only a good partner is sought and not every one, chunks are so many times smaller.
-_FINER = 2
+_FINER = 4
 _LIKELIEST_PARTNERS = 3
 _PAIRS_PER_STEP = 100_000
 _TILE_COLUMNS = "tile doc_id label n_shingles signature seeks offers is_outsider".split()
