@@ -87,7 +87,8 @@ def test_any_role_and_text_read_back_exactly(spark):
     said.append(("assistant", "<" + "\\" * 10**5 + "|"))
     formatted = format_conversations(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
     text, spans = F.col("formatted"), F.col("loss_spans")
-    ((parsed, under_mask),) = formatted.select(parse_turns(text), loss_texts(text, spans)).collect()
+    parts = formatted.orderBy("part").select(parse_turns(text), loss_texts(text, spans)).collect()
+    parsed, under_mask = (sum(lists, []) for lists in zip(*parts))
     assert parsed == said
     assert under_mask == [text for role, text in said if role == "assistant"]
 
