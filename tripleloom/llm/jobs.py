@@ -14,7 +14,6 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.frames import small_table
 from tripleloom.llm.byte_bpe import ByteBpe
 from tripleloom.llm.chat_layouts import canonical_turns
 from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns
@@ -70,7 +69,9 @@ def url_verdicts(
     spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES
 ) -> DataFrame:
     """Judge the URL of every page by the longest rule that fits. Without one it is allowed."""
-    table = small_table(spark, rules, "host string, path string, verdict string")
+    listed = F.array(*(F.array(*map(F.lit, rule)) for rule in rules)).cast("array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule"))
+    table = rows.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
     return judge_urls(read_table(spark, data_dir, "pages"), table).drop("url")
 
 
