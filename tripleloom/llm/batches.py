@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import offsets_of, portions, run_heads
@@ -20,6 +20,13 @@ Step = Callable[..., pa.Array]
 # The arrays that a step derives from a text take some thirty times its size.
 PORTION_BYTES = 2 * 1024**2
 _BYTES_PER_VALUE = 64
+_BATCH_BYTES, _BATCH_BYTES_SETTING = 6_000_000, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python a few portions at a time, unless the session names a size itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def column_function(
