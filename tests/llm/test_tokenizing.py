@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import plan_of
+from tests.support import plan_of, table_rows
 from tripleloom.frames import small_table
 from tripleloom.llm import jobs
 from tripleloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, safe_pieces
@@ -65,6 +65,15 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(piece_encoder, texts):
     ] == list(map(brute_force.token_ids, texts))
 
 
+def test_a_tiny_cache_changes_no_ids(sample_dir, monkeypatch):
+    monkeypatch.setattr("tripleloom.llm.piece_encoder.CACHE_SLOTS", 16)
+    monkeypatch.setattr("tripleloom.llm.piece_encoder.CACHED_IDS", 3000)
+    encoder = PieceEncoder(Path(vocabulary_path(jobs.STORE_TOKENIZER)).read_bytes())
+    alike = [f" {'a' * size}{end}" for size in range(5, 18) for end in ("", "b", "\0", "\0\0")] * 2
+    for text in alike + [row["text"] for row in table_rows(sample_dir, "documents")]:
+        assert encoder.encode([text])[0].tolist() == brute_force.token_ids(text)
+
+
 def test_encoding_is_the_librarys_and_needs_no_shuffle(spark, codec):
     texts = [*ODD_TEXTS, "It's  42 words,\n\n  no more. " * 100_000, "a" + " " * 50_000 + "b"]
     result = with_clashes(documents(spark, texts)).select(

@@ -1,21 +1,22 @@
-"""Encodes texts with the tokenizers library, asking it only once for each distinct word."""
+"""Encodes texts with the tokenizers library, without asking it about a word again and again."""
 
 from __future__ import annotations
 
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripleloom.llm.arrays import offsets_of
+from tripleloom.llm.arrays import mix, offsets_of, ranges
 from tripleloom.llm.words import WHITE_SPACE, binary_array
 
-MAX_CACHE_BYTES = 128 * 1024**2
-_BYTES_PER_ENTRY = 130
+CACHE_SLOTS, CACHED_IDS = 2**21, 2**23
+_LONGEST_CACHED = 15
 _WORDS_PER_CALL = 256
 
 _SPACE, _BREAK, _UNSURE, _LETTER, _PUNCTUATION, _OTHER = range(6)
@@ -52,54 +53,87 @@ class PieceEncoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._in_pieces = _is_plain_byte_level(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._cache = _PieceCache(0)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self._in_pieces:
             return [np.array(ids, np.uint32) for ids in self._ask(texts)]
         encoded = [text.encode() for text in texts]
         data, text_starts = b"".join(encoded), offsets_of([len(text) for text in encoded])
+        # No text has more tokens than bytes.
+        if self._cache.room() < len(data):
+            self._cache = _PieceCache(CACHED_IDS + len(data))
         cuts = _safe_cuts(data, text_starts)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, ends, ids = pa.array(
-            self._recall(distinct), pa.large_binary()
-        ).take(pieces.indices).buffers()
-        bounds = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, text_starts)] // 4
-        flat = np.frombuffer(ids, np.uint32, bounds[-1])
-        return [flat[start:end] for start, end in zip(bounds, bounds[1:])]
+        ids, offsets = self._cache.ids_of(data, cuts, self._learn)
+        return np.split(ids, offsets[np.searchsorted(cuts, text_starts[1:-1])])
 
     def _ask(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece."""
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        packed = list(map(self._cache.get, pieces))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        self._learn([pieces[number] for number in new])
-        for number in new:
-            packed[number] = self._cache[pieces[number]]
-        return packed
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        """A space and a word can follow another such piece unchanged, so many share one call."""
-        words, others = [], []
-        for piece in pieces:
-            (words if piece[0] == 32 and piece[1:].decode().isalnum() else others).append(piece)
+    def _learn(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and the range of them that each piece has.
+
+        A space and a word can follow another such piece unchanged, so many share one call.
+        """
+        texts = pieces.view(pa.large_string())
+        is_word = pc.and_(
+            pc.starts_with(texts, " "), pc.utf8_is_alnum(pc.utf8_slice_codeunits(texts, 1))
+        )
+        order = np.argsort(~is_word.to_numpy(zero_copy_only=False), kind="stable")
+        words, others = np.split(texts.to_numpy(zero_copy_only=False)[order], [is_word.true_count])
         calls = [
-            b"".join(words[at : at + _WORDS_PER_CALL])
+            "".join(words[at : at + _WORDS_PER_CALL])
             for at in range(0, len(words), _WORDS_PER_CALL)
         ]
-        ids = np.fromiter(chain(*self._ask([text.decode() for text in calls + others])), np.uint32)
-        piece_starts = offsets_of([len(piece) for piece in words + others])
-        bounds = (4 * np.searchsorted(offsets_of(self._token_bytes[ids]), piece_starts)).tolist()
-        packed = ids.tobytes()
-        self._cache.update(zip(words + others, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
-        self._cache_bytes += len(packed) + piece_starts[-1] + _BYTES_PER_ENTRY * len(pieces)
+        ids = np.fromiter(chain(*self._ask([*calls, *others])), np.uint32)
+        piece_starts = offsets_of(pc.binary_length(pieces).to_numpy()[order])
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_starts)
+        return ids, np.stack([bounds[:-1], bounds[1:]])[:, np.argsort(order)]
+
+
+class _PieceCache:
+    """A table of fixed size with one slot for each short piece, which a newcomer takes over.
+
+    A slot holds the piece itself, as two 64-bit numbers, and where its ids lie in a pool.
+    """
+
+    def __init__(self, pool_size: int):
+        self._slots = np.zeros((CACHE_SLOTS, 3), np.uint64)
+        self._pool, self._used = np.empty(pool_size, np.uint32), 0
+
+    def room(self) -> int:
+        return len(self._pool) - self._used
+
+    def ids_of(
+        self, data: bytes, cuts: np.ndarray, learn: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces between the cuts, and the offset of each piece among them."""
+        low, high = _as_numbers(data, cuts)
+        slot = (mix(mix(low) + high) % CACHE_SLOTS).view(np.int64)
+        held_low, held_high, place = self._slots.take(slot, axis=0).T
+        missed = np.flatnonzero((held_low != low) | (held_high != high))
+
+        new = binary_array(data, cuts).take(missed).dictionary_encode()
+        ids, (starts, ends) = learn(new.dictionary)
+        place[missed] = ((self._used + starts) << 32 | ends - starts)[new.indices.to_numpy()]
+        self._pool[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        short = missed[cuts[missed + 1] - cuts[missed] <= _LONGEST_CACHED]
+        self._slots[slot[short]] = np.stack([low[short], high[short], place[short]], axis=1)
+
+        starts, counts = (place >> 32).view(np.int64), (place & 0xFFFFFFFF).view(np.int64)
+        return self._pool[ranges(starts, counts)], offsets_of(counts)
+
+
+def _as_numbers(data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first eight bytes of each piece, and seven more with its length, or 16 if longer."""
+    from_each_byte = np.ndarray(len(data) + 8, "<u8", data + bytes(16), strides=1)
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _LONGEST_CACHED + 1)
+    low = from_each_byte[starts] & masks[np.minimum(lengths, 8)]
+    high = from_each_byte[starts + 8] & masks[np.clip(lengths - 8, 0, 7)]
+    return low, high | lengths.view(np.uint64) << 56
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

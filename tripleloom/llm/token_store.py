@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
-from tripleloom.llm.batches import Batches, as_strings, in_portions, list_array
+from tripleloom.llm.batches import Batches, as_strings, in_portions, keep_batches_small, list_array
 from tripleloom.llm.corpus import task_count
 from tripleloom.llm.piece_encoder import PieceEncoder
 from tripleloom.llm.token_shards import ShardReader, resolve, serialized, write_shard
@@ -77,6 +77,7 @@ class TokenStore:
         if files.exists(self.spark, files.child(self.location, _MANIFEST)):
             raise FileExistsError(f"There is a token store at {self.location} already.")
         folder = files.make_folder(self.spark, self.location)
+        keep_batches_small(self.spark)
         share = self.spark.sparkContext.broadcast
         tokenizer = shared_file(self.spark, tokenizer_file)
         texts = docs.selectExpr(
