@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.llm import jobs
+from tripleloom.llm.batches import keep_batches_small
 from tripleloom.llm.byte_bpe import ByteBpe
 from tripleloom.llm.decontamination import drop_contaminated
 from tripleloom.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -23,11 +24,13 @@ from tripleloom.storage.outputs import Outputs
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the folder's labels takes for toxic."""
+    keep_batches_small(spark)
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    keep_batches_small(spark)
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
@@ -36,16 +39,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Shorter repeats are mostly stock phrases, whose removal would only tear holes in good text.
     """
+    keep_batches_small(spark)
     return remove_repeats(docs, min_words=50, block_words=128)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
+    keep_batches_small(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), min_words=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens``, and whether they decode to the text: ``round_trips``."""
+    keep_batches_small(spark)
     codec = ByteBpe(vocabulary_path(jobs.MULTILINGUAL_RANKS))
     return docs.select("doc_id", "text", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
