@@ -54,6 +54,35 @@ def test_reachable_gives_the_fewest_hops(spark, configure, broadcast_limit):
     assert bag(found) == bag(expected)
 
 
+@pytest.fixture
+def never_in_one_task(monkeypatch):
+    monkeypatch.setattr(paths, "STEPS_BEFORE_FINISHING", 10**9)
+
+
+def ladder(name: str, rungs: int) -> list[tuple[str, str]]:
+    return [
+        (f"{name}{n}{a}", f"{name}{n + 1}{b}") for n in range(rungs) for a in "lr" for b in "lr"
+    ]
+
+
+def test_a_deep_mesh_takes_few_passes(spark, stored_tables):
+    found = paths.reachable(seed_frame(spark, ["0l"]), edge_frame(spark, ladder("", 3000)))
+    expected = [("0l", 0), *((f"{n}{side}", n) for n in range(1, 3001) for side in "lr")]
+    assert bag(found.drop("source")) == bag(expected)
+    assert len(stored_tables) < 20
+
+
+def test_small_parts_are_finished_in_shares_while_a_large_one_goes_on(spark, monkeypatch):
+    limits = {"STEPS_BEFORE_FINISHING": 5, "EDGES_PER_TASK": 50, "EDGE_VISITS_PER_TASK": 100}
+    for name, value in limits.items():
+        monkeypatch.setattr(paths, name, value)
+    edges = ladder("small", 12) + ladder("large", 14) + [("small9l", "small1r")]
+    seeds = sorted({source for source, _ in edges})
+    expected = [(s, *pair) for s in seeds for pair in brute_force.distances(s, edges).items()]
+    assert bag(paths.reachable(seed_frame(spark, seeds), edge_frame(spark, edges))) == bag(expected)
+
+
+@pytest.mark.usefixtures("never_in_one_task")
 def test_a_long_ring_takes_few_passes_and_no_quadratic_work(spark, stored_tables):
     edges = chain(2000)
     start = edges[0][0]
@@ -63,6 +92,7 @@ def test_a_long_ring_takes_few_passes_and_no_quadratic_work(spark, stored_tables
     assert len(stored_tables) < 20 and max(stored_tables) <= len(edges)
 
 
+@pytest.mark.usefixtures("never_in_one_task")
 def test_a_long_chain_with_side_branches_takes_few_passes(spark, stored_tables):
     edges = chain(1500)
     start = edges[0][0]

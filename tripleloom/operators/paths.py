@@ -7,16 +7,27 @@ with distinct ``source`` and ``target`` nodes.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.operators.components import least_reachable
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage.scratch import Snapshot, snapshot
+from tripleloom.workers import Rows, map_rows, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+STEPS_BEFORE_FINISHING = 20
+EDGES_PER_TASK = 500_000
+EDGE_VISITS_PER_TASK = 20_000_000
 
 _STEPS_PER_SHORTCUT = 5
 _SHORTCUT_GROWTH = 4
@@ -97,15 +108,18 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
 
     One row per ``source`` and ``target``, with the fewest ``hops``. Only pairs that are new or got
     shorter are extended, so loops end. A search that goes deep gains ever longer shortcuts along
-    chains, such as collections, so its passes grow with the logarithm of their length.
+    chains, such as collections, so its passes grow with the logarithm of their length. One that
+    goes deeper still is finished within a task, unless its part of the graph is too large for that.
     """
     edges = snapshot(path.where("source != target").selectExpr("source", "target", "1L AS hops"))
     reached = frontier = _starts(seeds).selectExpr(
         "source", "source AS target", "0L AS hops", "true AS open"
     )
-    moves, shortcuts, steps = edges, _shortcuts(edges), 0
+    moves, shortcuts, steps, finishing_from = edges, _shortcuts(edges), 0, STEPS_BEFORE_FINISHING
     for loop_pass in count(1):
-        if moves.is_small():
+        if steps >= finishing_from:
+            reached, finishing_from = _finish_small_parts(reached, edges.frame), math.inf
+        elif moves.is_small():
             for _ in range(_STEPS_PER_SHORTCUT):
                 reached = _extend_in_place(reached, moves.join_side())
             steps += _STEPS_PER_SHORTCUT
@@ -140,6 +154,46 @@ def _extend_in_place(reached: DataFrame, moves: DataFrame) -> DataFrame:
     return _shortest(both.where("target IS NOT NULL"))
 
 
+def _finish_small_parts(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Complete the open searches in those unconnected parts of the graph that a task can hold.
+
+    A part with many searches is copied to several tasks, each of which takes a share of them.
+    """
+    edges = edges.select("source", "target")
+    searches = reached.where("open").select("source").distinct()
+    both = edges.unionByName(searches, allowMissingColumns=True)
+    placed = equi_join(both, least_reachable(edges).toDF("source", "part"), ["source"])
+    sizes = placed.groupBy("part").agg(
+        F.expr("count(target) AS edges"), F.expr("count_if(target IS NULL) AS searches")
+    )
+    small = sizes.where(f"searches > 0 AND edges <= {EDGES_PER_TASK}").selectExpr(
+        "part", f"ceil(edges * searches / {EDGE_VISITS_PER_TASK}) AS shares"
+    )
+    shares = "if(target IS NULL, array(pmod(xxhash64(source), shares)), sequence(0, shares - 1))"
+    dealt = equi_join(placed, small, ["part"]).withColumn("share", F.explode(F.expr(shares)))
+    edges_first = dealt.repartition("part", "share").sortWithinPartitions(
+        "part", "share", F.isnull("target")
+    )
+    return _shortest(reached.union(map_rows(edges_first, _breadth_first, reached.schema)))
+
+
+def _breadth_first(rows: Rows) -> Rows:
+    """Each share's edges come first, and then its starts as rows without a target."""
+    for _, share in groupby(rows, itemgetter("part", "share")):
+        onward = defaultdict(list)
+        for row in share:
+            source = row["source"]
+            if row["target"] is not None:
+                onward[source].append(row["target"])
+                continue
+            hops, queue = {source: 0}, [source]
+            for node in queue:
+                yield {"source": source, "target": node, "hops": hops[node], "open": False}
+                new = {other: hops[node] + 1 for other in onward[node] if other not in hops}
+                hops |= new
+                queue += new
+
+
 def _shortest(pairs: DataFrame) -> DataFrame:
     """The fewest hops of each pair. Being open is the lowest bit, so a tie leaves a pair closed."""
     best = pairs.groupBy("source", "target").agg(F.expr("min(hops * 2 + int(open)) AS rank"))
