@@ -21,7 +21,7 @@ _EMBEDDED = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = frozenset({"html", "head", "body"})
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # For elements whose end tags may be left out: what the start of one closes.
 _CLOSES = {
     "li": {"li"},
@@ -117,8 +117,8 @@ class _TreeBuilder(HTMLParser):
         self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and not self._depth[tag]:
-            tag = next((other for other in sorted(_HEADINGS) if self._depth[other]), tag)
+        if tag in HEADINGS and not self._depth[tag]:
+            tag = next((other for other in sorted(HEADINGS) if self._depth[other]), tag)
         if not self._depth[tag]:
             return
         while True:

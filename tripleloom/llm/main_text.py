@@ -6,7 +6,8 @@ the path from the body to it is the threshold that any further region must reach
 Liao, "DOM Based Content Extraction via Text Density", 2011).
 
 Density alone takes any long prose for content. So what the markup itself calls a menu, advert,
-comment or the like counts as link text, and is never returned.
+comment or the like counts as link text, and is never returned. Likewise, if the core lies in an
+``article`` or ``main`` element, further regions are sought only in there.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.llm.batches import as_strings, column_function
-from tripleloom.llm.html_blocks import TEXT, block_tree
+from tripleloom.llm.html_blocks import HEADINGS, TEXT, block_tree
 
-# A further region needs this share of the core's density sum.
+# Outside an article element, a further region needs this share of the core's density sum.
 MIN_REGION_SHARE = 0.5
 # Inside the content, a list of so many links with so little else is still a menu.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
@@ -82,42 +83,53 @@ class Page:
             self.density_sum[node.parent] += density
 
     def main_text(self) -> str:
-        is_content = self._inherited(self._regions())
-        is_menu = self._inherited(
-            {n for n in range(len(self.nodes)) if self._is_menu(n, is_content)}
-        )
-        blocks = zip(self.nodes, is_content, is_menu, self._is_furniture)
+        is_content = self._inherited(self._content_roots())
+        menus = {number for number in range(len(self.nodes)) if self._is_menu(number, is_content)}
+        is_menu = self._inherited(menus)
         return "\n\n".join(
-            node.text for node, wanted, *unwanted in blocks if node.text and wanted and not any(
-                unwanted
-            )
+            node.text
+            for n, node in enumerate(self.nodes)
+            if node.text and is_content[n] and not is_menu[n] and not self._is_furniture[n]
         )
 
-    def _regions(self) -> set[int]:
-        """The roots of the content: the best subtree of each node that passes the threshold."""
-        nodes, sums = self.nodes, self.density_sum
-        best = list(range(len(nodes)))
-        for number in reversed(range(1, len(nodes))):
-            parent = nodes[number].parent
-            if sums[best[number]] > sums[best[parent]]:
-                best[parent] = best[number]
+    def _content_roots(self) -> set[int]:
+        """The maximum-sum subtree of each node that passes the threshold, and the title."""
+        nodes, sums, best = self.nodes, self.density_sum, self._best_subtrees()
         core = best[0]
         if not sums[core]:
             return set()
         path = self._path_to_body(core)
-        # Where the page says what the core's article is, that settles its extent.
-        articles = [number for number in path if nodes[number].tag == "article"]
-        if articles:
-            return {articles[0]}
-
         threshold = min(self.density[number] for number in path)
-        scope = next((number for number in path if nodes[number].tag == "main"), 0)
+        scope = next((number for number in path if nodes[number].tag in ("article", "main")), 0)
+        regions = {best[number] for number in self._dense_below(scope, threshold)}
+        if nodes[scope].tag == "article":
+            # An article is continuous, so short blocks among its title and dense parts stay.
+            headings = {number for number in range(scope, core) if nodes[number].tag in HEADINGS}
+            return {self._common_ancestor(regions | headings)}
+        large = (number for number in regions if sums[number] >= MIN_REGION_SHARE * sums[core])
+        return {nodes[n].parent if nodes[n].tag == "p" else n for n in large} | self._title(path)
+
+    def _best_subtrees(self) -> list[int]:
+        """For each node, the one with the largest density sum in its subtree; ties go upwards."""
+        best = list(range(len(self.nodes)))
+        for number in reversed(range(1, len(self.nodes))):
+            parent = self.nodes[number].parent
+            if self.density_sum[best[number]] > self.density_sum[best[parent]]:
+                best[parent] = best[number]
+        return best
+
+    def _dense_below(self, scope: int, threshold: float) -> set[int]:
+        """The scope, and the nodes that it reaches without passing one below the threshold."""
         reached = {scope}
-        for number in range(scope + 1, len(nodes)):
-            if nodes[number].parent in reached and self.density[number] >= threshold:
+        for number in range(scope + 1, len(self.nodes)):
+            if self.nodes[number].parent in reached and self.density[number] >= threshold:
                 reached.add(number)
-        regions = {best[n] for n in reached if sums[best[n]] >= MIN_REGION_SHARE * sums[core]}
-        return {nodes[n].parent if nodes[n].tag == "p" else n for n in regions} | self._title(path)
+        return reached
+
+    def _common_ancestor(self, numbers: set[int]) -> int:
+        """The root of the smallest subtree with all these nodes. Subtrees are runs of the list."""
+        first = min(numbers)
+        return next(number for number in self._path_to_body(max(numbers)) if number <= first)
 
     def _title(self, path: list[int]) -> set[int]:
         """A main heading beside the path, ahead of the core, is too short to be dense."""
