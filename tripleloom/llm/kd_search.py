@@ -3,13 +3,15 @@
 Candidates are dealt into shards and queries into blocks, both of bounded size, and one task
 searches one shard for one block. Each block first searches a single shard. The kth distance found
 there goes along with the query to all other shards, which skip whatever cannot beat it.
+
+Queries walk a tree in groups, so that a leaf is scored for all that reach it in one matrix product.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import insort
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -24,8 +26,9 @@ from tripleloom.storage.scratch import checkpointed
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
 SHARD_COMPONENTS = 4 * 1024**2
-BLOCK_COMPONENTS = 256 * 1024
+BLOCK_COMPONENTS = 2 * 1024**2
 LEAF_POINTS = 256
+GROUP_QUERIES = 256
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -79,9 +82,8 @@ def nearest_neighbours(
     bounded = asking.join(
         kth.selectExpr("query_id", "distance AS kth", "vec_id AS kth_id"), "query_id", "left"
     )
-    best = _ranked(
-        first.union(hits(bounded, f"shard != block % {shards}"))
-    ).where(F.col("rank") <= k)
+    others = hits(bounded, f"shard != block % {shards}")
+    best = _ranked(first.union(others)).where(F.col("rank") <= k)
     score = "0 - distance" if metric == INNER_PRODUCT else "distance"
     return best.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")
 
@@ -106,19 +108,22 @@ def _ranked(hits: DataFrame) -> DataFrame:
 def _search_shard(
     queries: pa.Table, candidates: pa.Table, k: int, metric: str, exclude_self: bool
 ) -> pa.Table:
+    distance = queries["kth"].type
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": distance})
+    if not len(queries) or not len(candidates):
+        return schema.empty_table()
+    vectors, points = _matrices(queries["query"], candidates["embedding"])
+    tree = KdTree(candidates["vec_id"].to_numpy(), points, metric)
+    query_ids = queries["query_id"].to_numpy()
+    kths = zip(queries["kth"].to_pylist(), queries["kth_id"].to_pylist())
+    limits = [None if kth is None else (kth, kth_id) for kth, kth_id in kths]
     found = []
-    if len(queries) and len(candidates):
-        vectors, points = _matrices(queries["query"], candidates["embedding"])
-        tree = KdTree(candidates["vec_id"].to_numpy(), points, metric)
-        rows = queries.select(["query_id", "kth", "kth_id"]).to_pylist()
-        for row, vector in zip(rows, vectors):
-            limit = None if row["kth"] is None else (row["kth"], row["kth_id"])
-            nearest = tree.search(vector, k, limit, row["query_id"] if exclude_self else None)
-            found += [(row["query_id"], vec_id, distance) for distance, vec_id in nearest]
-    schema = pa.schema(
-        {"query_id": pa.int64(), "vec_id": pa.int64(), "distance": queries["kth"].type}
-    )
-    return pa.table([[hit[column] for hit in found] for column in range(3)], schema=schema)
+    for start in range(0, len(queries), GROUP_QUERIES):
+        group = slice(start, start + GROUP_QUERIES)
+        skip_ids = query_ids[group] if exclude_self else None
+        askers, ids, distances = tree.search(vectors[group], k, limits[group], skip_ids)
+        found.append(pa.record_batch([query_ids[group][askers], ids, distances], schema=schema))
+    return pa.Table.from_batches(found)
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
@@ -142,64 +147,142 @@ class KdTree:
 
     Node ``n`` has the children ``2n + 1`` and ``2n + 2``, and all leaves are equally deep. A
     distance is the squared Euclidean one or the negated inner product, so that smaller is always
-    better.
+    better. A point's *place* in the order of the ids settles ties.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str):
-        self._metric = metric
+        by_id = np.argsort(ids)
+        self._ids, self._metric = ids[by_id], metric
         self._first_leaf = 2 ** ((len(ids) - 1) // LEAF_POINTS).bit_length() - 1
-        members, self._leaves, lows, highs, self._least_ids = [np.argsort(ids)], [], [], [], []
+        self._leaves, self._boxes, self._least_places = [], [], []
+        members = [np.arange(len(ids))]
         for node in range(2 * self._first_leaf + 1):
-            rows = members[node]
-            own = points[rows]
-            lows.append(own.min(axis=0))
-            highs.append(own.max(axis=0))
-            self._least_ids.append(int(ids[rows].min()))
+            places = members[node]
+            own = points[by_id[places]]
+            low, high = own.min(axis=0), own.max(axis=0)
+            self._boxes.append((low, high))
+            self._least_places.append(int(places.min()))
             if node < self._first_leaf:
-                axis = np.argmax(highs[node] - lows[node])
-                members += np.array_split(rows[np.argsort(own[:, axis], kind="stable")], 2)
+                along_widest = np.argsort(own[:, np.argmax(high - low)], kind="stable")
+                members += np.array_split(places[along_widest], 2)
             else:
-                self._leaves.append((ids[rows], own))
-        self._lows, self._highs = np.array(lows), np.array(highs)
+                self._leaves.append((places, own))
         self.leaves_visited = 0
 
     def search(
-        self, query: np.ndarray, k: int, limit: tuple | None = None, skip_id: int | None = None
-    ) -> list[tuple]:
-        """The ``k`` least pairs of distance and id below ``limit``, a pair found elsewhere.
+        self,
+        queries: np.ndarray,
+        k: int,
+        limits: Sequence[tuple | None] = (),
+        skip_ids: np.ndarray | None = None,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best hits of each query, in order: the query's row, an id and a distance.
 
-        Nodes are visited best first. With its least id, a node's bound prunes ties as well.
+        A query's hits are below its limit, a pair of distance and id found elsewhere. The node with
+        the best bound is visited first, by those queries whose kth hit it could still beat.
         """
-        best, frontier, limit = [], [(-math.inf, -math.inf, 0)], limit or (math.inf, math.inf)
-        while frontier and frontier[0][:2] < limit:
-            node = heapq.heappop(frontier)[2]
+        best = _BestHits(*self._starting_limits(queries, limits), min(k, len(self._ids)))
+        frontier = []
+
+        def offer(node: int, askers: np.ndarray) -> None:
+            bounds = self._bounds(node, queries[askers])
+            heapq.heappush(frontier, (bounds.min(), self._least_places[node], node, askers, bounds))
+
+        offer(0, np.arange(len(queries)))
+        score = self._by_product if self._products_are_exact(queries) else self._one_by_one
+        while frontier:
+            _, least_place, node, askers, bounds = heapq.heappop(frontier)
+            askers = askers[best.could_gain(askers, bounds, least_place)]
+            if not len(askers):
+                continue
             if node < self._first_leaf:
-                children = slice(2 * node + 1, 2 * node + 3)
-                bounds = self._distances(self._best_in_boxes(children, query), query)
-                for child, bound in enumerate(bounds.tolist(), children.start):
-                    heapq.heappush(frontier, (bound, self._least_ids[child], child))
+                offer(2 * node + 1, askers)
+                offer(2 * node + 2, askers)
                 continue
-            self.leaves_visited += 1
-            ids, points = self._leaves[node - self._first_leaf]
-            distances = self._distances(points, query)
-            near = np.flatnonzero(distances <= limit[0])
-            for hit in zip(distances[near].tolist(), ids[near].tolist()):
-                if hit < limit and hit[1] != skip_id:
-                    insort(best, hit)
-                    del best[k:]
-                    limit = best[-1] if len(best) == k else limit
-        return best
-
-    def _best_in_boxes(self, nodes: slice, query: np.ndarray) -> np.ndarray:
-        """The point of each box that is nearest to the query."""
+            self.leaves_visited += len(askers)
+            places, points = self._leaves[node - self._first_leaf]
+            distances = score(points, queries[askers])
+            gaining = best.could_gain(askers, distances.min(axis=1), least_place)
+            askers, distances = askers[gaining], distances[gaining]
+            allowed = skip_ids is None or self._ids[places] != skip_ids[askers, None]
+            best.add(askers, distances, places, allowed)
+        askers, places, distances = best.found()
+        return askers, self._ids[places], distances
+
+    def _starting_limits(
+        self, queries: np.ndarray, limits: Sequence[tuple | None]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's limit as a distance and a place. Without one, it lies beyond all points."""
+        distances = np.full(len(queries), math.inf if queries.dtype.kind == "f" else _LARGEST_LONG)
+        places = np.full(len(queries), len(self._ids))
+        for row, limit in enumerate(limits):
+            if limit:
+                distances[row], places[row] = limit[0], self._ids.searchsorted(limit[1])
+        return distances, places
+
+    def _bounds(self, node: int, queries: np.ndarray) -> np.ndarray:
+        """Each query's distance to the best point of a node's box."""
+        low, high = self._boxes[node]
+        if self._metric == INNER_PRODUCT:
+            return self._distances(np.where(queries > 0, high, low), queries)
+        return self._distances(np.minimum(np.maximum(queries, low), high), queries)
+
+    def _products_are_exact(self, queries: np.ndarray) -> bool:
+        """Doubles hold integers below 2 ** 53 exactly, in whatever order they are added."""
+        if queries.dtype.kind != "i":
+            return False
+        largest = max(int(np.abs(own).max()) for own in (queries, *self._boxes[0]))
+        return queries.shape[1] * (2 * largest) ** 2 < 2**53
+
+    def _by_product(self, points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        negated = -queries.astype(float) @ points.astype(float).T
         if self._metric == INNER_PRODUCT:
-            return np.where(query > 0, self._highs[nodes], self._lows[nodes])
-        return np.minimum(np.maximum(query, self._lows[nodes]), self._highs[nodes])
+            return negated
+        return (queries**2).sum(axis=1, keepdims=True) + 2 * negated + (points**2).sum(axis=1)
+
+    def _one_by_one(self, points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        return np.array([self._distances(points, query) for query in queries])
 
-    def _distances(self, points: np.ndarray, query: np.ndarray) -> np.ndarray:
+    def _distances(self, points: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Boxes and points are summed in one order, so rounding never makes a bound too tight."""
-        terms = points * -query if self._metric == INNER_PRODUCT else (points - query) ** 2
+        terms = points * -queries if self._metric == INNER_PRODUCT else (points - queries) ** 2
         distances = terms.sum(axis=1)
         if distances.dtype == object:
-            return np.clip(distances, -_LARGEST_LONG, _LARGEST_LONG)
+            return np.clip(distances, -_LARGEST_LONG, _LARGEST_LONG).astype(np.int64)
         return distances
+
+
+class _BestHits:
+    """For each query, its ``k`` least pairs of distance and place. Its limit fills vacant ones."""
+
+    def __init__(self, distances: np.ndarray, places: np.ndarray, k: int):
+        self._limits = distances[:, None], places[:, None]
+        self._distances, self._places = (limit.repeat(k, axis=1) for limit in self._limits)
+
+    def could_gain(self, askers: np.ndarray, bounds: np.ndarray, least_place: int) -> np.ndarray:
+        """Which of the queries are not ruled out by a least distance each, and a least place."""
+        kth, kth_place = self._distances[askers, -1], self._places[askers, -1]
+        return ~((bounds > kth) | (bounds == kth) & (least_place >= kth_place))
+
+    def add(
+        self,
+        askers: np.ndarray,
+        distances: np.ndarray,
+        places: np.ndarray,
+        allowed: np.ndarray | bool,
+    ) -> None:
+        """Offer each of the queries its row of distances, where that is ``allowed``."""
+        distances, places = (
+            np.hstack([held[askers], np.where(allowed, new.astype(held.dtype), limit[askers])])
+            for held, new, limit in zip(
+                (self._distances, self._places), (distances, places), self._limits
+            )
+        )
+        least = np.lexsort((places, distances))[:, : self._places.shape[1]]
+        self._distances[askers] = np.take_along_axis(distances, least, axis=1)
+        self._places[askers] = np.take_along_axis(places, least, axis=1)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's row, the place and the distance of every hit."""
+        is_hit = (self._distances != self._limits[0]) | (self._places != self._limits[1])
+        return np.nonzero(is_hit)[0], self._places[is_hit], self._distances[is_hit]
