@@ -65,6 +65,35 @@ def ladder(name: str, rungs: int) -> list[tuple[str, str]]:
     ]
 
 
+def test_a_closure_of_dense_loops_lists_no_cubic_number_of_routes(spark, monkeypatch):
+    monkeypatch.setattr(paths, "ROUTES_PER_PASS", 0)
+    listed, follow = [], paths._chain
+
+    def counting(*arguments):
+        routes = follow(*arguments)
+        listed.append(routes.count())
+        return routes
+
+    monkeypatch.setattr(paths, "_chain", counting)
+    spokes = [str(number) for number in range(100)]
+    edges = [edge for spoke in spokes for edge in (("hub", spoke), (spoke, "hub"))]
+    edges += [("0", "a"), ("a", "b")]
+    found = paths.closure(edge_frame(spark, edges))
+    starts = {source for source, _ in edges}
+    expected = [(s, *pair) for s in starts for pair in brute_force.distances(s, edges).items()]
+    loops = [(node, node, 2) for node in ("hub", *spokes)]
+    assert bag(found) == bag([pair for pair in expected if pair[2]] + loops)
+    assert sum(listed) < 3 * len(spokes) ** 2
+
+
+def test_a_closure_of_a_chain_still_doubles_when_routes_are_counted(
+    spark, monkeypatch, stored_tables
+):
+    monkeypatch.setattr(paths, "ROUTES_PER_PASS", 0)
+    assert paths.closure(edge_frame(spark, chain(15))).count() == 15 * 16 // 2
+    assert len(stored_tables) == 5
+
+
 def test_a_deep_mesh_takes_few_passes(spark, stored_tables):
     found = paths.reachable(seed_frame(spark, ["0l"]), edge_frame(spark, ladder("", 3000)))
     expected = [("0l", 0), *((f"{n}{side}", n) for n in range(1, 3001) for side in "lr")]

@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 STEPS_BEFORE_FINISHING = 20
 EDGES_PER_TASK = 500_000
 EDGE_VISITS_PER_TASK = 20_000_000
+# A pass of a closure may list this many routes, or so many for each pair that it starts from.
+ROUTES_PER_PASS, ROUTES_PER_PAIR = 50_000_000, 8
 
 _STEPS_PER_SHORTCUT = 5
 _SHORTCUT_GROWTH = 4
@@ -81,19 +83,43 @@ def sequence(*paths: DataFrame) -> DataFrame:
 def closure(path: DataFrame) -> DataFrame:
     """All pairs joined by one or more steps, with the fewest ``hops`` between them.
 
-    Each pass doubles the length covered, by extending only the pairs that are exactly that far
-    apart. The result can be quadratic in the graph; use :func:`reachable` if the starts are known.
+    A pass extends only the pairs that are as far apart as the length covered so far. It doubles
+    that length, but in a dense graph, where doubling would find each pair by very many routes, it
+    takes a shorter stride. The result can be quadratic in the graph; use :func:`reachable` if the
+    starts are known.
     """
-    pairs, covered = path.selectExpr("source", "target", "1L AS hops"), 1
+    pairs, covered, most_targets = path.selectExpr("source", "target", "1L AS hops"), 1, None
     for loop_pass in count(1):
         is_farthest = F.expr(f"hops = {covered}")
         stored = snapshot(pairs, loop_pass, farthest=F.count_if(is_farthest))
         if not stored.metrics["farthest"]:
             return stored.frame
         farthest = stored.part(stored.frame.where(is_farthest), stored.metrics["farthest"])
-        extended = stored.frame.unionByName(_chain(farthest.join_side(), stored.frame, "hops", "+"))
+        # No node reaches more targets than the graph has edges.
+        most_targets = most_targets or stored.rows
+        affordable = max(ROUTES_PER_PASS, ROUTES_PER_PAIR * stored.rows)
+        stride = covered
+        if covered > 1 and farthest.rows * most_targets > affordable:
+            stride = min(covered, _longest_stride(farthest.frame, stored.frame, affordable))
+        onward = stored.frame.where(F.col("hops") <= stride)
+        extended = stored.frame.unionByName(_chain(farthest.join_side(), onward, "hops", "+"))
         pairs = extended.groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
-        covered *= 2
+        covered += stride
+
+
+def _longest_stride(farthest: DataFrame, pairs: DataFrame, affordable: int) -> float:
+    """The most hops, one at least, by which extending ``farthest`` lists few enough routes.
+
+    The routes are counted without being listed, for each power of two that bounds their hops.
+    """
+    arriving = farthest.groupBy(F.expr("target AS middle")).agg(F.expr("count(*) AS arrivals"))
+    leaving = pairs.groupBy(F.expr("source AS middle"), F.expr("ceil(log2(hops)) AS power")).count()
+    by_power = equi_join(leaving, arriving, ["middle"]).groupBy("power")
+    for power, routes in sorted(by_power.agg(F.expr("sum(double(arrivals) * count)")).collect()):
+        affordable -= routes
+        if affordable < 0:
+            return 2 ** max(power - 1, 0)
+    return math.inf
 
 
 def zero_or_one(seeds: DataFrame, path: DataFrame) -> DataFrame:
