@@ -29,9 +29,8 @@ def test_the_job_returns_what_its_sql_states(spark, corpus_dir, job):
 
 
 def test_page_texts_are_the_blocks_of_the_articles(spark, corpus_dir):
-    pages, result = table_rows(corpus_dir, "pages"), by_id(
-        jobs.page_texts(spark, corpus_dir), "page_id"
-    )
+    pages = table_rows(corpus_dir, "pages")
+    result = by_id(jobs.page_texts(spark, corpus_dir), "page_id")
     assert len(result) == len(pages)
     for page in pages:
         article = re.sub("(?s).*<article>|</article>.*", "", page["html"] or "", count=2)

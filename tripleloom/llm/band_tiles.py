@@ -52,9 +52,8 @@ def likeliest_trials(members: DataFrame, rule: Similarity) -> DataFrame:
     pairs = _by_tile(tiles).mapInArrow(partial(_best_partners, rule=rule), schema)
     place = F.dense_rank().over(Window.partitionBy("high").orderBy(F.desc("estimate"), "low"))
     best = pairs.withColumn("place", place).where(F.col("place") <= _LIKELIEST_PARTNERS)
-    return best.select("high", "low").distinct().selectExpr(
-        "array(low, high) AS members", "1L AS seekers"
-    )
+    chosen = best.select("high", "low").distinct()
+    return chosen.selectExpr("array(low, high) AS members", "1L AS seekers")
 
 
 def remaining_trials(members: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
@@ -119,9 +118,8 @@ def _likely_pairs(tiles: pa.RecordBatch, rule: Similarity) -> Iterator[tuple[np.
         )
         one, other = one[is_open], other[is_open]
         estimate = rule.minhash.similarity(signature[one], signature[other])
-        sizes_fit = rule.reached_by(
-            size[one], size[other]
-        ) & rule.reached_by(size[other], size[one])
+        sizes = size[one], size[other]
+        sizes_fit = rule.reached_by(np.minimum(*sizes), np.maximum(*sizes))
         likely = sizes_fit & (estimate >= least_estimate)
         yield one[likely], other[likely], estimate[likely]
 

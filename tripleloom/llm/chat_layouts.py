@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripleloom.llm.batches import as_strings, column_function, list_array, struct_array
 
 _MAX_REMEMBERED_FINGERPRINTS = 100_000
+_TURN_TYPE = pa.struct({"role": pa.string(), "text": pa.string()})
 _RESULT_TYPE = "fingerprint string, layout string, turns array<struct<role:string,text:string>>"
 
 
@@ -146,11 +147,7 @@ def _convert(records: pa.Array, layouts: Sequence[Layout], chosen: dict) -> pa.A
         fingerprints.append(key)
         names.append(layout and layout.name)
         turns.append([turn for part in layout.turns for turn in part.of(record)] if layout else [])
-    flat = pa.array(
-        [turn for own in turns for turn in own], pa.struct(
-            {"role": pa.string(), "text": pa.string()}
-        )
-    )
+    flat = pa.array([turn for own in turns for turn in own], _TURN_TYPE)
     return struct_array(
         fingerprint=pa.array(fingerprints, pa.string()),
         layout=pa.array(names, pa.string()),

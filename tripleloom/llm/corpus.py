@@ -13,6 +13,11 @@ from tripleloom.storage import scratch
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as a long and ``text``, of the rows that have an id."""
+    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").where("doc_id IS NOT NULL")
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tripleloom.llm.arrays import distinct_rows, ranges, run_heads
 from tripleloom.llm.batches import Batches, as_bytes, in_portions, list_array, struct_array
-from tripleloom.llm.corpus import without
+from tripleloom.llm.corpus import identified_texts, without
 from tripleloom.llm.suffix_arrays import ShardIndex
 from tripleloom.llm.words import NOT_ALPHANUMERIC, Words
 from tripleloom.storage.scratch import snapshot
@@ -67,7 +67,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Ties go to the smallest document and then to the first word in it. An item that shares no word
     with the documents has no row, and documents without an id are not searched.
     """
-    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").where("doc_id IS NOT NULL")
+    texts = identified_texts(docs)
     schema = f"item_id {_id_type(benchmark)}, words long, doc_id long, doc_start long"
     found = _search(texts, benchmark, _longest_in_shard, schema)
     best = F.expr("min(struct(-words AS shortfall, doc_id, doc_start)) AS best")

@@ -118,12 +118,11 @@ def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records of any known layout, and digest each conversation as it reads back."""
     formatted = format_conversations(canonical_turns(records))
     text = F.col("formatted")
+    turns = F.transform(parse_turns(text), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
     read_back = formatted.select(
         "conv_id",
         "part",
-        F.transform(
-            parse_turns(text), lambda t: F.concat_ws("\n", t.role, t.text, F.lit(""))
-        ).alias("turns"),
+        turns.alias("turns"),
         F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
         F.length(text).alias("chars"),
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from tripleloom.llm.arrays import distinct_rows, head_positions, run_heads
 from tripleloom.llm.batches import Batches, as_bytes, in_portions
-from tripleloom.llm.corpus import task_count, text_bytes
+from tripleloom.llm.corpus import identified_texts, task_count, text_bytes
 from tripleloom.llm.words import WHITE_SPACE, Words, window_hashes
 
 TEXT_BYTES_PER_TASK = 24 * 1024**2
@@ -55,7 +55,7 @@ def reference_links(docs: DataFrame, min_words: int, block_words: int) -> DataFr
 
     Each window of a document that an earlier document has too is in one of its linked blocks.
     """
-    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").where("doc_id IS NOT NULL")
+    texts = identified_texts(docs)
     tasks = task_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_TASK)
     index = partial(
         _index_windows, width=min_words, block_words=block_words, buckets=tasks * BUCKETS_PER_TASK

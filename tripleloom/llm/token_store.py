@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
 from tripleloom.llm.batches import Batches, as_strings, in_portions, keep_batches_small, list_array
-from tripleloom.llm.corpus import task_count
+from tripleloom.llm.corpus import identified_texts, task_count
 from tripleloom.llm.piece_encoder import PieceEncoder
 from tripleloom.llm.token_shards import ShardReader, resolve, serialized, write_shard
 from tripleloom.sources.vocabularies import shared_file
@@ -78,11 +78,8 @@ class TokenStore:
             raise FileExistsError(f"There is a token store at {self.location} already.")
         folder = files.make_folder(self.spark, self.location)
         keep_batches_small(self.spark)
-        share = self.spark.sparkContext.broadcast
         tokenizer = shared_file(self.spark, tokenizer_file)
-        texts = docs.selectExpr(
-            "CAST(doc_id AS long) AS doc_id", "text"
-        ).where("doc_id IS NOT NULL")
+        texts = identified_texts(docs)
         dictionary = _trained_dictionary(texts, tokenizer, layout)
         file_system, path = resolve(files.child(folder, _DICTIONARY))
         with file_system.open_output_stream(path, compression=None) as file:
@@ -90,18 +87,14 @@ class TokenStore:
 
         size = texts.agg(F.expr("sum(64 + coalesce(octet_length(text), 0))")).first()[0] or 0
         order = "doc_id", F.xxhash64("text")
-        ranges = texts.repartitionByRange(
-            task_count(self.spark, size, layout.shard_text_bytes), *order
-        )
+        tasks = task_count(self.spark, size, layout.shard_text_bytes)
+        ranges = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        shared = self.spark.sparkContext.broadcast(dictionary)
         write = partial(
-            _write_range, folder=folder, tokenizer=tokenizer, dictionary=share(
-                dictionary
-            ), layout=layout
+            _write_range, folder=folder, tokenizer=tokenizer, dictionary=shared, layout=layout
         )
         # One small row per task: less than Spark itself keeps about each.
-        shards = sorted(
-            ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARD_SCHEMA).collect()
-        )
+        shards = sorted(ranges.mapInArrow(write, _SHARD_SCHEMA).collect())
         starts = np.cumsum([0, *(shard.tokens for shard in shards)]).tolist()
         digest = hashlib.sha256(dictionary).hexdigest()
         rows = [(*shard, start, digest) for shard, start in zip(shards, starts)]

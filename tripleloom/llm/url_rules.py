@@ -57,14 +57,13 @@ def judge_urls(
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
     winners = hits.groupBy("id", "url").agg(F.max(confirmed).alias("winner")).withColumns(parts)
     host_length, total_length = F.expr("winner >> 1 & 2147483647"), F.expr("winner >> 32")
+    rule = F.concat(F.right("host", host_length), F.left("path", total_length - host_length))
     return winners.select(
         F.col("id").alias(id_column),
         "url",
         "host",
         "path",
-        F.concat(
-            F.right("host", host_length), F.left("path", total_length - host_length)
-        ).alias("rule"),
+        rule.alias("rule"),
         F.expr(f"decode(winner & 1, 1, '{BLOCK}', 0, '{ALLOW}', '{default}') AS verdict"),
     )
 
