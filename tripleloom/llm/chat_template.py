@@ -30,6 +30,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
+def section_of(turn: str) -> Column:
+    """The section that holds a turn number, from 0. Null and negative turns are in the first."""
+    return F.expr(f"greatest(CAST(`{turn}` AS long) DIV {TURNS_PER_SECTION}, 0)")
+
+
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", max_chars: int = 128 * 1024
 ) -> DataFrame:
@@ -42,13 +47,12 @@ def format_conversations(
 
     An ordinary conversation is one row. A huge one continues in further rows, ordered by ``part``:
     after every ``TURNS_PER_SECTION`` turn numbers, which go to different tasks, and before a turn
-    that would take a row beyond ``max_chars``. Nothing is cut off.
+    that would take a row beyond ``max_chars``. Nothing is cut off. The rows of one section follow
+    each other in order, in one partition.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    section = F.expr(f"greatest(CAST(turn AS long) DIV {TURNS_PER_SECTION}, 0)")
-    tidy = turns.select(
-        "conv_id", section.alias("section"), "turn", "step", role.alias("role"), text.alias("text")
-    )
+    section = section_of("turn").alias("section")
+    tidy = turns.select("conv_id", section, "turn", "step", role.alias("role"), text.alias("text"))
     ordered = tidy.repartition("conv_id", "section").sortWithinPartitions(*tidy.columns)
     rendered = ordered.select(
         "conv_id",

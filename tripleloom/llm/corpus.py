@@ -44,10 +44,19 @@ def without(docs: DataFrame, key: Column, unwanted: scratch.Snapshot) -> DataFra
 
     The keys are broadcast while their measured number is small; otherwise both sides are shuffled.
     """
-    keys = unwanted.frame.toDF(unused_name(docs))
-    if unwanted.rows <= scratch.MAX_BROADCAST_HASHES:
+    return _filtered(docs, key, unwanted, "left_anti")
+
+
+def only(docs: DataFrame, key: Column, wanted: scratch.Snapshot) -> DataFrame:
+    """The rows that :func:`without` leaves out."""
+    return _filtered(docs, key, wanted, "left_semi")
+
+
+def _filtered(docs: DataFrame, key: Column, listed: scratch.Snapshot, how: str) -> DataFrame:
+    keys = listed.frame.toDF(unused_name(docs))
+    if listed.rows <= scratch.MAX_BROADCAST_HASHES:
         keys = F.broadcast(keys)
-    return docs.join(keys, key == F.col(keys.columns[0]), "left_anti")
+    return docs.join(keys, key == F.col(keys.columns[0]), how)
 
 
 def unused_name(frame: DataFrame, name: str = "_key") -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.byte_bpe import ByteBpe
 from tripleloom.llm.chat_layouts import canonical_turns
-from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns
+from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns, section_of
+from tripleloom.llm.corpus import only, without
 from tripleloom.llm.decontamination import find_contamination
 from tripleloom.llm.kd_search import nearest_neighbours
 from tripleloom.llm.main_text import extract_main_text
@@ -28,6 +29,7 @@ from tripleloom.llm.url_rules import ALLOW, BLOCK, judge_urls
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
 from tripleloom.storage.outputs import Outputs
+from tripleloom.storage.scratch import snapshot
 from tripleloom.workers import Rows, map_rows
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -115,23 +117,35 @@ def token_files(
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format chat records of any known layout, and digest each conversation as it reads back."""
-    formatted = format_conversations(canonical_turns(records))
+    """Format chat records of any known layout, and digest each conversation as it reads back.
+
+    A conversation is digested in the task that formats it. Only the parts of those that go on
+    beyond their first section are shuffled once more, to bring them together.
+    """
+    key = F.xxhash64("conv_id")
+    continued = snapshot(records.where(section_of("turn") > 0).select(key.alias("key")).distinct())
+    in_place = _read_back(without(records, key, continued))
+    scattered = _read_back(only(records, key, continued))
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = (
+        f"conv_id {records.schema['conv_id'].dataType.simpleString()}, n_turns long, "
+        "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+    digests = (map_rows(parts, _digest_conversations, schema) for parts in (in_place, gathered))
+    return DataFrame.union(*digests)
+
+
+def _read_back(records: DataFrame) -> DataFrame:
+    """For each formatted part, the turns and the text under the loss mask that it gives back."""
     text = F.col("formatted")
     turns = F.transform(parse_turns(text), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-    read_back = formatted.select(
+    return format_conversations(canonical_turns(records)).select(
         "conv_id",
         "part",
         turns.alias("turns"),
         F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
         F.length(text).alias("chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
-    schema = (
-        f"conv_id {records.schema['conv_id'].dataType.simpleString()}, n_turns long, "
-        "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
-    return map_rows(in_order, _digest_conversations, schema)
 
 
 def _digest_conversations(parts: Rows) -> Rows:
