@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards, builds a suffix array over the words of each, and searches
 it for every suffix of every benchmark item. Documents are never shuffled. The benchmark, a table of
-``item_id`` and ``text``, is broadcast in blocks of bounded size, with one pass for each block.
+``item_id`` and ``text``, is searched in blocks of bounded size. One pass over the documents serves
+``BLOCKS_PER_PASS`` of them, which bounds the broadcast; a larger benchmark takes further passes.
 
 Words are runs of letters and digits, or of any characters beyond ASCII; A to Z are lower-cased. A
 null text has no words. Repeated items count once, and an item without an id counts like any other.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tripleloom.llm.arrays import distinct_rows, ranges, run_heads
 from tripleloom.llm.batches import Batches, as_bytes, in_portions, list_array, struct_array
 from tripleloom.llm.corpus import identified_texts, without
-from tripleloom.llm.suffix_arrays import ShardIndex
+from tripleloom.llm.suffix_arrays import Search, SuffixArray, Texts
 from tripleloom.llm.words import NOT_ALPHANUMERIC, Words
 from tripleloom.storage.scratch import snapshot
 
 SHARD_BYTES = 3 * 1024**2
 BLOCK_BYTES = 3 * 1024**2
+BLOCKS_PER_PASS = 16
 _BYTES_PER_ITEM = 64
 
 _SPANS = "array<struct<start:long,end:long>>"
@@ -105,10 +108,11 @@ def _hits(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
 
 def _search(texts: DataFrame, benchmark: DataFrame, report: Callable, schema: str) -> DataFrame:
     """What ``report`` says of every shard and every block of the benchmark."""
-    passes = (
-        texts.mapInArrow(partial(_search_shards, block=block, report=report), schema)
-        for block in map(texts.sparkSession.sparkContext.broadcast, _blocks(benchmark))
-    )
+    blocks, passes = _blocks(benchmark), []
+    while some := list(islice(blocks, BLOCKS_PER_PASS)):
+        shared = texts.sparkSession.sparkContext.broadcast(some)
+        search = partial(_search_shards, blocks=shared, report=report)
+        passes.append(texts.mapInArrow(search, schema))
     return reduce(DataFrame.union, passes)
 
 
@@ -127,32 +131,46 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[pa.Array, list[bytes]]]:
     yield pa.array(ids, id_type), texts
 
 
-def _search_shards(batches: Batches, block: Broadcast, report: Callable) -> Batches:
-    item_ids, item_texts = block.value
+def _search_shards(batches: Batches, blocks: Broadcast, report: Callable) -> Batches:
+    tests = [(item_ids, _as_words(texts)) for item_ids, texts in blocks.value]
+    longest_item = max(items.counts.max(initial=0) for _, items in tests)
     for shard in in_portions(batches, SHARD_BYTES):
-        words = Words(as_bytes(shard["text"]) + item_texts, NOT_ALPHANUMERIC, lower=True)
-        yield report(shard, words.counts, ShardIndex(words, len(shard)), item_ids)
+        array = SuffixArray(_as_words(as_bytes(shard["text"])), longest_item)
+        for item_ids, items in tests:
+            yield report(shard, Search(array, items), item_ids)
+
+
+def _as_words(texts: list[bytes]) -> Texts:
+    return Texts(Words(texts, NOT_ALPHANUMERIC, lower=True))
+
+
+def _matched_windows(search: Search, min_words: int) -> list[np.ndarray]:
+    """The start of each match that is long enough, sorted: both ends of its range, words, item."""
+    starts = search.tests.word_positions()
+    items = search.tests.text_at(starts)
+    needed = np.minimum(search.tests.counts[items], min_words)
+    longest, _ = search.longest_matches(starts)
+    starts, items, needed = (column[longest >= needed] for column in (starts, items, needed))
+    _, occurrences = search.longest_matches(starts, needed)
+    return distinct_rows(*occurrences, needed, items)
 
 
 def _hits_in_shard(
-    shard: pa.RecordBatch, counts: np.ndarray, index: ShardIndex, item_ids: pa.Array, min_words: int
+    shard: pa.RecordBatch, search: Search, item_ids: pa.Array, min_words: int
 ) -> pa.RecordBatch:
-    places, longest = index.longest_matches()
-    items = index.text_at(index.tests)
-    needed = np.minimum(counts[items], min_words)
-    places, items, needed = (column[longest >= needed] for column in (places, items, needed))
+    texts = search.array.texts
+    low, high, needed, items = _matched_windows(search, min_words)
 
     # A window that many items share is located once.
-    low, high, needed, items = distinct_rows(*index.occurrences(places, needed), needed, items)
     windows = np.flatnonzero(run_heads(low, high, needed))
     frequency = (high - low)[windows]
-    starts = index.suffixes[ranges(low[windows], frequency)]
+    starts = search.array.suffixes[ranges(low[windows], frequency)]
     window = np.repeat(np.arange(len(windows)), frequency)
     span_starts, span_ends = _union(starts, starts + needed[windows][window])
-    span_docs = index.text_at(span_starts)
-    origin = index.firsts[span_docs]
+    span_docs = texts.text_at(span_starts)
+    origin = texts.firsts[span_docs]
 
-    docs, window = distinct_rows(index.text_at(starts), window)
+    docs, window = distinct_rows(texts.text_at(starts), window)
     sharing = np.diff(windows, append=len(items))[window]
     docs, items = distinct_rows(np.repeat(docs, sharing), items[ranges(windows[window], sharing)])
     per_document = partial(np.bincount, minlength=len(shard))
@@ -160,8 +178,8 @@ def _hits_in_shard(
     return pa.record_batch(
         {
             "document": shard["document"],
-            "n_words": counts[: len(shard)],
-            "item_ids": list_array(item_ids.take(items - len(shard)), per_document(docs)),
+            "n_words": texts.counts,
+            "item_ids": list_array(item_ids.take(items), per_document(docs)),
             "spans": list_array(spans, per_document(span_docs)),
         }
     )
@@ -175,25 +193,25 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def _longest_in_shard(
-    shard: pa.RecordBatch, counts: np.ndarray, index: ShardIndex, item_ids: pa.Array
-) -> pa.RecordBatch:
-    places, longest = index.longest_matches()
-    items = index.text_at(index.tests)
-    record = np.ones(len(counts), np.int64)
+def _longest_in_shard(shard: pa.RecordBatch, search: Search, item_ids: pa.Array) -> pa.RecordBatch:
+    texts, suffixes = search.array.texts, search.array.suffixes
+    starts = search.tests.word_positions()
+    items = search.tests.text_at(starts)
+    longest, occurrences = search.longest_matches(starts)
+    record = np.ones(len(item_ids), np.int64)
     np.maximum.at(record, items, longest)
     best = longest == record[items]
-    low, high, items = distinct_rows(*index.occurrences(places[best], longest[best]), items[best])
+    low, high, items = distinct_rows(*occurrences[:, best], items[best])
 
     # The earliest occurrence in each range, by document id and then by position.
     doc_ids = shard["doc_id"].to_numpy()
     ordered_ids, id_order = np.unique(doc_ids, return_inverse=True)
-    docs = index.text_at(index.suffixes)
-    location = (id_order[docs] << 32) + index.suffixes - index.firsts[docs]
+    docs = texts.text_at(suffixes)
+    location = (id_order[docs] << 32) + suffixes - texts.firsts[docs]
     earliest = np.array([location[a:b].min() for a, b in zip(low, high)], np.int64)
     return pa.record_batch(
         {
-            "item_id": item_ids.take(items - len(shard)),
+            "item_id": item_ids.take(items),
             "words": record[items],
             "doc_id": ordered_ids[earliest >> 32],
             "doc_start": earliest & 0xFFFFFFFF,

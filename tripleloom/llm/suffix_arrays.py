@@ -1,87 +1,134 @@
-"""A suffix array over the words of a shard of training texts, searched with all test suffixes."""
+"""A suffix array over the words of training texts, and the binary search for test suffixes in it.
+
+The array is built once and serves any number of tests. All suffixes that begin with some words form
+a *range* of it; ranges are the columns of a matrix, with the first place above the end.
+"""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 
 from tripleloom.llm.arrays import run_heads
 from tripleloom.llm.words import Words
 
+_NO_WORD = -1
+
 
-class ShardIndex:
-    """The sorted suffixes of the first ``training_texts`` texts of ``words``.
+class Texts:
+    """Texts as one run of ``symbols``: the places of their words in ``vocabulary``.
 
-    The other texts are the tests. Each text is followed by a symbol of its own, so that no match
-    leaves it; text ``t`` begins at position ``firsts[t]``. Test suffixes are not in the array, but
-    are ranked along with it. A comparison in a search then takes one step and the length of a match
-    logarithmically many, exactly, however long or repetitive the texts are.
+    Text ``t`` has ``counts[t]`` words from position ``firsts[t]`` on. A symbol that is no word
+    follows it, so that no match leaves it.
     """
 
-    def __init__(self, words: Words, training_texts: int):
-        texts = len(words.counts)
-        self.firsts = words.offsets + np.arange(texts + 1)
-        positions = np.arange(len(words.starts)) + words.owners()
-        symbols = np.empty(self.firsts[-1], np.int64)
-        symbols[self.firsts[1:] - 1] = np.arange(texts)
-        symbols[positions] = words.ids() + texts
+    def __init__(self, words: Words):
+        self.vocabulary, self.counts = words.vocabulary(), words.counts
+        self.firsts = words.offsets + np.arange(len(words.offsets))
+        self.symbols = np.insert(words.ids(), words.offsets[1:], _NO_WORD)
 
-        longest_test = int(words.counts[training_texts:].max(initial=0))
-        order, self._ranks = _sort_suffixes(symbols, longest_test + 1)
-        self.suffixes = order[order < self.firsts[training_texts]]
-        self.tests = positions[words.offsets[training_texts] :]
+    def word_positions(self) -> np.ndarray:
+        return np.flatnonzero(self.symbols != _NO_WORD)
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.firsts, positions, "right") - 1
 
-    def longest_matches(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each test suffix, the place in the array of a longest match, and its words."""
-        rank = self._ranks[-1]
-        after = np.searchsorted(rank[self.suffixes], rank[self.tests])
-        places = np.clip([after - 1, after], 0, len(self.suffixes) - 1)
-        below, above = (self._common_length(self.tests, self.suffixes[own]) for own in places)
-        return np.where(below >= above, *places), np.maximum(below, above)
-
-    def occurrences(self, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ranges of the array that begin with the same ``lengths`` words as these places."""
-        return self._edge(places, lengths, -1), self._edge(places, lengths, len(self.suffixes)) + 1
-
-    def _edge(self, places: np.ndarray, lengths: np.ndarray, outside: int) -> np.ndarray:
-        """Binary search for the last place, on the way to ``outside``, that still matches."""
-        inner, outer = places.copy(), np.full(len(places), outside)
-        while len(active := np.flatnonzero(abs(outer - inner) > 1)):
-            middle = (inner[active] + outer[active]) // 2
-            common = self._common_length(self.suffixes[places[active]], self.suffixes[middle])
-            matches = common >= lengths[active]
-            inner[active[matches]] = middle[matches]
-            outer[active[~matches]] = middle[~matches]
-        return inner
-
-    def _common_length(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """In how many words suffixes at different positions agree, up to the longest test."""
-        length = np.zeros(len(one), np.int64)
-        for level, rank in reversed(list(enumerate(self._ranks))):
-            length += (rank[one + length] == rank[other + length]) * (1 << level)
-        return length
-
-
-def _sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes ordered by ``depth`` symbols at least, and their ranks by 1, 2, 4 ... symbols.
+
+class SuffixArray:
+    """The ``suffixes`` of some ``texts``, sorted far enough for tests of up to ``depth`` words."""
+
+    def __init__(self, texts: Texts, depth: int):
+        self.texts = texts
+        # With an end of its own for each text, equal texts do not stay tied beyond it.
+        symbols = texts.symbols.astype(np.int64)
+        symbols[texts.firsts[1:] - 1] -= np.arange(len(texts.counts))
+        self.suffixes, self._rank = _sort_suffixes(symbols, depth)
+        self._word_edges = symbols[self.suffixes].searchsorted(np.arange(len(texts.vocabulary) + 1))
+
+    def word_ranges(self, tests: Texts) -> np.ndarray:
+        """For each position of the tests, the range that begins with the word there, if any."""
+        own = pc.index_in(tests.vocabulary, self.texts.vocabulary).fill_null(_NO_WORD).to_numpy()
+        symbols = np.append(own, _NO_WORD)[tests.symbols]
+        return self._word_edges[[symbols, symbols + 1]].astype(np.int32) * (symbols != _NO_WORD)
+
+    def narrowed(self, ranges: np.ndarray, shared: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Of each range, the suffixes whose rest after ``shared`` words is in ``following``."""
+        low = self._first_reaching(*ranges, shared, following[0])
+        return np.stack([low, self._first_reaching(low, ranges[1], shared, following[1])])
+
+    def _first_reaching(
+        self, low: np.ndarray, high: np.ndarray, shared: np.ndarray, rank: np.ndarray
+    ) -> np.ndarray:
+        """Binary search for the first suffix whose rest after ``shared`` words ranks so high."""
+        places, rows = low.copy(), np.arange(len(low))
+        while len(rows := rows[is_open := low < high]):
+            low, high, shared, rank = (own[is_open] for own in (low, high, shared, rank))
+            middle = (low + high) // 2
+            reaches = self._rank[self.suffixes[middle] + shared] >= rank
+            low, high = np.where(reaches, low, middle + 1), np.where(reaches, middle, high)
+            places[rows] = low
+        return places
+
+
+class Search:
+    """Every suffix of the ``tests``, looked up in an ``array``.
+
+    The ranges for the first 1, 2, 4 ... words of each suffix are found from those for half as many.
+    So a comparison takes one step and a match logarithmically many searches, however long or
+    repetitive the texts are.
+    """
+
+    def __init__(self, array: SuffixArray, tests: Texts):
+        self.array, self.tests = array, tests
+        self._by_width: dict[int, np.ndarray] = {}
+        width, ranges = 1, array.word_ranges(tests)
+        while (found := _is_filled(ranges)).any():
+            self._by_width[width] = halves = ranges
+            starts = np.flatnonzero(found[:-width] & found[width:])
+            ranges = np.zeros_like(halves)
+            ranges[:, starts] = array.narrowed(
+                halves[:, starts], np.full(len(starts), width), halves[:, starts + width]
+            )
+            width *= 2
+
+    def longest_matches(
+        self, starts: np.ndarray, most_words: np.ndarray | float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For these test suffixes, the words of the longest match and the range that holds it."""
+        lengths, ranges = np.zeros(len(starts), np.int64), np.zeros((2, len(starts)), np.int64)
+        for width, known in reversed(self._by_width.items()):
+            following = known[:, starts + lengths]
+            fits = _is_filled(following) & (lengths + width <= most_words)
+            begun = np.flatnonzero(fits & (lengths > 0))
+            following[:, begun] = self.array.narrowed(
+                ranges[:, begun], lengths[begun], following[:, begun]
+            )
+            grown = np.flatnonzero(fits & _is_filled(following))
+            ranges[:, grown] = following[:, grown]
+            lengths[grown] += width
+        return lengths, ranges
+
+
+def _is_filled(ranges: np.ndarray) -> np.ndarray:
+    return ranges[0] < ranges[1]
+
+
+def _sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes ordered by ``depth`` symbols at least, and for each the first place of its equals.
 
     This is prefix doubling that sorts only the groups that are still tied (Larsson and Sadakane,
     "Faster Suffix Sorting", 2007).
     """
-    size = len(symbols)
+    size, compared = len(symbols), 1
     order, tied, keys = np.arange(size), np.arange(size), symbols
-    rank, ranks = np.zeros(size, np.int32), []
+    rank = np.zeros(size, np.int32)
     while True:
         by_key = np.argsort(keys)
         order[tied] = order[tied][by_key]
         heads = run_heads(keys[by_key])
-        rank = rank.copy()
         rank[order[tied]] = np.maximum.accumulate(np.where(heads, tied, 0))
-        ranks.append(rank)
         tied = tied[~(heads & np.append(heads[1:], True))]
-        compared = 1 << len(ranks) - 1
         if compared >= depth or not len(tied):
-            return order, ranks
+            return order, rank
         keys = rank[order[tied]].astype(np.int64) * size + rank[order[tied] + compared]
+        compared *= 2

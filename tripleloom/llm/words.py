@@ -44,6 +44,10 @@ class Words:
         """A small number for each word: equal exactly for equal words, within this batch."""
         return self._dictionary.indices.to_numpy()
 
+    def vocabulary(self) -> pa.Array:
+        """The distinct words, each at the place that :meth:`ids` gives it."""
+        return self._dictionary.dictionary
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
         return _hashed(self._dictionary)
