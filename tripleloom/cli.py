@@ -15,8 +15,8 @@ from tripleloom.sinks.results import write_table
 from tripleloom.storage.outputs import Outputs
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripleloom", description=__doc__)
+def _parser(program: str, jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -42,9 +42,12 @@ def _options(job: Callable) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job, write its result to ``OUT_DIR/result`` as Parquet, and show the first rows."""
-    jobs = catalogue.jobs()
-    arguments = _parser(jobs).parse_args(argv)
+    run_one_of("tripleloom", catalogue.jobs(), argv)
+
+
+def run_one_of(program: str, jobs: dict[str, Callable], argv: Sequence[str] | None = None) -> None:
+    """Run the named job, write its result to ``OUT_DIR/result`` as Parquet, and show some rows."""
+    arguments = _parser(program, jobs).parse_args(argv)
     job = jobs[arguments.job]
     options = {name: getattr(arguments, name) for name in _options(job)}
     if "out_dir" in inspect.signature(job).parameters:
