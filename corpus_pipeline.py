@@ -7,6 +7,9 @@ text counts as empty; see each operator for null and repeated ids.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.llm import jobs
@@ -16,6 +19,7 @@ from tripleloom.llm.decontamination import drop_contaminated
 from tripleloom.llm.near_duplicates import Similarity, drop_near_duplicates
 from tripleloom.llm.repeated_passages import remove_repeats
 from tripleloom.llm.toxicity import drop_toxic
+from tripleloom.session import build_session
 from tripleloom.sinks.results import write_table
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
@@ -81,3 +85,21 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), outputs.folder(name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, and print how many documents each of them kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("out_dir", help="where each stage's result goes")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    run(spark, arguments.data_dir, arguments.out_dir)
+    outputs = Outputs(spark, arguments.out_dir)
+    print("documents", read_table(spark, arguments.data_dir, "documents").count())
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(*outputs.folder(name).current_paths()).count())
+
+
+if __name__ == "__main__":
+    main()
