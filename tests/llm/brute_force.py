@@ -1,9 +1,11 @@
 """What the operators compute, in the plainest Python."""
 
 import base64
+import operator
 import re
 from fractions import Fraction
 from functools import cache
+from hashlib import sha256
 from itertools import combinations, groupby
 from pathlib import Path
 
@@ -90,3 +92,27 @@ def tokenizer(name: str) -> Tokenizer:
 
 def token_ids(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
+
+
+def runs(words: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by start and period."""
+    found = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        recurs = bytes(map(operator.eq, words, words[period:]))
+        enough = max(min_words, min_repeats * period) - period
+        for stretch in re.finditer(b"\x01+", recurs):
+            if len(stretch[0]) >= enough:
+                found.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: run[::2])
+
+
+def run_digest(words: list[bytes]) -> tuple:
+    found = runs(words)
+    best = min(found, key=lambda run: (-Fraction(run[1], run[2]), run[0], run[2]), default=None)
+    dropped = {n for start, length, period in found for n in range(start + period, start + length)}
+    return (
+        len(found),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        sha256("".join("%d,%d,%d\n" % run for run in found).encode()).hexdigest(),
+        sha256(b" ".join(word for n, word in enumerate(words) if n not in dropped)).hexdigest(),
+    )

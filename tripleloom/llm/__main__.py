@@ -13,10 +13,13 @@ _JOBS = (
     jobs.toxicity_scores,
     jobs.near_duplicate_groups,
     jobs.repeated_words,
+    jobs.collapsed_documents,
     jobs.benchmark_overlap,
     jobs.bpe_round_trip,
+    jobs.token_lengths,
     jobs.token_files,
     jobs.top_inner_products,
+    jobs.whitened_embeddings,
 )
 
 

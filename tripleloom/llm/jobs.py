@@ -22,14 +22,17 @@ from tripleloom.llm.decontamination import find_contamination
 from tripleloom.llm.kd_search import nearest_neighbours
 from tripleloom.llm.main_text import extract_main_text
 from tripleloom.llm.near_duplicates import Similarity, find_near_duplicates
+from tripleloom.llm.periodic_runs import Repetition, collapse_runs
 from tripleloom.llm.repeated_passages import find_repeats
+from tripleloom.llm.token_counts import with_token_counts
 from tripleloom.llm.token_store import TokenStore
 from tripleloom.llm.toxicity import ToxicityModel, fit_toxicity
 from tripleloom.llm.url_rules import ALLOW, BLOCK, judge_urls
+from tripleloom.llm.whitening import fit_whitening, is_usable, usual_length, whiten
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
 from tripleloom.storage.outputs import Outputs
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.scratch import checkpointed, snapshot
 from tripleloom.workers import Rows, map_rows
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -97,10 +100,52 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
 
 def repeated_words(spark: SparkSession, data_dir: str, min_words: int = 13) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    odd_space = r"[\x09-\x0D][\x20\x09-\x0D]*+| [\x20\x09-\x0D]++"
-    kept = F.trim(F.regexp_replace("text", odd_space, " "))
     return find_repeats(documents(spark, data_dir), min_words).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256")
+    )
+
+
+def _words_digest(text: str) -> Column:
+    """The digest of a text's words, joined by one space."""
+    odd_space = r"[\x09-\x0D][\x20\x09-\x0D]*+| [\x20\x09-\x0D]++"
+    return F.sha2(F.trim(F.regexp_replace(text, odd_space, " ")), 256)
+
+
+def token_lengths(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = STORE_TOKENIZER,
+    tokenizer_dir: str = "",
+    limit: int = 1024,
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a model's context."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return with_token_counts(docs, vocabulary_path(tokenizer, tokenizer_dir), limit).drop("text")
+
+
+def collapsed_documents(
+    spark: SparkSession, data_dir: str, min_words: int = 6, min_repeats: int = 4
+) -> DataFrame:
+    """Every document with its periodic runs, and its text with one period left of each."""
+    return collapse_runs(documents(spark, data_dir), Repetition(min_words, min_repeats))
+
+
+def run_digests(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
+    """For each document, its most often repeated run, and digests of all runs and the kept words.
+
+    Among runs with equal exponents, the first counts. Without a run, its four columns are null.
+    """
+    most_repeated = """aggregate(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best))"""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    found = collapse_runs(docs.select("doc_id", "text"), repetition)
+    return found.withColumn("best", F.expr(most_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+        _words_digest("text").alias("collapsed_sha256"),
     )
 
 
@@ -173,6 +218,48 @@ def top_inner_products(
     return nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every embedding with its leading whitened components."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components)
+
+
+def whitening_report(vectors: DataFrame, components: int = 16) -> DataFrame:
+    """Whiten integer vectors as fitted to the ``n`` distinct ones: a row per vector and component.
+
+    Unusable vectors give no rows. ``deviation`` is the squared distance from the mean times ``n``
+    squared, exactly; it is null where a long cannot hold that.
+    """
+    dimensions = usual_length(vectors)
+    usable = vectors.where(is_usable("embedding", dimensions)).select("vec_id", "embedding")
+    distinct = checkpointed(usable.select("embedding").distinct())
+    fit = fit_whitening(distinct, components, dimensions)
+
+    entries = distinct.select(F.posexplode("embedding")).groupBy("pos")
+    sums = [total for _, total in sorted(entries.agg(F.try_sum("col")).collect())]
+    n = F.lit(fit.count).cast("long")
+    offsets = F.zip_with(
+        "embedding",
+        F.lit(sums).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
+    )
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+    whitened = usable.select(
+        "vec_id", deviation.alias("deviation"), fit.transform("embedding").alias("components")
+    )
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("components")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"),
+        F.lit(fit.identity_error(distinct)).alias("identity_error"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Fit the classifier on the folder's labels, but for the fifth that is held out to judge it."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
