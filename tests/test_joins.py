@@ -62,9 +62,14 @@ def test_join(sides):
     assert_same(joins.join(left_frame, right_frame), expected)
 
 
-@pytest.mark.parametrize("hot_from", ["256MB", "1b"])
-def test_optional(sides, configure, hot_from):
-    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": hot_from})
+@pytest.mark.parametrize("hot_from, task_size", [("256MB", "64MB"), ("1b", "64MB"), ("1b", "50b")])
+def test_optional(sides, configure, hot_from, task_size):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": hot_from,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
+        }
+    )
     left, left_frame, right, right_frame = sides
     assert_same(
         joins.optional(left_frame, right_frame),

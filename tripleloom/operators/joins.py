@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import operator
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,7 @@ from tripleloom.operators.solutions import (
     holds_terms,
     may_be_unbound,
 )
+from tripleloom.storage.scratch import reusable
 
 # The ways in which two solutions can be compatible in one variable. Exactly one applies to a pair.
 _BOTH_BOUND, _LEFT_UNBOUND, _ONLY_RIGHT_UNBOUND = 0, 1, 2
@@ -55,6 +56,9 @@ class _Sides:
     def shared(self) -> list[str]:
         return self.firm + self.loose
 
+    def with_reusable_left(self) -> _Sides:
+        return replace(self, left=reusable(self.left))
+
 
 def _align(left: DataFrame, right: DataFrame, *, keeps_left: bool) -> _Sides:
     shared = [name for name in left.columns if name in right.columns]
@@ -102,8 +106,10 @@ def _with_meeting_keys(
     return solutions
 
 
-def _merge(sides: _Sides, how: str, condition: Column | None) -> DataFrame:
-    """Merge compatible pairs. Without a firm variable, ``how`` must be inner."""
+def _merge(
+    sides: _Sides, condition: Column | None = None, pair: Callable[..., DataFrame] = equi_join
+) -> DataFrame:
+    """Merge compatible pairs. Without a firm variable, ``pair`` must be an inner join."""
     if not sides.shared:
         raise ValueError(
             "The solutions share no variable, so every row would pair with every other. "
@@ -111,7 +117,7 @@ def _merge(sides: _Sides, how: str, condition: Column | None) -> DataFrame:
         )
     left, right, keys, loose = sides.left, sides.right, sides.firm, sides.loose
     if not loose:
-        return equi_join(left, right, keys, how, condition)
+        return pair(left, right, keys, condition=condition)
     if not keys:
         keys = _meeting_keys(loose)
         left = _with_meeting_keys(left, loose, _LEFT_WAYS)
@@ -119,7 +125,7 @@ def _merge(sides: _Sides, how: str, condition: Column | None) -> DataFrame:
     others = {name: f"_other_{name}" for name in loose}
     compatible = " AND ".join(f"coalesce(`{a}` = `{b}`, true)" for a, b in others.items())
     merged = (
-        equi_join(left, right.withColumnsRenamed(others), keys, how, F.expr(compatible))
+        pair(left, right.withColumnsRenamed(others), keys, condition=F.expr(compatible))
         .withColumns({name: F.coalesce(name, other) for name, other in others.items()})
         .drop(*others.values(), *_meeting_keys(loose))
     )
@@ -141,7 +147,7 @@ def _by_partner(sides: _Sides, how: str, *, needs_overlap: bool = False) -> Data
         return left.where(has_rows if how == "left_semi" else ~has_rows)
     if not loose:
         return equi_join(left, right.distinct(), sides.firm, how)
-    keys = sides.firm + _meeting_keys(loose)
+    left, keys = reusable(left), sides.firm + _meeting_keys(loose)
     asked = _with_meeting_keys(left.select(*sides.shared).distinct(), loose, _LEFT_WAYS)
     offered = _with_meeting_keys(right, loose, _RIGHT_WAYS)
     if needs_overlap and not sides.firm:
@@ -157,7 +163,7 @@ def join(first: DataFrame, *others: DataFrame) -> DataFrame:
     An operand may be any solutions, an aggregated or limited sub-result too.
     """
     for other in others:
-        first = _merge(_align(first, other, keeps_left=False), "inner", None)
+        first = _merge(_align(first, other, keeps_left=False))
     return first
 
 
@@ -165,7 +171,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """:func:`join` for sides that may both repeat a key many times. It counts the keys first."""
     sides = _align(left, right, keeps_left=False)
     if sides.loose or not sides.firm:
-        return _merge(sides, "inner", None)
+        return _merge(sides)
     return salted_join(sides.left, sides.right, sides.firm)
 
 
@@ -193,24 +199,23 @@ def optional(left: DataFrame, right: DataFrame, condition: Column | None = None)
     is split on either side, as by :func:`~tripleloom.operators.routing.left_join`.
     """
     sides = _align(left, right, keeps_left=True)
-    if sides.firm and not sides.loose and condition is None:
-        return left_join(sides.left, sides.right, sides.firm)
-    if sides.firm and (condition is None or not sides.loose) and not may_hold_hot_key(sides.right):
-        return _merge(sides, "left", condition)
+    if sides.firm and (condition is None or not sides.loose):
+        return _merge(sides, condition, left_join)
+    sides = sides.with_reusable_left()
     matched = _matches_with_left_row(sides, condition)
     unmatched = _by_presence(sides.left, matched.select("_left.*"), left.columns, "left_anti")
     return matched.drop("_left").unionByName(unmatched, allowMissingColumns=True)
 
 
 def _matches_with_left_row(sides: _Sides, condition: Column | None) -> DataFrame:
-    left = sides.left.withColumn("_left", F.struct("*"))
-    return _merge(_Sides(left, sides.right, sides.firm, sides.loose), "inner", condition)
+    return _merge(replace(sides, left=sides.left.withColumn("_left", F.struct("*"))), condition)
 
 
 def _by_match(left: DataFrame, right: DataFrame, condition: Column | None, how: str) -> DataFrame:
     sides = _align(left, right, keeps_left=True)
     if condition is None:
         return _by_partner(sides, how)
+    sides = sides.with_reusable_left()
     matched = _matches_with_left_row(sides, condition).select("_left.*")
     return _by_presence(sides.left, matched, left.columns, how)
 

@@ -18,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.session import size_setting
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.scratch import Snapshot, reusable, row_size, snapshot
 
 ROUTE = "_route"
 PAIRS_PER_SALT = 250_000
 _SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# The sample that weighs keys holds about this much of the lightest heavy key.
+_SAMPLED_BYTES = 256 * 1024
+_MAX_SALTS_PER_PARTITION = 4
 
 
 def _route_of(keys: Sequence[str]) -> str:
@@ -62,16 +66,65 @@ def may_hold_hot_key(side: DataFrame) -> bool:
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def heavy_keys(side: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """The keys with too many bytes for one task, and the number of ``_salts`` that each needs.
+
+    Keys are weighed on a sample that the rows' hashes pick, so next to nothing is shuffled. An
+    estimate that is off changes only how work is spread. Every listed key does occur in the side.
+    """
+    spark = side.sparkSession
+    task_size = size_setting(spark, _TASK_SIZE)
+    limit = max(task_size, size_setting(spark, _SKEW_THRESHOLD))
+    most_salts = _MAX_SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stride = max(1, limit // _SAMPLED_BYTES)
+    sample = side.where(F.xxhash64(F.lit("sample"), *side.columns) % stride == 0)
+    weighed = sample.groupBy(*keys).agg(F.expr(f"sum({row_size(side)}) * {stride} AS _bytes"))
+    salts = F.expr(f"least(ceil(_bytes / {task_size}), {most_salts}) AS _salts")
+    return snapshot(weighed.where(F.col("_bytes") > limit).select(*keys, salts))
+
+
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
     """A left outer :func:`equi_join` in which a hot key is split on either side.
 
-    Spark cannot split the right side of an outer join. So unless that side is small, the matches
-    come from an inner join, and the left rows whose key it lacks are added to them.
+    Spark cannot split the right side of an outer join. So the keys of a large right side are
+    weighed first, and only heavy ones are spread over salts. The left side is named once, which
+    keeps the plan of a chain linear. Only heavy keys under a ``condition`` need a second look.
     """
-    if not may_hold_hot_key(right):
-        return equi_join(left, right, keys, "left")
-    unmatched = equi_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return equi_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    heavy = heavy_keys(right, keys) if may_hold_hot_key(right) else None
+    if heavy is None or not heavy.rows:
+        return equi_join(left, right, keys, "left", condition)
+    if condition is not None:
+        left = reusable(left)
+    joined = _salted_left_join(left, right, keys, heavy, condition, "left")
+    # A salt without a partner says nothing about the others, and without a condition one has some.
+    settled = joined.where("_salts IS NULL OR _matched").drop("_salts", "_salt", "_matched")
+    if condition is None:
+        return settled
+    of_heavy_keys = _salted_left_join(left, right, keys, heavy, condition, "inner")
+    outcomes = of_heavy_keys.groupBy(*left.columns).agg(
+        F.expr("count(_matched) AS _partners"), F.expr("count_if(_salt = 0) AS _copies")
+    )
+    alone = outcomes.where("_partners = 0").selectExpr("*", "explode(sequence(1, _copies)) AS _n")
+    return settled.unionByName(alone.select(*left.columns), allowMissingColumns=True)
+
+
+def _salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    heavy: Snapshot,
+    condition: Column | None,
+    how_to_heavy: str,
+) -> DataFrame:
+    """Deal a heavy key's right rows into its salts, and copy its left rows to each of them."""
+    left, right = (equi_join(side, heavy.join_side(), keys, how_to_heavy) for side in (left, right))
+    count = F.expr("coalesce(_salts, 1)")
+    copied = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    marks = {"_salt": F.pmod(F.xxhash64(*right.columns), count), "_matched": F.lit(True)}
+    dealt = right.withColumns(marks).drop("_salts")
+    return equi_join(copied, dealt, [*keys, "_salt"], "left", condition)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

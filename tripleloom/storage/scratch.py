@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,12 +25,14 @@ Key = Column | str
 
 # A hash has 64 bits, so this many make a broadcast table of some 100 MB at most.
 MAX_BROADCAST_HASHES = 2_000_000
+# A checkpoint inherits its plan's size estimate, which every join multiplies. In a long loop that
+# number gets so many digits that planning stalls. A written table starts again from its true size.
+PASSES_BETWEEN_TABLES = 5
+MAX_REPEATED_SCANS = 6
+MAX_PARTS = 12
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
-# A checkpoint inherits its plan's size estimate, which every join multiplies. In a long loop that
-# number gets so many digits that planning stalls. A written table starts again from its true size.
-_PASSES_BETWEEN_TABLES = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +61,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """The rows, for a step that names them more than once. Only a plan of few scans is repeated.
+
+    A chain of such steps would otherwise double its plan with every link.
+    """
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves().size()
+    return frame if scans <= MAX_REPEATED_SCANS else checkpointed(frame)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep costly rows while several outputs are written from them; lost blocks are recomputed."""
@@ -112,22 +124,48 @@ class Snapshot:
         )
 
 
+class GrowingTable:
+    """What a loop has found so far, kept as the snapshots of its passes.
+
+    To keep their number bounded, the newest are stored again as one once they outweigh the one
+    before them. So a row is rewritten only a few times, however long the loop runs.
+    """
+
+    def __init__(self, first: Snapshot):
+        self._parts = [first]
+
+    def add(self, part: Snapshot) -> None:
+        if part.rows:
+            self._parts.append(part)
+        if len(self._parts) > MAX_PARTS:
+            start = first_outgrown([own.size for own in self._parts])
+            newest = reduce(Snapshot.union, self._parts[start:])
+            self._parts[start:] = [snapshot(newest.frame, PASSES_BETWEEN_TABLES)]
+
+    def whole(self) -> Snapshot:
+        return reduce(Snapshot.union, self._parts)
+
+
+def first_outgrown(sizes: Sequence[int]) -> int:
+    """From where to combine parts: the first that those after it outweigh, or else the last two."""
+    return next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), -2)
+
+
 def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapshot:
     """Store the rows, taking their size and the given aggregates in the same job.
 
     Loops give the number of their pass, from 1, so that planning stays cheap however long they run.
     """
     spark = frame.sparkSession
-    row_size = " + ".join(_size_of(f"`{column.name}`", column.dataType) for column in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
         F.expr("count(*) AS rows"),
-        F.expr(f"coalesce(sum({row_size}), 0) AS size"),
-        F.expr(f"coalesce(max({row_size}), 0) AS widest_row"),
+        F.expr(f"coalesce(sum({row_size(frame)}), 0) AS size"),
+        F.expr(f"coalesce(max({row_size(frame)}), 0) AS widest_row"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    if loop_pass and loop_pass % _PASSES_BETWEEN_TABLES == 0:
+    if loop_pass and loop_pass % PASSES_BETWEEN_TABLES == 0:
         location = new_folder(spark, "pass")
         observed.write.parquet(location)
         stored = spark.read.schema(frame.schema).parquet(location)
@@ -138,6 +176,11 @@ def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapsho
     return Snapshot(stored, *sizes, measured)
 
 
+def row_size(frame: DataFrame) -> str:
+    """SQL for about how many bytes a row takes."""
+    return " + ".join(_size_of(f"`{column.name}`", column.dataType) for column in frame.schema)
+
+
 def _size_of(value: str, value_type: T.DataType) -> str:
     """SQL for about how many bytes a value takes in a row."""
     match value_type:
