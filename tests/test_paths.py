@@ -8,6 +8,7 @@ from tests import brute_force
 from tests.support import EX, bag, graph_of
 from tripleloom.frames import small_table
 from tripleloom.operators import components, paths, structure
+from tripleloom.storage import scratch
 
 
 def edge_frame(spark, edges):
@@ -142,6 +143,20 @@ def test_closure_of_a_chain_takes_logarithmic_passes(spark, stored_tables):
     assert len(stored_tables) == 8
 
 
+def test_a_closure_stores_each_pair_once(spark, stored_tables):
+    assert paths.closure(edge_frame(spark, chain(30))).count() == sum(stored_tables) == 465
+
+
+@pytest.mark.usefixtures("never_in_one_task")
+def test_a_deep_search_does_not_store_its_early_pairs_again(spark, monkeypatch, stored_tables):
+    monkeypatch.setattr(scratch, "MAX_PARTS", 3)
+    monkeypatch.setattr(paths, "_shortcuts", lambda edges: iter(()))
+    edges = ladder("", 30) + [("0l", f"leaf{n}") for n in range(1000)] + [("30r", "0l")]
+    found = paths.reachable(seed_frame(spark, ["0l"]), edge_frame(spark, edges))
+    assert bag(found.drop("source")) == bag(brute_force.distances("0l", edges).items())
+    assert len(stored_tables) > 6 and sum(stored_tables) == len(edges) + found.count()
+
+
 def test_loops_survive_losing_all_that_executors_hold(spark, monkeypatch):
     store, context = paths.snapshot, spark.sparkContext._jsc
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripleloom.operators.components import least_reachable
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
-from tripleloom.storage.scratch import Snapshot, snapshot
+from tripleloom.storage.scratch import PASSES_BETWEEN_TABLES, GrowingTable, Snapshot, snapshot
 from tripleloom.workers import Rows, map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,6 +33,7 @@ ROUTES_PER_PASS, ROUTES_PER_PAIR = 50_000_000, 8
 
 _STEPS_PER_SHORTCUT = 5
 _SHORTCUT_GROWTH = 4
+_PAIR = ("source", "target")
 
 
 def _sum_routes(paths: DataFrame) -> DataFrame:
@@ -85,26 +86,31 @@ def closure(path: DataFrame) -> DataFrame:
 
     A pass extends only the pairs that are as far apart as the length covered so far. It doubles
     that length, but in a dense graph, where doubling would find each pair by very many routes, it
-    takes a shorter stride. The result can be quadratic in the graph; use :func:`reachable` if the
-    starts are known.
+    takes a shorter stride. It stores only the pairs that are new. The result can be quadratic in
+    the graph; use :func:`reachable` if the starts are known.
     """
-    pairs, covered, most_targets = path.selectExpr("source", "target", "1L AS hops"), 1, None
-    for loop_pass in count(1):
-        is_farthest = F.expr(f"hops = {covered}")
-        stored = snapshot(pairs, loop_pass, farthest=F.count_if(is_farthest))
-        if not stored.metrics["farthest"]:
-            return stored.frame
-        farthest = stored.part(stored.frame.where(is_farthest), stored.metrics["farthest"])
-        # No node reaches more targets than the graph has edges.
-        most_targets = most_targets or stored.rows
-        affordable = max(ROUTES_PER_PASS, ROUTES_PER_PAIR * stored.rows)
+    edges = newest = snapshot(path.selectExpr(*_PAIR, "1L AS hops"), farthest=F.count("*"))
+    found, covered = GrowingTable(edges), 1
+    for loop_pass in count(2):
+        known = found.whole()
+        if not newest.metrics["farthest"]:
+            return known.frame
+        farthest = newest.part(newest.frame.where(f"hops = {covered}"), newest.metrics["farthest"])
+        affordable = max(ROUTES_PER_PASS, ROUTES_PER_PAIR * known.rows)
         stride = covered
-        if covered > 1 and farthest.rows * most_targets > affordable:
-            stride = min(covered, _longest_stride(farthest.frame, stored.frame, affordable))
-        onward = stored.frame.where(F.col("hops") <= stride)
-        extended = stored.frame.unionByName(_chain(farthest.join_side(), onward, "hops", "+"))
-        pairs = extended.groupBy("source", "target").agg(F.expr("min(hops) AS hops"))
+        # No node reaches more targets than the graph has edges.
+        if covered > 1 and farthest.rows * edges.rows > affordable:
+            stride = min(covered, _longest_stride(farthest.frame, known.frame, affordable))
+        routes = _chain(farthest.join_side(), known.frame.where(f"hops <= {stride}"), "hops", "+")
+        rivals = known.frame
+        if not known.is_small():
+            rivals = farthest.prefilter(rivals, ["source"], ["source"])
+        shortest = routes.unionByName(rivals).groupBy(*_PAIR).agg(F.expr("min(hops) AS hops"))
+        new = shortest.where(f"hops > {covered}")
         covered += stride
+        at_the_limit = F.expr(f"count_if(hops = {covered})")
+        newest = snapshot(new, min(loop_pass, PASSES_BETWEEN_TABLES), farthest=at_the_limit)
+        found.add(newest)
 
 
 def _longest_stride(farthest: DataFrame, pairs: DataFrame, affordable: int) -> float:
@@ -132,31 +138,34 @@ def zero_or_one(seeds: DataFrame, path: DataFrame) -> DataFrame:
 def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
     """What each node of the one-column frame ``seeds`` reaches in zero or more steps.
 
-    One row per ``source`` and ``target``, with the fewest ``hops``. Only pairs that are new or got
-    shorter are extended, so loops end. A search that goes deep gains ever longer shortcuts along
+    One row per ``source`` and ``target``, with the fewest ``hops``. A pass stores and extends only
+    the pairs that are new or got shorter. A search that goes deep gains ever longer shortcuts along
     chains, such as collections, so its passes grow with the logarithm of their length. One that
     goes deeper still is finished within a task, unless its part of the graph is too large for that.
     """
-    edges = snapshot(path.where("source != target").selectExpr("source", "target", "1L AS hops"))
-    reached = frontier = _starts(seeds).selectExpr(
-        "source", "source AS target", "0L AS hops", "true AS open"
-    )
+    edges = snapshot(path.where("source != target").selectExpr(*_PAIR, "1L AS hops"))
+    frontier = _starts(seeds).selectExpr("source", "source AS target", "0L AS hops", "true AS open")
     moves, shortcuts, steps, finishing_from = edges, _shortcuts(edges), 0, STEPS_BEFORE_FINISHING
+    found, is_narrow = None, False
     for loop_pass in count(1):
         if steps >= finishing_from:
-            reached, finishing_from = _finish_small_parts(reached, edges.frame), math.inf
+            offers, finishing_from = _finish_small_parts(frontier, edges.frame), math.inf
         elif moves.is_small():
             for _ in range(_STEPS_PER_SHORTCUT):
-                reached = _extend_in_place(reached, moves.join_side())
-            steps += _STEPS_PER_SHORTCUT
+                frontier = _extend_in_place(frontier, moves.join_side())
+            offers, steps = _improvements(frontier, found), steps + _STEPS_PER_SHORTCUT
+        else:
+            extended = _extend_frontier(frontier, moves.frame, is_narrow)
+            offers, steps = _improvements(extended, found), steps + 1
+        new = snapshot(offers, loop_pass, open=F.count_if("open"))
+        if found is None:
+            found = GrowingTable(new)
         else:
-            reached = _extend_frontier(reached, frontier, moves.frame)
-            steps += 1
-        stored = snapshot(reached, loop_pass, open=F.count_if("open"))
-        reached = stored.frame
-        if not stored.metrics["open"]:
-            return reached.drop("open")
-        frontier = stored.part(reached.where("open"), stored.metrics["open"]).join_side()
+            found.add(new)
+        if not new.metrics["open"]:
+            return (new.frame if loop_pass == 1 else _shortest(found.whole().frame)).drop("open")
+        frontier = new.frame.where("open")
+        is_narrow = new.part(frontier, new.metrics["open"]).is_small()
         if steps % _STEPS_PER_SHORTCUT == 0 and (longer := next(shortcuts, None)):
             moves = moves.union(longer)
 
@@ -165,10 +174,24 @@ def _starts(seeds: DataFrame) -> DataFrame:
     return seeds.toDF("source").dropna().distinct()
 
 
-def _extend_frontier(reached: DataFrame, frontier: DataFrame, moves: DataFrame) -> DataFrame:
-    """One step over many moves. Only the open pairs are joined, and a hub's moves can be split."""
-    offers = _chain(frontier, moves, "hops", "+").selectExpr("*", "true AS open")
-    return _shortest(reached.withColumn("open", F.lit(False)).unionByName(offers))
+def _improvements(offers: DataFrame, found: GrowingTable | None) -> DataFrame:
+    """The offered pairs that are new or shorter. The pairs found so far are read, not shuffled."""
+    if found is None:
+        return offers
+    known = found.whole()
+    rivals = known.join_side()
+    if not known.is_small():
+        offered = snapshot(offers)
+        offers, rivals = offered.frame, offered.prefilter(known.frame, _PAIR, _PAIR)
+    rivals = rivals.selectExpr(*_PAIR, "hops AS known_hops")
+    return equi_join(offers, rivals, _PAIR, "left_anti", F.expr("known_hops <= hops"))
+
+
+def _extend_frontier(frontier: DataFrame, moves: DataFrame, is_narrow: bool) -> DataFrame:
+    """One step over many moves, in a join that can split those of a hub."""
+    offers = _chain(F.broadcast(frontier) if is_narrow else frontier, moves, "hops", "+")
+    closed = frontier.withColumn("open", F.lit(False))
+    return _shortest(closed.unionByName(offers.selectExpr("*", "true AS open")))
 
 
 def _extend_in_place(reached: DataFrame, moves: DataFrame) -> DataFrame:
