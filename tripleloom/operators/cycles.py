@@ -1,10 +1,16 @@
 """Strongly connected components: the groups of nodes that lead back to each other.
 
-Three steps repeat (after Hong, Rodia and Olukotun, "On Fast Parallel Detection of Strongly
-Connected Components in Small-World Graphs", 2013). Edges that can be on no cycle are trimmed away.
-What remains falls into unconnected parts, and each part of bounded size is finished by one task.
-Each larger part loses the group of one pivot, found by searching forwards and backwards from it,
-and falls apart further.
+A round has four steps, each of which works on what the one before has left.
+
+1. Edges that nothing leads to, or that lead nowhere, are trimmed away.
+2. Each unconnected part of bounded size is finished by one task.
+3. Nodes with few links are *bypassed*: their predecessors link to their successors instead. Every
+   pass takes a fixed share of such nodes, so deep and narrow parts shrink geometrically. At the end
+   they rejoin, in reverse order, the group that both a predecessor and a successor are in.
+4. Every node is a pivot of random rank, and takes the *colours* of the first pivot that reaches it
+   and of the first that it reaches (after Orzan, "On Distributed Verification and Verified
+   Distribution", 2004). Nodes with one colour twice are that pivot's group. No cycle changes its
+   colours, so a large part falls into many at once.
 """
 
 from __future__ import annotations
@@ -18,16 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.operators.components import least_reachable
-from tripleloom.operators.paths import reachable
 from tripleloom.operators.routing import equi_join
-from tripleloom.storage.scratch import Snapshot, checkpointed, snapshot
+from tripleloom.storage.scratch import PASSES_BETWEEN_TABLES, GrowingTable, Snapshot, snapshot
 from tripleloom.workers import Rows, map_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 500_000
+# A node is bypassed only if that takes at most so many edges.
+MAX_BYPASSES = 12
+
 # Trimming stops once a pass leaves this share of the edges; a long chain loses only its ends.
 _WORTH_TRIMMING = 0.7
+# Bypassing stops once a pass would replace less than this share of the edges.
+_WORTH_BYPASSING = 0.05
+_EDGE = ("source", "target")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -35,64 +46,138 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
     A node whose only cycle is a self-loop is a group of one.
     """
-    remaining = snapshot(edges.toDF("source", "target").distinct())
-    found = remaining.frame.where("source = target").toDF("node", "cycle_group")
+    given = snapshot(edges.toDF(*_EDGE).distinct())
+    in_groups = _members(given.part(given.frame.where("source != target"), given.rows))
+    loops = given.frame.where("source = target").toDF("node", "label")
+    members = in_groups.union(equi_join(loops, in_groups.select("node"), ["node"], "left_anti"))
+    groups = members.groupBy("label").agg(
+        F.expr("min(node) AS cycle_group"), F.expr("count(*) AS group_size")
+    )
+    return equi_join(members, groups, ["label"]).drop("label")
+
+
+def _members(edges: Snapshot) -> DataFrame:
+    """Each ``node`` in a group of two or more, with some one node of that group as ``label``."""
+    found, bypassed = GrowingTable(edges.part(edges.frame.toDF("node", "label").limit(0), 0)), []
     for round_number in count(1):
-        remaining = _trimmed(remaining)
-        parts = least_reachable(remaining.frame).toDF("source", "part")
-        placed = equi_join(remaining.frame, parts, ["source"])
-        # The source of a random edge is likely to lie in a large group.
-        pivot = F.min_by("source", F.xxhash64("source", "target", F.lit(round_number)))
-        sizes = placed.groupBy("part").agg(F.count("*").alias("edges"), pivot.alias("pivot"))
-        large = snapshot(sizes.where(F.col("edges") > EDGES_PER_TASK))
-        small = equi_join(placed, large.join_side(), ["part"], "left_anti")
-        by_part = small.repartition("part").sortWithinPartitions("part")
-        found = checkpointed(found.union(map_rows(by_part, _groups_of_parts, found.schema)))
-        if not large.rows:
+        edges = _without_small_parts(_trimmed(edges), found)
+        if not edges.rows:
             break
-        unsettled = checkpointed(equi_join(placed, large.join_side(), ["part"], "left_semi"))
-        of_pivots, rest = _split_at_pivots(unsettled, large.frame.select("pivot"))
-        found, remaining = found.union(of_pivots), snapshot(rest, round_number)
-    members = found.groupBy("node").agg(F.min("cycle_group").alias("cycle_group"))
-    sizes = members.groupBy("cycle_group").agg(F.expr("count(*) AS group_size"))
-    return equi_join(members, sizes, ["cycle_group"])
+        while edges.rows > EDGES_PER_TASK and (step := _bypass(edges, len(bypassed) + 1)):
+            edges, surroundings = step
+            bypassed.append(surroundings)
+        if edges.rows > EDGES_PER_TASK:
+            edges = _split_by_colours(edges, found, round_number)
+    for loop_pass, surroundings in enumerate(reversed(bypassed), 1):
+        found.add(snapshot(_rejoined(surroundings, found.whole()), loop_pass))
+    return found.whole().frame
 
 
 def _trimmed(edges: Snapshot) -> Snapshot:
     """Without edges that nothing leads to, or that lead nowhere."""
     for loop_pass in count(1):
-        kept = proper = edges.frame.where("source != target")
-        for end, opposite in (("source", "target"), ("target", "source")):
-            nodes = edges.part(proper.selectExpr(f"{opposite} AS {end}").distinct(), edges.rows)
-            kept = equi_join(kept, nodes.join_side(), [end], "left_semi")
+        kept = edges.frame
+        for end, opposite in (_EDGE, _EDGE[::-1]):
+            nodes = edges.frame.selectExpr(f"{opposite} AS {end}").distinct()
+            kept = equi_join(kept, edges.part(nodes, edges.rows).join_side(), [end], "left_semi")
         before, edges = edges.rows, snapshot(kept, loop_pass)
         if edges.rows >= _WORTH_TRIMMING * before or edges.rows <= EDGES_PER_TASK:
             return edges
 
 
-def _split_at_pivots(edges: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pivots' groups, and the other edges that may still be on a cycle.
+def _without_small_parts(edges: Snapshot, found: GrowingTable) -> Snapshot:
+    """Add the groups of the parts that a task can hold, and return the edges of the others."""
+    parts = least_reachable(edges.frame).toDF("source", "part")
+    placed = equi_join(edges.frame, parts, ["source"])
+    large = snapshot(placed.groupBy("part").count().where(F.col("count") > EDGES_PER_TASK))
+    small = equi_join(placed, large.join_side(), ["part"], "left_anti")
+    by_part = small.repartition("part").sortWithinPartitions("part")
+    found.add(snapshot(map_rows(by_part, _groups_of_parts, found.whole().frame.schema)))
+    rest = equi_join(placed, large.join_side(), ["part"], "left_semi").select(*_EDGE)
+    return snapshot(rest) if large.rows else edges.part(rest, 0)
+
+
+def _bypass(edges: Snapshot, loop_pass: int) -> tuple[Snapshot, Snapshot] | None:
+    """The edges once some nodes are bypassed, and those nodes' links; nothing if it does not pay.
+
+    Only a node that draws a lower lot than all its neighbours goes, so no two are adjacent.
+    """
+    links = edges.frame.selectExpr(
+        "stack(2, source, target, false, target, source, true) AS (node, neighbour, incoming)"
+    )
+    is_thin = f"count_if(incoming) * count_if(NOT incoming) <= {MAX_BYPASSES}"
+    wins = f"min(xxhash64(neighbour, {loop_pass})) > xxhash64(node, {loop_pass})"
+    chosen = links.groupBy("node").agg(F.expr(f"{is_thin} AND {wins} AS goes")).where("goes")
+    around = snapshot(equi_join(links, chosen, ["node"], "left_semi"))
+    if around.rows < _WORTH_BYPASSING * edges.rows:
+        return None
+    arriving = around.frame.where("incoming").selectExpr("neighbour AS source", "node")
+    leaving = around.frame.where("NOT incoming").selectExpr("node", "neighbour AS target")
+    bypasses = equi_join(arriving, around.part(leaving, around.rows).join_side(), ["node"])
+    replaced = around.part(arriving.union(leaving).toDF(*_EDGE), around.rows)
+    others = equi_join(edges.frame, replaced.join_side(), _EDGE, "left_anti")
+    joined = others.union(bypasses.select(*_EDGE).where("source != target"))
+    after = snapshot(joined.distinct(), loop_pass)
+    return (after, around) if after.rows <= edges.rows else None
+
+
+def _rejoined(surroundings: Snapshot, found: Snapshot) -> DataFrame:
+    """The labels of bypassed nodes, and of neighbours that only they put on a cycle."""
+    nearby = surroundings.prefilter(found.frame, ["node"], ["neighbour"]).toDF("neighbour", "known")
+    labelled = equi_join(surroundings.frame, nearby, ["neighbour"], "left")
+    sides = labelled.groupBy("node", F.coalesce("known", "neighbour").alias("label")).agg(
+        F.expr("bool_or(incoming) != bool_and(incoming) AS on_both"),
+        F.expr("count(known) = 0 AS is_new"),
+    )
+    members = F.expr("explode(if(is_new, array(node, label), array(node))) AS node")
+    return sides.where("on_both").select(members, "label").distinct()
+
+
+def _split_by_colours(edges: Snapshot, found: GrowingTable, round_number: int) -> Snapshot:
+    """Add the groups of the winning pivots, and return the other edges that may be on a cycle."""
+    colours = _colours(edges, round_number).groupBy("node")
+    both = colours.agg(
+        F.expr("max(if(forwards, colour.pivot, NULL)) AS label"),
+        F.expr("max(if(forwards, NULL, colour.pivot)) AS goal"),
+    )
+    followers = both.where("label = goal AND node != label")
+    members = followers.selectExpr("explode(array(node, label)) AS node", "label")
+    found.add(snapshot(members.distinct()))
+    unsettled = both.where("label != goal")
+    rest = equi_join(edges.frame, unsettled.withColumnRenamed("node", "source"), ["source"])
+    alike = unsettled.withColumnRenamed("node", "target")
+    rest = equi_join(rest, alike, alike.columns, "left_semi")
+    return snapshot(rest.select(*_EDGE), PASSES_BETWEEN_TABLES)
+
 
-    A cycle stays on one ``side``: among the nodes that a pivot reaches (1), that reach it (2), that
-    do both (3) or neither.
+def _colours(edges: Snapshot, round_number: int) -> DataFrame:
+    """For each ``node``, the first pivot that reaches it going ``forwards``, and going backwards.
+
+    Only changed colours are passed on. A node also hears from its present pivot, so that a better
+    colour crosses all that pivot's territory in a single pass.
     """
-    backwards = edges.selectExpr("target AS source", "source AS target")
-    ahead, behind = (
-        reachable(pivots, steps).selectExpr("source AS pivot", "target AS node", f"{side} AS side")
-        for side, steps in ((1, edges), (2, backwards))
+    steps = edges.frame.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (forwards, giver, node)"
     )
-    sides = checkpointed(
-        ahead.union(behind).groupBy("pivot", "node").agg(F.sum("side").alias("side"))
+    colours = steps.select("node").distinct().selectExpr(
+        "explode(array(true, false)) AS forwards",
+        "node",
+        f"struct(xxhash64(node, {round_number}) AS rank, node AS pivot) AS colour",
+        "true AS changed",
     )
-    members = sides.where("side = 3")
-    groups = members.groupBy("pivot").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    for end in ("source", "target"):
-        edges = equi_join(
-            edges, sides.selectExpr(f"node AS {end}", f"side AS {end}_side"), [end], "left"
+    for loop_pass in count(1):
+        stored = snapshot(colours, loop_pass, changed=F.count_if("changed"))
+        if not stored.metrics["changed"]:
+            return stored.frame
+        changed = stored.frame.where("changed").selectExpr("forwards", "node AS giver", "colour")
+        news = stored.part(changed, stored.metrics["changed"]).join_side()
+        listeners = steps.union(stored.frame.select("forwards", "colour.pivot", "node"))
+        offers = equi_join(listeners, news, ["forwards", "giver"])
+        rivals = offers.selectExpr("forwards", "node", "colour", "true AS changed").union(
+            stored.frame.withColumn("changed", F.lit(False))
         )
-    rest = edges.where("source_side <=> target_side AND NOT source_side <=> 3")
-    named = equi_join(members, groups.where("size > 1"), ["pivot"])
-    return named.select("node", "least"), rest.select("source", "target")
+        best = F.expr("min(struct(colour, changed)) AS best")
+        colours = rivals.groupBy("forwards", "node").agg(best).select("forwards", "node", "best.*")
 
 
 def _groups_of_parts(edges: Rows) -> Rows:
@@ -105,7 +190,7 @@ def _groups_of_parts(edges: Rows) -> Rows:
         seen = set()
         for start in reversed(list(_finishing_order(list(forwards), forwards, set()))):
             if len(group := sorted(_finishing_order([start], backwards, seen))) > 1:
-                yield from ({"node": node, "cycle_group": group[0]} for node in group)
+                yield from ({"node": node, "label": group[0]} for node in group)
 
 
 def _finishing_order(starts: Iterable, steps: dict, seen: set) -> Iterator:
