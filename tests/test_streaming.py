@@ -16,6 +16,7 @@ from tripleloom.streaming import core, graphs, totals
 JOBS = {
     streams.stream_feed_graph: ("feed_fetches", "feeds"),
     streams.stream_merge_graph: ("triple_arrivals", "arrivals"),
+    streams.stream_same_as_groups: ("triples", None),
     streams.stream_predicate_counts: ("triple_arrivals", None),
     streams.stream_session_tokens: ("prompt_requests", None),
 }
@@ -50,7 +51,8 @@ def test_a_stream_resumes_without_loss_or_repeats(spark, untidy_dir, tmp_path, m
         untidy_tables.write_table(data / f"{name}.parquet/{number}.parquet", name, rows[number::3])
 
     deliver(0)
-    (data / "triples.parquet").write_bytes(Path(untidy_dir, "triples.parquet").read_bytes())
+    start = "endpoint_triples.parquet" if name == "triples" else "triples.parquet"
+    (data / start).write_bytes(Path(untidy_dir, start).read_bytes())
     job(spark, str(data), str(resumed))
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped on purpose"):

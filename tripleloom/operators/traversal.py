@@ -74,9 +74,14 @@ def _is_identity_link() -> Column:
     return (F.col("p") == OWL.sameAs) & is_between_iris
 
 
+def identity_links(graph: DataFrame) -> DataFrame:
+    """Subject and object of the ``owl:sameAs`` links between two IRIs."""
+    return graph.where(_is_identity_link()).select("s", "o")
+
+
 def same_as_groups(graph: DataFrame) -> DataFrame:
     """Each IRI in an ``owl:sameAs`` link, with the least IRI and the size of its group."""
-    return connected_components(graph.where(_is_identity_link()).select("s", "o"))
+    return connected_components(identity_links(graph))
 
 
 def with_canonical_iris(graph: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def with_canonical_iris(graph: DataFrame) -> DataFrame:
     The ``owl:sameAs`` links between IRIs go. Predicates and literals stay as they are, and repeats
     may result.
     """
-    names = least_reachable(graph.where(_is_identity_link()).select("s", "o"))
+    names = least_reachable(identity_links(graph))
     aliases = snapshot(names.where("node != canonical")).join_side()
     renamed = graph.where(~_is_identity_link())
     # A literal keeps its own text as key, so that literals do not all meet in one task.

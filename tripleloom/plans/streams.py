@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators.accounting import DEFAULT_MAX_TOKENS
-from tripleloom.plans.inputs import main_graph
+from tripleloom.operators.traversal import identity_links
+from tripleloom.plans.inputs import endpoint_copies, main_graph
 from tripleloom.sources import feeds, tables
+from tripleloom.storage.groups import StoredGroups
 from tripleloom.storage.outputs import Outputs
 from tripleloom.streaming import graphs, totals
 
@@ -39,6 +41,22 @@ def stream_merge_graph(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.graph().read()
 
 
+def stream_same_as_groups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored groups of IRIs that name one thing current while triples arrive.
+
+    The groups start from the ``owl:sameAs`` links of all remote graphs. Those of ``triples`` follow
+    as a stream.
+    """
+    outputs = Outputs(spark, out_dir)
+    groups = StoredGroups(outputs.folder("same_as_groups"))
+    if not groups.exists():
+        groups.add(identity_links(endpoint_copies(spark, data_dir, required=False)))
+    graphs.group_same_as(_stream(spark, data_dir, "triples"), outputs).awaitTermination()
+    return groups.read()
+
+
 def stream_predicate_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

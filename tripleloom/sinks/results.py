@@ -74,3 +74,4 @@ def add_missing_rows(rows: DataFrame, folder: VersionedFolder) -> None:
         folder.append(rows.distinct().write.format("parquet"))
     elif (missing := snapshot(rows.subtract(folder.read(rows.schema)))).rows:
         folder.append(missing.frame.write.format("parquet"))
+        folder.combine_additions(rows.schema)

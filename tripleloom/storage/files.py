@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+MAX_TEXT_BYTES = 64 * 1024**2
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
@@ -83,6 +85,21 @@ def folder_depth(spark: SparkSession, location: str) -> int:
     return status.getPath().depth() - (0 if status.isDirectory() else 1)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    require(spark, location)
+    file_system, path = _resolve(spark, location)
+    if file_system.getFileStatus(path).getLen() > MAX_TEXT_BYTES:
+        raise ValueError(f"{location} is larger than {MAX_TEXT_BYTES} bytes")
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text of a note; empty if there is none, or if writing it was interrupted."""
+    return read_text(spark, location) if exists(spark, location) else ""
+
+
 def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
     """Write one of the small files in which the library keeps notes beside its outputs."""
     file_system, path = _resolve(spark, location)

@@ -10,7 +10,7 @@ import hashlib
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from tripleloom.operators.routing import equi_join
 from tripleloom.storage import files
 from tripleloom.storage.scratch import Snapshot, snapshot
-from tripleloom.storage.versions import VersionedFolder
+from tripleloom.storage.versions import MAX_ADDITIONS, VersionedFolder
 
-MAX_ADDITIONS = 8
 MAX_PRUNING_RANGES = 64
 
 _LINK_SCHEMA = "location string"
@@ -49,6 +48,17 @@ class StoredGraph:
             own = own.unionByName(adopted.distinct(), allowMissingColumns=True)
         return own.fillna({"is_new": False})
 
+    def as_of(self, version: int) -> StoredGraph:
+        """The graph as it was once the version of this number had been written."""
+        return StoredGraph(VersionedFolder(self.folder.spark, self.folder.location, version))
+
+    def parts(self) -> dict[str, DataFrame]:
+        """The disjoint parts that make up the graph, oldest first. A name's part never changes."""
+        reader, adopted = self.folder.spark.read.schema(TRIPLE_SCHEMA), self._adopted_table()
+        paths = self.folder.current_paths()
+        own = {path.rpartition("/")[2]: reader.parquet(path) for path in paths}
+        return own if adopted is None else {"adopted": adopted.distinct()} | own
+
     def replace(self, triples: DataFrame, *, has_repeats: bool = True) -> int:
         """Store these triples in place of the present ones, and return their number."""
         triples = triples.select(*TRIPLE_COLUMNS)
@@ -91,7 +101,7 @@ class StoredGraph:
         unseen = snapshot(equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti"))
         if unseen.rows:
             _write_sorted(unseen.frame.withColumn("is_new", F.lit(True)), self.folder.append)
-            self._combine_additions()
+            self.folder.combine_additions(_STORED_SCHEMA, _in_order, MAX_ADDITIONS)
         return unseen.rows
 
     def absorb(self, other: StoredGraph) -> int:
@@ -109,18 +119,6 @@ class StoredGraph:
         """Rewrite the graph, with all its additions, as one version."""
         return _write_sorted(self.read_with_origin(), self.folder.replace)
 
-    def _combine_additions(self) -> None:
-        """Keep at most ``MAX_ADDITIONS``. A large one waits until later ones match its size."""
-        spark = self.folder.spark
-        additions = self.folder.current_paths()[self.folder.has_full_version() :]
-        if len(additions) <= MAX_ADDITIONS:
-            return
-        sizes = [files.count_and_size(spark, path)[1] for path in additions]
-        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        newest = additions[next(outgrown, -2) :]
-        together = spark.read.schema(_STORED_SCHEMA).parquet(*newest)
-        _write_sorted(together, partial(self.folder.replace_since, newest[0]))
-
     def _receipt(self, merged_path: str) -> str:
         """Where it is noted that a path was merged. It holds until the graph is replaced."""
         start = self.folder.current_paths()[0] if self.folder.has_full_version() else ""
@@ -148,9 +146,13 @@ def _ranges_of(batch: Snapshot) -> Column:
     return p.between(bounds["min_p"], bounds["max_p"]) & s.between(bounds["min_s"], bounds["max_s"])
 
 
-def _write_sorted(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
+def _in_order(triples: DataFrame) -> DataFrame:
     # The object is part of the order so that a subject with very many values spans files.
-    ordered = triples.orderBy("p", "s", "o")
+    return triples.orderBy("p", "s", "o")
+
+
+def _write_sorted(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
     observation = Observation()
-    publish(ordered.observe(observation, F.expr("count(*) AS triples")).write.format("parquet"))
+    counted = _in_order(triples).observe(observation, F.expr("count(*) AS triples"))
+    publish(counted.write.format("parquet"))
     return observation.get["triples"]

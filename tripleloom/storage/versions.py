@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,10 +19,12 @@ from pyspark.sql.types import StructType
 
 from tripleloom.frames import small_table
 from tripleloom.storage import files
+from tripleloom.storage.scratch import first_outgrown
 
 _VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>full|added|batch\d+|since\d+)")
 _FULL, _ADDED, _BATCH, _SINCE = "full", "added", "batch", "since"
 POINTER = "_CURRENT"
+MAX_ADDITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,8 @@ class VersionedFolder:
 
     spark: SparkSession
     location: str
+    last_version: float = math.inf
+    """Later versions are ignored, which shows the folder as it once was."""
 
     def replace(self, writer: DataFrameWriter) -> str:
         """Write a version that takes the place of all earlier ones, and return its path."""
@@ -54,6 +59,23 @@ class VersionedFolder:
         self._write(writer, label)
         return True
 
+    def combine_additions(
+        self,
+        schema: StructType | str,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        most: int = MAX_ADDITIONS,
+    ) -> None:
+        """Keep at ``most`` so many Parquet additions, by writing the newest again as one.
+
+        A large addition waits until later ones match its size, so a row is seldom rewritten.
+        """
+        additions = self.current_paths()[self.has_full_version() :]
+        if len(additions) > most:
+            sizes = [files.count_and_size(self.spark, path)[1] for path in additions]
+            newest = additions[first_outgrown(sizes) :]
+            together = tidy(self.spark.read.schema(schema).parquet(*newest))
+            self.replace_since(newest[0], together.write.format("parquet"))
+
     def current_paths(self) -> list[str]:
         """The subfolders that make up the content, oldest first."""
         paths, covered = [], math.inf
@@ -75,12 +97,15 @@ class VersionedFolder:
 
     def _newest_first(self) -> list[re.Match]:
         versions = map(_VERSION.fullmatch, files.names_in(self.spark, self.location))
-        return sorted(filter(None, versions), key=lambda version: -int(version["number"]))
+        shown = (v for v in versions if v and int(v["number"]) <= self.last_version)
+        return sorted(shown, key=lambda version: -int(version["number"]))
 
     def _is_complete(self, version: re.Match) -> bool:
         return files.exists(self.spark, files.child(self.location, f"{version.string}/_SUCCESS"))
 
     def _write(self, writer: DataFrameWriter, label: str) -> str:
+        if self.last_version < math.inf:
+            raise ValueError(f"An earlier state of {self.location} cannot be written to")
         earlier = self._newest_first()
         number = int(earlier[0]["number"]) + 1 if earlier else 1
         path = files.child(self.location, f"v{number:06d}-{label}")

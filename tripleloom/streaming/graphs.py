@@ -1,7 +1,7 @@
-"""Streams that grow a stored graph.
+"""Streams that grow a stored graph, or the stored groups of its ``owl:sameAs`` links.
 
-The stored graph itself tells what has been seen. So there is no stream state, a replayed batch adds
-nothing, and batch jobs may add to the same graph between two runs of a stream.
+The store itself tells what has been seen. So there is no stream state, a replayed batch adds
+nothing, and batch jobs may add to the same store between two runs of a stream.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.operators.graphs import complete_rows, incomplete_rows
+from tripleloom.operators.traversal import identity_links
 from tripleloom.sinks.results import add_missing_rows
 from tripleloom.sources import feeds
+from tripleloom.storage.groups import StoredGroups
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.scratch import cached
 from tripleloom.streaming import core
@@ -45,13 +47,24 @@ def merge_arrivals(
     """Merge arriving triples into ``graph``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rejects = incomplete_rows(batch).write.format("parquet")
-        outputs.quarantine("arrivals").append_batch(rejects, batch_id)
+        rejects, quarantine = incomplete_rows(batch), outputs.quarantine("arrivals")
+        if not rejects.isEmpty():
+            quarantine.append_batch(rejects.write.format("parquet"), batch_id)
+            quarantine.combine_additions(rejects.schema)
         _in_session_of(batch, outputs).graph().merge(complete_rows(batch))
 
     return core.start(arrivals, write_batch, outputs, "graph", every)
 
 
+def group_same_as(triples: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+    """Keep ``same_as_groups`` current from the ``owl:sameAs`` links between arriving IRIs."""
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        StoredGroups(_in_session_of(batch, outputs).folder("same_as_groups")).add(batch)
+
+    return core.start(identity_links(triples), write_batch, outputs, "same_as_groups", every)
+
+
 def _in_session_of(batch: DataFrame, outputs: Outputs) -> Outputs:
     """A micro-batch has a session of its own, in which stored tables must be read too."""
     return Outputs(batch.sparkSession, outputs.location)

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from tripleloom.model import TRIPLE_COLUMNS
 from tripleloom.operators import accounting
 from tripleloom.operators.graphs import complete_rows
+from tripleloom.storage.keyed import KeyedTable
 from tripleloom.storage.outputs import Outputs
+from tripleloom.storage.scratch import snapshot
 from tripleloom.streaming import core
 
 
@@ -59,20 +61,20 @@ class TotalsTable:
         """Start the stream, to run ``every`` so often or until what has arrived is done."""
 
         def write_batch(changed: DataFrame, batch_id: int) -> None:
-            stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self.outputs.folder(self.name).append(stamped.write.format("parquet"))
+            stamped = snapshot(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            if stamped.rows:
+                self._table().upsert(stamped.frame)
 
         return core.start(self.totals, write_batch, self.outputs, self.name, every, "update")
 
     def read(self) -> DataFrame:
         """The current totals, one row per key."""
-        return self._newest().drop("batch_id")
+        return self._table().read().drop("batch_id")
 
     def compact(self) -> None:
         """Store only the newest totals. Run it while the stream is stopped."""
-        self.outputs.folder(self.name).replace(self._newest().write.format("parquet"))
+        self._table().compact()
 
-    def _newest(self) -> DataFrame:
+    def _table(self) -> KeyedTable:
         schema = StructType(list(self.totals.schema)).add("batch_id", "long")
-        newest = (F.max_by(n, "batch_id").alias(n) for n in schema.names if n != self.key)
-        return self.outputs.folder(self.name).read(schema).groupBy(self.key).agg(*newest)
+        return KeyedTable(self.outputs.folder(self.name), schema, self.key, "batch_id")
