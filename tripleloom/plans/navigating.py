@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,35 @@ from tripleloom.functions import syntax
 from tripleloom.model import BLANK_PREFIX, LITERAL
 from tripleloom.operators import cycles, paths, structure, traversal
 from tripleloom.operators.graphs import with_blank_nodes
+from tripleloom.operators.path_expressions import (
+    Path,
+    backwards,
+    either,
+    follow_all,
+    one_or_more,
+    then,
+    zero_or_more,
+    zero_or_one,
+)
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
 from tripleloom.plans.inputs import KG, asked_subjects, endpoint_copies, main_graph
 from tripleloom.storage.outputs import Outputs
 from tripleloom.vocabulary import RDF
 
+NESTED_PATHS = {
+    "contacts": one_or_more(then(KG.knows, zero_or_more(KG.reportsTo))),
+    "parts": one_or_more(then(KG.components, zero_or_more(RDF.rest), RDF.first)),
+    "places": then(
+        zero_or_one(KG.lists),
+        one_or_more(either(KG.shipTo, then(zero_or_one(KG.orderedBy), KG.locatedIn))),
+    ),
+    "skip_levels": then(
+        zero_or_more(then(backwards(KG.reportsTo), backwards(KG.reportsTo))),
+        zero_or_one(KG.memberOf),
+    ),
+}
+
 # Ends the stored label of a remote graph's blank node. The main graph's labels have no hyphen.
 _REMOTE_MARK = "-remote"
 
@@ -56,6 +80,17 @@ def reachable_from_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nested_property_paths(
+    spark: SparkSession,
+    data_dir: str,
+    named_paths: Mapping[str, Path] = NESTED_PATHS,
+    subject: str = "",
+) -> DataFrame:
+    """Follow nested paths, such as parts of parts, from one subject or from each asked one."""
+    subjects = asked_subjects(spark, data_dir, subject)
+    return follow_all(main_graph(spark, data_dir), subjects, named_paths)
+
+
 def inherited_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each class's instances, those of its subclasses at any depth included."""
     return traversal.inherited_class_counts(main_graph(spark, data_dir))
