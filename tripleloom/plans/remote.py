@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, partial, reduce
+from importlib import resources
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
 from tripleloom.model import Literal
+from tripleloom.operators import described
 from tripleloom.operators.graphs import remote_graph
 from tripleloom.operators.joins import federated_join, join, optional
 from tripleloom.operators.labels import with_labels
@@ -29,6 +33,7 @@ from tripleloom.plans.inputs import (
     main_graph,
 )
 from tripleloom.sinks.results import text_lines, write_lines
+from tripleloom.storage import files
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.scratch import checkpointed
 from tripleloom.storage.versions import VersionedFolder
@@ -41,6 +46,7 @@ Query = Callable[[DataFrame], DataFrame]
 _BAD_QUERIES = AnalysisException, LookupError, TypeError, ValueError
 # The SQLSTATE classes of too many rows, of bad values, and of errors that a query raises itself.
 _BAD_VALUE_STATES = ("21", "22", "P0")
+_STATUS_SCHEMA = "query string, failed boolean"
 
 
 def named_instances(graph: DataFrame) -> DataFrame:
@@ -64,6 +70,16 @@ def _is_query_fault(error: Exception) -> bool:
     return isinstance(error, _BAD_QUERIES) or (error.getSqlState() or "")[:2] in _BAD_VALUE_STATES
 
 
+def _write_fault(error: Exception, subject: str, folder: VersionedFolder) -> DataFrame:
+    """Report a query's own error as its single line of output, and raise any other error."""
+    if not _is_query_fault(error):
+        raise error
+    cause = str(error).strip().partition("\n")[0]
+    log.error("%s: %s", subject, cause)
+    report = small_table(folder.spark, [(f"Query error: {cause}",)], "line string")
+    return write_lines(report, folder)
+
+
 def _answer(
     spark: SparkSession, data_dir: str, query: Query, endpoint: str | None, folder: VersionedFolder
 ) -> DataFrame:
@@ -71,12 +87,8 @@ def _answer(
         solutions = query(graph_at(spark, data_dir, endpoint))
         status, lines = "ok", write_lines(text_lines(solutions), folder)
     except (PySparkException, *_BAD_QUERIES) as error:
-        if not _is_query_fault(error):
-            raise
-        log.exception("The query failed on %s", endpoint or "the main graph")
-        cause = str(error).strip().partition("\n")[0]
-        report = small_table(spark, [(f"Query error: {cause}",)], "line string")
-        status, lines = "error", write_lines(report, folder)
+        subject = f"The query failed on {endpoint or 'the main graph'}"
+        status, lines = "error", _write_fault(error, subject, folder)
     return lines.select(
         F.lit(endpoint).cast("string").alias("endpoint"), F.lit(status).alias("status"), "line"
     )
@@ -111,6 +123,50 @@ def adhoc_graph_query(
     return reduce(DataFrame.union, answers)
 
 
+def run_query_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, queries_file: str = ""
+) -> DataFrame:
+    """Answer a JSON file of named queries over the main graph and the remote ones.
+
+    The file has ``queries`` by name, as :mod:`tripleloom.operators.described` defines them, and may
+    have ``prefixes``. ``example_queries.json`` beside this module is used by default. Each query's
+    solutions are written to ``solutions/query=NAME`` as text lines, or else its error is.
+
+    The result has the distinct texts of all solutions: the ``query``, a column for each variable,
+    and ``failed``, which is true in the single row of a query that could not be answered.
+    """
+    if queries_file:
+        batch = json.loads(files.read_text(spark, queries_file))
+    else:
+        batch = json.loads(resources.read_text(__package__, "example_queries.json"))
+
+    @cache
+    def graph_of(endpoint: str | None) -> DataFrame:
+        if endpoint is None:
+            return main_graph(spark, data_dir)
+        return remote_graph(endpoint_copies(spark, data_dir, required=False), endpoint)
+
+    outputs, answers = Outputs(spark, out_dir), small_table(spark, [], _STATUS_SCHEMA)
+    for name, query in batch["queries"].items():
+        solve = partial(described.answer, query, graph_of, batch.get("prefixes"))
+        rows = _batch_rows(name, solve, outputs.folder(f"solutions/query={quote(name, safe='')}"))
+        answers = answers.unionByName(rows, allowMissingColumns=True)
+    return answers.select(*answers.drop("failed").columns, "failed")
+
+
+def _batch_rows(name: str, solve: Callable[[], DataFrame], folder: VersionedFolder) -> DataFrame:
+    try:
+        found = texts(solve())
+        if taken := {"query", "failed"}.intersection(found.columns):
+            raise ValueError(f"A query of a batch cannot return a variable named {min(taken)}")
+        found = checkpointed(found.select(*(F.col(own).cast("string") for own in found.columns)))
+    except (PySparkException, *_BAD_QUERIES) as error:
+        _write_fault(error, f"The query {name} failed", folder)
+        return small_table(folder.spark, [(name, True)], _STATUS_SCHEMA)
+    write_lines(text_lines(found), folder)
+    return found.distinct().withColumns({"query": F.lit(name), "failed": F.lit(False)})
+
+
 def endpoint_songs_by_artist(
     spark: SparkSession,
     data_dir: str,
