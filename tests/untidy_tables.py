@@ -18,6 +18,7 @@ COLUMNS = {
     "triples": TRIPLE,
     "triple_arrivals": {"arrival_id": NUMBER, "sent_at": TIME} | TRIPLE,
     "endpoint_triples": {"endpoint": TEXT} | TRIPLE,
+    "graph_versions": {"version": TEXT} | TRIPLE,
     "turtle_docs": {"doc_id": TEXT, "text": TEXT},
     "dump_lines": {"file_name": TEXT, "line_no": NUMBER, "line": TEXT},
     "turtle_lines": {"file_name": TEXT, "line_no": NUMBER, "line": TEXT},
@@ -241,6 +242,11 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
             for row in _statements(chance, REMOTE_VOCABULARY)
         ]
         + [(name, *triple(KG.lone, OWL.sameAs, KG.lone)) for name in ["", "é\n/ =" * 80]],
+        "graph_versions": [
+            (version, *row)
+            for version, rows in {"v1": triples[40:], "v2": triples[:-9], "v3": triples[:3]}.items()
+            for row in rows
+        ],
         "turtle_docs": list(TURTLE_DOCS.items()),
         "dump_lines": [
             (name, number, line)

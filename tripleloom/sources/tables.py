@@ -14,6 +14,7 @@ SCHEMAS = {
     "triples": TRIPLE_SCHEMA,
     "triple_arrivals": f"arrival_id bigint, sent_at timestamp_ntz, {TRIPLE_SCHEMA}",
     "endpoint_triples": f"endpoint string, {TRIPLE_SCHEMA}",
+    "graph_versions": f"version string, {TRIPLE_SCHEMA}",
     "turtle_docs": "doc_id string, text string",
     "dump_lines": "file_name string, line_no bigint, line string",
     "turtle_lines": "file_name string, line_no bigint, line string",
