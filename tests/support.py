@@ -77,3 +77,19 @@ def written_rows(folder) -> list[dict]:
 def plan_of(frame) -> str:
     """The physical plan; after an action, as adaptive execution has left it."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame) -> int:
+    """How many rows the file scans of a collected frame have read."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())

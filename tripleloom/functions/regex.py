@@ -12,7 +12,10 @@ or on the ``regex`` package if they need what RE2 lacks.
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +39,11 @@ _PIECE = re.compile(
 _DEEP_REPETITION = re.compile(r"\)\s*[*+{]|[0-9]{4}\}")
 # Letters, and ranges or escapes that may hold some. Digits and the usual shorthands have no case.
 _MAY_HAVE_CASE = re.compile(r"(?<!\\)[A-Za-z]|\\[^dDsSnrt\W]|[^\x00-\x7f]|-[^0-9]")
+# Escapes that take no further characters, and the most alternatives that literals are listed for.
+_PLAIN_ESCAPE = re.compile(r"\\(?:[dDsSwWbBAzZnrtf]|[pPx]\{.*|[^A-Za-z0-9])", re.DOTALL)
+_MAX_ALTERNATIVES = 16
+# Stands for an unknown stretch between literals. A literal that holds it merely falls in two.
+_GAP = "\0"
 _SHARP_S = frozenset("ßẞ")
 # Simple case folding keeps the dotted and the dotless i apart, which not every engine does.
 _I_LETTERS = {"i": "(?-i:[iI])", "I": "(?-i:[iI])", "İ": "(?-i:İ)", "ı": "(?-i:ı)"}
@@ -151,6 +159,50 @@ def _per_text(function, text: Column, arrow_type: pa.DataType, spark_type: str)
     return F.arrow_udf(apply, spark_type)(F.make_valid_utf8(text))
 
 
+def required_literals(expression: str) -> list[list[str]]:
+    """For a well-formed expression: lists of literals, all of one of which are in any match.
+
+    It errs only towards requiring less. An empty list among them means that any text may match.
+    """
+    pieces = list(_PIECE.finditer(expression))
+    is_obscure = any(
+        "x" in (piece["on"] or "") or piece[0][0] == "\\" and not _PLAIN_ESCAPE.fullmatch(piece[0])
+        for piece in pieces
+    )
+    sketches = [""] if is_obscure else _sketches(iter(pieces))
+    return [list(filter(None, sketch.split(_GAP))) for sketch in sketches]
+
+
+def _sketches(pieces: Iterator[re.Match]) -> list[str]:
+    """Up to the end of a group: each way to match, as its literals with gaps between them."""
+    branches, is_special = [[]], False
+    for found in pieces:
+        piece, atoms = found[0], branches[-1]
+        if piece == ")":
+            break
+        if piece == "|":
+            branches.append([])
+        elif piece[0] == "(":
+            atoms.append([_GAP] if found["scope"] == ")" else _sketches(pieces))
+        elif piece[0] in "?*+{" and not atoms:
+            # The start of a look-around or the like.
+            is_special = True
+        elif piece[0] in "?*+{":
+            is_needed = re.match(r"\+|\{0*[1-9]", piece)
+            atoms[-1] = [sketch + _GAP for sketch in atoms[-1]] if is_needed else [_GAP]
+        elif piece[0] == "\\":
+            atoms.append([piece[1] if piece[1] in string.punctuation else _GAP])
+        else:
+            atoms.append([_GAP if piece[0] in "[.^$" else piece])
+    sketches = [sketch for atoms in branches for sketch in reduce(_followed_by, atoms, [""])]
+    return [_GAP] if is_special or len(sketches) > _MAX_ALTERNATIVES else sketches
+
+
+def _followed_by(heads: list[str], tails: list[str]) -> list[str]:
+    tails = tails if len(heads) * len(tails) <= _MAX_ALTERNATIVES else [_GAP]
+    return [head + tail for head in heads for tail in tails]
+
+
 def syntax_error(spark: SparkSession, expression: str, flags: str = "") -> str | None:
     """What is wrong with the expression, if anything. Runs no job."""
     try:

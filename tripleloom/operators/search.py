@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
@@ -26,9 +27,7 @@ class SearchResults:
     """What a table of searches found, and which of them could not run."""
 
     matches: DataFrame
-    """``term_id``, subject ``s`` and its number of ``matches``, which are distinct triples."""
     refused: DataFrame
-    """``term_id``, ``search_term`` and ``reason`` of the expressions that could not be run."""
 
 
 def search(
@@ -38,7 +37,7 @@ def search(
 
     ``by`` names columns, such as an endpoint, that divide the rows into separate graphs.
     """
-    if fault := regex.syntax_error(graph.sparkSession, expression, _FLAGS):
+    if fault := fault_of(graph.sparkSession, expression):
         raise ValueError(f"Malformed search expression {expression!r}: {fault}")
     found = graph.where((F.col("o_kind") != BLANK) & regex.matches(F.col("o"), expression, _FLAGS))
     return capped(look_up_labels(found.select(*by, "s").distinct(), graph, "s", by), limit)
@@ -49,20 +48,42 @@ def search_all(
 ) -> SearchResults:
     """Run a table of ``term_id`` and ``search_term``. A bad expression does not stop the others.
 
-    The expressions become constants of the plan, so each is compiled once per task, and one scan of
-    the graph serves ``per_scan`` of them. A longer table is fetched and run that many at a time.
+    ``matches`` has ``term_id``, subject ``s`` and its number of ``matches``, which are distinct
+    triples. ``refused`` has the ``term_id``, ``search_term`` and ``reason`` of the others.
     """
     searches = searches.select("term_id", "search_term")
+    return run_in_groups(searches, partial(_search_once, graph), per_scan)
+
+
+def run_in_groups(
+    searches: DataFrame,
+    run: Callable[[Sequence[Row]], SearchResults],
+    per_scan: int = SEARCHES_PER_SCAN,
+) -> SearchResults:
+    """Fetch and run a table of searches ``per_scan`` rows at a time.
+
+    The expressions become constants of the plan, so each is compiled once per task, and one scan of
+    the graph serves a whole group.
+    """
     first = searches.take(per_scan + 1)
     if len(first) <= per_scan:
-        return _search_once(graph, first)
-    scratch = Outputs(graph.sparkSession)
+        return run(first)
+    scratch = Outputs(searches.sparkSession)
     matches, refused = scratch.folder("matches"), scratch.folder("refused")
-    for group in _groups(searches, per_scan):
-        results = _search_once(graph, group)
+    for results in map(run, _groups(searches, per_scan)):
         matches.append(results.matches.write.format("parquet"))
         refused.append(results.refused.write.format("parquet"))
-    return SearchResults(matches.read(results.matches.schema), refused.read(_REFUSED_SCHEMA))
+    return SearchResults(matches.read(results.matches.schema), refused.read(results.refused.schema))
+
+
+def fault_of(spark: SparkSession, expression: str | None) -> str | None:
+    """Why a search cannot run, if it cannot."""
+    return "No expression" if expression is None else regex.syntax_error(spark, expression, _FLAGS)
+
+
+def matching_triples(graph: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    """Each ``expression`` with the rows that it matches, from a single scan."""
+    return _labelled_matches(graph, {own: own for own in expressions}, "expression", "string")
 
 
 def _groups(searches: DataFrame, size: int) -> Iterator[list[Row]]:
@@ -76,30 +97,22 @@ def _search_once(graph: DataFrame, searches: Sequence[Row]) -> SearchResults:
     spark = graph.sparkSession
     usable, refused = {}, []
     for term_id, expression in searches:
-        if expression is None:
-            fault = "No expression"
-        else:
-            fault = regex.syntax_error(spark, expression, _FLAGS)
-        if fault:
+        if fault := fault_of(spark, expression):
             refused.append((term_id, expression, fault))
         else:
             usable[term_id] = expression
     refusals = small_table(spark, refused, _REFUSED_SCHEMA)
-    return SearchResults(_count_matches(graph, usable), refusals)
+    found = _labelled_matches(graph, usable, "term_id", "bigint").distinct()
+    return SearchResults(found.groupBy("term_id", "s").agg(F.expr("count(*) AS matches")), refusals)
 
 
-def _count_matches(graph: DataFrame, expressions: Mapping[int, str]) -> DataFrame:
-    text = F.col("o")
+def _labelled_matches(
+    graph: DataFrame, expressions: Mapping[int | str, str], name: str, label_type: str
+) -> DataFrame:
     hits = [
-        F.when(regex.matches(text, expression, _FLAGS), term_id)
-        for term_id, expression in expressions.items()
+        F.when(regex.matches(F.col("o"), expression, _FLAGS), label)
+        for label, expression in expressions.items()
     ]
-    term_ids = F.array(*hits).cast("array<bigint>")
-    return (
-        graph.where(F.col("o_kind") != BLANK)
-        .select(F.explode(term_ids).alias("term_id"), *TRIPLE_COLUMNS)
-        .where("term_id IS NOT NULL")
-        .distinct()
-        .groupBy("term_id", "s")
-        .agg(F.expr("count(*) AS matches"))
-    )
+    labels = F.explode(F.array(*hits).cast(f"array<{label_type}>")).alias(name)
+    searchable = graph.where(F.col("o_kind") != BLANK)
+    return searchable.select(labels, *TRIPLE_COLUMNS).where(F.col(name).isNotNull())

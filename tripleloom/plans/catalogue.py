@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tripleloom.plans import (
+    auditing,
     exploring,
     exporting,
     literals,
@@ -16,6 +17,7 @@ from tripleloom.plans import (
     navigating,
     orders,
     people,
+    prepared,
     profiling,
     remote,
     schema,
@@ -31,7 +33,9 @@ _MODULES = (
     exporting,
     schema,
     profiling,
+    auditing,
     exploring,
+    prepared,
     navigating,
     lookups,
     orders,

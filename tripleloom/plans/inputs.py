@@ -8,6 +8,7 @@ from tripleloom.frames import small_table
 from tripleloom.operators.graphs import remote_graph
 from tripleloom.sources.tables import SCHEMAS, read_table, table_location
 from tripleloom.storage import files
+from tripleloom.storage.graphs import StoredGraph
 from tripleloom.storage.outputs import Outputs
 from tripleloom.vocabulary import Namespace
 
@@ -21,11 +22,22 @@ REVIEWS_ENDPOINT = "http://reviews.example/sparql"
 
 def main_graph(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The table ``triples``, or else the graph that a loading job has stored in this folder."""
-    if not files.exists(spark, table_location(data_dir, "triples")):
-        stored = Outputs(spark, data_dir).graph()
-        if stored.exists():
-            return stored.read()
-    return read_table(spark, data_dir, "triples", spread=spread)
+    loaded = _loaded_graph(spark, data_dir)
+    return loaded.read() if loaded else read_table(spark, data_dir, "triples", spread=spread)
+
+
+def stored_main_graph(spark: SparkSession, data_dir: str, out_dir: str | None) -> StoredGraph:
+    """The main graph as a store. A table of ``triples`` is copied to ``out_dir``, once."""
+    stored = _loaded_graph(spark, data_dir) or Outputs(spark, out_dir).graph()
+    if not stored.exists():
+        stored.replace(read_table(spark, data_dir, "triples"))
+    return stored
+
+
+def _loaded_graph(spark: SparkSession, data_dir: str) -> StoredGraph | None:
+    stored = Outputs(spark, data_dir).graph()
+    has_table = files.exists(spark, table_location(data_dir, "triples"))
+    return stored if not has_table and stored.exists() else None
 
 
 def has_remote_graphs(spark: SparkSession, data_dir: str) -> bool:
