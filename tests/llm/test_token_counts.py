@@ -1,7 +1,9 @@
 """Token counts equal those of the libraries on whole texts, wherever texts and batches are cut."""
 
 import json
+import os
 import random
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import CLASHING, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, plan_of, table_rows
 from tripleloom.llm import jobs, token_counts
+from tripleloom.llm.batches import column_function, once_per_worker
 from tripleloom.llm.token_counts import JsonTokenizer, PieceTokenizer, TokenCounter
 from tripleloom.sources.vocabularies import vocabulary_path
 
@@ -64,6 +67,25 @@ def test_the_library_gets_batches_of_bounded_bytes_even_for_one_long_text(monkey
     assert max(sizes) <= 4096 and min(sizes[:-1]) > 3000
 
 
+def test_the_memo_tells_apart_words_that_start_alike():
+    path = vocabulary_path(FILES[0])
+    counter, count = TokenCounter(tokenizer_of(path)), library_count(path)
+    for text in [f"x {'a' * n}{end}" for n in range(5, 19) for end in ("", "q.z", "\0")] * 2:
+        assert counter.count(pa.array([text]), 100, 100).to_pylist() == [count(text)]
+
+
+def test_a_worker_builds_one_counter_for_all_its_tasks(spark):
+    shared, tasks = spark.sparkContext.broadcast(b""), 64
+
+    def make_step():
+        name = once_per_worker(shared, lambda _: f"{os.getpid()} {uuid.uuid4()}")
+        return lambda ids: pa.array([name] * len(ids))
+
+    names = spark.range(tasks, numPartitions=tasks).select(column_function(make_step, "string")("id"))
+    built = {name for (name,) in names.collect()}
+    assert len(built) == len({name.split()[0] for name in built}) < tasks
+
+
 def test_a_text_without_a_safe_boundary_stays_whole():
     assert token_counts.segments(b"x" * 100 + b" y z", 8) == [b"x" * 100 + b" y z"]
     assert token_counts.segments(b"ab cd  ef\n gh", 3) == [b"ab", b" cd", b"  ef\n gh"]

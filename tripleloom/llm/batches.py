@@ -5,10 +5,12 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,16 @@ def column_function(
     return lambda *columns: function(F.struct(*columns))
 
 
+def once_per_worker(shared: Broadcast, build: Callable[[Any], Any]) -> Any:
+    """What ``build`` makes of a broadcast's value. A worker keeps it with the broadcast itself.
+
+    So later tasks reuse it, which matters for libraries that never free all of an instance.
+    """
+    if not hasattr(shared, "built"):
+        shared.built = build(shared.value)
+    return shared.built
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Batches:
     """The rows in order, about ``limit`` bytes at a time. A larger row comes alone, and whole."""
     for batch in batches:

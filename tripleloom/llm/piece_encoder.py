@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripleloom.llm.arrays import mix, offsets_of, ranges
-from tripleloom.llm.words import WHITE_SPACE, binary_array
+from tripleloom.llm.words import LONGEST_KEYED_PIECE, WHITE_SPACE, binary_array, piece_keys
 
 CACHE_SLOTS, CACHED_IDS = 2**21, 2**23
-_LONGEST_CACHED = 15
 _WORDS_PER_CALL = 256
 
 _SPACE, _BREAK, _UNSURE, _LETTER, _PUNCTUATION, _OTHER = range(6)
@@ -109,7 +108,7 @@ class _PieceCache:
         self, data: bytes, cuts: np.ndarray, learn: Callable
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces between the cuts, and the offset of each piece among them."""
-        low, high = _as_numbers(data, cuts)
+        low, high = piece_keys(data, cuts)
         slot = (mix(mix(low) + high) % CACHE_SLOTS).view(np.int64)
         held_low, held_high, place = self._slots.take(slot, axis=0).T
         missed = np.flatnonzero((held_low != low) | (held_high != high))
@@ -119,23 +118,13 @@ class _PieceCache:
         place[missed] = ((self._used + starts) << 32 | ends - starts)[new.indices.to_numpy()]
         self._pool[self._used : self._used + len(ids)] = ids
         self._used += len(ids)
-        short = missed[cuts[missed + 1] - cuts[missed] <= _LONGEST_CACHED]
+        short = missed[cuts[missed + 1] - cuts[missed] <= LONGEST_KEYED_PIECE]
         self._slots[slot[short]] = np.stack([low[short], high[short], place[short]], axis=1)
 
         starts, counts = (place >> 32).view(np.int64), (place & 0xFFFFFFFF).view(np.int64)
         return self._pool[ranges(starts, counts)], offsets_of(counts)
 
 
-def _as_numbers(data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first eight bytes of each piece, and seven more with its length, or 16 if longer."""
-    from_each_byte = np.ndarray(len(data) + 8, "<u8", data + bytes(16), strides=1)
-    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
-    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _LONGEST_CACHED + 1)
-    low = from_each_byte[starts] & masks[np.minimum(lengths, 8)]
-    high = from_each_byte[starts + 8] & masks[np.clip(lengths - 8, 0, 7)]
-    return low, high | lengths.view(np.uint64) << 56
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether tokens spell the text's bytes exactly, and only the usual pattern splits it."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

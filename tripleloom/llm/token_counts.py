@@ -5,15 +5,15 @@ are split into segments at *safe boundaries*, which no token can span, and segme
 batches of about equal bytes. So a worker's memory does not depend on how long or uneven texts are.
 
 The same boundaries lie between most words. A batch therefore asks the library about each of its
-distinct words once, and a bounded memo keeps their lengths for the next batches.
+distinct words once, and a memo of fixed size keeps their lengths for the next batches.
 """
 
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Sequence
 from functools import partial
-from itertools import repeat
 from pathlib import PurePath
 
 import numpy as np
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tripleloom.llm.arrays import offsets_of, portions
-from tripleloom.llm.batches import as_bytes, column_function
-from tripleloom.llm.words import binary_array
+from tripleloom.llm.arrays import mix, offsets_of, portions
+from tripleloom.llm.batches import as_bytes, column_function, once_per_worker
+from tripleloom.llm.words import LONGEST_KEYED_PIECE, binary_array, piece_keys
 from tripleloom.sources.vocabularies import shared_file
 
 BATCH_BYTES = 2 * 1024**2
 SEGMENT_BYTES = 64 * 1024
-MEMO_WORDS, LONGEST_MEMO_WORD = 1_000_000, 48
+MEMO_WORDS = 2**21
 
 _SPACE = ord(" ")
 _PIECES_PER_CALL = 4096
@@ -68,15 +68,20 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
         raise ValueError(f"A tokenizer file ends in {' or '.join(_LIBRARIES)}: {tokenizer_file}")
     library, definition = _LIBRARIES[suffix], shared_file(SparkSession.active(), tokenizer_file)
     sizes = {"batch_bytes": BATCH_BYTES, "segment_bytes": SEGMENT_BYTES}
-    return column_function(
-        lambda: partial(TokenCounter(library(definition.value)).count, **sizes), "long", BATCH_BYTES
-    )(text)
+
+    def make_step():
+        counter = once_per_worker(definition, lambda content: TokenCounter(library(content)))
+        return partial(counter.count, **sizes)
+
+    return column_function(make_step, "long", BATCH_BYTES)(text)
 
 
 class JsonTokenizer:
     """A tokenizer of the tokenizers library."""
 
     def __init__(self, definition: bytes):
+        # Spark runs one task per core, so the library's threads would only compete with those.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -120,11 +125,15 @@ _LIBRARIES = {".json": JsonTokenizer, ".model": PieceTokenizer}
 
 
 class TokenCounter:
-    """Counts for one task. A tokenizer without safe boundaries is given whole texts."""
+    """Counts for one worker. A tokenizer without safe boundaries is given whole texts.
+
+    The memo has one slot for each short word, which a newcomer takes over. A slot holds the word
+    itself and its length, so what was counted before never changes a result.
+    """
 
     def __init__(self, tokenizer: JsonTokenizer | PieceTokenizer):
         self._tokenizer = tokenizer
-        self._memo: dict[bytes, int] = {}
+        self._memo = np.zeros((MEMO_WORDS, 3), np.uint64)
 
     def count(self, texts: pa.Array, batch_bytes: int, segment_bytes: int) -> pa.Array:
         can_split = self._tokenizer.has_safe_boundaries
@@ -146,25 +155,26 @@ class TokenCounter:
         # What follows the last byte of a part belongs to another, so it proves nothing.
         is_cut[part_starts - 1], is_cut[part_starts] = False, True
         cuts = np.flatnonzero(is_cut)
-        words, first_words = binary_array(data, cuts), np.searchsorted(cuts, part_starts)
-
-        is_inner, lengths = np.ones(len(words), bool), np.zeros(len(words), np.int64)
+        first_words = np.searchsorted(cuts, part_starts)
         leading = first_words[:-1][starts_text & (np.diff(part_starts) > 0)]
-        is_inner[leading] = False
+        return np.diff(offsets_of(self._word_lengths(data, cuts, leading))[first_words])
+
+    def _word_lengths(self, data: bytes, cuts: np.ndarray, leading: np.ndarray) -> np.ndarray:
+        """The tokens of each word between the cuts. The ``leading`` ones start a text."""
+        words, (low, high) = binary_array(data, cuts), piece_keys(data, cuts)
+        slots = (mix(mix(low) + high) % len(self._memo)).view(np.int64)
+        held_low, held_high, lengths = self._memo.take(slots, axis=0).T
+        is_unknown = (held_low != low) | (held_high != high)
+        is_unknown[leading] = False
         lengths[leading] = _ask(self._tokenizer.lengths, as_bytes(words.take(leading)))
-        inner = words.filter(is_inner).dictionary_encode()
-        lengths[is_inner] = self._remembered(as_bytes(inner.dictionary))[inner.indices.to_numpy()]
-        return np.diff(offsets_of(lengths)[first_words])
-
-    def _remembered(self, words: list[bytes]) -> np.ndarray:
-        if len(self._memo) > MEMO_WORDS:
-            self._memo.clear()
-        lengths = np.fromiter(map(self._memo.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(lengths < 0)
-        new = [words[position] for position in unknown.tolist()]
-        lengths[unknown] = learned = _ask(self._tokenizer.inner_lengths, new)
-        self._memo.update(pair for pair in zip(new, learned) if len(pair[0]) <= LONGEST_MEMO_WORD)
-        return lengths
+
+        unknown = np.flatnonzero(is_unknown)
+        new = words.take(unknown).dictionary_encode()
+        learned = np.array(_ask(self._tokenizer.inner_lengths, as_bytes(new.dictionary)), np.uint64)
+        lengths[unknown] = learned[new.indices.to_numpy()]
+        short = unknown[cuts[unknown + 1] - cuts[unknown] <= LONGEST_KEYED_PIECE]
+        self._memo[slots[short]] = np.stack([low[short], high[short], lengths[short]], axis=1)
+        return lengths.astype(np.int64)
 
 
 def safe_boundaries(data: bytes) -> np.ndarray:

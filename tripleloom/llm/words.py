@@ -15,6 +15,7 @@ from tripleloom.llm.arrays import mix, offsets_of, owners_of, ranges
 # Sets of bytes that separate words. No byte of a character beyond ASCII is in either.
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+LONGEST_KEYED_PIECE = 15
 
 
 class Words:
@@ -80,6 +81,19 @@ def binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def piece_keys(data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each piece between the cuts, which spell a short piece exactly.
+
+    They hold its first eight bytes, and seven more with its length, or 16 if it is longer.
+    """
+    from_each_byte = np.ndarray(len(data) + 8, "<u8", data + bytes(16), strides=1)
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), LONGEST_KEYED_PIECE + 1)
+    low = from_each_byte[starts] & masks[np.minimum(lengths, 8)]
+    high = from_each_byte[starts + 8] & masks[np.clip(lengths - 8, 0, 7)]
+    return low, high | lengths.view(np.uint64) << 56
+
+
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """For each position, a hash of the ``width`` values from there on; zeros pad the end."""
     padded = np.concatenate([hashes, np.zeros(width - 1, np.uint64)])
