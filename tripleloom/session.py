@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     # Triples compress more than tenfold, so even a megabyte of them is worth dividing.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Texts grow many times over in a Python worker, so it is sent few at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
     # Streams remember all they have seen, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

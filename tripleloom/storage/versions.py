@@ -40,6 +40,14 @@ class VersionedFolder:
         """Write a version that takes the place of all earlier ones, and return its path."""
         return self._write(writer, _FULL)
 
+    def replace_with(self, fill: Callable[[str], None]) -> str:
+        """Like :meth:`replace`, for a function that writes its own files under the given path."""
+        path = self._next_path(_FULL)
+        fill(path)
+        files.write_marker(self.spark, files.child(path, "_SUCCESS"))
+        self._write_pointer()
+        return path
+
     def append(self, writer: DataFrameWriter) -> str:
         """Add to the content, and return the path of the addition."""
         return self._write(writer, _ADDED)
@@ -104,15 +112,21 @@ class VersionedFolder:
         return files.exists(self.spark, files.child(self.location, f"{version.string}/_SUCCESS"))
 
     def _write(self, writer: DataFrameWriter, label: str) -> str:
+        path = self._next_path(label)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        self._write_pointer()
+        return path
+
+    def _next_path(self, label: str) -> str:
         if self.last_version < math.inf:
             raise ValueError(f"An earlier state of {self.location} cannot be written to")
         earlier = self._newest_first()
         number = int(earlier[0]["number"]) + 1 if earlier else 1
-        path = files.child(self.location, f"v{number:06d}-{label}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return files.child(self.location, f"v{number:06d}-{label}")
+
+    def _write_pointer(self) -> None:
         names = "".join(f"{own.rpartition('/')[2]}\n" for own in self.current_paths())
         files.write_marker(self.spark, files.child(self.location, POINTER), names)
-        return path
 
 
 def _oldest_covered(version: re.Match) -> int:
