@@ -7,8 +7,17 @@ import pytest
 
 from tests.support import bag, triple, typed
 from tests.untidy_tables import write_table
-from tripleloom import RDF, RDFS, XSD, Literal
-from tripleloom.plans import exploring, literals, loading, navigating, orders, people, schema
+from tripleloom import OWL, RDF, RDFS, XSD, Literal
+from tripleloom.plans import (
+    exploring,
+    literals,
+    loading,
+    lookups,
+    navigating,
+    orders,
+    people,
+    schema,
+)
 from tripleloom.plans.inputs import KG
 
 
@@ -288,3 +297,156 @@ def test_class_link_summary(run):
         (None, "q", True, XSD.string, 1),
     ]
     assert run(schema.class_link_summary, graph) == bag(expected)
+
+
+def test_values_segment_offers(run):
+    web, shop = Literal("web"), Literal("shop")
+    facts = {
+        "both cells": ([Literal("retail")], [web]),
+        "two rows": ([Literal("trade")], [shop]),
+        "any term": ([Literal("closed")], ["web", "_:b"]),
+        "every pair": ([Literal("retail"), typed("7", "integer")], [web, shop]),
+        "case": ([Literal("Retail")], [web]),
+        "other terms": ([Literal("trade", lang="en"), "trade"], [typed("shop", "token")]),
+        "no channel": ([Literal("trade")], []),
+    }
+    graph = [(who, KG.segment, own) for who, (segments, _) in facts.items() for own in segments]
+    graph += [(who, KG.channel, own) for who, (_, channels) in facts.items() for own in channels]
+    assert run(people.values_segment_offers, graph) == bag(
+        [
+            ("both cells", "retail", "web", "A"),
+            ("two rows", "trade", "shop", "B"),
+            ("two rows", "trade", "shop", "C"),
+            ("any term", "closed", "web", "D"),
+            ("any term", "closed", "_:b", "D"),
+            ("every pair", "retail", "web", "A"),
+            ("every pair", "retail", "shop", "C"),
+            ("every pair", "7", "shop", "C"),
+        ]
+    )
+
+
+NEAR_MISSES = [
+    (KG.faxNumber, RDF.type, RDF.Property),
+    ("ann", RDF.type, KG.Employee),
+    ("ann", RDF.type, Literal(KG.Customer)),
+    ("bo", RDF.type, KG.Customer),
+    ("order", RDF.type, KG.Order),
+    ("order", KG.orderedBy, Literal("anyone")),
+    ("no order", RDF.type, Literal(KG.Order)),
+    (KG.catalog, KG.note, Literal(KG.catalog)),
+]
+PROOFS = {
+    "any_triple": ("s", "p", "o"),
+    "uses_fax": ("ann", KG.faxNumber, Literal("1")),
+    "employee_is_customer": ("ann", RDF.type, KG.Customer),
+    "order_without_buyer": ("_:other", RDF.type, KG.Order),
+    "catalog_is_linked": ("ann", KG.note, KG.catalog),
+}
+
+
+@pytest.mark.parametrize("proven", [None, *PROOFS])
+def test_ask_patterns(run, proven):
+    graph, true = ([*NEAR_MISSES, PROOFS[proven]], {proven, "any_triple"}) if proven else ([], ())
+    assert run(lookups.ask_patterns, graph) == bag((name, name in true) for name in PROOFS)
+
+
+def test_fixed_length_paths(run):
+    graph = [
+        *(("o1", KG.orderedBy, buyer) for buyer in ("ann", "_:bo", Literal("cy"))),
+        ("o2", KG.orderedBy, "ann"),
+        *((buyer, KG.locatedIn, "town") for buyer in ("ann", "_:bo", "cy")),
+        *((order, KG.shipTo, "town") for order in ("o1", "o2")),
+        ("o2", KG.shipTo, Literal("port")),
+        *(("di", predicate, "ed") for predicate in (KG.knows, KG.reportsTo)),
+        ("ed", KG.memberOf, "di"),
+        *(("o1", predicate, "left out") for predicate in (RDF.type, KG.lists, KG.contains)),
+    ]
+    single_links = [("o1", "ann"), ("o1", "_:bo"), ("o2", "ann"), ("ed", "di")]
+    single_links += [(source, "town") for source in ("ann", "_:bo", "cy", "o1", "o2")]
+    assert run(navigating.fixed_length_paths, graph) == bag(
+        [
+            ("sequence", "o1", "town", 2),
+            ("sequence", "o2", "town", 1),
+            ("inverse", "ann", "town", 2),
+            ("inverse", "_:bo", "town", 1),
+            ("alternative", "di", "di", 2),
+            ("negated", "di", "ed", 2),
+            *(("negated", *link, 1) for link in single_links),
+        ]
+    )
+
+
+def test_term_inspection(run):
+    # Whether the term is an IRI, blank, a literal, numeric and the integer 7; whether it is English.
+    notes = {
+        "http://example.org/7": ("10000", None),
+        "_:b": ("01000", None),
+        typed("7", "integer"): ("00111", False),
+        typed("07", "integer"): ("00110", False),
+        typed("7", "decimal"): ("00110", False),
+        typed("NaN", "double"): ("00110", False),
+        typed("7.0", "integer"): ("00100", False),
+        Literal("7"): ("00100", False),
+        Literal("_:b", lang="en"): ("00100", True),
+        Literal("a", lang="en-gb"): ("00100", True),
+        Literal("a", lang="eng"): ("00100", False),
+    }
+    graph = [("ann", KG.note, note) for note in notes] + [("cy", RDF.type, Literal(KG.Customer))]
+    graph += [(who, RDF.type, KG.Customer) for who in ("ann", "bo")]
+    expected = [("bo", None, None, None, None, False, *[None] * 8)]
+    for note, (flags, is_english) in notes.items():
+        _, _, *term = triple("ann", KG.note, note)
+        described = term[2:] if isinstance(note, Literal) else (None, None)
+        expected.append(("ann", *term, True, *(f == "1" for f in flags), *described, is_english))
+    assert run(literals.term_inspection, graph) == bag(expected)
+
+
+def test_numeric_operations(run):
+    # Balance and limit; their sum, difference, product and quotient; and the balance's five results.
+    cases = [
+        ("7 integer", "2 integer", (9, 5, 14, 3.5), (-7, 7, 7, 7, 7)),
+        ("-2.5 decimal", "0 integer", (-2.5, -2.5, 0, None), (2.5, 2.5, -2, -3, -2)),
+        ("+2.5 decimal", "-5e-1 float", (2, 3, -1.25, -5), (-2.5, 2.5, 3, 2, 3)),
+        ("-0.6 decimal", "2 string", [None] * 4, (0.6, 0.6, 0, -1, -1)),
+        ("1.5 integer", "2 integer", [None] * 4, [None] * 5),
+        ("1e308 double", "1e308 double", (None, 0, None, 1), (-1e308, *[1e308] * 4)),
+        ("3 integer", "INF double", (None, None, None, 0), (-3, 3, 3, 3, 3)),
+        ("NaN double", "1 integer", [None] * 4, [None] * 5),
+        ("-INF float", "1 integer", [None] * 4, [None] * 5),
+    ]
+    graph, expected = [("no limit", KG.balance, typed("1", "integer"))], []
+    for who, (*operands, of_both, of_balance) in zip("abcdefghi", cases, strict=True):
+        balance, limit = (typed(*operand.split()) for operand in operands)
+        graph += [(who, KG.balance, balance), (who, KG.creditLimit, limit)]
+        results = (None if own is None else float(own) for own in (*of_both, *of_balance))
+        expected.append((who, balance.text, limit.text, *results))
+    graph.append(("a", KG.creditLimit, typed("02", "integer")))
+    expected.append(("a", "7", "02", *expected[0][3:]))
+    assert run(literals.numeric_operations, graph) == bag(expected)
+
+
+def test_schema_usage_gaps(run):
+    kinds = RDF.Property, OWL.ObjectProperty, OWL.DatatypeProperty, OWL.AnnotationProperty
+    graph = [
+        ("Cat", RDF.type, OWL.Class),
+        ("Cat", RDF.type, RDFS.Class),
+        ("_:Animal", RDF.type, RDFS.Class),
+        ("Cat", RDFS.subClassOf, "_:Animal"),
+        *((f"p{number}", RDF.type, kind) for number, kind in enumerate(kinds)),
+        *(("tom", RDF.type, kind) for kind in ("Cat", "Pet", Literal("Cat"), Literal(OWL.Class))),
+        *(("tom", predicate, Literal(text)) for predicate in ("p0", "Cat") for text in "ab"),
+    ]
+    assert run(schema.schema_usage_gaps, graph) == bag(
+        [
+            ("class", "Cat", True, 1),
+            ("class", "_:Animal", True, 0),
+            ("class", RDFS.Class, False, 2),
+            *(("class", name, False, 1) for name in ("Pet", OWL.Class, *kinds)),
+            ("property", "p0", True, 2),
+            *(("property", name, True, 0) for name in ("p1", "p2", "p3")),
+            ("property", "Cat", False, 2),
+            ("property", RDFS.subClassOf, False, 1),
+            ("property", RDF.type, False, 11),
+        ]
+    )
