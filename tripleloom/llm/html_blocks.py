@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 TEXT = "#text"
@@ -43,6 +44,12 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Words that say where or how something is laid out, and nothing about its subject.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons column container form global icon "
+    "icons inner item items left link links list main outer page panel post posts primary reader "
+    "right secondary section site slot stories thread top unit user wrap wrapper".split()
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -50,13 +57,25 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 
 
+class Hint(IntEnum):
+    """How plainly an element's markup says that it only surrounds an article."""
+
+    NONE = 0
+    MENTIONED = 1
+    """A name has such a word among others, as ``related-work`` has."""
+    NAMED = 2
+    """A name says nothing else, as ``comments`` or ``sidebar-left``."""
+    DECLARED = 3
+    """Its tag or role says so."""
+
+
 @dataclass(slots=True)
 class Node:
     """A block element, or a run of inline content. ``parent`` is a position in the page's list."""
 
     tag: str
     parent: int
-    is_furniture: bool = False
+    hint: Hint = Hint.NONE
     text: str = ""
     link_chars: int = 0
     links: int = 0
@@ -73,12 +92,16 @@ def block_tree(html: str) -> list[Node]:
 
 @dataclass(slots=True)
 class _Open:
-    """An element that has not ended. What is embedded, like a drawing, has no blocks of its own."""
+    """An element that has not ended. What is embedded, like a drawing, has no blocks of its own.
+
+    A label is inline, and named like a share button. It counts as prose if any prose follows it.
+    """
 
     tag: str
     block: int
     is_unseen: bool = False
     is_embedded: bool = False
+    is_label: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -87,7 +110,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("body", -1)]
         self._open = [_Open("body", 0)]
         self._depth = Counter()
-        self._pieces, self._link_pieces, self._links = [], [], 0
+        self._pieces, self._link_pieces, self._links, self._prose_end = [], [], 0, 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -105,14 +128,15 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
             self._links += 1
         outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        is_furniture = self._is_furniture(tag, attributes)
+        hint = self._hint(tag, attributes)
         element = _Open(tag, outer.block, is_embedded=outer.is_embedded or tag in _EMBEDDED)
         element.is_unseen = outer.is_unseen or element.is_embedded or _is_hidden(attributes)
+        element.is_label = outer.is_label and tag not in ("article", "main")
         if is_block:
             element.block = len(self.nodes)
-            self.nodes.append(Node(tag, outer.block, is_furniture))
-        elif is_furniture and not self._depth["pre"]:
-            element.is_unseen = True
+            self.nodes.append(Node(tag, outer.block, hint))
+        elif hint >= Hint.NAMED and self.nodes[outer.block].tag not in (*HEADINGS, "pre"):
+            element.is_label = True
         self._depth[tag] += 1
         self._open.append(element)
 
@@ -135,18 +159,20 @@ class _TreeBuilder(HTMLParser):
             self._after_break = self._after_break and data.isspace()
             if self._depth["a"]:
                 self._link_pieces.append(data)
+            if not self._open[-1].is_label and not data.isspace():
+                self._prose_end = len(self._pieces)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """``<![...`` opens a comment in HTML, whereas the base class may reject it."""
         return self.parse_bogus_comment(i, report)
 
     def end_text(self) -> None:
-        if self._pieces and (text := _collapsed(self._pieces)):
-            link_chars = len(_collapsed(self._link_pieces))
+        if self._prose_end and (text := _collapsed(self._pieces[: self._prose_end])):
+            link_chars = min(len(_collapsed(self._link_pieces)), len(text))
             self.nodes.append(
-                Node(TEXT, self._open[-1].block, False, text, link_chars, self._links)
+                Node(TEXT, self._open[-1].block, Hint.NONE, text, link_chars, self._links)
             )
-        self._pieces, self._link_pieces, self._links = [], [], 0
+        self._pieces, self._link_pieces, self._links, self._prose_end = [], [], 0, 0
 
     def _void(self, tag: str) -> None:
         """One line break is white space. Two in a row end a block, as does a rule."""
@@ -156,15 +182,23 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" ")
             self._after_break = True
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & _FURNITURE_TAGS
-        if attributes:
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-            kinds = " ".join(name for name in names if not _STATE_NAME.match(name))
-            marks |= {word.lower() for word in _NAME_WORDS.findall(kinds)} & _FURNITURE_WORDS
-            marks |= {attributes.get("role", "").lower()} & _FURNITURE_ROLES
-        # An article's own header holds its title.
-        return bool(marks - {"header"} if self._depth["article"] else marks)
+    def _hint(self, tag: str, attributes: dict[str, str]) -> Hint:
+        # An article's own header holds its title, and a heading's names only spell its text.
+        harmless = {"header"} if self._depth["article"] else set()
+        role = attributes.get("role", "").lower()
+        if tag in _FURNITURE_TAGS and tag not in harmless or role in _FURNITURE_ROLES:
+            return Hint.DECLARED
+        if not attributes or tag in HEADINGS:
+            return Hint.NONE
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        return max((_name_hint(name, harmless) for name in names), default=Hint.NONE)
+
+
+def _name_hint(name: str, harmless: set[str]) -> Hint:
+    words = {word.lower() for word in _NAME_WORDS.findall(name)} - _LAYOUT_WORDS - harmless
+    if _STATE_NAME.match(name) or words.isdisjoint(_FURNITURE_WORDS):
+        return Hint.NONE
+    return Hint.NAMED if words <= _FURNITURE_WORDS else Hint.MENTIONED
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -5,9 +5,11 @@ children's densities. The node with the largest sum is the core of the content.
 the path from the body to it is the threshold that any further region must reach (Sun, Song and
 Liao, "DOM Based Content Extraction via Text Density", 2011).
 
-Density alone takes any long prose for content. So what the markup itself calls a menu, advert,
-comment or the like counts as link text, and is never returned. Likewise, if the core lies in an
-``article`` or ``main`` element, further regions are sought only in there.
+Density alone takes any long prose for content, so the markup's own hints weigh in. What it plainly
+calls a menu, advert, comment or the like is *furniture*: it counts as link text, which leaves it no
+density. That never holds for an ancestor of the core. A name that only mentions such a word lowers
+a node's density, and not even that inside an ``article`` or ``main`` element. If the core lies in
+one of those, further regions are sought only in there. No region is dropped for being small.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.llm.batches import as_strings, column_function
-from tripleloom.llm.html_blocks import HEADINGS, TEXT, block_tree
+from tripleloom.llm.html_blocks import HEADINGS, TEXT, Hint, block_tree
 
-# Outside an article element, a further region needs this share of the core's density sum.
-MIN_REGION_SHARE = 0.5
+# What is left of a node's density if its name mentions furniture.
+MENTION_WEIGHT = 0.5
 # Inside the content, a list of so many links with so little else is still a menu.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
+_SCOPES = ("article", "main")
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The pages with ``text`` and ``n_chars`` in place of ``html``; columns so named are replaced.
@@ -69,18 +73,10 @@ class Page:
     def __init__(self, html: str):
         self.nodes = nodes = block_tree(html)
         self._chars = self._totals([len(node.text) for node in nodes])
-        self._is_furniture = self._inherited(self._marked_furniture())
         self._links = self._totals([node.links for node in nodes])
-        self._link_chars = self._totals(
-            [len(n.text) if out else n.link_chars for n, out in zip(nodes, self._is_furniture)]
-        )
-        tags = self._totals([node.links + (node.tag != TEXT) for node in nodes])
-        share = self._link_chars[0] / max(self._chars[0], 1)
-        measures = zip(self._chars, tags, self._link_chars, self._links)
-        self.density = [composite_density(*own, share) for own in measures]
-        self.density_sum = [0.0] * len(nodes)
-        for node, density in zip(nodes[1:], self.density[1:]):
-            self.density_sum[node.parent] += density
+        self._tags = self._totals([node.links + (node.tag != TEXT) for node in nodes])
+        furniture = self._marked_furniture()
+        self._measure(furniture - self._misnamed(furniture))
 
     def main_text(self) -> str:
         is_content = self._inherited(self._content_roots())
@@ -92,6 +88,23 @@ class Page:
             if node.text and is_content[n] and not is_menu[n] and not self._is_furniture[n]
         )
 
+    def _measure(self, furniture: set[int]) -> None:
+        """Work out every node's density and density sum, given the roots of the furniture."""
+        nodes = self.nodes
+        self._is_furniture = self._inherited(furniture)
+        self._link_chars = self._totals(
+            [len(n.text) if out else n.link_chars for n, out in zip(nodes, self._is_furniture)]
+        )
+        share = self._link_chars[0] / max(self._chars[0], 1)
+        measures = zip(self._chars, self._tags, self._link_chars, self._links)
+        self.density = [composite_density(*own, share) for own in measures]
+        self.density_sum = [0.0] * len(nodes)
+        in_scope = self._inherited({n for n, node in enumerate(nodes) if node.tag in _SCOPES})
+        for number, node in enumerate(nodes[1:], 1):
+            if node.hint == Hint.MENTIONED and not in_scope[number]:
+                self.density[number] *= MENTION_WEIGHT
+            self.density_sum[node.parent] += self.density[number]
+
     def _content_roots(self) -> set[int]:
         """The maximum-sum subtree of each node that passes the threshold, and the title."""
         nodes, sums, best = self.nodes, self.density_sum, self._best_subtrees()
@@ -100,14 +113,15 @@ class Page:
             return set()
         path = self._path_to_body(core)
         threshold = min(self.density[number] for number in path)
-        scope = next((number for number in path if nodes[number].tag in ("article", "main")), 0)
+        scope = next((number for number in path if nodes[number].tag in _SCOPES), 0)
         regions = {best[number] for number in self._dense_below(scope, threshold)}
         if nodes[scope].tag == "article":
             # An article is continuous, so short blocks among its title and dense parts stay.
             headings = {number for number in range(scope, core) if nodes[number].tag in HEADINGS}
             return {self._common_ancestor(regions | headings)}
-        large = (number for number in regions if sums[number] >= MIN_REGION_SHARE * sums[core])
-        return {nodes[n].parent if nodes[n].tag == "p" else n for n in large} | self._title(path)
+        # A paragraph that outweighs all around it is still only part of its parent's text.
+        around_core = {nodes[core].parent} if nodes[core].tag == "p" else set()
+        return (regions - self._notices()) | {core} | around_core | self._title(path)
 
     def _best_subtrees(self) -> list[int]:
         """For each node, the one with the largest density sum in its subtree; ties go upwards."""
@@ -131,6 +145,12 @@ class Page:
         first = min(numbers)
         return next(number for number in self._path_to_body(max(numbers)) if number <= first)
 
+    def _notices(self) -> set[int]:
+        """Boxes of bare text that stand directly in the body. A section has blocks of its own."""
+        boxes = (n for n, node in enumerate(self.nodes) if node.tag == "div" and node.parent == 0)
+        is_notice = self._inherited({number for number in boxes if self._tags[number] == 1})
+        return {number for number, inside in enumerate(is_notice) if inside}
+
     def _title(self, path: list[int]) -> set[int]:
         """A main heading beside the path, ahead of the core, is too short to be dense."""
         ancestors = set(path[:-1])
@@ -142,10 +162,28 @@ class Page:
 
     def _marked_furniture(self) -> set[int]:
         """Whatever its name, a node with the main part or title and most text is a wrapper."""
-        marked = {number for number, node in enumerate(self.nodes) if node.is_furniture}
+        marked = {number for number, node in enumerate(self.nodes) if node.hint >= Hint.NAMED}
         landmarks = self._totals([node.tag in ("main", "h1") for node in self.nodes])
         return {n for n in marked if not (landmarks[n] and 2 * self._chars[n] > self._chars[0])}
 
+    def _misnamed(self, furniture: set[int]) -> set[int]:
+        """The named ancestors of the densest subtree, if there is no article without them.
+
+        That is so when the page has no other ``article`` element, and no other region amounts to
+        even half an average block of that subtree. One bare block is never taken for an article.
+        """
+        named = {number for number in furniture if self.nodes[number].hint == Hint.NAMED}
+        is_out = self._inherited(furniture)
+        if not named or any(n.tag == "article" and not out for n, out in zip(self.nodes, is_out)):
+            return set()
+        self._measure(furniture - named)
+        core = self._best_subtrees()[0]
+        around, one_block = named.intersection(self._path_to_body(core)), self.density[core]
+        if not around or self._tags[min(around)] == 1:
+            return set()
+        self._measure(furniture)
+        return around if 2 * max(self.density_sum) < one_block else set()
+
     def _is_menu(self, number: int, is_content: list[bool]) -> bool:
         node = self.nodes[number]
         return (
