@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.llm import plain_toxicity
 from tests.llm.samples import CLASHING, by_id, documents, prose, with_clashes
 from tests.support import bag, table_rows
 from tripleloom.frames import small_table
@@ -35,6 +37,11 @@ def examples(spark):
     return documents(spark, remarks(1, 600)), labels
 
 
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity(*map(with_clashes, examples))
+
+
 def test_ftrl_has_a_rate_per_coordinate_and_leaves_weak_ones_at_zero():
     learner = Ftrl(3, Training(alpha=1, beta=1, l1=0.25, l2=0))
     learner.update(np.array([0, 1, 2]), np.array([1, 4, 0.25]), 1)
@@ -46,30 +53,46 @@ def test_ftrl_has_a_rate_per_coordinate_and_leaves_weak_ones_at_zero():
     assert learner.weights(slice(2)) == pytest.approx([(-pull - 0.25) / (1 + root), 1.75 / 3])
 
 
-def test_a_skip_gram_is_learned_across_shards_into_few_weights(spark, examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "SHARD_BYTES", 50_000)
-    model = fit_toxicity(*examples)
+def test_a_skip_gram_is_learned_into_few_weights(spark, model):
     kept = drop_toxic(documents(spark, remarks(2, 300)), model)
     assert set(by_id(kept)) == {number for number in range(300) if number % 3}
     assert len(model.weights) < 300
 
 
-def test_the_bounds_on_examples_and_weights_hold(examples):
-    assert len(fit_toxicity(*examples, Training(max_weights=1)).weights) == 1
+def test_the_sample_is_bounded_and_too_large_a_model_is_refused(examples, monkeypatch):
     assert len(fit_toxicity(*examples, Training(max_examples=1)).weights) == 0
+    monkeypatch.setattr(toxicity, "MAX_FEATURES", 10)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        fit_toxicity(*examples)
+
+
+def test_the_model_is_the_same_however_the_examples_are_partitioned(examples, model, as_if_large):
+    spread = fit_toxicity(*(table.repartition(5) for table in examples))
+    assert spread.features.tolist() == model.features.tolist()
+    assert (spread.weights.tolist(), spread.bias) == (model.weights.tolist(), model.bias)
+
+
+def test_scores_match_a_plain_learner_and_scorer(spark, examples):
+    training, (docs, labels) = Training(stride=8), examples
+    lessons = docs.join(labels, "doc_id").selectExpr("text", "bigint(toxic) AS toxic")
+    score = plain_toxicity.fit(lessons.orderBy(F.xxhash64("text", "toxic")).collect(), training)
+    texts = [" ".join(words[:length]) for length, words in enumerate(remarks(3, 60))]
+    scored = documents(spark, texts).select(fit_toxicity(docs, labels, training).score("text"))
+    assert [row[0] for row in scored.collect()] == pytest.approx(list(map(score, texts)))
 
 
-def test_odd_rows_are_judged_each_for_itself(spark, examples):
+def test_odd_rows_are_judged_each_for_itself(spark, model):
     clean = [(None, "fine"), (1, None), (2, ""), (3, "fine"), (3, "fine"), (4, "fine " * 10**6)]
     docs = with_clashes(documents(spark, [*clean, (None, "Zork, you BLAT!"), (3, "zork a blat")]))
-    result = drop_toxic(docs, fit_toxicity(*map(with_clashes, examples)))
+    result = drop_toxic(docs, model)
     assert bag(result) == bag([(*row, *CLASHING) for row in clean])
 
 
-def test_the_end_of_a_long_text_counts(spark, examples):
-    docs = documents(spark, ["fine " * 10**6 + ending for ending in ("a b c", "zork a blat")])
-    scores = by_id(docs.select("doc_id", fit_toxicity(*examples).score("text").alias("score")))
-    assert scores[1]["score"] > scores[0]["score"]
+def test_no_amount_of_clean_text_hides_an_insult(spark, model):
+    places = [(0, 0), (10**6, 0), (0, 10**6), (127, 500), (255, 500)]
+    docs = documents(spark, [f"{'fine ' * ahead}zork a blat{' fine' * on}" for ahead, on in places])
+    ((score,),) = docs.select(model.score("text")).distinct().collect()
+    assert score > 0.5
 
 
 @pytest.mark.parametrize("labels", [[], [(0, None), (None, 1), (1, 7)], [(0, 0), (1, 0)]])
@@ -89,10 +112,20 @@ def test_held_out_labels_have_no_influence(spark, sample_dir, tmp_path):
     ) == bag(jobs.toxicity_scores(spark, sample_dir))
 
 
-def test_held_out_precision_and_recall(spark, sample_dir):
+def test_held_out_precision_and_recall_also_amid_clean_text(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    scores = by_id(jobs.toxicity_scores(spark, data_dir).where("held_out"))
-    labels = (row for row in table_rows(data_dir, "labels") if row["doc_id"] in scores)
-    outcomes = bag((row["toxic"], scores[row["doc_id"]]["predicted"]) for row in labels)
-    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
+    labels = table_rows(data_dir, "labels")
+    held_out = [row for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
+    clean, rude = ([texts[r["doc_id"]] for r in held_out if r["toxic"] == own] for own in (0, 1))
+    padding = " ".join(" ".join(clean).split()[:10_000])
+    model = jobs.toxicity_model(spark, data_dir)
+
+    def flagged(some: list[str]) -> int:
+        return len(some) - drop_toxic(documents(spark, some), model).count()
+
+    caught = flagged(rude)
+    assert caught >= 0.95 * (caught + flagged(clean))
+    assert caught >= 0.9 * len(rude)
+    assert flagged([padding]) == 0
+    assert flagged([f"{text} {padding}" for text in rude]) >= 0.9 * len(rude)

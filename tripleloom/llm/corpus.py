@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,6 +29,17 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return cores * max(1, round(amount / per_task / cores))
 
 
+def hash_sample(frame: DataFrame, rows: int, most: int) -> DataFrame:
+    """Of a table with so many ``rows``, the ``most`` whose first column has the lowest hashes.
+
+    A threshold on the hash thins the rows where they lie. So the task that takes the sample reads
+    barely more than it keeps, however many partitions there are.
+    """
+    key, share = F.xxhash64(frame.columns[0]), (most + 6 * math.sqrt(most) + 20) / max(rows, 1)
+    thinned = frame.where(key < int((share - 0.5) * 2**64)) if share < 1 else frame
+    return thinned.orderBy(key, *frame.columns).limit(most)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files as it ends, not at a later garbage collection."""

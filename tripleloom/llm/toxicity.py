@@ -1,9 +1,15 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed n-grams and skip-grams.
 
 FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013) gives every
-feature its own learning rate, and its L1 term leaves most weights exactly zero. Each shard of the
-labelled sample is learned in its own task and the weights are averaged. What remains is small
-enough to broadcast, so scoring is one scan without a shuffle.
+feature its own learning rate, and its L1 term leaves most weights exactly zero. What remains is
+small enough to broadcast, so scoring is one scan without a shuffle.
+
+A text is covered by *windows* that overlap by half, and is as toxic as the worst of them, both in
+learning and in scoring. So no amount of clean text around an insult can hide it.
+
+Spark counts the features over the whole labelled sample, and reduces each example to its few
+telling ones. Those stream through one learner in a fixed order, so the model does not depend on
+how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -14,68 +20,81 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import mix, offsets_of, run_heads
-from tripleloom.llm.batches import Batches, as_bytes, column_function, in_portions
+from tripleloom.llm.arrays import distinct_rows, mix, offsets_of, run_heads
+from tripleloom.llm.batches import (
+    Batches,
+    as_bytes,
+    column_function,
+    in_portions,
+    list_array,
+    once_per_worker,
+)
+from tripleloom.llm.corpus import hash_sample
 from tripleloom.llm.words import NOT_ALPHANUMERIC, Words
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.scratch import Snapshot, snapshot
 
-SHARD_BYTES = 16 * 1024**2
+# A fit with more candidate features than this, 64 MB of them, is refused rather than cut short.
+MAX_FEATURES = 2**23
 
 # The positions of a feature's words: single words, adjacent pairs, and pairs that skip one or two.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 # Single words also count by their stem, so that an unseen form of a known insult is caught.
 STEM_BYTES = 5
+# Added to every weight when the worst window is sought, so that values decide between equal ones.
+TIE_WEIGHT = 1e-6
 _HASH_BITS = 48
 _SIEVE_BITS = 22
-# Evidence is divided by the root of a text's length, counted in units of this many words.
-_USUAL_WORDS, _FEWEST_WORDS = 200, 40
+_COUNTED_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    ``max_examples`` bounds the labelled rows that are used, picked by a hash of their ids, and
-    ``max_weights`` the size of the model. ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's.
-    A feature takes part if ``min_count`` toxic examples of a shard have it. Its value grows with
-    the log of how much likelier it is in toxic examples (after Wang and Manning, "Baselines and
-    Bigrams", 2012), smoothed by ``prior`` examples, and is scaled by ``pair_value`` unless it is
-    one word.
+    ``max_examples`` bounds the labelled rows that are used, picked by a hash of their ids. A window
+    starts every ``stride`` words and is twice as long. ``alpha``, ``beta``, ``l1`` and ``l2`` are
+    FTRL's; ``l1`` alone decides how many weights remain.
+
+    A feature takes part if ``min_count`` toxic examples have it, and it is ``min_ratio`` times as
+    likely in them as in clean ones, smoothed by ``prior`` examples. Its value grows with the log of
+    that ratio (after Wang and Manning, "Baselines and Bigrams", 2012), and is scaled by
+    ``pair_value`` unless it is one word.
     """
 
     max_examples: int = 40_000
-    max_weights: int = 2**18
+    stride: int = 128
     epochs: int = 4
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 0.5
     l2: float = 0.01
     min_count: int = 2
+    min_ratio: float = 2.0
     prior: float = 4.0
     pair_value: float = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending feature hashes, their weights, and the bias."""
+    """Ascending feature hashes, their weights, the bias, and the words from window to window."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    stride: int
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, by the whole text. A text that is null or without words gets the bias."""
-        shared = SparkSession.active().sparkContext.broadcast((self.features, self.weights))
-        bias = self.bias
-
-        def make_step():
-            features, weights = shared.value
-            return partial(_score, vocabulary=_Vocabulary(features), weights=weights, bias=bias)
-
-        return column_function(make_step, "double")(text)
+        """From 0 to 1, by the worst window. A text that is null or without words gets the bias."""
+        context = SparkSession.active().sparkContext
+        features, weights = context.broadcast(self.features), context.broadcast(self.weights)
+        score = partial(_score, bias=self.bias, stride=self.stride)
+        return column_function(
+            lambda: partial(score, once_per_worker(features, _Vocabulary), weights.value), "double"
+        )(text)
 
 
 def fit_toxicity(
@@ -86,29 +105,22 @@ def fit_toxicity(
     Only the text is an input. Other labels and null ids are ignored, and a text counts once with
     each label however often it is repeated. Without any example, every text scores 0.25.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    known = labels.selectExpr("doc_id", "CAST(toxic AS long) AS toxic").where("toxic IN (0, 1)")
-    usable = known.distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    picked = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(training.max_examples)
-    examples = snapshot(
-        texts.join(F.broadcast(picked), "doc_id").select("text", "toxic").distinct()
-    )
-
-    shards = max(1, math.ceil(examples.size / SHARD_BYTES))
-    order = F.xxhash64("text", "toxic")
-    sharded = examples.frame.repartition(shards, order).sortWithinPartitions(order)
-    learned = sharded.mapInArrow(partial(_learn, training=training), "feature long, vote double")
-    averaged = learned.groupBy("feature").agg(
-        (F.sum("vote") / max(examples.rows, 1)).alias("weight")
+    examples = _examples(docs, labels, training.max_examples)
+    if not examples.rows:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.log(3), training.stride)
+    features, values = _telling_features(examples, training)
+    context = docs.sparkSession.sparkContext
+    encode = partial(_encode, features=context.broadcast(features), stride=training.stride)
+    encoded = examples.frame.withColumn("place", F.xxhash64("text", "toxic")).mapInArrow(
+        encode, "place long, toxic long, windows array<int>, numbers array<int>"
     )
-    largest = averaged.orderBy(F.isnotnull("feature"), -F.abs("weight"), "feature")
-    table = largest.limit(training.max_weights + 1).toArrow().sort_by("feature")
-    if not len(table):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.log(3))
-    # The bias has a null feature, which sorts last. Rounding hides the order in which Spark added.
-    weights = table["weight"].to_numpy().round(9)
-    return ToxicityModel(table["feature"][:-1].to_numpy(), weights[:-1], float(weights[-1]))
+    epoch = F.explode(F.sequence(F.lit(1), F.lit(training.epochs)))
+    lessons = encoded.repartition(1).withColumn("epoch", epoch)
+    learn = partial(_learn, values=context.broadcast(values), training=training)
+    ordered = lessons.sortWithinPartitions("epoch", "place", "toxic")
+    learned = ordered.mapInArrow(learn, "number long, weight double").toArrow()
+    numbers, weights = (column.to_numpy() for column in learned.sort_by("number").columns)
+    return ToxicityModel(features[numbers[:-1]], weights[:-1], float(weights[-1]), training.stride)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -116,99 +128,156 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> Snapshot:
+    """The distinct pairs of ``text`` and ``toxic`` in the sample, and how many are toxic."""
+    texts = docs.select("doc_id", "text")
+    known = labels.selectExpr("doc_id", "CAST(toxic AS long) AS toxic").where("toxic IN (0, 1)")
+    usable = snapshot(known.distinct().join(texts.select("doc_id"), "doc_id", "left_semi"))
+    picked = texts.join(F.broadcast(hash_sample(usable.frame, usable.rows, most)), "doc_id")
+    return snapshot(picked.select("text", "toxic").distinct(), toxic=F.sum("toxic"))
+
+
+def _telling_features(examples: Snapshot, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features that take part, ascending, and their values."""
+    toxic, clean = (examples.frame.where(F.col("toxic") == label) for label in (1, 0))
+    counted = _summed(toxic.mapInArrow(_count_all, "feature long, examples long"))
+    repeated = snapshot(counted.where(F.col("examples") >= training.min_count))
+    if repeated.rows > MAX_FEATURES:
+        raise ValueError(
+            f"{repeated.rows} features are too many to broadcast. "
+            "Raise min_count or lower max_examples."
+        )
+    features, in_toxic = (c.to_numpy() for c in repeated.frame.toArrow().sort_by("feature").columns)
+    count = partial(_count_known, features=clean.sparkSession.sparkContext.broadcast(features))
+    found = _summed(clean.mapInArrow(count, "feature int, examples long")).toArrow()
+    in_clean = np.bincount(found["feature"].to_numpy(), found["examples"].to_numpy(), len(features))
+
+    share = (examples.metrics["toxic"] + 1) / (examples.rows + 2)
+    ratios = (in_toxic / share + training.prior) / (in_clean / (1 - share) + training.prior)
+    features, ratios = (column[ratios >= training.min_ratio] for column in (features, ratios))
+    scales = np.where(features >> _HASH_BITS, training.pair_value, 1)
+    return features, scales * (np.log(ratios) / 2) ** 2
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature").agg(F.sum("examples").alias("examples"))
+
+
+def _count_all(batches: Batches) -> Batches:
+    """In how many texts of each portion a feature occurs."""
+    for portion in in_portions(batches, _COUNTED_BYTES):
+        words = _words(portion["text"])
+        features, starts = _features(words)
+        present, _ = distinct_rows(features, words.owners()[starts])
+        yield pa.record_batch([*np.unique(present, return_counts=True)], ["feature", "examples"])
+
+
+def _count_known(batches: Batches, features: Broadcast) -> Batches:
+    """In how many texts of a partition each of the given features occurs, by its number."""
+    vocabulary = once_per_worker(features, _Vocabulary)
+    counts = np.zeros(len(features.value), np.int64)
+    for portion in in_portions(batches, _COUNTED_BYTES):
+        words = _words(portion["text"])
+        starts, numbers = vocabulary.occurrences(words)
+        _, present = _distinct_pairs(words.owners()[starts], numbers)
+        counts += np.bincount(present, minlength=len(counts))
+    found = np.flatnonzero(counts)
+    yield pa.record_batch({"feature": found.astype(np.int32), "examples": counts[found]})
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words(as_bytes(texts), NOT_ALPHANUMERIC, lower=True)
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a feature, and its text. The bit above the hash marks pairs of words."""
-    hashes, features, owners = words.hashes(), [], []
+    """Every occurrence of a feature, and its first word. The bit above the hash marks pairs."""
+    hashes, features, firsts = words.hashes(), [], []
     kinds = [(hashes, gram) for gram in GRAMS] + [(words.stem_hashes(STEM_BYTES), (0,))]
     for kind, (units, gram) in enumerate(kinds):
-        starts, texts = words.windows(gram[-1] + 1)
+        starts, _ = words.windows(gram[-1] + 1)
         combined = np.full(len(starts), kind, np.uint64)
         for position in gram:
             combined = mix(combined + units[starts + position])
         is_pair = len(gram) > 1
         features.append((combined >> 64 - _HASH_BITS).view(np.int64) | is_pair << _HASH_BITS)
-        owners.append(texts)
-    return np.concatenate(features), np.concatenate(owners)
+        firsts.append(starts)
+    return np.concatenate(features), np.concatenate(firsts)
+
+
+def _distinct_pairs(groups: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(groups << 32 | numbers)
+    pairs = pairs[run_heads(pairs)]
+    return pairs >> 32, pairs.astype(np.int32)
 
 
 class _Vocabulary:
     """Looks up ascending feature hashes. A sieve spares most absent ones the binary search."""
 
     def __init__(self, features: np.ndarray):
-        self.features = features
+        self._features = features
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[features & len(self._sieve) - 1] = True
 
-    def present_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the number of a feature in it, sorted."""
-        features, owners = _features(words)
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the feature's number, wherever a known feature occurs."""
+        features, starts = _features(words)
         possible = np.flatnonzero(self._sieve[features & len(self._sieve) - 1])
-        numbers = np.searchsorted(self.features, features[possible])
-        known = self.features.take(numbers, mode="clip") == features[possible]
-        pairs = np.sort(owners[possible[known]] << 32 | numbers[known])
-        pairs = pairs[run_heads(pairs)]
-        return pairs >> 32, pairs.astype(np.int32)
+        numbers = np.searchsorted(self._features, features[possible])
+        known = self._features.take(numbers, mode="clip") == features[possible]
+        return starts[possible[known]], numbers[known]
 
+    def in_windows(self, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's first window, and the sorted pairs of a window and a feature that starts in it.
 
-def _length_scale(word_counts: np.ndarray) -> np.ndarray:
-    return np.sqrt(_USUAL_WORDS / np.maximum(word_counts, _FEWEST_WORDS))
+        Windows are numbered through the batch, and even a text without words has one.
+        """
+        firsts = offsets_of(np.maximum(words.counts - 1, 0) // stride + 1)
+        starts, numbers = self.occurrences(words)
+        texts = np.searchsorted(words.offsets, starts, "right") - 1
+        later = (starts - words.offsets[texts]) // stride
+        windows = np.concatenate([firsts[texts] + later, firsts[texts] + np.maximum(later - 1, 0)])
+        return firsts, *_distinct_pairs(windows, np.tile(numbers, 2))
 
 
 def _logistic(margin):
-    return 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
-
-
-def _score(texts: pa.Array, vocabulary: _Vocabulary, weights: np.ndarray, bias: float) -> pa.Array:
-    words = _words(texts)
-    owners, numbers = vocabulary.present_in(words)
-    evidence = np.bincount(owners, weights[numbers], len(texts))
-    return pa.array(_logistic(bias + evidence * _length_scale(words.counts)))
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words(as_bytes(texts), NOT_ALPHANUMERIC, lower=True)
-
-
-def _repeated_features(shard: list[pa.RecordBatch], min_count: int) -> np.ndarray:
-    """The features that occur ``min_count`` times or more in toxic examples, ascending."""
-    toxic = (portion["text"].filter(portion["toxic"].cast(pa.bool_())) for portion in shard)
-    features = np.concatenate([_features(_words(texts))[0] for texts in toxic])
-    features.sort()
-    later = features[min_count - 1 :]
-    repeated = later[later == features[: len(later)]]
-    return repeated[run_heads(repeated)]
-
-
-def _learn(batches: Batches, training: Training) -> Batches:
-    """One shard's weights, times its examples so that they can be averaged."""
-    shard = list(in_portions(batches))
-    if not shard:
-        return
-    vocabulary = _Vocabulary(_repeated_features(shard, training.min_count))
-    size = len(vocabulary.features)
-    labels = np.concatenate([portion["toxic"].to_numpy() for portion in shard])
-    examples, scales, counts = [], [], np.zeros((2, size))
-    for portion in shard:
-        words = _words(portion["text"])
-        owners, numbers = vocabulary.present_in(words)
-        examples += np.split(numbers, offsets_of(np.bincount(owners, minlength=len(portion)))[1:-1])
-        scales += _length_scale(words.counts).tolist()
-    for numbers, label in zip(examples, labels):
-        counts[label, numbers] += 1
-
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    ratio = (counts[1] / share + training.prior) / (counts[0] / (1 - share) + training.prior)
-    values = (np.log(np.maximum(ratio, 1)) / 2) ** 2 * (counts[1] >= training.min_count)
-    values[vocabulary.features >> _HASH_BITS > 0] *= training.pair_value
-
-    learner = Ftrl(size + 1, training)
-    for _ in range(training.epochs):
-        for numbers, scale, label in zip(examples, scales, labels):
-            learner.update(np.append(numbers, size), np.append(values[numbers] * scale, 1), label)
-    weights = learner.weights(slice(None)) * np.append(values, 1)
-    used = np.append(np.flatnonzero(weights[:-1]), size)
-    features = pa.array(np.append(vocabulary.features, 0)[used], mask=used == size)
-    yield pa.record_batch({"feature": features, "vote": weights[used] * len(labels)})
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+def _score(
+    vocabulary: _Vocabulary, weights: np.ndarray, texts: pa.Array, bias: float, stride: int
+) -> pa.Array:
+    firsts, windows, numbers = vocabulary.in_windows(_words(texts), stride)
+    evidence = np.bincount(windows, weights[numbers], firsts[-1])
+    return pa.array(_logistic(bias + np.maximum.reduceat(evidence, firsts[:-1])))
+
+
+def _encode(batches: Batches, features: Broadcast, stride: int) -> Batches:
+    """Each example as its pairs of a window, counted from 0, and the number of a feature."""
+    vocabulary = once_per_worker(features, _Vocabulary)
+    for portion in in_portions(batches):
+        firsts, windows, numbers = vocabulary.in_windows(_words(portion["text"]), stride)
+        lengths = np.diff(np.searchsorted(windows, firsts))
+        own_windows = (windows - np.repeat(firsts[:-1], lengths)).astype(np.int32)
+        lists = {"windows": list_array(own_windows, lengths), "numbers": list_array(numbers, lengths)}
+        yield pa.record_batch({"place": portion["place"], "toxic": portion["toxic"]} | lists)
+
+
+def _learn(batches: Batches, values: Broadcast, training: Training) -> Batches:
+    """The weights that are not zero, times their features' values. The bias has the last number."""
+    worth = np.append(values.value, 1)
+    learner, bias = Ftrl(len(worth), training), np.array([len(worth) - 1])
+    for batch in batches:
+        columns = (batch[name].to_numpy(False) for name in ("windows", "numbers", "toxic"))
+        for windows, numbers, label in zip(*columns):
+            if len(windows) and windows[0] != windows[-1]:
+                shares = (learner.weights(numbers) + TIE_WEIGHT) * worth[numbers]
+                evidence = np.bincount(windows, shares)[windows]
+                numbers = numbers[windows == windows[evidence.argmax()]]
+            coordinates = np.concatenate([numbers, bias])
+            learner.update(coordinates, worth[coordinates], label)
+    weights = learner.weights(slice(None)) * worth
+    used = np.concatenate([np.flatnonzero(weights[:-1]), bias])
+    yield pa.record_batch({"number": used, "weight": weights[used]})
 
 
 class Ftrl:
