@@ -292,6 +292,49 @@ def test_pieces_and_their_outlines_stay_small(spark, monkeypatch, tmp_path, name
     assert stated.distinct().count() == triples
 
 
+def without_line_feeds(seed: int, space: str, comment_end: str = "") -> str:
+    """Statements whose strings and comments hold what looks like other statements and strings."""
+    chance = random.Random(seed)
+    inner = f"a{space}.{space}<s>{space}#{space}@base{space}<x:>{space}".replace("\r", " ")
+    objects = [f'"{inner}\'{inner}"@en', f"'{inner}\\'\"{inner}'^^<t#{seed}>", '""', "1.5"]
+    objects += [f'"""{inner}"{inner}\'\'\'{inner}"""', f"'''{inner}''{inner}'''"]
+    objects += [f"({space}1{space}2)", ":a\\#b"]
+    words = ["@prefix", ":", "<http://example.org/>", "."]
+    for number in range(300):
+        words += [f":s{number % 7}", ":p", "[", ":q", chance.choice(objects), "]", "."]
+        if comment_end and number % 9 == 0:
+            words.append(f'# it\'s """ {inner}{comment_end}')
+    return space.join([*words, f'# the " end {inner}'])
+
+
+def test_files_without_line_feeds_are_split_and_state_the_same(
+    spark, configure, monkeypatch, tmp_path
+):
+    texts = {"spaces": without_line_feeds(1, " "), "tabs": without_line_feeds(2, "\t")}
+    texts["returns"] = without_line_feeds(3, "\r", "\r")
+    texts["mixed"] = without_line_feeds(4, " ", "\r")
+    texts |= {"long lines": without_line_feeds(5, " ", "\n"), "open": "<s> <p> 'a " + "b " * 5000}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(turtle_pieces, "RUN_BYTES", 50)
+
+    documents = turtle.read_documents(spark, str(tmp_path), 0)
+    splits = Counter(name for name, _ in bag(documents.lines.select("file_name", "split")))
+    assert min(splits[name] for name in texts) >= 3
+    stated, faults = {name: set() for name in texts}, set()
+    pieces = turtle_pieces.cut_into_pieces(documents.lines, BASE)
+    assert pieces.where("length(text) >= 250").isEmpty()
+    for piece in turtle.parse_documents(pieces, BASE).collect():
+        stated[piece.doc_id].update(piece.triples or [])
+        faults |= {piece.doc_id} if piece.reason else set()
+    assert faults == {"open"}
+    unsplit = turtle.read_documents(spark, str(tmp_path))
+    for whole in turtle.parse_documents(unsplit, BASE).collect():
+        assert stated[whole.doc_id] == set(whole.triples or [])
+        assert whole.doc_id == "open" or len(whole.triples) >= 600
+
+
 def test_small_and_large_files_load_together(spark, tmp_path):
     (tmp_path / "small.ttl").write_text("<a:s> <a:p> [] .")
     (tmp_path / "large.ttl").write_text("<a:s> <a:p> [] .\n" * 32_000)

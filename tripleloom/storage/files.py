@@ -95,6 +95,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_range(spark: SparkSession, location: str, start: int, length: int) -> bytes:
+    """So many bytes of a file from a position on; fewer at its end."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+
+
 def read_marker(spark: SparkSession, location: str) -> str:
     """The text of a note; empty if there is none, or if writing it was interrupted."""
     return read_text(spark, location) if exists(spark, location) else ""
