@@ -1,34 +1,41 @@
 """Exact top-k search over vectors, with a KD-tree for each shard of the candidates.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and one task
-searches one shard for one block. Each block first searches a single shard. The kth distance found
-there goes along with the query to all other shards, which skip whatever cannot beat it.
-
-Queries walk a tree in groups, so that a leaf is scored for all that reach it in one matrix product.
+Candidates are dealt into shards by where they lie (see :mod:`.kd_shards`), and queries travel to
+them. Each query first searches one shard of its most promising region. The kth distance found there
+decides which other regions it is sent to at all, and goes along so that their trees skip whatever
+cannot beat it. A candidate is shuffled once for each of these two passes, however many queries
+there are.
+
+Queries stream past a tree in groups, so that a leaf is scored for all that reach it in one matrix
+product.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tripleloom.llm.corpus import task_count
+from tripleloom.frames import small_table
+from tripleloom.llm.arrays import mix, run_heads
+from tripleloom.llm.batches import Batches, in_portions
+from tripleloom.llm.kd_shards import Packing, deal_into_shards
 from tripleloom.storage.scratch import checkpointed
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
-SHARD_COMPONENTS = 4 * 1024**2
-BLOCK_COMPONENTS = 2 * 1024**2
 LEAF_POINTS = 256
 GROUP_QUERIES = 256
+_MAX_TASKS = 1_000_000
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -54,36 +61,28 @@ def nearest_neighbours(
         raise ValueError(f"k must be positive, and metric '{INNER_PRODUCT}' or '{EUCLIDEAN}'")
     components = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     number = "long" if all(isinstance(own, IntegralType) for own in components) else "double"
-    queries, candidates = _usable(queries, number).distinct(), _usable(candidates, number)
-    shards = task_count(queries.sparkSession, _components(candidates), SHARD_COMPONENTS)
-    blocks = max(math.isqrt(shards), math.ceil(_components(queries) / BLOCK_COMPONENTS))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    search = partial(_search_shard, k=k, metric=metric, exclude_self=exclude_self)
-
-    def hits(asking: DataFrame, cells: str) -> DataFrame:
-        tasks = min(shards * blocks, 1_000_000)
-        asked, offered = (
-            side.selectExpr("*", f"explode(sequence(0L, {count - 1})) AS {name}")
-            .where(cells)
-            .repartition(tasks, "shard", "block")
-            .groupBy("shard", "block")
-            for side, name, count in ((asking, "shard", shards), (candidates, "block", blocks))
-        )
-        schema = f"query_id long, vec_id long, distance {number}"
-        return asked.cogroup(offered).applyInArrow(lambda left, right: search(left, right), schema)
-
-    asking = queries.selectExpr("vec_id AS query_id", "embedding AS query", "block")
-    unbounded = asking.selectExpr(
-        "*", f"CAST(NULL AS {number}) AS kth", "CAST(NULL AS long) AS kth_id"
-    )
-    first = checkpointed(hits(unbounded, f"shard = block % {shards}"))
+    queries, candidates = _usable(queries, number), _usable(candidates, number)
+    spark, (rows, packing) = queries.sparkSession, _measured(queries, candidates)
+    if not rows:
+        return small_table(spark, [], f"query_id long, rank int, vec_id long, score {number}")
+    dealt, regions = deal_into_shards(candidates, rows, packing)
+    search = _Search(spark.sparkContext.broadcast(vars(regions)), packing, k, metric, exclude_self)
+
+    def hits(sent: DataFrame) -> DataFrame:
+        together = _by_shard(dealt, sent, regions.shards)
+        return together.mapInArrow(search.shards, f"query_id long, vec_id long, distance {number}")
+
+    homes = queries.distinct().mapInArrow(search.homes, "query_id long, vector binary, home long")
+    asking = checkpointed(homes)
+    unlimited = f"CAST(NULL AS {number}) AS kth", "CAST(NULL AS long) AS kth_id"
+    first = checkpointed(hits(asking.selectExpr("*", "home AS shard", *unlimited)))
     kth = _ranked(first).where(F.col("rank") == k)
-    bounded = asking.join(
+    limited = asking.join(
         kth.selectExpr("query_id", "distance AS kth", "vec_id AS kth_id"), "query_id", "left"
     )
-    others = hits(bounded, f"shard != block % {shards}")
-    best = _ranked(first.union(others)).where(F.col("rank") <= k)
+    sent = limited.mapInArrow(search.prospects, f"{limited.schema.toDDL()}, first long, last long")
+    others = sent.selectExpr("*", "explode(sequence(first, last)) AS shard").where("shard != home")
+    best = _ranked(first.union(hits(others))).where(F.col("rank") <= k)
     score = "0 - distance" if metric == INNER_PRODUCT else "distance"
     return best.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")
 
@@ -95,9 +94,23 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(embedding, x -> x - x <=> 0)")
 
 
-def _components(vectors: DataFrame) -> int:
-    """The size of the vectors when all are padded to the longest, with room for their ids."""
-    return vectors.selectExpr("count(*) * (max(size(embedding)) + 8)").first()[0] or 0
+def _measured(queries: DataFrame, candidates: DataFrame) -> tuple[int, Packing]:
+    """The number of candidates, and a packing that suits the vectors of both tables."""
+    both = queries.withColumn("rows", F.lit(0)).union(candidates.withColumn("rows", F.lit(1)))
+    rows, *extent = both.selectExpr(
+        "sum(rows)",
+        "greatest(max(size(embedding)), 1)",
+        "least(min(array_min(embedding)), 0)",
+        "greatest(max(array_max(embedding)), 0)",
+    ).first()
+    return rows or 0, Packing.holding(*extent)
+
+
+def _by_shard(candidates: DataFrame, sent: DataFrame, shards: int) -> DataFrame:
+    """Each shard's candidates in one task, followed by the queries that were sent to it."""
+    asked = sent.selectExpr("shard", "query_id AS vec_id", "vector", "kth", "kth_id", "1 AS asks")
+    rows = asked.unionByName(candidates.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+    return rows.repartition(min(shards, _MAX_TASKS), "shard").sortWithinPartitions("shard", "asks")
 
 
 def _ranked(hits: DataFrame) -> DataFrame:
@@ -105,41 +118,90 @@ def _ranked(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(nearest_first))
 
 
-def _search_shard(
-    queries: pa.Table, candidates: pa.Table, k: int, metric: str, exclude_self: bool
-) -> pa.Table:
-    distance = queries["kth"].type
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": distance})
-    if not len(queries) or not len(candidates):
-        return schema.empty_table()
-    vectors, points = _matrices(queries["query"], candidates["embedding"])
-    tree = KdTree(candidates["vec_id"].to_numpy(), points, metric)
-    query_ids = queries["query_id"].to_numpy()
-    kths = zip(queries["kth"].to_pylist(), queries["kth_id"].to_pylist())
-    limits = [None if kth is None else (kth, kth_id) for kth, kth_id in kths]
-    found = []
-    for start in range(0, len(queries), GROUP_QUERIES):
-        group = slice(start, start + GROUP_QUERIES)
-        skip_ids = query_ids[group] if exclude_self else None
-        askers, ids, distances = tree.search(vectors[group], k, limits[group], skip_ids)
-        found.append(pa.record_batch([query_ids[group][askers], ids, distances], schema=schema))
-    return pa.Table.from_batches(found)
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """The vectors as rows of one width. Integers that might overflow become Python's own."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [own.value_lengths().to_numpy() for own in lists]
-    values = [own.flatten().to_numpy() for own in lists]
-    width = max(1, *(int(own.max()) for own in lengths))
-    largest = max(np.abs(own, dtype=float).max(initial=0) for own in values)
-    fits = values[0].dtype.kind == "f" or largest < math.sqrt(2**60 / width)
-    matrices = []
-    for own_lengths, own_values in zip(lengths, values):
-        matrix = np.zeros((len(own_lengths), width), own_values.dtype)
-        matrix[np.arange(width) < own_lengths[:, None]] = own_values
-        matrices.append(matrix if fits else matrix.astype(object))
-    return matrices
+@dataclass(frozen=True)
+class _Search:
+    """The steps of a search that run on the executors."""
+
+    regions: Broadcast
+    packing: Packing
+    k: int
+    metric: str
+    exclude_self: bool
+
+    def homes(self, queries: Batches) -> Batches:
+        """Pack each query, and pick a shard of the region with the best bound."""
+        first_shards = self.regions.value["first_shards"]
+        for portion in in_portions(queries):
+            ids, vectors = portion["vec_id"].to_numpy(), self.packing.padded(portion["embedding"])
+            best, least = np.zeros(len(ids), int), np.full(len(ids), math.inf)
+            for region, bounds in enumerate(self._region_bounds(vectors)):
+                best[bounds < least], least = region, np.fmin(bounds, least)
+            lots = mix(ids.view(np.uint64)).view(np.int64) % np.diff(first_shards)[best]
+            columns = [ids, self.packing.pack(vectors), first_shards[best] + lots]
+            yield pa.record_batch(columns, ["query_id", "vector", "home"])
+
+    def prospects(self, queries: Batches) -> Batches:
+        """Each query with the first and last shard of every region that could match its kth hit."""
+        for portion in in_portions(queries):
+            has_limit = portion["kth"].is_valid().to_numpy(zero_copy_only=False)
+            limits = portion["kth"].fill_null(0).to_numpy()
+            shards = pairwise(self.regions.value["first_shards"])
+            bounds = self._region_bounds(self.packing.unpack(portion["vector"]))
+            for (first, end), own in zip(shards, bounds):
+                sent = portion.filter(~(has_limit & (own > limits)))
+                sent = sent.append_column("first", pa.repeat(first, len(sent)))
+                yield sent.append_column("last", pa.repeat(end - 1, len(sent)))
+
+    def shards(self, rows: Batches) -> Batches:
+        """The hits of the queries in each shard. Its tree is built when the first one arrives."""
+        for _, runs in groupby(_runs(rows), lambda run: run["shard"][0].as_py()):
+            held, tree = [], None
+            for run in runs:
+                if not run["asks"][0].as_py():
+                    held.append((run["vec_id"].to_numpy(), self.packing.unpack(run["vector"])))
+                elif tree or held:
+                    tree, held = tree or KdTree(*map(np.concatenate, zip(*held)), self.metric), []
+                    yield from self._hits(tree, run)
+
+    def _hits(self, tree: KdTree, queries: pa.RecordBatch) -> Batches:
+        distance = queries["kth"].type
+        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": distance})
+        for start in range(0, len(queries), GROUP_QUERIES):
+            group = queries.slice(start, GROUP_QUERIES)
+            own_ids, vectors = group["vec_id"].to_numpy(), self.packing.unpack(group["vector"])
+            kths = zip(group["kth"].to_pylist(), group["kth_id"].to_pylist())
+            limits = [None if kth is None else (kth, kth_id) for kth, kth_id in kths]
+            skip_ids = own_ids if self.exclude_self else None
+            askers, ids, distances = tree.search(vectors, self.k, limits, skip_ids)
+            yield pa.record_batch([own_ids[askers], ids, distances], schema=schema)
+
+    def _region_bounds(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        boxes = zip(self.regions.value["lows"], self.regions.value["highs"])
+        return (_box_bounds(box, queries, self.metric) for box in boxes)
+
+
+def _runs(rows: Batches) -> Batches:
+    """The rows in batches that hold only candidates, or only queries, of one shard."""
+    for portion in in_portions(rows):
+        heads = run_heads(portion["shard"].to_numpy(), portion["asks"].to_numpy())
+        yield from (portion[a:b] for a, b in pairwise([*np.flatnonzero(heads), len(portion)]))
+
+
+def _box_bounds(box: tuple[np.ndarray, np.ndarray], queries: np.ndarray, metric: str) -> np.ndarray:
+    """Each query's distance to the best point of a box."""
+    low, high = box
+    if metric == INNER_PRODUCT:
+        return _distances(np.where(queries > 0, high, low), queries, metric)
+    return _distances(np.minimum(np.maximum(queries, low), high), queries, metric)
+
+
+def _distances(points: np.ndarray, queries: np.ndarray, metric: str) -> np.ndarray:
+    """Boxes and points are summed in one order, so rounding never makes a bound too tight."""
+    terms = points * -queries if metric == INNER_PRODUCT else (points - queries) ** 2
+    distances = terms.sum(axis=1)
+    if distances.dtype == object:
+        return np.clip(distances, -_LARGEST_LONG, _LARGEST_LONG).astype(np.int64)
+    return distances
 
 
 class KdTree:
@@ -185,7 +247,7 @@ class KdTree:
         frontier = []
 
         def offer(node: int, askers: np.ndarray) -> None:
-            bounds = self._bounds(node, queries[askers])
+            bounds = _box_bounds(self._boxes[node], queries[askers], self._metric)
             heapq.heappush(frontier, (bounds.min(), self._least_places[node], node, askers, bounds))
 
         offer(0, np.arange(len(queries)))
@@ -220,13 +282,6 @@ class KdTree:
                 distances[row], places[row] = limit[0], self._ids.searchsorted(limit[1])
         return distances, places
 
-    def _bounds(self, node: int, queries: np.ndarray) -> np.ndarray:
-        """Each query's distance to the best point of a node's box."""
-        low, high = self._boxes[node]
-        if self._metric == INNER_PRODUCT:
-            return self._distances(np.where(queries > 0, high, low), queries)
-        return self._distances(np.minimum(np.maximum(queries, low), high), queries)
-
     def _products_are_exact(self, queries: np.ndarray) -> bool:
         """Doubles hold integers below 2 ** 53 exactly, in whatever order they are added."""
         if queries.dtype.kind != "i":
@@ -241,15 +296,7 @@ class KdTree:
         return (queries**2).sum(axis=1, keepdims=True) + 2 * negated + (points**2).sum(axis=1)
 
     def _one_by_one(self, points: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        return np.array([self._distances(points, query) for query in queries])
-
-    def _distances(self, points: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Boxes and points are summed in one order, so rounding never makes a bound too tight."""
-        terms = points * -queries if self._metric == INNER_PRODUCT else (points - queries) ** 2
-        distances = terms.sum(axis=1)
-        if distances.dtype == object:
-            return np.clip(distances, -_LARGEST_LONG, _LARGEST_LONG).astype(np.int64)
-        return distances
+        return np.array([_distances(points, query, self._metric) for query in queries])
 
 
 class _BestHits:
