@@ -1,22 +1,24 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, by_id, documents, prose, with_clashes
 from tests.support import bag, plan_of
-from tripleloom.llm import reference_index
-from tripleloom.llm.reference_index import reference_links
+from tripleloom.llm import reference_index, repeated_passages
+from tripleloom.llm.reference_index import Radix, index_windows, reference_links
 from tripleloom.llm.repeated_passages import find_repeats, remove_repeats
 from tripleloom.storage import scratch
 
 
-@pytest.mark.parametrize("min_words, block_words", [(13, 64), (7, 3), (1, 1)])
+@pytest.mark.parametrize("min_words, block_words, fan_out", [(13, 64, 64), (7, 3, 8), (1, 1, 4)])
 def test_texts_of_few_distinct_words_match_brute_force(
-    spark, as_if_large, monkeypatch, min_words, block_words
+    spark, as_if_large, monkeypatch, min_words, block_words, fan_out
 ):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(reference_index, "ENTRIES_PER_MERGE", 10)
+    monkeypatch.setattr(reference_index, "FAN_OUT", fan_out)
     generator = random.Random(min_words)
     vocabulary = {13: "ab", 7: "abcd", 1: prose(0, 9000)}[min_words]
     texts = {
@@ -79,3 +81,30 @@ def test_a_passage_in_every_document_gives_one_link_each(spark):
     links = reference_links(docs, 13, 64).collect()
     assert sorted(link.doc_id for link in links) == list(range(1, 3000))
     assert all(link.reference_id < link.doc_id for link in links)
+
+
+def test_indexing_a_text_costs_the_same_in_a_corpus_of_any_size():
+    texts = [" ".join(prose(number, 300)) for number in range(1500)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    bucket_bytes = reference_index.TEXT_BYTES_PER_TASK // reference_index.BUCKETS_PER_TASK
+    sizes = []
+    for corpus_bytes, shuffles in ((5 * 10**8, 1), (10**12, 2), (10**14, 3)):
+        radix = Radix.to_reach(corpus_bytes // bucket_bytes)
+        assert radix.shuffles == shuffles
+        assert radix.fan_out**shuffles >= corpus_bytes // bucket_bytes
+        (packets,) = index_windows([batch], 13, 64, radix)
+        assert len(packets) <= reference_index.FAN_OUT
+        sizes.append(packets.nbytes)
+    assert max(sizes) < 1.1 * min(sizes)
+
+
+def test_documents_without_a_link_never_reach_the_parser(spark, monkeypatch):
+    cut = repeated_passages._cut
+
+    def linked_only(texts, blocks, min_words):
+        assert texts.to_pylist() == ["a b c d"]
+        return cut(texts, blocks, min_words)
+
+    monkeypatch.setattr(repeated_passages, "_cut", linked_only)
+    result = remove_repeats(documents(spark, ["a b c", "x y z", "a b c d"]), min_words=3)
+    assert bag(result) == bag([(0, "a b c"), (1, "x y z"), (2, "d")])

@@ -5,16 +5,21 @@ Every document is cut into reference blocks: block ``b`` holds the windows that
 be quadratic, and nearly always find nothing. So all blocks are indexed by the fingerprints of all
 their windows, and for each of its windows a document is sent to one earlier block that holds it.
 
-A fingerprint is a bucket and a 48-bit tag from independent hashes. Buckets grow in number with the
-corpus, so at any size fewer than one window in 10^8 shares its fingerprint with a different one.
-That can only hide a match, never invent one, as factoring compares the words themselves.
+Fingerprints travel to their buckets in packets, by a radix shuffle: a task writes to ``FAN_OUT``
+routes at most, and a corpus with more buckets than that takes a further shuffle for each such
+factor. So packets stay full, and a shuffle costs the same per gigabyte at every size.
+
+A fingerprint is its first route and a 64-bit tag, from independent hashes. In 100 TB of text about
+three windows in 10^9 share theirs with a different one, and in less text so much fewer. That can
+only hide a match, never invent one, as factoring compares the words themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,26 +27,28 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripleloom.llm.arrays import distinct_rows, head_positions, run_heads
+from tripleloom.llm.arrays import distinct_rows, head_positions, mix, run_heads
 from tripleloom.llm.batches import Batches, as_bytes, in_portions
 from tripleloom.llm.corpus import identified_texts, task_count, text_bytes
-from tripleloom.llm.words import WHITE_SPACE, Words, window_hashes
+from tripleloom.llm.words import WHITE_SPACE, Words, binary_array, window_hashes
 
 TEXT_BYTES_PER_TASK = 24 * 1024**2
 BUCKETS_PER_TASK = 8
-ENTRIES_PER_MERGE = 1_000_000
+FAN_OUT = 1024
+ENTRIES_PER_MERGE = 500_000
 
-_TAG_BYTES = 6
-_PACKET_SCHEMA = "bucket long, tags binary, holders binary, links binary"
+_PACKET_SCHEMA = "route long, lane long, tags binary, holders binary, links binary"
 _LINK_COLUMNS = ["doc_id", "reference_id", "block"]
+_NO_LINKS = np.zeros((0, len(_LINK_COLUMNS)), np.int64)
 _SIEVE_BITS = 23
 
 
 class _Entries(NamedTuple):
-    """Windows: their fingerprints, and the documents and blocks that hold them."""
+    """Windows: where they turn next, their tags, and the documents and blocks that hold them."""
 
-    bucket: np.ndarray
+    turn: np.ndarray
     tag: np.ndarray
     doc_id: np.ndarray
     block: np.ndarray
@@ -50,6 +57,22 @@ class _Entries(NamedTuple):
         return _Entries(*(column[rows] for column in self))
 
 
+# Entries, and links that were found on the way and only ride along.
+_Load = tuple[_Entries, np.ndarray]
+
+
+class Radix(NamedTuple):
+    """A way to ``fan_out ** shuffles`` buckets. A *route* is the turns taken so far, as digits."""
+
+    fan_out: int
+    shuffles: int
+
+    @classmethod
+    def to_reach(cls, buckets: int) -> Radix:
+        shuffles = next(number for number in count(1) if FAN_OUT**number >= buckets)
+        return cls(math.ceil(buckets ** (1 / shuffles)), shuffles)
+
+
 def reference_links(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:
     """Distinct ``(doc_id, reference_id, block)`` with ``reference_id < doc_id``.
 
@@ -57,16 +80,75 @@ def reference_links(docs: DataFrame, min_words: int, block_words: int) -> DataFr
     """
     texts = identified_texts(docs)
     tasks = task_count(docs.sparkSession, text_bytes(texts), TEXT_BYTES_PER_TASK)
-    index = partial(
-        _index_windows, width=min_words, block_words=block_words, buckets=tasks * BUCKETS_PER_TASK
-    )
+    radix = Radix.to_reach(tasks * BUCKETS_PER_TASK)
+    index = partial(index_windows, width=min_words, block_words=block_words, radix=radix)
     packets = texts.mapInArrow(index, _PACKET_SCHEMA)
-    by_bucket = packets.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    # In this order, a task that is run again fills the very same packets.
+    fixed_order = "route", F.xxhash64("tags", "holders", "links")
+    for ahead in range(radix.shuffles - 1, 0, -1):
+        arrived = packets.repartition(tasks, "route", "lane").sortWithinPartitions(*fixed_order)
+        relay = partial(_relay, radix=Radix(radix.fan_out, ahead))
+        packets = arrived.mapInArrow(relay, _PACKET_SCHEMA)
+    by_bucket = packets.repartition(tasks, "route").sortWithinPartitions("route")
     schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
     return by_bucket.mapInArrow(_link_buckets, schema).distinct()
 
 
-def _keep_earliest(entries: _Entries) -> tuple[_Entries, np.ndarray]:
+def index_windows(batches: Batches, width: int, block_words: int, radix: Radix) -> Batches:
+    """The packets in which the windows of some documents set out."""
+
+    def windows_of(portion: pa.RecordBatch) -> _Load:
+        words = Words(as_bytes(portion["text"]), WHITE_SPACE)
+        (starts, owners), hashes = words.windows(width), words.hashes()
+        return _Entries(
+            (window_hashes(hashes, width, seed=1)[starts] % radix.fan_out).astype(np.uint16),
+            window_hashes(hashes, width, seed=2)[starts],
+            portion["doc_id"].to_numpy()[owners],
+            ((starts - words.offsets[owners]) // block_words).astype(np.int32),
+        ), _NO_LINKS
+
+    for loads in _gathered(map(windows_of, in_portions(batches))):
+        yield _packets(*_merged(loads), 0, radix)
+
+
+def _relay(batches: Batches, radix: Radix) -> Batches:
+    """Send the entries of each route on, by the next turn that their tags take."""
+    for route, arrived in _by_route(batches):
+        for entries, links in map(_merged, _gathered(arrived)):
+            turns = mix(entries.tag + radix.shuffles) % radix.fan_out
+            yield _packets(entries._replace(turn=turns.astype(np.uint16)), links, route, radix)
+
+
+def _link_buckets(batches: Batches) -> Batches:
+    """Merges a bucket's packets as they come, so that only distinct fingerprints stay in memory."""
+    for _, arrived in _by_route(batches):
+        held = []
+        for loads in _gathered(arrived):
+            earliest, links = _merged(held + loads)
+            held = [(earliest, _NO_LINKS)]
+            yield pa.record_batch(list(links.T), _LINK_COLUMNS)
+
+
+def _gathered(loads: Iterable[_Load]) -> Iterator[list[_Load]]:
+    """The loads in groups that are worth merging. None of them is without entries."""
+    group, size = [], 0
+    for entries, links in loads:
+        group.append((entries, links))
+        size += len(entries.tag) + len(links)
+        if size >= ENTRIES_PER_MERGE:
+            yield group
+            group, size = [], 0
+    if size:
+        yield group
+
+
+def _merged(loads: list[_Load]) -> _Load:
+    entries, links = zip(*loads)
+    earliest, found = _keep_earliest(_Entries(*map(np.concatenate, zip(*entries))))
+    return earliest, np.concatenate([found, *links])
+
+
+def _keep_earliest(entries: _Entries) -> _Load:
     """The earliest holder of each fingerprint, and rows that link the later holders to it.
 
     Any earlier holder is as good a reference as the earliest, so this can be applied to any part of
@@ -74,10 +156,10 @@ def _keep_earliest(entries: _Entries) -> tuple[_Entries, np.ndarray]:
     """
     tags = np.sort(entries.tag)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[tags[1:][tags[1:] == tags[:-1]] % len(sieve)] = True
-    rows = np.flatnonzero(sieve[entries.tag % len(sieve)])
-    rows = rows[np.lexsort((entries.doc_id[rows], entries.bucket[rows], entries.tag[rows]))]
-    heads = run_heads(entries.tag[rows], entries.bucket[rows])
+    sieve[tags[1:][tags[1:] == tags[:-1]] & len(sieve) - 1] = True
+    rows = np.flatnonzero(sieve[entries.tag.view(np.int64) & len(sieve) - 1])
+    rows = rows[np.lexsort((entries.doc_id[rows], entries.turn[rows], entries.tag[rows]))]
+    heads = run_heads(entries.tag[rows], entries.turn[rows])
     later, earliest = rows[~heads], rows[head_positions(heads)][~heads]
     columns = distinct_rows(
         entries.doc_id[later], entries.doc_id[earliest], entries.block[earliest]
@@ -88,77 +170,38 @@ def _keep_earliest(entries: _Entries) -> tuple[_Entries, np.ndarray]:
     return entries.take(stays), links[links[:, 0] != links[:, 1]]
 
 
-def _index_windows(batches: Batches, width: int, block_words: int, buckets: int) -> Batches:
-    """A packet for each portion of documents and bucket. Links found here already ride along."""
-    for portion in in_portions(batches):
-        words = Words(as_bytes(portion["text"]), WHITE_SPACE)
-        starts, owners = words.windows(width)
-        if not len(starts):
-            continue
-        hashes = words.hashes()
-        bucket = window_hashes(hashes, width, seed=1)[starts] % buckets
-        tag = window_hashes(hashes, width, seed=2)[starts] >> 8 * (8 - _TAG_BYTES)
-        entries, links = _keep_earliest(
-            _Entries(
-                bucket.astype(np.min_scalar_type(buckets)),
-                tag.astype(np.int64),
-                portion["doc_id"].to_numpy()[owners],
-                (starts - words.offsets[owners]) // block_words,
-            )
-        )
-        entries = entries.take(np.argsort(entries.bucket, kind="stable"))
-        firsts = np.flatnonzero(run_heads(entries.bucket)).tolist()
-        yield pa.RecordBatch.from_pylist(
-            [
-                _pack(entries.take(slice(first, end)), links[number :: len(firsts)])
-                for number, (first, end) in enumerate(zip(firsts, [*firsts[1:], None]))
-            ]
-        )
-
-
-def _pack(entries: _Entries, links: np.ndarray) -> dict:
-    """About seven bytes for a window, where a row of its own would take forty."""
-    steps = np.stack([entries.doc_id, entries.block])
-    steps[:, 1:] -= steps[:, :-1]
-    return {
-        "bucket": int(entries.bucket[0]),
-        "tags": entries.tag.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_TAG_BYTES].tobytes(),
-        "holders": zstandard.compress(steps.tobytes(), 1),
-        "links": links.tobytes(),
-    }
-
-
-def _unpack(packet: dict) -> tuple[_Entries, np.ndarray]:
-    steps = np.frombuffer(zstandard.decompress(packet["holders"]), np.int64).reshape(2, -1)
-    tags = np.zeros((steps.shape[1], 8), np.uint8)
-    tags[:, :_TAG_BYTES] = np.frombuffer(packet["tags"], np.uint8).reshape(-1, _TAG_BYTES)
-    one_bucket = np.zeros(len(tags), bool)
-    entries = _Entries(one_bucket, tags.view("<i8").ravel(), *steps.cumsum(axis=1))
-    return entries, np.frombuffer(packet["links"], np.int64).reshape(-1, 3)
+def _packets(entries: _Entries, links: np.ndarray, route: int, radix: Radix) -> pa.RecordBatch:
+    """One packet for each turn: about nine bytes a window, where a row of its own would take forty.
 
+    A route that still leads to many buckets is spread over as many *lanes*, and so tasks.
+    """
+    entries = entries.take(np.argsort(entries.turn, kind="stable"))
+    firsts = np.flatnonzero(run_heads(entries.turn))
+    cuts = np.append(firsts, len(entries.tag))
+    holders = np.stack([entries.doc_id, entries.block])
+    steps = np.diff(holders, prepend=0)
+    steps[:, firsts] = holders[:, firsts]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    link_cuts = np.arange(len(cuts)) * len(links) // len(firsts) * links.itemsize * links.shape[1]
+    lanes = radix.fan_out ** (radix.shuffles - 1)
+    return pa.record_batch(
+        {
+            "route": route * radix.fan_out + entries.turn[firsts].astype(np.int64),
+            "lane": (np.add.reduceat(entries.tag, firsts) % lanes).astype(np.int64),
+            "tags": binary_array(entries.tag.astype("<u8").tobytes(), 8 * cuts).cast(pa.binary()),
+            "holders": [compress(steps[:, first:end].tobytes()) for first, end in pairwise(cuts)],
+            "links": binary_array(links.tobytes(), link_cuts).cast(pa.binary()),
+        }
+    )
 
-def _link_buckets(batches: Batches) -> Batches:
+
+def _by_route(batches: Batches) -> Iterator[tuple[int, Iterator[_Load]]]:
     packets = (packet for portion in in_portions(batches) for packet in portion.to_pylist())
-    for _, bucket in groupby(packets, itemgetter("bucket")):
-        for links in _link_bucket(bucket):
-            yield pa.record_batch(list(links.T), _LINK_COLUMNS)
+    return ((route, map(_unpack, own)) for route, own in groupby(packets, itemgetter("route")))
 
 
-def _link_bucket(packets: Iterable[dict]) -> Iterator[np.ndarray]:
-    """Merges packets as they come, so that only distinct fingerprints stay in memory."""
-    held, links, waiting = [], [], 0
-
-    def merge() -> np.ndarray:
-        earliest, found = _keep_earliest(_Entries(*map(np.concatenate, zip(*held))))
-        found = np.concatenate([found, *links])
-        held[:], links[:] = [earliest], []
-        return found
-
-    for entries, passengers in map(_unpack, packets):
-        if waiting >= ENTRIES_PER_MERGE:
-            yield merge()
-            waiting = 0
-        held.append(entries)
-        links.append(passengers)
-        waiting += len(entries.tag) + len(passengers)
-    yield merge()
+def _unpack(packet: dict) -> _Load:
+    steps = np.frombuffer(zstandard.decompress(packet["holders"]), np.int64).reshape(2, -1)
+    tags = np.frombuffer(packet["tags"], "<u8")
+    entries = _Entries(np.zeros(len(tags), bool), tags, *steps.cumsum(axis=1))
+    return entries, np.frombuffer(packet["links"], np.int64).reshape(-1, len(_LINK_COLUMNS))

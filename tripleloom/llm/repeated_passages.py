@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import mix
 from tripleloom.llm.batches import as_bytes, column_function, list_array, struct_array
-from tripleloom.llm.corpus import releasing_shuffles, unused_name
+from tripleloom.llm.corpus import only, releasing_shuffles, unused_name, without
 from tripleloom.llm.reference_index import reference_links
 from tripleloom.llm.words import WHITE_SPACE, Words, window_hashes
 from tripleloom.operators.routing import equi_join
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage import scratch
+from tripleloom.storage.scratch import Snapshot, snapshot
 
 Span = tuple[int, int]
 
@@ -45,8 +46,9 @@ def find_repeats(docs: DataFrame, min_words: int = 13, block_words: int = 64) ->
     without an id neither loses words nor takes any from others. A null text gives an empty one.
     ``block_words``, the size of reference blocks, does not change the result.
     """
-    joined, cut = _with_cut(docs.select("doc_id", "text"), min_words, block_words)
-    return joined.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
+    unlinked, joined, blocks = _with_blocks(docs.select("doc_id", "text"), min_words, block_words)
+    rows = joined.unionByName(unlinked, allowMissingColumns=True)
+    return rows.withColumn("cut", _cut_text(blocks, min_words)).select("doc_id", "cut.*")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, block_words: int = 64) -> DataFrame:
@@ -55,9 +57,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, block_words: int = 64)
     A document that loses every word is dropped, and one that loses none stays exactly as it is. If
     there is a column ``n_chars``, it follows a cut text.
     """
-    joined, cut = _with_cut(docs, min_words, block_words)
+    unlinked, joined, blocks = _with_blocks(docs, min_words, block_words)
     name = unused_name(joined, "_cut")
-    cut_docs = joined.withColumn(name, cut)
+    cut_docs = joined.withColumn(name, _cut_text(blocks, min_words))
     if "n_chars" in docs.columns:
         length = F.length(f"{name}.text").cast(docs.schema["n_chars"].dataType)
         is_cut = F.col(f"{name}.n_removed") > 0
@@ -69,24 +71,38 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, block_words: int = 64)
         f"CASE WHEN {name}.n_removed = 0 THEN array(text) "
         f"WHEN {name}.n_removed < {name}.n_words THEN array({name}.text) END"
     )
-    return cut_docs.withColumn("text", F.explode(left)).drop(*cut_docs.columns[len(docs.columns) :])
+    added = cut_docs.columns[len(docs.columns) :]
+    return cut_docs.withColumn("text", F.explode(left)).drop(*added).union(unlinked)
 
 
-def _with_cut(docs: DataFrame, min_words: int, block_words: int) -> tuple[DataFrame, Column]:
-    """The documents joined with their reference blocks, and the column that factors them."""
+def _with_blocks(
+    docs: DataFrame, min_words: int, block_words: int
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Documents that surely have no reference blocks, the others with theirs, and that column.
+
+    The former are never shuffled. They can be told apart while the others' ids fit a broadcast.
+    """
     if min_words < 1 or block_words < 1:
         raise ValueError("min_words and block_words must be positive")
     key, blocks = unused_name(docs), unused_name(docs, "_blocks")
-    references = _reference_blocks(docs, min_words, block_words).toDF(key, blocks)
-    joined = docs.join(references, F.col("doc_id") == F.col(key), "left")
-    cut = column_function(lambda: partial(_cut, min_words=min_words), _RESULT_TYPE)
-    return joined, cut("text", blocks)
+    with releasing_shuffles(docs.sparkSession):
+        links = snapshot(reference_links(docs, min_words, block_words))
+    linked, doc_id = snapshot(links.frame.select("doc_id").distinct()), F.col("doc_id")
+    unlinked, others = docs.limit(0), docs
+    if linked.rows <= scratch.MAX_BROADCAST_HASHES:
+        unlinked, others = without(docs, doc_id, linked), only(docs, doc_id, linked)
+    references = _reference_blocks(docs, links, min_words, block_words).toDF(key, blocks)
+    return unlinked, others.join(references, doc_id == F.col(key), "left"), F.col(blocks)
 
 
-def _reference_blocks(docs: DataFrame, min_words: int, block_words: int) -> DataFrame:
+def _cut_text(blocks: Column, min_words: int) -> Column:
+    return column_function(lambda: partial(_cut, min_words=min_words), _RESULT_TYPE)("text", blocks)
+
+
+def _reference_blocks(
+    docs: DataFrame, links: Snapshot, min_words: int, block_words: int
+) -> DataFrame:
     """For each document that has any, the texts of its blocks: at most one for each window."""
-    with releasing_shuffles(docs.sparkSession):
-        links = snapshot(reference_links(docs, min_words, block_words))
     wanted = snapshot(
         links.frame.groupBy("reference_id").agg(F.collect_set("block").alias("blocks"))
     )
