@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
 the ``labels`` and the ``benchmark``. All but the last return the columns they were given. A null
-text counts as empty; see each operator for null and repeated ids.
+text counts as empty, texts of any length are handled whole, and no documents give no documents.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.llm import jobs
-from tripleloom.llm.batches import keep_batches_small
+from tripleloom.llm.batches import small_batches
 from tripleloom.llm.byte_bpe import ByteBpe
 from tripleloom.llm.decontamination import drop_contaminated
 from tripleloom.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -27,35 +27,48 @@ from tripleloom.storage.outputs import Outputs
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on the folder's labels takes for toxic."""
-    keep_batches_small(spark)
-    return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
+    """Drop the documents that a classifier fitted on the folder's labels takes for toxic.
+
+    Each row is judged by its text alone, so null ids and repeated rows make no difference.
+    """
+    with small_batches(spark):
+        return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    keep_batches_small(spark)
-    return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows without an id or without words are in no group and stay. Of rows that repeat both a kept
+    id and its text, one stays.
+    """
+    with small_batches(spark):
+        return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and drop what that empties.
 
-    Shorter repeats are mostly stock phrases, whose removal would only tear holes in good text.
+    Shorter repeats are mostly stock phrases, whose removal would only tear holes in good text. Rows
+    that share an id take nothing from each other, and a row without an id stays as it is.
     """
-    keep_batches_small(spark)
-    return remove_repeats(docs, min_words=50, block_words=128)
+    with small_batches(spark):
+        return remove_repeats(docs, min_words=50, block_words=128)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
-    keep_batches_small(spark)
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), min_words=10)
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its own text, so null ids and repeated rows make no difference.
+    """
+    with small_batches(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), min_words=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_tokens``, and whether they decode to the text: ``round_trips``."""
-    keep_batches_small(spark)
+    """``doc_id``, ``ids``, ``n_tokens``, and whether they decode to the text: ``round_trips``.
+
+    Every row gives one row, whatever its id.
+    """
     codec = ByteBpe(vocabulary_path(jobs.MULTILINGUAL_RANKS))
     return docs.select("doc_id", "text", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",

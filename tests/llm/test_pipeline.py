@@ -2,11 +2,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.samples import by_id, prose
-from tests.support import table_rows, written_rows
+from tests.llm.samples import by_id, documents, prose
+from tests.support import bag, table_rows, written_rows
 from tripleloom.llm import jobs
 
 
@@ -56,3 +57,38 @@ def test_stages_pass_on_the_columns_of_untidy_and_empty_tables(spark, corpus_dir
         assert spark.read.parquet(f"{tmp_path}/{stage}/v*").dtypes == given
     assert len(result) >= len(table_rows(corpus_dir, "documents")) * 0.6
     assert all(row["round_trips"] for row in result.values())
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_handles_repeated_rows_null_ids_and_a_huge_text(spark, tmp_path, name, stage):
+    # Made up: 'zork' stands for an insult.
+    lessons = [[*prose(number, 50), *["zork"] * (number % 2)] for number in range(60)]
+    item, long, plain = prose("item", 20), prose("long", 400_000), prose("plain", 80)
+    tables = {
+        "documents": [{"doc_id": key, "text": " ".join(own)} for key, own in enumerate(lessons)],
+        "labels": [{"doc_id": key, "toxic": key % 2} for key in range(len(lessons))],
+        "benchmark": [{"item_id": 0, "text": " ".join(item)}],
+    }
+    for table, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{table}.parquet")
+    staying = [(1, plain), (1, plain), (None, plain), (None, plain), (2, long), (3, None), (4, "")]
+    unwanted = {
+        "toxicity": [(5, [*long, "zork"]), (None, "zork"), (6, "zork"), (6, "zork")],
+        "near_dedup": [(5, long[9:]), (6, plain), (6, plain)],
+        "substring_dedup": [(5, long[-50:]), (6, plain), (6, plain)],
+        "decontamination": [(5, long + item), (None, item), (6, item), (6, item)],
+    }
+    result = stage(spark, documents(spark, staying + unwanted.get(name, [])), str(tmp_path))
+    if name in unwanted:
+        assert bag(result) == bag(documents(spark, staying[name == "near_dedup" :]))
+    else:
+        assert bag(result.select("doc_id", "round_trips")) == bag((key, True) for key, _ in staying)
+
+
+def test_a_stage_leaves_the_settings_of_the_session_alone(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "1"})
+    spark.conf.unset(setting)
+    before = spark.conf.getAll
+    corpus_pipeline.cut_repeated_passages(spark, documents(spark, ["a"]), "")
+    assert spark.conf.getAll == before

@@ -61,7 +61,7 @@ def test_no_cut_changes_a_count(name, monkeypatch):
 def test_the_library_gets_batches_of_bounded_bytes_even_for_one_long_text(monkeypatch):
     tokenizer, asked = tokenizer_of(vocabulary_path(FILES[0])), []
     lengths = tokenizer.lengths
-    monkeypatch.setattr(tokenizer, "lengths", lambda own: asked.append("".join(own)) or lengths(own))
+    monkeypatch.setattr(tokenizer, "lengths", lambda t: asked.append("".join(t)) or lengths(t))
     TokenCounter(tokenizer).count(pa.array([" ".join(prose(1, 20_000)), "short"]), 4096, 512)
     sizes = [len(text) for text in asked if len(text) > 100]
     assert max(sizes) <= 4096 and min(sizes[:-1]) > 3000
@@ -81,7 +81,7 @@ def test_a_worker_builds_one_counter_for_all_its_tasks(spark):
         name = once_per_worker(shared, lambda _: f"{os.getpid()} {uuid.uuid4()}")
         return lambda ids: pa.array([name] * len(ids))
 
-    names = spark.range(tasks, numPartitions=tasks).select(column_function(make_step, "string")("id"))
+    names = spark.range(0, tasks, 1, tasks).select(column_function(make_step, "string")("id"))
     built = {name for (name,) in names.collect()}
     assert len(built) == len({name.split()[0] for name in built}) < tasks
 

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import plan_of, table_rows
+from tests.support import bag, plan_of, table_rows
 from tripleloom.frames import small_table
 from tripleloom.llm import jobs
 from tripleloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, safe_pieces
+from tripleloom.llm.corpus import hash_sample
 from tripleloom.llm.piece_encoder import PieceEncoder
 from tripleloom.llm.token_shards import CorruptShardError, ShardReader
 from tripleloom.llm.token_store import Layout, TokenStore
 from tripleloom.sources.vocabularies import vocabulary_path
+from tripleloom.storage.versions import VersionedFolder
 
 FRAGMENTS = [
     *" \n\t\r\x1c\x85\xa0 \u3000aZ1.'é漢😀’\u0301",
@@ -142,3 +145,23 @@ def test_damage_is_noticed_and_stray_files_are_ignored(spark, tmp_path):
             ShardReader(pa.BufferReader(content), dictionary).read(slice(1))
     with pytest.raises(FileExistsError):
         stored(spark, docs, tmp_path)
+
+
+def test_a_rerun_publishes_a_new_version_and_a_failed_one_changes_nothing(spark, tmp_path):
+    folder, tokenizer = VersionedFolder(spark, str(tmp_path)), vocabulary_path(jobs.STORE_TOKENIZER)
+    with pytest.raises(FileNotFoundError):
+        TokenStore.current(folder)
+    for text in ("first", "second"):
+        TokenStore.publish(folder, documents(spark, [text]), tokenizer)
+    with pytest.raises(FileNotFoundError):
+        TokenStore.publish(folder, documents(spark, ["third"]), str(tmp_path / "missing.json"))
+    assert TokenStore.current(folder).fetch(0) == [*brute_force.token_ids("second"), 0]
+
+
+def test_the_sampling_task_reads_few_rows_from_many_partitions(spark):
+    ids = spark.range(10**6, numPartitions=1000).toDF("doc_id")
+    sample = hash_sample(ids, 10**6, 2000)
+    (threshold,) = re.findall(r"xxhash64\(.*\) < (-\d+)", plan_of(sample))
+    reached = ids.coalesce(8).where(F.xxhash64("doc_id") < int(threshold))
+    assert 2000 <= reached.count() < 2500
+    assert bag(sample) == bag(ids.coalesce(8).orderBy(F.xxhash64("doc_id")).limit(2000))

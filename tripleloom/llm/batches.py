@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.llm.arrays import offsets_of, portions, run_heads
+from tripleloom.session import DEFAULT_SETTINGS
 
 Batches = Iterator[pa.RecordBatch]
 Step = Callable[..., pa.Array]
@@ -22,13 +24,20 @@ Step = Callable[..., pa.Array]
 # The arrays that a step derives from a text take some thirty times its size.
 PORTION_BYTES = 2 * 1024**2
 _BYTES_PER_VALUE = 64
-_BATCH_BYTES, _BATCH_BYTES_SETTING = 6_000_000, "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def keep_batches_small(spark: SparkSession) -> None:
-    """Have Spark send Python a few portions at a time, unless the session names a size itself."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs run inside send Python few portions at a time, unless the session sets that."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, DEFAULT_SETTINGS[_BATCH_BYTES_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 def column_function(

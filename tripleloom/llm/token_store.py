@@ -9,7 +9,8 @@ zstandard dictionary, trained on serialized id arrays. A store is a folder of::
 
 Every task attempt writes under a name of its own, and only the manifest says which files count. It
 is written last, so a lost executor or a stopped job never leaves a store that seems complete but is
-not. Executors reach the folder through ``pyarrow.fs``.
+not. Executors reach the folder through ``pyarrow.fs``, which takes credentials from their
+environment and not from the session's Hadoop settings.
 """
 
 from __future__ import annotations
@@ -30,12 +31,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
-from tripleloom.llm.batches import Batches, as_strings, in_portions, keep_batches_small, list_array
-from tripleloom.llm.corpus import identified_texts, task_count
+from tripleloom.llm.batches import (
+    Batches,
+    as_strings,
+    in_portions,
+    list_array,
+    once_per_worker,
+    small_batches,
+)
+from tripleloom.llm.corpus import hash_sample, identified_texts, task_count
 from tripleloom.llm.piece_encoder import PieceEncoder
 from tripleloom.llm.token_shards import ShardReader, resolve, serialized, write_shard
 from tripleloom.sources.vocabularies import shared_file
 from tripleloom.storage import files
+from tripleloom.storage.versions import VersionedFolder
 
 MAX_DICTIONARY_BYTES = 16 * 1024**2
 _DICTIONARY, _MANIFEST = "dictionary.zstd", "manifest"
@@ -68,6 +77,28 @@ class TokenStore:
     spark: SparkSession
     location: str
 
+    @classmethod
+    def publish(
+        cls,
+        folder: VersionedFolder,
+        docs: DataFrame,
+        tokenizer_file: str,
+        layout: Layout = Layout(),
+    ) -> TokenStore:
+        """Write a store as the folder's next version. Until it is complete, the last one holds."""
+
+        def fill(path: str) -> None:
+            cls(folder.spark, path).write(docs, tokenizer_file, layout)
+
+        return cls(folder.spark, folder.replace_with(fill))
+
+    @classmethod
+    def current(cls, folder: VersionedFolder) -> TokenStore:
+        """The store that was last published to a folder."""
+        if not (paths := folder.current_paths()):
+            raise FileNotFoundError(f"No token store was published to {folder.location}.")
+        return cls(folder.spark, paths[-1])
+
     def write(self, docs: DataFrame, tokenizer_file: str, layout: Layout = Layout()) -> None:
         """Encode whole texts with a ``tokenizers`` file and store them. A store is written once.
 
@@ -77,15 +108,17 @@ class TokenStore:
         if files.exists(self.spark, files.child(self.location, _MANIFEST)):
             raise FileExistsError(f"There is a token store at {self.location} already.")
         folder = files.make_folder(self.spark, self.location)
-        keep_batches_small(self.spark)
         tokenizer = shared_file(self.spark, tokenizer_file)
         texts = identified_texts(docs)
-        dictionary = _trained_dictionary(texts, tokenizer, layout)
+        is_short = F.octet_length("text") <= layout.sample_text_bytes
+        total = F.expr("coalesce(sum(64 + coalesce(octet_length(text), 0)), 0)")
+        size, short_texts = texts.agg(total, F.count_if(is_short)).first()
+        sample = hash_sample(texts.where(is_short), short_texts, layout.sample_documents)
+        dictionary = _trained_dictionary(sample, tokenizer, layout)
         file_system, path = resolve(files.child(folder, _DICTIONARY))
         with file_system.open_output_stream(path, compression=None) as file:
             file.write(dictionary)
 
-        size = texts.agg(F.expr("sum(64 + coalesce(octet_length(text), 0))")).first()[0] or 0
         order = "doc_id", F.xxhash64("text")
         tasks = task_count(self.spark, size, layout.shard_text_bytes)
         ranges = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
@@ -93,8 +126,9 @@ class TokenStore:
         write = partial(
             _write_range, folder=folder, tokenizer=tokenizer, dictionary=shared, layout=layout
         )
-        # One small row per task: less than Spark itself keeps about each.
-        shards = sorted(ranges.mapInArrow(write, _SHARD_SCHEMA).collect())
+        with small_batches(self.spark):
+            # One small row per task: less than Spark itself keeps about each.
+            shards = sorted(ranges.mapInArrow(write, _SHARD_SCHEMA).collect())
         starts = np.cumsum([0, *(shard.tokens for shard in shards)]).tolist()
         digest = hashlib.sha256(dictionary).hexdigest()
         rows = [(*shard, start, digest) for shard, start in zip(shards, starts)]
@@ -145,7 +179,7 @@ class _DocumentEncoder:
     def __init__(self, tokenizer: Broadcast, layout: Layout):
         # Spark runs one task per core, so the library's threads would only compete with those.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._encoder = PieceEncoder(tokenizer.value)
+        self._encoder = once_per_worker(tokenizer, PieceEncoder)
         self._end = np.array([layout.end_id], np.uint32)
         self.id_bytes = 2 if max(self._encoder.largest_id, layout.end_id) < 2**16 else 4
 
@@ -156,9 +190,7 @@ class _DocumentEncoder:
                 yield doc_id, np.concatenate([ids, self._end])
 
 
-def _trained_dictionary(texts: DataFrame, tokenizer: Broadcast, layout: Layout) -> bytes:
-    short = texts.where(F.octet_length("text") <= layout.sample_text_bytes)
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(layout.sample_documents)
+def _trained_dictionary(sample: DataFrame, tokenizer: Broadcast, layout: Layout) -> bytes:
     train = partial(_train, tokenizer=tokenizer, layout=layout)
     return b"".join(row.content for row in sample.mapInArrow(train, "content binary").collect())
 

@@ -48,7 +48,8 @@ STEM_BYTES = 5
 TIE_WEIGHT = 1e-6
 _HASH_BITS = 48
 _SIEVE_BITS = 22
-_COUNTED_BYTES = 1024**2
+# A word has five features, so texts are taken in smaller portions than elsewhere.
+_PORTION_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -92,9 +93,11 @@ class ToxicityModel:
         context = SparkSession.active().sparkContext
         features, weights = context.broadcast(self.features), context.broadcast(self.weights)
         score = partial(_score, bias=self.bias, stride=self.stride)
-        return column_function(
-            lambda: partial(score, once_per_worker(features, _Vocabulary), weights.value), "double"
-        )(text)
+
+        def make_step():
+            return partial(score, once_per_worker(features, _Vocabulary), weights.value)
+
+        return column_function(make_step, "double", _PORTION_BYTES)(text)
 
 
 def fit_toxicity(
@@ -165,7 +168,7 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _count_all(batches: Batches) -> Batches:
     """In how many texts of each portion a feature occurs."""
-    for portion in in_portions(batches, _COUNTED_BYTES):
+    for portion in in_portions(batches, _PORTION_BYTES):
         words = _words(portion["text"])
         features, starts = _features(words)
         present, _ = distinct_rows(features, words.owners()[starts])
@@ -176,7 +179,7 @@ def _count_known(batches: Batches, features: Broadcast) -> Batches:
     """In how many texts of a partition each of the given features occurs, by its number."""
     vocabulary = once_per_worker(features, _Vocabulary)
     counts = np.zeros(len(features.value), np.int64)
-    for portion in in_portions(batches, _COUNTED_BYTES):
+    for portion in in_portions(batches, _PORTION_BYTES):
         words = _words(portion["text"])
         starts, numbers = vocabulary.occurrences(words)
         _, present = _distinct_pairs(words.owners()[starts], numbers)
@@ -227,7 +230,7 @@ class _Vocabulary:
         return starts[possible[known]], numbers[known]
 
     def in_windows(self, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's first window, and the sorted pairs of a window and a feature that starts in it.
+        """Each text's first window, and the sorted pairs of a window and a feature starting there.
 
         Windows are numbered through the batch, and even a text without words has one.
         """
@@ -254,11 +257,11 @@ def _score(
 def _encode(batches: Batches, features: Broadcast, stride: int) -> Batches:
     """Each example as its pairs of a window, counted from 0, and the number of a feature."""
     vocabulary = once_per_worker(features, _Vocabulary)
-    for portion in in_portions(batches):
+    for portion in in_portions(batches, _PORTION_BYTES):
         firsts, windows, numbers = vocabulary.in_windows(_words(portion["text"]), stride)
         lengths = np.diff(np.searchsorted(windows, firsts))
-        own_windows = (windows - np.repeat(firsts[:-1], lengths)).astype(np.int32)
-        lists = {"windows": list_array(own_windows, lengths), "numbers": list_array(numbers, lengths)}
+        windows = (windows - np.repeat(firsts[:-1], lengths)).astype(np.int32)
+        lists = {"windows": list_array(windows, lengths), "numbers": list_array(numbers, lengths)}
         yield pa.record_batch({"place": portion["place"], "toxic": portion["toxic"]} | lists)
 
 
