@@ -4,13 +4,14 @@ import json
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 from tripleloom.frames import small_table
-from tripleloom.llm import jobs
-from tripleloom.llm.chat_layouts import Layout, Turns, canonical_turns, schema_report
+from tripleloom.llm import chat_layouts, jobs
+from tripleloom.llm.chat_layouts import Layout, Registry, Turns, convert_records, schema_report
 from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns
 
 
@@ -40,10 +41,39 @@ def test_every_layout_gives_the_same_turns(spark):
         {"instruction": question, "context": None, "response": "3", "system": ""},
         {"prompt": question, "completion": "3"},
         {"question": question, "answer": 3},
+        {"question": "Add", "context": ["1 2"], "answer": "3"},
+        {"messages": [{"role": "user", "text": question}, {"role": "bot", "content": ["3"]}]},
+        {
+            "prompt": [{"role": "user", "content": question}],
+            "completion": [{"role": "assistant", "content": "3"}],
+        },
     ]
-    result = canonical_turns(records(spark, [(key, 0, own) for key, own in enumerate(spellings)]))
+    result = convert_records(records(spark, [(key, 0, own) for key, own in enumerate(spellings)]))
     said = [(0, "user", question), (1, "assistant", "3")]
-    assert bag(result) == bag([(key, 0, *turn) for key in range(len(spellings)) for turn in said])
+    expected = [(key, 0, *turn) for key in range(len(spellings)) for turn in said]
+    assert bag(result.turns) == bag(expected)
+    assert result.rejects.isEmpty()
+
+
+def test_a_record_whose_text_cannot_be_read_is_rejected_with_a_reason(spark):
+    hello = {"role": "user", "content": "hi"}
+    cases = [
+        (None, chat_layouts.NOT_JSON),
+        ("{", chat_layouts.NOT_JSON),
+        ("[1]", chat_layouts.NO_LAYOUT),
+        ({"messages": []}, chat_layouts.NO_LAYOUT),
+        ({"messages": [{"role": "user", "body": "hi"}]}, chat_layouts.NO_LAYOUT),
+        ({"messages": [hello, {"role": "user", "content": {"a": "b"}}]}, chat_layouts.NO_LAYOUT),
+        ({"messages": [hello, "and you?"]}, chat_layouts.NO_LAYOUT),
+        ({"prompt": [hello], "completion": "hey"}, chat_layouts.NO_LAYOUT),
+        ({"instruction": "a", "input": {"b": "c"}, "output": "d"}, chat_layouts.NO_LAYOUT),
+        ({"question": "a", "answer": True}, chat_layouts.NO_LAYOUT),
+        ({"messages": [hello, {"role": "assistant", "body": "hey"}]}, chat_layouts.NO_TEXT),
+    ]
+    result = convert_records(records(spark, [(at, 0, own) for at, (own, _) in enumerate(cases)]))
+    assert result.turns.isEmpty()
+    reasons = result.rejects.select("conv_id", "reason")
+    assert bag(reasons) == bag([(at, reason) for at, (_, reason) in enumerate(cases)])
 
 
 def test_fingerprints_ignore_values_and_order_and_show_what_is_not_understood(spark):
@@ -62,7 +92,25 @@ def test_fingerprints_ignore_values_and_order_and_show_what_is_not_understood(sp
         [("prompt_response", 2, 0, False), (None, 1, 2, False), (None, 3, 3, True)]
     )
     own = Layout("log", ("log.q",), (Turns(("log.q",), role="user"),))
-    assert bag(canonical_turns(table, [own])) == bag([(2, 0, 0, "user", "a")])
+    assert bag(convert_records(table, Registry([own])).turns) == bag([(2, 0, 0, "user", "a")])
+
+
+def test_a_pinned_fingerprint_selects_its_layout_before_all_others(spark):
+    rows = [{"prompt": "a", "response": "b", "edit": "c"}, {"prompt": "d", "response": "e"}]
+    table = records(spark, [(key, 0, own) for key, own in enumerate(rows)])
+    key = schema_report(table).where("first_conv_id = 0").first().fingerprint
+    edited = Layout("edited", (), (Turns(("prompt",), "user"), Turns(("edit",), "assistant")))
+    result = convert_records(table, Registry(pinned={key: edited})).turns
+    assert bag(result.select("conv_id", "text")) == bag([(0, "a"), (0, "c"), (1, "d"), (1, "e")])
+
+
+@pytest.mark.parametrize("continue_after", [None, 1000])
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(spark, continue_after):
+    rows = [(1, turn, "assistant", "a") for turn in (-7, 1023, 1024, 2**60)]
+    result = format_conversations(turns(spark, rows), continue_after=continue_after)
+    (row,) = result.collect()
+    assert (row.part, len(row.loss_spans)) == (None, 4)
+    assert "Arrow" not in plan_of(result) and plan_of(result).count("Exchange") == 1
 
 
 def test_the_template_and_the_mask(spark):
@@ -76,7 +124,8 @@ def test_the_template_and_the_mask(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["😀<\\|im_end|>"]
 
 
-def test_any_role_and_text_read_back_exactly(spark):
+@pytest.mark.parametrize("continue_after", [None, 5000])
+def test_any_role_and_text_read_back_exactly(spark, continue_after):
     generator = random.Random(1)
     fragments = ["<|im_start|>", "<|im_end|>", "assistant", "%0A", *"<|\\\n%$😀"]
 
@@ -85,7 +134,8 @@ def test_any_role_and_text_read_back_exactly(spark):
 
     said = [(generator.choice(["assistant", text()]), text()) for _ in range(900)]
     said.append(("assistant", "<" + "\\" * 10**5 + "|"))
-    formatted = format_conversations(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
+    table = turns(spark, [(1, at, *turn) for at, turn in enumerate(said)])
+    formatted = format_conversations(table, continue_after=continue_after)
     text, spans = F.col("formatted"), F.col("loss_spans")
     parts = formatted.orderBy("part").select(parse_turns(text), loss_texts(text, spans)).collect()
     parsed, under_mask = (sum(lists, []) for lists in zip(*parts))
@@ -93,13 +143,17 @@ def test_any_role_and_text_read_back_exactly(spark):
     assert under_mask == [text for role, text in said if role == "assistant"]
 
 
-def test_a_huge_conversation_is_spread_over_bounded_rows(spark):
-    rows = [(1, turn, "assistant", f"t{turn}") for turn in range(5000)]
-    parts = sorted(format_conversations(turns(spark, rows), max_chars=9000).collect())
-    assert max(len(part.formatted) for part in parts) <= 9000
-    assert len({part.part.section for part in parts}) == 5
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_huge_conversation_is_spread_over_bounded_rows(spark, numbered):
+    rows = [(1, at if numbered else None, "assistant", f"t{at:06}") for at in range(5000)]
+    table = turns(spark, [*rows[::-1], (2, 0, "user", "short")])
+    *parts, short = sorted(format_conversations(table, continue_after=9000).collect())
+    assert [(part.part, len(part.formatted)) for part in parts] == [
+        *enumerate([9000] * 22 + [2000])
+    ]
     masked = [part.formatted[start:end] for part in parts for start, end in part.loss_spans]
     assert masked == [row[3] for row in rows]
+    assert (short.conv_id, short.part) == (2, None)
 
 
 def test_digests_cover_ties_copies_nulls_and_long_conversations(spark):

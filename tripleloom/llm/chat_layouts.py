@@ -1,19 +1,19 @@
 """Turns JSON records of many layouts into canonical turns, by the fingerprints of their schemas.
 
-A record's *fingerprint* is a hash of the set of its nested field paths, such as
-``messages[].role``. It selects a :class:`Layout`, which states declaratively where the turns are.
-The choice is made once for each fingerprint, and :func:`schema_report` shows which fingerprints
-still lack a layout.
+A record's *fingerprint* is a hash of its *schema*: the set of its nested field paths, such as
+``messages[].role``, each with the kind of value found there. It selects a :class:`Layout`, which
+states declaratively where the turns are. A caller can pin a fingerprint to a layout; any other gets
+the first layout that can read every value at its paths. No record is dropped or blanked silently:
+it is converted with its texts, or rejected with a reason.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,9 +21,19 @@ from pyspark.sql import functions as F
 
 from tripleloom.llm.batches import as_strings, column_function, list_array, struct_array
 
+Schema = set[tuple[str, str]]
+
+# Why a record is rejected.
+NOT_JSON, NO_LAYOUT, NO_TEXT = "not JSON", "no layout fits", "a turn has no text field"
+
+# The kinds of values. Numbers are read as texts, and null is a text that is empty.
+_TEXT, _LIST, _OBJECT = "text", "list", "object"
+_KINDS = {list: _LIST, dict: _OBJECT, bool: "flag"}
 _MAX_REMEMBERED_FINGERPRINTS = 100_000
 _TURN_TYPE = pa.struct({"role": pa.string(), "text": pa.string()})
-_RESULT_TYPE = "fingerprint string, layout string, turns array<struct<role:string,text:string>>"
+_RESULT_TYPE = (
+    "fingerprint string, layout string, reason string, turns array<struct<role:string,text:string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,26 +52,49 @@ class Turns:
     aliases: Mapping[str, str] = field(default_factory=dict)
     optional: bool = False
 
+    def fit(self, schema: Schema) -> bool:
+        """Whether a text path is there, and no value along any path is of a kind it cannot read."""
+        prefix = f"{self.each}." if self.each else ""
+        paths = (prefix + path for path in (*self.text, self.role_path) if path)
+        readable = {step for path in paths for step in _steps(path)}
+        unreadable = {path for path, _ in schema - readable} & {path for path, _ in readable}
+        has_text = any((prefix + path, _TEXT) in schema for path in self.text)
+        return not unreadable and (has_text or self.optional)
+
+    def lack_text(self, record: Any) -> bool:
+        """Whether some turn has none of the text fields, though others give the schema one."""
+        names = {path.partition(".")[0].removesuffix("[]") for path in self.text}
+        elements = [] if self.optional else self._elements(record) or [None]
+        return any(not isinstance(own, dict) or names.isdisjoint(own) for own in elements)
+
     def of(self, record: Any) -> Iterator[tuple[str, str]]:
-        for element in _values(record, self.each) if self.each else [record]:
+        for element in self._elements(record):
             text = "\n\n".join(part for path in self.text for part in _texts(element, path))
             role = next(_texts(element, self.role_path), self.role) if self.role_path else self.role
             if text or not self.optional:
                 yield self.aliases.get(role, role), text
 
+    def _elements(self, record: Any) -> list:
+        return _values(record, self.each) if self.each else [record]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A mapping for records that have all the ``required`` paths. The first that fits is used."""
+    """A mapping for records that have texts at all ``required`` paths, and fit all its turns."""
 
     name: str
     required: tuple[str, ...]
     turns: tuple[Turns, ...]
 
+    def fits(self, schema: Schema) -> bool:
+        has_required = all((path, _TEXT) in schema for path in self.required)
+        return has_required and all(part.fit(schema) for part in self.turns)
 
-_SYSTEM = Turns(("system", "system_prompt"), role="system", optional=True)
+
+_SYSTEM = Turns(("system", "system[].text", "system_prompt"), role="system", optional=True)
 # Names that public chat collections use for the two parties.
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+_CONTENT = ("content", "content[]", "content[].text", "text")
 
 
 def _exchange(question: str, answer: str, *context: str) -> Layout:
@@ -69,90 +102,128 @@ def _exchange(question: str, answer: str, *context: str) -> Layout:
     return Layout(f"{question}_{answer}", (question, answer), turns)
 
 
-def _dialogue(name: str, role: str, *text: str) -> Layout:
-    each = Turns(text, role_path=role, each=f"{name}[]", aliases=_SPEAKERS)
-    return Layout(name, (f"{name}[].{role}",), (_SYSTEM, each))
+def _dialogue(lists: tuple[str, ...], role: str, *text: str) -> Layout:
+    each = (Turns(text, role_path=role, each=f"{name}[]", aliases=_SPEAKERS) for name in lists)
+    return Layout("_".join(lists), tuple(f"{name}[].{role}" for name in lists), (_SYSTEM, *each))
 
 
 LAYOUTS = (
-    _dialogue("messages", "role", "content", "content[].text"),
-    _dialogue("conversations", "from", "value"),
-    _dialogue("contents", "role", "parts[].text"),
+    _dialogue(("messages",), "role", *_CONTENT),
+    _dialogue(("conversations",), "from", "value"),
+    _dialogue(("contents",), "role", "parts[].text"),
+    _dialogue(("prompt", "completion"), "role", *_CONTENT),
     _exchange("instruction", "output", "input"),
     _exchange("instruction", "response", "context"),
     _exchange("prompt", "completion"),
     _exchange("prompt", "response"),
-    _exchange("question", "answer", "context"),
-    Layout("turn", ("role", "text"), (Turns(("text",), role_path="role"),)),
+    _exchange("question", "answer", "context", "context[]"),
+    Layout("turn", ("role",), (Turns(_CONTENT, role_path="role"),)),
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``conv_id``, ``turn``, ``step``, ``role`` and ``text`` for the turns of each ``record``.
+@dataclass(frozen=True)
+class Registry:
+    """The ``layouts`` to try in order, after those ``pinned`` to a fingerprint."""
+
+    layouts: Sequence[Layout] = LAYOUTS
+    pinned: Mapping[str, Layout] = field(default_factory=dict)
+
+    def layout_for(self, key: str, schema: Schema) -> Layout | None:
+        return self.pinned.get(key) or next((own for own in self.layouts if own.fits(schema)), None)
+
+
+class Conversion(NamedTuple):
+    turns: DataFrame
+    """``conv_id``, ``turn``, ``step``, ``role`` and ``text``."""
+    rejects: DataFrame
+    """``conv_id``, ``turn``, ``record``, its ``fingerprint`` if it is JSON, and the ``reason``."""
+
+
+def convert_records(records: DataFrame, registry: Registry = Registry()) -> Conversion:
+    """The canonical turns of each ``record``, and the records that give none.
 
     A conversation may be spread over many records; ``turn`` orders these, and ``step`` the turns of
-    one record. A missing or null role or text is empty. A record that is null, is not JSON or fits
-    no layout gives no turn; :func:`schema_report` counts those.
+    one record. A null text, and a missing or null role, is empty. A null record is not JSON.
+    Repeated records are converted each time.
     """
-    turns = F.posexplode(_converted(layouts)["turns"]).alias("step", "said")
-    return records.select("conv_id", "turn", turns).select("conv_id", "turn", "step", "said.*")
+    found = records.select("conv_id", "turn", "record", _converted(registry).alias("found"))
+    turns = found.select("conv_id", "turn", F.posexplode("found.turns").alias("step", "said"))
+    rejects = found.select("conv_id", "turn", "record", "found.fingerprint", "found.reason")
+    return Conversion(
+        turns.select("conv_id", "turn", "step", "said.*"), rejects.where("reason IS NOT NULL")
+    )
 
 
-def schema_report(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Per ``fingerprint`` (null if not JSON): any ``layout``, ``records``, ``first_conv_id``."""
-    converted = records.select("conv_id", _converted(layouts).alias("found"))
-    return converted.groupBy("found.fingerprint", "found.layout").agg(
+def schema_report(records: DataFrame, registry: Registry = Registry()) -> DataFrame:
+    """Per ``fingerprint``, ``layout`` and ``reason``: the ``records`` and the ``first_conv_id``."""
+    converted = records.select("conv_id", _converted(registry).alias("found"))
+    return converted.groupBy("found.fingerprint", "found.layout", "found.reason").agg(
         F.count("*").alias("records"), F.min("conv_id").alias("first_conv_id")
     )
 
 
-def field_paths(record: Any) -> set[str]:
-    """The paths of all fields at any depth, null ones too. ``[]`` stands for every element."""
-    paths, pending = set(), [("", record)]
+def schema_of(record: Any) -> Schema:
+    """The path and kind of every value at any depth. ``[]`` stands for each element of a list."""
+    schema, pending = set(), [("", record)]
     while pending:
         path, value = pending.pop()
+        schema.add((path, _KINDS.get(type(value), _TEXT)))
         if isinstance(value, dict):
-            fields = [(f"{path}.{name}" if path else name, inner) for name, inner in value.items()]
-            paths.update(name for name, _ in fields)
-            pending += fields
+            pending += [(f"{path}.{name}" if path else name, own) for name, own in value.items()]
         elif isinstance(value, list):
             pending += [(f"{path}[]", element) for element in value]
-    return paths
+    return schema
 
 
-def fingerprint(paths: Iterable[str]) -> str:
-    return hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()[:32]
+def fingerprint(schema: Schema) -> str:
+    return hashlib.sha256(json.dumps(sorted(schema)).encode()).hexdigest()[:32]
 
 
-def _converted(layouts: Sequence[Layout]) -> Column:
-    convert = column_function(lambda: partial(_convert, layouts=layouts, chosen={}), _RESULT_TYPE)
-    return convert("record")
+def _converted(registry: Registry) -> Column:
+    return column_function(lambda: _Converter(registry), _RESULT_TYPE)("record")
 
 
-def _convert(records: pa.Array, layouts: Sequence[Layout], chosen: dict) -> pa.Array:
-    if len(chosen) > _MAX_REMEMBERED_FINGERPRINTS:
-        chosen.clear()
-    fingerprints, names, turns = [], [], []
-    for text in as_strings(records):
+class _Converter:
+    """Converts one task's records, choosing a layout once for each fingerprint."""
+
+    def __init__(self, registry: Registry):
+        self._registry = registry
+        self._chosen: dict[str, Layout | None] = {}
+
+    def __call__(self, records: pa.Array) -> pa.Array:
+        if len(self._chosen) > _MAX_REMEMBERED_FINGERPRINTS:
+            self._chosen.clear()
+        keys, names, reasons, turns = zip(*map(self._convert, as_strings(records)))
+        flat = pa.array([turn for own in turns for turn in own], _TURN_TYPE)
+        return struct_array(
+            fingerprint=pa.array(keys, pa.string()),
+            layout=pa.array(names, pa.string()),
+            reason=pa.array(reasons, pa.string()),
+            turns=list_array(flat, [len(own) for own in turns]),
+        )
+
+    def _convert(self, text: str) -> tuple[str | None, str | None, str | None, list]:
         try:
             record = json.loads(text, parse_int=str, parse_float=str, parse_constant=str)
         except (ValueError, RecursionError):
-            key = layout = None
-        else:
-            paths = field_paths(record)
-            key = fingerprint(paths)
-            if key not in chosen:
-                chosen[key] = next((own for own in layouts if paths.issuperset(own.required)), None)
-            layout = chosen[key]
-        fingerprints.append(key)
-        names.append(layout and layout.name)
-        turns.append([turn for part in layout.turns for turn in part.of(record)] if layout else [])
-    flat = pa.array([turn for own in turns for turn in own], _TURN_TYPE)
-    return struct_array(
-        fingerprint=pa.array(fingerprints, pa.string()),
-        layout=pa.array(names, pa.string()),
-        turns=list_array(flat, [len(own) for own in turns]),
-    )
+            return None, None, NOT_JSON, []
+        schema = schema_of(record)
+        key = fingerprint(schema)
+        if key not in self._chosen:
+            self._chosen[key] = self._registry.layout_for(key, schema)
+        if not (layout := self._chosen[key]):
+            return key, None, NO_LAYOUT, []
+        if any(part.lack_text(record) for part in layout.turns):
+            return key, layout.name, NO_TEXT, []
+        return key, layout.name, None, [turn for part in layout.turns for turn in part.of(record)]
+
+
+def _steps(path: str) -> Iterator[tuple[str, str]]:
+    """The schema of a record that has nothing but a text at this path."""
+    for end, letter in enumerate(path):
+        if letter in ".[":
+            yield path[:end], _OBJECT if letter == "." else _LIST
+    yield path, _TEXT
 
 
 def _values(record: Any, path: str) -> list:

@@ -8,18 +8,18 @@ exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleloom.workers import Rows, map_rows
+from tripleloom.llm.corpus import only, task_count, without
+from tripleloom.storage.scratch import checkpointed, snapshot
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-TURNS_PER_SECTION = 1024
+SECTION_CHARS = 32 * 1024**2
+
+_ORDER = ("turn", "step", "role", "text")
+# Ranges of turns are cut by so much of their texts, since Spark keeps a sample of its range keys.
+_RANGE_KEY_CHARS = 64
 
 
 def escape(text: Column) -> Column:
@@ -30,43 +30,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
-def section_of(turn: str) -> Column:
-    """The section that holds a turn number, from 0. Null and negative turns are in the first."""
-    return F.expr(f"greatest(CAST(`{turn}` AS long) DIV {TURNS_PER_SECTION}, 0)")
-
-
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", max_chars: int = 128 * 1024
+    turns: DataFrame, loss_role: str = "assistant", continue_after: int | None = None
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans``, from ``canonical_turns``.
+    """``conv_id``, ``part``, ``formatted`` and ``loss_spans``, from canonical turns.
 
     ``loss_spans`` are the ranges of code points, from 0 and without their ``end``, that hold the
     escaped texts of ``loss_role``. Turns are ordered by ``turn`` with nulls first, then by
     ``step``, role and text; repeated rows all stay. A null role or text is empty, and rows with a
     null ``conv_id`` make one conversation.
 
-    An ordinary conversation is one row. A huge one continues in further rows, ordered by ``part``:
-    after every ``TURNS_PER_SECTION`` turn numbers, which go to different tasks, and before a turn
-    that would take a row beyond ``max_chars``. Nothing is cut off. The rows of one section follow
-    each other in order, in one partition.
+    A conversation is one row, whose ``part`` is null, and so has to fit in a task. Give
+    ``continue_after`` where that is not sure. Only a conversation of more characters is then spread
+    over tasks and rows: part ``n`` has the whole turns that start in its ``n``-th stretch of so
+    many characters. Nothing is cut off.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    section = section_of("turn").alias("section")
-    tidy = turns.select("conv_id", section, "turn", "step", role.alias("role"), text.alias("text"))
-    ordered = tidy.repartition("conv_id", "section").sortWithinPartitions(*tidy.columns)
-    rendered = ordered.select(
-        "conv_id",
-        "section",
-        F.concat(F.lit(START), escape(_on_one_line(F.col("role"))), F.lit("\n")).alias("head"),
-        escape(F.col("text")).alias("body"),
-        (F.col("role") == loss_role).alias("has_loss"),
-    )
-    schema = (
-        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, "
-        "part struct<section:long,number:long>, formatted string, "
-        "loss_spans array<struct<start:long,end:long>>"
-    )
-    return map_rows(rendered, partial(_assemble, max_chars=max_chars), schema)
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    tidy = turns.select("conv_id", "turn", "step", role, text)
+    if continue_after is None:
+        return _whole(tidy, loss_role)
+    key = F.xxhash64("conv_id")
+    sizes = _rendered(tidy).groupBy(key.alias("key")).agg(F.sum("chars").alias("chars"))
+    long = snapshot(sizes.where(F.col("chars") > continue_after), chars=F.sum("chars"))
+    if not long.rows:
+        return _whole(tidy, loss_role)
+    keys = long.part(long.frame.select("key"), long.rows)
+    sections = task_count(turns.sparkSession, long.metrics["chars"], SECTION_CHARS)
+    placed = _placed_in_sections(only(tidy, key, keys), sections)
+    part = F.expr(f"coalesce(offset DIV {int(continue_after)}, 0)")
+    return _whole(without(tidy, key, keys), loss_role).union(_assembled(placed, part, loss_role))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -96,27 +88,45 @@ def _from_one_line(role: Column) -> Column:
     return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def _assemble(turns: Rows, max_chars: int) -> Rows:
-    for (conv_id, section), own in groupby(turns, itemgetter("conv_id", "section")):
-        for number, (pieces, spans) in enumerate(_parts(own, max_chars)):
-            yield {
-                "conv_id": conv_id,
-                "part": {"section": section, "number": number},
-                "formatted": "".join(pieces),
-                "loss_spans": spans,
-            }
-
-
-def _parts(turns: Rows, max_chars: int) -> Iterator[tuple[list[str], list[dict]]]:
-    pieces, spans, length = [], [], 0
-    for turn in turns:
-        rendered = turn["head"] + turn["body"] + END
-        if pieces and length + len(rendered) > max_chars:
-            yield pieces, spans
-            pieces, spans, length = [], [], 0
-        if turn["has_loss"]:
-            start = length + len(turn["head"])
-            spans.append({"start": start, "end": start + len(turn["body"])})
-        pieces.append(rendered)
-        length += len(rendered)
-    yield pieces, spans
+def _rendered(turns: DataFrame) -> DataFrame:
+    head = F.concat(F.lit(START), escape(_on_one_line(F.col("role"))), F.lit("\n"))
+    pieces = turns.withColumns({"head": head, "body": escape(F.col("text"))})
+    return pieces.withColumn("chars", F.length("head") + F.length("body") + len(END))
+
+
+def _chars_before(partition: list[str], *order: str) -> Column:
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    return F.sum("chars").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars")
+
+
+def _whole(turns: DataFrame, loss_role: str) -> DataFrame:
+    rendered = _rendered(turns.repartition("conv_id"))
+    placed = rendered.withColumn("offset", _chars_before(["conv_id"], *_ORDER))
+    return _assembled(placed, F.lit(None).cast("long"), loss_role)
+
+
+def _placed_in_sections(turns: DataFrame, sections: int) -> DataFrame:
+    """Each turn's ``offset`` in its conversation, though no task sees more than a range of them."""
+    keys = "conv_id", *_ORDER[:-1], F.substring("text", 1, _RANGE_KEY_CHARS)
+    ranges = turns.repartitionByRange(sections, *keys).withColumn("section", F.spark_partition_id())
+    stored, own = checkpointed(ranges), ["conv_id", "section"]
+    totals = _rendered(stored).groupBy(own).agg(F.sum("chars").alias("chars"))
+    shifts = totals.select(
+        F.struct(own).alias("range"), _chars_before(["conv_id"], "section").alias("shift")
+    )
+    shifted = _rendered(stored.withColumn("range", F.struct(own)).join(shifts, "range"))
+    return shifted.withColumn("offset", F.col("shift") + _chars_before(["range"], *_ORDER))
+
+
+def _assembled(placed: DataFrame, part: Column, loss_role: str) -> DataFrame:
+    turn = F.struct("offset", F.concat("head", "body", F.lit(END)).alias("text"))
+    start = F.col("offset") + F.length("head")
+    span = F.struct(start.alias("start"), (start + F.length("body")).alias("end"))
+    rows = placed.withColumn("part", part).groupBy("conv_id", "part")
+    gathered = rows.agg(
+        F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("spans"),
+        F.min("offset").alias("origin"),
+    )
+    moved = "transform(spans, s -> named_struct('start', s.start - origin, 'end', s.end - origin))"
+    return gathered.selectExpr("conv_id", "part", "formatted", f"{moved} AS loss_spans")

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleloom.llm.byte_bpe import ByteBpe
-from tripleloom.llm.chat_layouts import canonical_turns
-from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns, section_of
-from tripleloom.llm.corpus import only, without
+from tripleloom.llm.chat_layouts import convert_records
+from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns
 from tripleloom.llm.decontamination import find_contamination
 from tripleloom.llm.kd_search import nearest_neighbours
 from tripleloom.llm.main_text import extract_main_text
@@ -32,7 +31,7 @@ from tripleloom.llm.whitening import fit_whitening, is_usable, usual_length, whi
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
 from tripleloom.storage.outputs import Outputs
-from tripleloom.storage.scratch import checkpointed, snapshot
+from tripleloom.storage.scratch import checkpointed
 from tripleloom.workers import Rows, map_rows
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -152,45 +151,45 @@ def run_digests(docs: DataFrame, repetition: Repetition = Repetition()) -> DataF
 def token_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str = ""
 ) -> DataFrame:
-    """Write all documents as token files, and list what the files hold, with a checksum each."""
-    store = TokenStore(spark, Outputs(spark, out_dir).path("tokens"))
-    tokenizer = vocabulary_path(STORE_TOKENIZER, tokenizer_dir)
-    store.write(read_table(spark, data_dir, "documents"), tokenizer)
+    """Write all documents as token files, and list what the files hold, with a checksum each.
+
+    A rerun into the same folder writes a new version.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    folder = Outputs(spark, out_dir).folder("tokens")
+    store = TokenStore.publish(folder, docs, vocabulary_path(STORE_TOKENIZER, tokenizer_dir))
     return store.read(packed=True).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format chat records of any known layout, and digest each conversation as it reads back.
+def chat_digests(records: DataFrame, continue_after: int = 128 * 1024) -> DataFrame:
+    """Format the chat records that can be converted, and digest each conversation as it reads back.
 
-    A conversation is digested in the task that formats it. Only the parts of those that go on
-    beyond their first section are shuffled once more, to bring them together.
+    A conversation is digested in the task that formats it. Only the parts of those that are
+    continued in further rows are shuffled once more, to bring them together.
     """
-    key = F.xxhash64("conv_id")
-    continued = snapshot(records.where(section_of("turn") > 0).select(key.alias("key")).distinct())
-    in_place = _read_back(without(records, key, continued))
-    scattered = _read_back(only(records, key, continued))
-    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = (
-        f"conv_id {records.schema['conv_id'].dataType.simpleString()}, n_turns long, "
-        "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
-    digests = (map_rows(parts, _digest_conversations, schema) for parts in (in_place, gathered))
-    return DataFrame.union(*digests)
-
-
-def _read_back(records: DataFrame) -> DataFrame:
-    """For each formatted part, the turns and the text under the loss mask that it gives back."""
+    formatted = format_conversations(convert_records(records).turns, continue_after=continue_after)
     text = F.col("formatted")
     turns = F.transform(parse_turns(text), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-    return format_conversations(canonical_turns(records)).select(
+    read_back = formatted.select(
         "conv_id",
         "part",
         turns.alias("turns"),
         F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
         F.length(text).alias("chars"),
     )
+    whole = read_back.where("part IS NULL").selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(chars) AS formatted_chars",
+    )
+    continued = read_back.where("part IS NOT NULL").repartition("conv_id")
+    in_order = continued.sortWithinPartitions("conv_id", "part")
+    return whole.union(map_rows(in_order, _digest_conversations, whole.schema))
 
 
 def _digest_conversations(parts: Rows) -> Rows:
