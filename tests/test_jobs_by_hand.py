@@ -378,7 +378,7 @@ def test_fixed_length_paths(run):
 
 
 def test_term_inspection(run):
-    # Whether the term is an IRI, blank, a literal, numeric and the integer 7; whether it is English.
+    # Whether the term is an IRI, blank, a literal, numeric and the integer 7; and if English.
     notes = {
         "http://example.org/7": ("10000", None),
         "_:b": ("01000", None),
@@ -403,7 +403,7 @@ def test_term_inspection(run):
 
 
 def test_numeric_operations(run):
-    # Balance and limit; their sum, difference, product and quotient; and the balance's five results.
+    # Balance and limit; their sum, difference, product and quotient; the balance's own results.
     cases = [
         ("7 integer", "2 integer", (9, 5, 14, 3.5), (-7, 7, 7, 7, 7)),
         ("-2.5 decimal", "0 integer", (-2.5, -2.5, 0, None), (2.5, 2.5, -2, -3, -2)),
