@@ -43,13 +43,13 @@ def format_conversations(
     A conversation is one row, whose ``part`` is null, and so has to fit in a task. Give
     ``continue_after`` where that is not sure. Only a conversation of more characters is then spread
     over tasks and rows: part ``n`` has the whole turns that start in its ``n``-th stretch of so
-    many characters. Nothing is cut off.
+    many characters. Nothing is cut off. The turns are then stored first, to be measured.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     tidy = turns.select("conv_id", "turn", "step", role, text)
     if continue_after is None:
         return _whole(tidy, loss_role)
-    key = F.xxhash64("conv_id")
+    tidy, key = checkpointed(tidy), F.xxhash64("conv_id")
     sizes = _rendered(tidy).groupBy(key.alias("key")).agg(F.sum("chars").alias("chars"))
     long = snapshot(sizes.where(F.col("chars") > continue_after), chars=F.sum("chars"))
     if not long.rows:

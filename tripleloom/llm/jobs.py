@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripleloom.llm.byte_bpe import ByteBpe
 from tripleloom.llm.chat_layouts import convert_records
 from tripleloom.llm.chat_template import format_conversations, loss_texts, parse_turns
+from tripleloom.llm.corpus import only, without
 from tripleloom.llm.decontamination import find_contamination
 from tripleloom.llm.kd_search import nearest_neighbours
 from tripleloom.llm.main_text import extract_main_text
@@ -31,7 +32,7 @@ from tripleloom.llm.whitening import fit_whitening, is_usable, usual_length, whi
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
 from tripleloom.storage.outputs import Outputs
-from tripleloom.storage.scratch import checkpointed
+from tripleloom.storage.scratch import checkpointed, snapshot
 from tripleloom.workers import Rows, map_rows
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -166,30 +167,40 @@ def token_files(
 def chat_digests(records: DataFrame, continue_after: int = 128 * 1024) -> DataFrame:
     """Format the chat records that can be converted, and digest each conversation as it reads back.
 
-    A conversation is digested in the task that formats it. Only the parts of those that are
-    continued in further rows are shuffled once more, to bring them together.
+    A conversation is digested in the task that formats it. Only those whose records have more than
+    ``continue_after`` characters may be continued in further rows, which are shuffled once more to
+    bring them together.
     """
+    key = F.xxhash64("conv_id")
+    sizes = records.groupBy(key.alias("key")).agg(F.sum(F.length("record")).alias("chars"))
+    long = snapshot(sizes.where(F.col("chars") > continue_after).select("key"))
+    digests = _read_back(without(records, key, long), None).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(chars) AS formatted_chars",
+    )
+    if not long.rows:
+        return digests
+    parts = _read_back(only(records, key, long), continue_after)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(map_rows(in_order, _digest_conversations, digests.schema))
+
+
+def _read_back(records: DataFrame, continue_after: int | None) -> DataFrame:
+    """For each formatted row, the turns and the text under the loss mask that it gives back."""
     formatted = format_conversations(convert_records(records).turns, continue_after=continue_after)
     text = F.col("formatted")
     turns = F.transform(parse_turns(text), lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-    read_back = formatted.select(
+    return formatted.select(
         "conv_id",
         "part",
         turns.alias("turns"),
         F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
         F.length(text).alias("chars"),
     )
-    whole = read_back.where("part IS NULL").selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        "sha2(array_join(turns, ''), 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "bigint(chars) AS formatted_chars",
-    )
-    continued = read_back.where("part IS NOT NULL").repartition("conv_id")
-    in_order = continued.sortWithinPartitions("conv_id", "part")
-    return whole.union(map_rows(in_order, _digest_conversations, whole.schema))
 
 
 def _digest_conversations(parts: Rows) -> Rows:
