@@ -3,7 +3,8 @@
 Each task cuts its documents into shards, builds a suffix array over the words of each, and searches
 it for every suffix of every benchmark item. Documents are never shuffled. The benchmark, a table of
 ``item_id`` and ``text``, is searched in blocks of bounded size. One pass over the documents serves
-``BLOCKS_PER_PASS`` of them, which bounds the broadcast; a larger benchmark takes further passes.
+``BLOCKS_PER_PASS`` of them, which bounds the broadcast; a larger benchmark takes further passes,
+each of which releases its broadcast before the next is made.
 
 Words are runs of letters and digits, or of any characters beyond ASCII; A to Z are lower-cased. A
 null text has no words. Repeated items count once, and an item without an id counts like any other.
@@ -27,7 +28,7 @@ from tripleloom.llm.batches import Batches, as_bytes, in_portions, list_array, s
 from tripleloom.llm.corpus import identified_texts, without
 from tripleloom.llm.suffix_arrays import Search, SuffixArray, Texts
 from tripleloom.llm.words import NOT_ALPHANUMERIC, Words
-from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.scratch import checkpointed, snapshot
 
 SHARD_BYTES = 3 * 1024**2
 BLOCK_BYTES = 3 * 1024**2
@@ -97,7 +98,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
         f"document {texts.schema['document'].dataType.simpleString()}, n_words long, "
         f"item_ids array<{_id_type(benchmark)}>, spans {_SPANS}"
     )
-    by_block = _search(texts, benchmark, partial(_hits_in_shard, min_words=min_words), schema)
+    report = partial(_hits_in_shard, min_words=min_words)
+    by_block = _search(texts, benchmark, report, schema, is_finding="size(spans) > 0")
     gathered = by_block.groupBy("document", "n_words").agg(
         F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
         F.expr("sort_array(flatten(collect_set(spans)).start) AS starts"),
@@ -106,13 +108,23 @@ def _hits(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
     return gathered.selectExpr("document", "n_words", "item_ids", f"{_MERGED_SPANS} AS spans")
 
 
-def _search(texts: DataFrame, benchmark: DataFrame, report: Callable, schema: str) -> DataFrame:
-    """What ``report`` says of every shard and every block of the benchmark."""
+def _search(
+    texts: DataFrame, benchmark: DataFrame, report: Callable, schema: str, is_finding: str = "true"
+) -> DataFrame:
+    """What ``report`` says of every shard and every block of the benchmark.
+
+    The last pass is left to the caller's job and gives all its rows. Each earlier one runs now, and
+    stores only its findings in the shared folder.
+    """
     blocks, passes = _blocks(benchmark), []
-    while some := list(islice(blocks, BLOCKS_PER_PASS)):
+    some = list(islice(blocks, BLOCKS_PER_PASS))
+    while some:
         shared = texts.sparkSession.sparkContext.broadcast(some)
-        search = partial(_search_shards, blocks=shared, report=report)
-        passes.append(texts.mapInArrow(search, schema))
+        found = texts.mapInArrow(partial(_search_shards, blocks=shared, report=report), schema)
+        if some := list(islice(blocks, BLOCKS_PER_PASS)):
+            found = checkpointed(found.where(is_finding))
+            shared.destroy()
+        passes.append(found)
     return reduce(DataFrame.union, passes)
 
 
