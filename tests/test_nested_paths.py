@@ -64,8 +64,9 @@ def test_random_paths_on_a_cyclic_graph(spark):
     assert bag(px.follow_all(graph, asked, named)) == bag(expected)
 
 
-def test_no_closure_is_built_beyond_the_seeds(spark, monkeypatch):
-    """The closure of b alone would have two million pairs."""
+@pytest.fixture
+def sizes(monkeypatch):
+    """The row counts of the intermediate results that the searches store."""
     sizes, store = [], paths.snapshot
 
     def recording(*arguments, **metrics):
@@ -74,6 +75,28 @@ def test_no_closure_is_built_beyond_the_seeds(spark, monkeypatch):
         return stored
 
     monkeypatch.setattr(paths, "snapshot", recording)
+    return sizes
+
+
+def test_a_broad_path_does_not_slow_a_deep_one(spark, configure, sizes):
+    """Over links too many to broadcast, each of the 18 steps would be a pass of its own."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    deep = [(f"n{n}", EX.a, f"n{n + 1}") for n in range(18)]
+    broad = [("n0", EX.b, f"leaf{n}") for n in range(2000)]
+    named = {"deep": px.one_or_more(EX.a), "broad": EX.b}
+    found = px.follow_all(graph_of(spark, deep + broad), seeds_of(spark, ["n0"]), named)
+    expected = [("deep" if p == EX.a else "broad", "n0", o) for _, p, o in deep + broad]
+    assert bag(found) == bag(expected)
+    assert len(sizes) < 15
+
+
+def test_no_paths_give_no_rows(spark):
+    found = px.follow_all(graph_of(spark, []), seeds_of(spark, ["n0"]), {})
+    assert found.columns == ["path", "subject", "node"] and found.isEmpty()
+
+
+def test_no_closure_is_built_beyond_the_seeds(spark, sizes):
+    """The closure of b alone would have two million pairs."""
     links = [(f"n{n}", EX.b, f"n{n + 1}") for n in range(2000)] + [("start", EX.a, "n1990")]
     path = px.one_or_more(px.then(EX.a, px.zero_or_more(EX.b)))
     found = px.follow(graph_of(spark, links), seeds_of(spark, ["start"]), path)
@@ -84,4 +107,4 @@ def test_no_closure_is_built_beyond_the_seeds(spark, monkeypatch):
 @pytest.mark.parametrize("path", [None, {}, {"then": []}, {"twice": EX.a}, {"none_of": [{}]}])
 def test_a_malformed_path_is_refused(path):
     with pytest.raises(ValueError, match="Not a path"):
-        px.Automaton({"bad": px.one_or_more(path)})
+        px.Automaton(px.one_or_more(path))

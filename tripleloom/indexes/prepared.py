@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tripleloom.indexes.trigrams import POSTINGS_SCHEMA, TrigramIndex
 from tripleloom.model import BLANK, LITERAL, TRIPLE_SCHEMA
 from tripleloom.operators import search
 from tripleloom.operators.routing import equi_join
+from tripleloom.session import side_by_side
 from tripleloom.storage import files
 from tripleloom.storage.graphs import StoredGraph
 from tripleloom.storage.outputs import Outputs
@@ -40,7 +41,8 @@ class PreparedGraph:
 
     def prepare(self) -> int:
         """Index the parts that are not indexed yet, and return the number of their triples."""
-        return sum(index.write(triples) for triples, index in self._parts() if not index.exists())
+        writes = (partial(index.write, rows) for rows, index in self._parts() if not index.exists())
+        return sum(side_by_side(self.stored.folder.spark, writes))
 
     def merge(self, triples: DataFrame) -> int:
         """Add and index the triples that the graph lacks, and return their number."""
@@ -116,10 +118,8 @@ class _PartIndex:
         count = triples.count()
         bits = bits_for(count)
         self._sizes = {"triples": count, "block_bits": bits, "text_id_bits": bits + _TEXT_ID_BITS}
-        for order in ("spo", "ops"):
-            self.triples_by(order[0]).write(triples, F.xxhash64(order[0]), order)
-        searchable = self.triples_by("o").read().where(F.col("o_kind") != BLANK)
-        self._trigrams().write(searchable.select(self._text_id(), F.col("o").alias("text")))
+        writes = partial(self._write_blocks, triples, "spo"), partial(self._write_texts, triples)
+        side_by_side(self._outputs.spark, writes)
         files.write_marker(self._outputs.spark, self._note, json.dumps(self._sizes))
         return count
 
@@ -137,6 +137,15 @@ class _PartIndex:
         if others := [expression for expression in expressions if expression not in served]:
             yield search.matching_triples(triples, others)
 
+    def _write_blocks(self, triples: DataFrame, order: str) -> None:
+        self.triples_by(order[0]).write(triples, F.xxhash64(order[0]), order)
+
+    def _write_texts(self, triples: DataFrame) -> None:
+        """Trigrams are taken from the blocks by object, where equal texts lie together."""
+        self._write_blocks(triples, "ops")
+        searchable = self.triples_by("o").read().where(F.col("o_kind") != BLANK)
+        self._trigrams().write(searchable.select(self._text_id(), F.col("o").alias("text")))
+
     def _with_texts(self, text_ids: DataFrame) -> DataFrame:
         wanted = snapshot(text_ids)
         text_hash = F.shiftleft("text_id", 64 - self._sizes["text_id_bits"])

@@ -11,13 +11,16 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.frames import small_table
 from tripleloom.model import LITERAL
 from tripleloom.operators.paths import reachable
+from tripleloom.session import side_by_side
+from tripleloom.storage.scratch import reusable
 
 Path = str | Mapping[str, object]
 
@@ -52,30 +55,37 @@ def none_of(*predicates: str) -> Path:
 
 
 def follow(graph: DataFrame, subjects: DataFrame, path: Path) -> DataFrame:
-    """Each ``subject`` of a one-column frame, with each ``node`` at which the path can end."""
-    return follow_all(graph, subjects, {"": path}).drop("path")
+    """Each ``subject`` of a one-column frame, with each ``node`` at which the path can end.
+
+    Only links count, never literals. A route may revisit nodes. A path that allows zero steps pairs
+    every subject with itself, known to the graph or not. A null subject starts nothing.
+    """
+    return _search(graph, subjects, Automaton(path))
 
 
 def follow_all(graph: DataFrame, subjects: DataFrame, paths: Mapping[str, Path]) -> DataFrame:
-    """The distinct ``path``, ``subject`` and ``node`` of several named paths, in a single search.
+    """What :func:`follow` gives for each of several named paths, after the name of the ``path``.
 
-    Only links count, never literals. A route may revisit nodes. A path that allows zero steps pairs
-    every subject with itself, known to the graph or not. A null subject starts nothing.
+    Each path is searched over its own links, so the many passes of a deep path never read the many
+    links of a broad one.
     """
-    automaton = Automaton(paths)
-    starts = F.lit([f"{state} " for state in automaton.starts]).cast("array<string>")
-    seeds = subjects.toDF("subject").select(F.explode(starts).alias("state"), "subject")
-    found = reachable(seeds.select(F.concat("state", "subject")), _product(graph, automaton))
-    ending = F.lit(automaton.endings).cast("array<string>")
-    return (
-        found.select(
-            F.get(ending, F.substring_index("target", " ", 1).cast("int")).alias("path"),
-            F.expr("substr(source, instr(source, ' ') + 1) AS subject"),
-            F.expr("substr(target, instr(target, ' ') + 1) AS node"),
-        )
-        .where("path IS NOT NULL")
-        .distinct()
+    spark, subjects = graph.sparkSession, reusable(subjects)
+    searches = [partial(_search, graph, subjects, Automaton(path)) for path in paths.values()]
+    found = zip(paths, side_by_side(spark, searches))
+    named = (pairs.select(F.lit(name), "*") for name, pairs in found)
+    none = small_table(spark, [], "path string, subject string, node string")
+    return reduce(DataFrame.union, named, none)
+
+
+def _search(graph: DataFrame, subjects: DataFrame, automaton: Automaton) -> DataFrame:
+    seeds = subjects.toDF("subject").select(F.concat(F.lit(f"{automaton.start} "), "subject"))
+    found = reachable(seeds, _product(graph, automaton))
+    may_end = F.substring_index("target", " ", 1).isin(*map(str, automaton.endings))
+    pairs = found.where(may_end).selectExpr(
+        "substr(source, instr(source, ' ') + 1) AS subject",
+        "substr(target, instr(target, ' ') + 1) AS node",
     )
+    return pairs.distinct() if len(automaton.endings) > 1 else pairs
 
 
 @dataclass(frozen=True)
@@ -101,25 +111,22 @@ class _Ends:
 
 
 class Automaton:
-    """The states of several paths. Steps that allow the same continuations lead to one state."""
+    """The states of a path. Steps that allow the same continuations lead to one state."""
 
-    def __init__(self, paths: Mapping[str, Path]):
+    def __init__(self, path: Path):
         self._steps: list[Step] = []
         self._following: list[frozenset[int]] = []
-        self._states: dict[tuple[str, frozenset[int], bool], int] = {}
-        self.starts: list[int] = []
+        self._states: dict[tuple[frozenset[int], bool], int] = {}
         self.moves: list[tuple[int, Step, int]] = []
-        for name, path in paths.items():
-            ends = self._add(path, is_backwards=False)
-            self.starts.append(self._state(name, ends.first, ends.may_be_empty, ends.last))
-        self.endings = [name if may_end else None for name, _, may_end in self._states]
-        """For each state, the name of the path that may end in it."""
-
-    def _state(self, name: str, onward: frozenset[int], may_end: bool, last: frozenset[int]) -> int:
-        if (key := (name, onward, may_end)) not in self._states:
+        ends = self._add(path, is_backwards=False)
+        self.start = self._state(ends.first, ends.may_be_empty, ends.last)
+        self.endings = [state for (_, may_end), state in self._states.items() if may_end]
+
+    def _state(self, onward: frozenset[int], may_end: bool, last: frozenset[int]) -> int:
+        if (key := (onward, may_end)) not in self._states:
             self._states[key] = len(self._states)
             for position in sorted(onward):
-                after = self._state(name, self._following[position], position in last, last)
+                after = self._state(self._following[position], position in last, last)
                 self.moves.append((self._states[key], self._steps[position], after))
         return self._states[key]
 

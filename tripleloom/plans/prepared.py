@@ -8,7 +8,7 @@ it needs and does not find, beside the stored graph, so only the first run pays
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tripleloom.operators.graphs import complete_rows, incomplete_rows
 from tripleloom.operators.labels import with_labels
 from tripleloom.operators.solutions import texts
 from tripleloom.plans.inputs import KG, asked_subjects, stored_main_graph
+from tripleloom.session import side_by_side
 from tripleloom.sinks.results import add_missing_rows, write_json
 from tripleloom.sources.tables import read_table
 from tripleloom.storage.outputs import Outputs
@@ -72,13 +73,18 @@ def prepared_graph_lookups(
     add_missing_rows(incomplete_rows(arrivals), outputs.quarantine("arrivals"))
     log.info("Merged in %d new triples", graph.merge(complete_rows(arrivals)))
 
-    searches = graph.search(read_table(spark, data_dir, "search_terms").select("search_term"))
-    write_json(searches.refused, outputs.folder("refused_searches"))
     nodes = asked_subjects(spark, data_dir)
+    questions = (
+        partial(graph.search, read_table(spark, data_dir, "search_terms").select("search_term")),
+        partial(graph.outgoing, nodes),
+        partial(graph.incoming, nodes),
+    )
+    searches, outgoing, incoming = side_by_side(spark, questions)
+    write_json(searches.refused, outputs.folder("refused_searches"))
     answers = (
         ("search", "expression", searches.matches),
-        ("outgoing", "s", graph.outgoing(nodes)),
-        ("incoming", "o", graph.incoming(nodes)),
+        ("outgoing", "s", outgoing),
+        ("incoming", "o", incoming),
     )
     rows = (
         found.selectExpr(f"'{question}' AS question", f"{asked} AS asked", *TRIPLE_COLUMNS)

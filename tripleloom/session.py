@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+STEPS_AT_ONCE = 4
+
 # No result depends on these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,6 +59,19 @@ def _submitted_settings() -> SparkConf:
     return SparkConf()
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of independent steps, whose jobs fill the cores that each other's leave idle.
+
+    The jobs belong to the caller's job group. A step's error is raised once no step is running.
+    """
+    pool = ThreadPoolExecutor(STEPS_AT_ONCE)
+    try:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as ``10MB``, in bytes."""
     setting = spark.conf.get(name).strip().lower()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -33,20 +34,22 @@ MAX_PARTS = 12
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
+_CHOOSING_FOLDER = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(
-                f"Set {_CHECKPOINT_SETTING} to a folder that every executor can read and write."
-            )
-        folder = tempfile.mkdtemp(prefix="tripleloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(
+                    f"Set {_CHECKPOINT_SETTING} to a folder that every executor can read and write."
+                )
+            folder = tempfile.mkdtemp(prefix="tripleloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
