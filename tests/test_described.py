@@ -5,8 +5,8 @@ import json
 import pytest
 
 from tests import untidy_tables
-from tests.support import EX, bag, graph_of, triple, typed, written_lines
-from tripleloom import Literal
+from tests.support import EX, bag, graph_of, plan_of, triple, typed, written_lines
+from tripleloom import XSD, Literal
 from tripleloom.operators import described
 from tripleloom.operators.solutions import texts
 from tripleloom.plans import remote
@@ -24,6 +24,7 @@ MAIN = [
 OTHER = [(EX.bob, EX.city, "_:b"), ("_:b", EX.name, Literal("Oslo"))]
 AGES = {"match": ["?who", "ex:age", "?age"]}
 KNOWS = {"match": ["?who", "ex:knows", "?whom"]}
+OLDEST_FIRST = {"order": [{"descending": "?age"}]}
 OLDER = [KNOWS, {"match": ["?whom", "ex:age", "?more"]}, {"filter": {"greater": ["?more", "?age"]}}]
 
 
@@ -35,7 +36,53 @@ def selecting(variables: str, *steps) -> dict:
     return {"select": variables.split(), "where": list(steps)}
 
 
+def summaries(variable: str, *functions: str, by: str = "") -> dict:
+    results = {f"?{function}": {function: variable} for function in functions}
+    return {"aggregate": {"by": by.split(), "as": results}}
+
+
+def values(variables: str, *rows) -> dict:
+    return {"values": {"variables": variables.split(), "rows": list(rows)}}
+
+
 CASES = {
+    "a null among values matches anything": (
+        [KNOWS, values("?who ?whom ?n", ["ex:bob", None, 1], [None, "ex:bob", 2], [7, None, 3])],
+        [(EX.bob, EX.cyd, "1"), (EX.bob, EX.ann, "1"), (EX.ann, EX.bob, "2")],
+    ),
+    "a failed computation leaves its variable unbound": (
+        selecting(
+            "?who ?half",
+            AGES,
+            {"bind": {"?next": {"add": ["?age", 1]}, "?half": {"divide": ["?next", 2]}}},
+        ),
+        [(EX.ann, 16.0), (EX.bob, 20.5), (EX.cyd, None)],
+    ),
+    "one text spoils a sum, and sorts below the numbers": (
+        [AGES, summaries("?age", "count", "sum", "avg", "min", "max")],
+        [(3, None, None, "old", "4.0E1")],
+    ),
+    "aggregates skip what is unbound": (
+        [
+            KNOWS,
+            {"optional": [{"match": ["?whom", "ex:age", "?n"]}, {"filter": {"less": [0, "?n"]}}]},
+            summaries("?n", "distinct_count", "sum", "avg", "min", by="?who"),
+        ],
+        [
+            (EX.ann, 1, 40.0, 40.0, "4.0E1"),
+            (EX.bob, 1, 31.0, 31.0, "31"),
+            (EX.cyd, 0, 0.0, 0.0, None),
+        ],
+    ),
+    "a limited subquery": (
+        [{"group": selecting("?who", AGES) | OLDEST_FIRST | {"limit": 1}}, KNOWS],
+        [(EX.bob, EX.cyd), (EX.bob, EX.ann)],
+    ),
+    "a limit counts distinct solutions": (
+        selecting("?who", KNOWS) | {"distinct": True, "offset": 1, "limit": 2},
+        [(EX.bob,), (EX.cyd,)],
+    ),
+    "a limit of none": ({"where": [KNOWS], "limit": 0}, []),
     "numbers compare by value": (
         selecting("?who", AGES, {"filter": {"equal": ["?age", 40]}}),
         [(EX.bob,)],
@@ -107,11 +154,55 @@ def test_answers(spark, name):
     assert bag(answer(spark, query)) == bag(expected)
 
 
+@pytest.mark.parametrize("offset", [0, 1])
+def test_solutions_come_in_order(spark, offset):
+    found = answer(spark, selecting("?who", AGES) | OLDEST_FIRST | {"offset": offset})
+    assert [row.who for row in found.collect()] == [EX.bob, EX.ann, EX.cyd][offset:]
+
+
+def test_every_function(spark):
+    name = {"text": "Ann Lee", "lang": "EN"}
+    day = {"text": "1999-02-28", "datatype": "xsd:date"}
+    instant = {"text": "2023-12-31T23:30:00-05:00", "datatype": "xsd:dateTime"}
+    calls = [
+        *[("negate", [2], -2.0), ("abs", [-2], 2.0), ("round", [-2.5], -2.0)],
+        *[("ceil", [1.2], 2.0), ("floor", [-1.2], -2.0), ("integer", [-7.9], -7)],
+        *[("add", [1, name], None), ("subtract", [1, 3], -2.0), ("multiply", [1.5, 4], 6.0)],
+        *[("divide", [1, 0], None), ("double", [{"text": " 1e2"}], 100.0)],
+        *[("str", ["ex:a"], EX.a), ("lang", [name], "en"), ("datatype", [day], XSD.date)],
+        *[("length", [name], 7), ("lower", [name], "ann lee"), ("upper", [name], "ANN LEE")],
+        *[("before", [name, {"text": " "}], "Ann"), ("after", [name, {"text": " "}], "Lee")],
+        *[("year", [instant], 2023), ("month", [day], 2), ("day", [instant], 31)],
+        *[("concat", [name, {"text": "!"}], "Ann Lee!"), ("coalesce", ["?none", 5, 6], "5")],
+    ]
+    definitions = {f"?v{n}": {function: given} for n, (function, given, _) in enumerate(calls)}
+    found = answer(spark, [values("?none", [None]), {"bind": definitions}])
+    assert list(found.first())[1:] == [expected for *_, expected in calls]
+
+
+def test_a_chain_of_computations_keeps_the_plan_linear(spark):
+    def plan_size(links: int) -> int:
+        chain = {f"?v{n + 1}": {"add": [f"?v{n}", f"?v{n}"]} for n in range(links)}
+        is_large = {"filter": {"greater": [f"?v{links}", 35 * 2**links]}}
+        found = answer(spark, [{"match": ["?who", "ex:age", "?v0"]}, {"bind": chain}, is_large])
+        assert bag(found.select("who")) == bag([(EX.bob,)])
+        return len(plan_of(found))
+
+    assert plan_size(6) < 3 * plan_size(3)
+
+
 @pytest.mark.parametrize(
     "query, fault",
     [
         ("SELECT * WHERE { ?s ?p ?o }", "Expected 'where'"),
-        ({"where": [AGES], "limit": 3}, "at most"),
+        ({"where": [AGES], "top": 3}, "at most"),
+        ({"where": [AGES], "limit": -1}, "whole number"),
+        ({"where": [AGES], "order": [{"down": "?age"}]}, "Expected 'descending'"),
+        ([AGES, {"optional": {"where": OLDER, "limit": 1}}], "outer variables"),
+        ([AGES, {"bind": {"?x": {"add": ["?age"]}}}], "no function 'add' of 1"),
+        ([AGES, {"bind": {"?age": {"abs": ["?age"]}}}], "already in use"),
+        ([AGES, summaries("?age", "median")], "Unknown aggregate"),
+        ([values("?a ?b", [1])], "a cell for each"),
         ([], "at least one step"),
         ([{"match": ["?s", "?p"]}], "Not the parts of a match"),
         ([{"match": ["?s", "?p", None]}], "Not a term"),

@@ -1,7 +1,7 @@
 """Aggregates over groups of solutions. Unbound keys form a group of their own.
 
-Each first reduces a group to its distinct values, shuffled by key and value together, so a hot
-group is spread over the cluster. To filter groups on an aggregate, use ``where`` on the result.
+Those that need a group's distinct values shuffle them by key and value together, so a hot group
+is spread over the cluster. To filter groups on an aggregate, use ``where`` on the result.
 """
 
 from __future__ import annotations
@@ -66,6 +66,35 @@ def group_stats(solutions: DataFrame, keys: Sequence[str], variable: str) -> Dat
     )
 
 
+def summarize(
+    solutions: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Aggregates of several variables at once. ``wanted`` gives each name's function and variable.
+
+    The functions are ``count``, ``distinct_count``, ``sum``, ``avg``, ``min`` and ``max``, as in
+    :func:`group_stats`. All combine before the shuffle, so a hot group costs a row per task.
+    """
+    results = (_summary(solutions, *own).alias(name) for name, own in wanted.items())
+    return solutions.groupBy(*keys).agg(*results)
+
+
+def _summary(solutions: DataFrame, function: str, variable: str) -> Column:
+    term = as_term(solutions, variable)
+    match function:
+        case "count":
+            return F.count(variable)
+        case "distinct_count":
+            return F.count_distinct(variable)
+        case "sum" | "avg":
+            value = numeric.finite(values.number(term))
+            result = F.sum(value) if function == "sum" else F.avg(value)
+            return F.when(F.count(value) == F.count(variable), F.coalesce(result, F.lit(0.0)))
+        case "min" | "max":
+            ranked = F.when(term.isNotNull(), F.struct(values.sort_key(term), term.alias("term")))
+            return (F.min(ranked) if function == "min" else F.max(ranked))["term"]
+    raise ValueError(f"Unknown aggregate {function!r}")
+
+
 def group_concat(
     solutions: DataFrame, keys: Sequence[str], variable: str, separator: str = " "
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """Queries that callers describe as plain data, such as JSON, instead of writing Python.
 
 A *query* is ``{"where": steps, "select": variables, "distinct": bool, "endpoint": url}``, of which
-only ``where`` is needed. Its steps run in order, each as one call of the operator that it names:
+only ``where`` is needed. It may also have an ``order`` such as ``[{"descending": "?n"}, "?name"]``,
+an ``offset`` and a ``limit``; a distinct query is ordered by selected variables only. Its steps run
+in order, each as one call of the operator that it names:
 
 =====================================================  =========================================
 ``{"match": [subject, predicate, object]}``            join a triple pattern
@@ -10,14 +12,19 @@ only ``where`` is needed. Its steps run in order, each as one call of the operat
 ``{"union": [query, ...]}``                            join the solutions of any of the branches
 ``{"optional": query}``                                extend the solutions where possible
 ``{"exists": query}``, ``not_exists``, ``minus``       keep or drop the solutions that match
+``{"values": {"variables": [...], "rows": [...]}}``    join constant rows; null matches anything
+``{"bind": {"?x": {function: [terms]}, ...}}``         compute variables, each from earlier ones
 ``{"filter": condition}``                              keep the solutions for which it is true
 ``{"count": {"as": "?n", "by": [...], "of": "?x"}}``   count by group; ``"distinct": true`` too
+``{"aggregate": {"by": [...], "as": results}}``        by group, such as ``{"?n": {"sum": "?x"}}``
 =====================================================  =========================================
 
 Wherever a query is expected, a bare list of steps will do. A *condition* is ``{test: [operands]}``,
 ``{"all": [...]}``, ``{"any": [...]}`` or ``{"not": condition}``. In an optional part or an
 existence test it may also name variables of the solutions outside. A *term* is ``"?variable"``, an
 IRI, a number, a boolean, or a literal's fields such as ``{"text": "Sales", "lang": "en"}``.
+Functions are those of :mod:`tripleloom.functions.by_name`, and aggregates those of
+:func:`~tripleloom.operators.aggregates.summarize`.
 """
 
 from __future__ import annotations
@@ -32,9 +39,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleloom.functions import logic, regex, terms
+from tripleloom.functions import by_name, logic, regex, terms
 from tripleloom.model import BLANK, BLANK_PREFIX, Constant, Literal
-from tripleloom.operators import joins, solutions
+from tripleloom.operators import aggregates, joins, ordering, solutions
 from tripleloom.operators.path_expressions import follow
 from tripleloom.operators.patterns import match, variable_name
 from tripleloom.storage.scratch import reusable
@@ -42,7 +49,8 @@ from tripleloom.vocabulary import OWL, RDF, RDFS, XSD
 
 STANDARD_PREFIXES = {"rdf": str(RDF), "rdfs": str(RDFS), "owl": str(OWL), "xsd": str(XSD)}
 
-_QUERY_FIELDS = {"where", "select", "distinct", "endpoint"}
+_SLICE_FIELDS = {"order", "offset", "limit"}
+_QUERY_FIELDS = {"where", "select", "distinct", "endpoint"} | _SLICE_FIELDS
 _COUNT_FIELDS = {"as", "by", "of", "distinct"}
 _CORRELATED = {"optional": joins.optional, "exists": joins.exists, "not_exists": joins.not_exists}
 _COMPARISONS = {
@@ -91,9 +99,14 @@ class _Scope:
         scope = replace(self, endpoint=given.get("endpoint", self.endpoint) or None)
         if (found := reduce(scope._step, _listed(given["where"]), None)) is None:
             raise ValueError("A query needs at least one step")
+        selected = found.columns
         if "select" in given:
-            found = solutions.project(found, *map(_variable, _listed(given["select"])))
-        return found.distinct() if given.get("distinct") else found
+            selected = list(map(_variable, _listed(given["select"])))
+        if given.get("distinct"):
+            found = solutions.project(found, *selected).distinct()
+        if _SLICE_FIELDS.intersection(given):
+            found = _sliced(scope._settled(found), given)
+        return solutions.project(found, *selected)
 
     def _step(self, found: DataFrame | None, step: Any) -> DataFrame:
         kind, given = _only_item(step)
@@ -108,22 +121,49 @@ class _Scope:
                 more = inner.query(given)
             case "union", [_, *_]:
                 more = solutions.union(*map(inner.query, given))
-            case (("match" | "path" | "union"), _):
+            case "values", {"variables": [_, *_] as variables, "rows": [*rows]}:
+                more = self._constants(variables, rows)
+            case (("match" | "path" | "union" | "values"), _):
                 raise ValueError(f"Not the parts of a {kind}: {given!r}")
             case _ if found is None:
-                raise ValueError(f"A query starts with a match, path, group or union, not {kind!r}")
+                raise ValueError(f"A query starts with a step that gives solutions, not {kind!r}")
             case "minus", _:
                 return joins.minus(found, inner.query(given))
             case "filter", _:
                 return self._filtered(found, given)
+            case "bind", _:
+                return reduce(self._bound, _definitions(given), found)
             case "count", _:
-                return _counted(found, given)
+                return _counted(self._settled(found), given)
+            case "aggregate", _:
+                return _aggregated(self._settled(found), given)
             case _ if kind in _CORRELATED:
                 return inner._correlated(_CORRELATED[kind], found, given)
             case _:
                 raise ValueError(f"Unknown step {kind!r}")
         return more if found is None else joins.join(found, more)
 
+    def _settled(self, found: DataFrame) -> DataFrame:
+        """The solutions, for a step whose result for one of them depends on the others."""
+        if self.outer_conditions:
+            raise ValueError("No aggregate, order or limit may follow a filter on outer variables")
+        return found
+
+    def _constants(self, variables: list, rows: list) -> DataFrame:
+        if any(len(_listed(row)) != len(variables) for row in rows):
+            raise ValueError(f"Each row of values needs a cell for each of {variables}")
+        cells = ([None if cell is None else self._term(cell) for cell in row] for row in rows)
+        spark = self.graph_at(self.endpoint).sparkSession
+        # The table is made of constants in the description, so it does not grow with the data.
+        return F.broadcast(solutions.constant_table(spark, list(map(_variable, variables)), cells))
+
+    def _bound(self, found: DataFrame, definition: tuple[str, str, Any]) -> DataFrame:
+        name, function, operands = definition
+        value = by_name.call(function, [self._operand(found, own) for own in _listed(operands)])
+        # Spark copies an expression into each use, which multiplies with every link of a chain,
+        # unless it seems to depend on the partition.
+        return solutions.bind(found, name, F.when(F.spark_partition_id() >= 0, value))
+
     def _correlated(self, join: Callable, left: DataFrame, description: Any) -> DataFrame:
         right = replace(self, outer_variables=frozenset(left.columns)).query(description)
         if not self.outer_conditions:
@@ -219,6 +259,40 @@ def _counted(found: DataFrame, given: Any) -> DataFrame:
     return found.groupBy(*keys).agg(count.alias(name))
 
 
+def _aggregated(found: DataFrame, given: Any) -> DataFrame:
+    _require_fields(given, "as", {"as", "by"})
+    keys = [_known(found, _variable(key)) for key in _listed(given.get("by", []))]
+    wanted = {
+        name: (function, _known(found, _variable(operand)))
+        for name, function, operand in _definitions(given["as"])
+    }
+    if taken := wanted.keys() & keys:
+        raise ValueError(f"Variable '?{min(taken)}' is already in use")
+    return aggregates.summarize(found, keys, wanted)
+
+
+def _sliced(found: DataFrame, given: Mapping) -> DataFrame:
+    bounds = {name: given[name] for name in ("offset", "limit") if name in given}
+    if any(type(bound) is not int or bound < 0 for bound in bounds.values()):
+        raise ValueError(f"An offset or a limit is a whole number from 0: {bounds}")
+    keys = [_sort_key(found, key) for key in _listed(given.get("order", []))]
+    return ordering.sorted_slice(found, keys, **bounds)
+
+
+def _sort_key(found: DataFrame, given: Any) -> str:
+    if isinstance(given, Mapping):
+        _require_fields(given, "descending", {"descending"})
+        return "-" + _known(found, _variable(given["descending"]))
+    return _known(found, _variable(given))
+
+
+def _definitions(given: Any) -> list[tuple[str, str, Any]]:
+    """The variable, function and operands of each entry of ``{"?variable": {function: ...}}``."""
+    if not isinstance(given, Mapping) or not given:
+        raise ValueError(f"Expected variables with their definitions: {given!r}")
+    return [(_variable(name), *_only_item(definition)) for name, definition in given.items()]
+
+
 def _with_blank_names(found: DataFrame, rename: Callable[[Column], Column]) -> DataFrame:
     renamed = {}
     for name in found.columns:

@@ -41,6 +41,23 @@ def order_by(solutions: DataFrame, *keys: str | Column, with_position: bool = Fa
     return keyed.orderBy(*order).select(*solutions.columns)
 
 
+def sorted_slice(
+    solutions: DataFrame, keys: Sequence[str], offset: int = 0, limit: int | None = None
+) -> DataFrame:
+    """The ``limit`` solutions, or all, after the first ``offset``, sorted as by :func:`order_by`.
+
+    Ties go by the spelling of all variables, so every run gives the same rows.
+    """
+    names = [key.removeprefix("-") for key in keys]
+    sort_keys = {f"_key{n}": values.sort_key(as_term(solutions, v)) for n, v in enumerate(names)}
+    keyed = solutions.withColumns({"_row": F.struct("*"), **sort_keys}).select("_row", *sort_keys)
+    order = [*(F.desc(c) if key.startswith("-") else c for c, key in zip(sort_keys, keys)), "_row"]
+    if limit is None and not offset:
+        return keyed.orderBy(*order).select("_row.*")
+    ranked = top_k(keyed, order, None if limit is None else offset + limit)
+    return ranked.where(F.col("position") > offset).orderBy("position").select("_row.*")
+
+
 def capped(frame: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` rows by all columns, the same in every run; all rows for ``None``."""
     return frame if limit is None else frame.orderBy(*frame.columns).limit(limit)

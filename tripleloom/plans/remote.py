@@ -32,6 +32,7 @@ from tripleloom.plans.inputs import (
     has_remote_graphs,
     main_graph,
 )
+from tripleloom.session import side_by_side
 from tripleloom.sinks.results import text_lines, write_lines
 from tripleloom.storage import files
 from tripleloom.storage.outputs import Outputs
@@ -138,18 +139,35 @@ def run_query_batch(
     if queries_file:
         batch = json.loads(files.read_text(spark, queries_file))
     else:
-        batch = json.loads(resources.read_text(__package__, "example_queries.json"))
+        batch = _bundled("example_queries.json")
+    return _answer_batch(spark, data_dir, Outputs(spark, out_dir), batch)
 
+
+def run_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the company's standing questions: rankings, a page, and totals by month and city.
+
+    They are described in ``report_queries.json``, and answered as by :func:`run_query_batch`.
+    """
+    return _answer_batch(spark, data_dir, Outputs(spark, out_dir), _bundled("report_queries.json"))
+
+
+def _bundled(file_name: str) -> dict:
+    return json.loads(resources.read_text(__package__, file_name))
+
+
+def _answer_batch(spark: SparkSession, data_dir: str, outputs: Outputs, batch: dict) -> DataFrame:
     @cache
     def graph_of(endpoint: str | None) -> DataFrame:
         if endpoint is None:
             return main_graph(spark, data_dir)
         return remote_graph(endpoint_copies(spark, data_dir, required=False), endpoint)
 
-    outputs, answers = Outputs(spark, out_dir), small_table(spark, [], _STATUS_SCHEMA)
-    for name, query in batch["queries"].items():
-        solve = partial(described.answer, query, graph_of, batch.get("prefixes"))
-        rows = _batch_rows(name, solve, outputs.folder(f"solutions/query={quote(name, safe='')}"))
+    def rows_of(name: str) -> DataFrame:
+        solve = partial(described.answer, batch["queries"][name], graph_of, batch.get("prefixes"))
+        return _batch_rows(name, solve, outputs.folder(f"solutions/query={quote(name, safe='')}"))
+
+    answers = small_table(spark, [], _STATUS_SCHEMA)
+    for rows in side_by_side(spark, (partial(rows_of, name) for name in batch["queries"])):
         answers = answers.unionByName(rows, allowMissingColumns=True)
     return answers.select(*answers.drop("failed").columns, "failed")
 
