@@ -1,18 +1,25 @@
-"""Jobs that check a graph before it is used, and tell what has changed in it."""
+"""Jobs that check a graph before it is used, tell what has changed in it, and apply changes."""
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleloom.operators import difference, quality
+from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
+from tripleloom.operators import difference, patching, quality
+from tripleloom.operators.shapes import bag_digest
 from tripleloom.plans.inputs import graph_at
 from tripleloom.sinks.results import write_json, write_table
 from tripleloom.sources.tables import read_table, table_location
 from tripleloom.storage import files
 from tripleloom.storage.outputs import Outputs
+from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.versions import VersionedFolder
+
+log = logging.getLogger(__name__)
 
 
 def check_graph_quality(
@@ -41,6 +48,48 @@ def graph_difference(
     return difference.graph_difference(*versions)
 
 
+def apply_graph_difference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    old: str = "v1",
+    new: str = "v2",
+    changes: str = "",
+    strict: bool = True,
+) -> DataFrame:
+    """Bring the graph stored in ``out_dir`` to a newer version, and list its triples.
+
+    ``changes`` is where a result of :func:`graph_difference` was written. Without it the versions
+    ``old`` and ``new`` are compared, and a graph that is not stored yet starts as ``old``.
+
+    Changes that do not fit the graph are quarantined; if ``strict``, nothing is applied then. The
+    same changes under the same two names take effect only once, however often the job is run.
+    """
+    outputs = Outputs(spark, out_dir)
+    stored = outputs.graph()
+    if changes:
+        rows = _change_list(spark, changes)
+    else:
+        stored.start_from(_version(spark, data_dir, old))
+        rows = graph_difference(spark, data_dir, old, new)
+    listed = snapshot(rows, digest=bag_digest(F.to_json(F.struct("change", *TRIPLE_COLUMNS))))
+    deed = f"{old} {new} {listed.metrics['digest']}"
+    if listed.rows and not stored.folder.has_done(deed):
+        patched = patching.apply_difference(stored.read(), listed.frame)
+        conflicts = write_table(patched.conflicts, outputs.quarantine("changes")).count()
+        if conflicts and strict:
+            raise ValueError(f"{conflicts} changes do not fit the stored graph; see the quarantine")
+        stored.replace_as(deed, patched.graph)
+        log.info("Applied %d changes, and set %d aside", listed.rows - conflicts, conflicts)
+    return stored.read()
+
+
+def _change_list(spark: SparkSession, location: str) -> DataFrame:
+    files.require(spark, location)
+    paths = VersionedFolder(spark, location).current_paths() or [location]
+    return spark.read.schema(f"change string, {TRIPLE_SCHEMA}").parquet(*paths)
+
+
 def _version(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = Outputs(spark, data_dir).graph()
     if files.exists(spark, table_location(data_dir, "graph_versions")) or not stored.exists():

@@ -10,7 +10,7 @@ import hashlib
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -64,6 +64,10 @@ class StoredGraph:
         triples = triples.select(*TRIPLE_COLUMNS)
         return _write_sorted(triples.distinct() if has_repeats else triples, self.folder.replace)
 
+    def replace_as(self, deed: str, triples: DataFrame) -> int:
+        """Replace the graph by distinct triples, so that its folder ``has_done`` the deed."""
+        return _write_sorted(triples.select(*TRIPLE_COLUMNS), partial(self.folder.replace_as, deed))
+
     def start_from(self, triples: DataFrame) -> None:
         """Start as a copy of these triples, unless an earlier run has started the graph."""
         if not self.exists():

@@ -9,6 +9,7 @@ For other readers, the file ``_CURRENT`` names the subfolders that make up the c
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Callable
@@ -25,6 +26,7 @@ _VERSION = re.compile(r"v(?P<number>\d+)-(?P<label>full|added|batch\d+|since\d+)
 _FULL, _ADDED, _BATCH, _SINCE = "full", "added", "batch", "since"
 POINTER = "_CURRENT"
 MAX_ADDITIONS = 8
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,19 @@ class VersionedFolder:
         self._write_pointer()
         return path
 
+    def replace_as(self, deed: str, writer: DataFrameWriter) -> str:
+        """Like :meth:`replace`. :meth:`has_done` knows of the deed just when the version counts."""
+
+        def fill(path: str) -> None:
+            writer.option(_MARK_SUCCESS, "false").save(path)
+            files.write_marker(self.spark, self._receipt(deed), path.rpartition("/")[2])
+
+        return self.replace_with(fill)
+
+    def has_done(self, deed: str) -> bool:
+        version = _VERSION.fullmatch(files.read_marker(self.spark, self._receipt(deed)))
+        return bool(version) and self._is_complete(version)
+
     def append(self, writer: DataFrameWriter) -> str:
         """Add to the content, and return the path of the addition."""
         return self._write(writer, _ADDED)
@@ -103,6 +118,9 @@ class VersionedFolder:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).format(file_format).load(paths)
 
+    def _receipt(self, deed: str) -> str:
+        return files.child(self.location, f"_done/{hashlib.sha256(deed.encode()).hexdigest()}")
+
     def _newest_first(self) -> list[re.Match]:
         versions = map(_VERSION.fullmatch, files.names_in(self.spark, self.location))
         shown = (v for v in versions if v and int(v["number"]) <= self.last_version)
@@ -113,7 +131,7 @@ class VersionedFolder:
 
     def _write(self, writer: DataFrameWriter, label: str) -> str:
         path = self._next_path(label)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        writer.option(_MARK_SUCCESS, "true").save(path)
         self._write_pointer()
         return path
 
