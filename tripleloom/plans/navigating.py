@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleloom.frames import small_table
 from tripleloom.functions import syntax
 from tripleloom.model import BLANK_PREFIX, LITERAL
-from tripleloom.operators import cycles, paths, structure, traversal
+from tripleloom.operators import connections, cycles, paths, structure, traversal
 from tripleloom.operators.graphs import with_blank_nodes
 from tripleloom.operators.path_expressions import (
     Path,
@@ -91,6 +92,15 @@ def nested_property_paths(
     return follow_all(main_graph(spark, data_dir), subjects, named_paths)
 
 
+def routes_to_node(
+    spark: SparkSession, data_dir: str, goal: str = KG.city_capital, subject: str = ""
+) -> DataFrame:
+    """Show, link by link, a shortest route to a node from one subject or from each asked one."""
+    goals = small_table(spark, [(goal,)], "goal string")
+    subjects = asked_subjects(spark, data_dir, subject)
+    return connections.shortest_routes(main_graph(spark, data_dir), subjects, goals)
+
+
 def inherited_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each class's instances, those of its subclasses at any depth included."""
     return traversal.inherited_class_counts(main_graph(spark, data_dir))
