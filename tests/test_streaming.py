@@ -16,6 +16,8 @@ from tripleloom.streaming import core, graphs, totals
 JOBS = {
     streams.stream_feed_graph: ("feed_fetches", "feeds"),
     streams.stream_merge_graph: ("triple_arrivals", "arrivals"),
+    streams.stream_graph_stats: ("triple_arrivals", "arrivals"),
+    streams.stream_place_closure: ("triple_arrivals", None),
     streams.stream_same_as_groups: ("triples", None),
     streams.stream_predicate_counts: ("triple_arrivals", None),
     streams.stream_session_tokens: ("prompt_requests", None),

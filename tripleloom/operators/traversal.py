@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,11 @@ def inherited_class_counts(graph: DataFrame) -> DataFrame:
     )
 
 
+def links_by(graph: DataFrame, predicates: Sequence[str]) -> DataFrame:
+    """Subject and object of the links by any of the predicates. Repeats stay."""
+    return graph.where(F.col("p").isin(*predicates) & (F.col("o_kind") != LITERAL)).select("s", "o")
+
+
 def _is_identity_link() -> Column:
     is_between_iris = (F.col("o_kind") == IRI) & ~F.col("s").startswith(BLANK_PREFIX)
     return (F.col("p") == OWL.sameAs) & is_between_iris

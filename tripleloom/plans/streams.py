@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleloom.operators.accounting import DEFAULT_MAX_TOKENS
-from tripleloom.operators.traversal import identity_links
-from tripleloom.plans.inputs import endpoint_copies, main_graph
+from tripleloom.operators.traversal import identity_links, links_by
+from tripleloom.plans.inputs import KG, endpoint_copies, main_graph
 from tripleloom.sources import feeds, tables
+from tripleloom.storage.closures import StoredClosure
 from tripleloom.storage.groups import StoredGroups
 from tripleloom.storage.outputs import Outputs
 from tripleloom.streaming import graphs, totals
 
+PLACE_LINKS = (KG.shipTo, KG.locatedIn)
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_table_stream(spark, tables.table_location(data_dir, name), name)
@@ -41,6 +44,31 @@ def stream_merge_graph(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.graph().read()
 
 
+def stream_graph_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the stored main graph's exact sizes, class counts and predicate counts current."""
+    outputs = Outputs(spark, out_dir)
+    outputs.graph().start_from(main_graph(spark, data_dir))
+    arrivals = _stream(spark, data_dir, "triple_arrivals")
+    graphs.merge_arrivals(arrivals, outputs, counting=True).awaitTermination()
+    return outputs.statistics().read()
+
+
+def stream_place_closure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep everything paired with all places that it lies in or ships to while triples arrive.
+
+    The pairs start from the main graph, so a roll-up by city, region or country is a single join.
+    """
+    outputs, name = Outputs(spark, out_dir), "place_closure"
+    pairs = StoredClosure(outputs.folder(name))
+    if not pairs.exists():
+        pairs.replace(links_by(main_graph(spark, data_dir), PLACE_LINKS))
+    arrivals = _stream(spark, data_dir, "triple_arrivals")
+    graphs.extend_closure(arrivals, outputs, name, PLACE_LINKS).awaitTermination()
+    return pairs.read()
+
+
 def stream_same_as_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

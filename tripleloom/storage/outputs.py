@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tripleloom.storage import files, scratch
 from tripleloom.storage.graphs import StoredGraph
+from tripleloom.storage.statistics import StoredStatistics
 from tripleloom.storage.versions import VersionedFolder
 
 
@@ -25,6 +26,9 @@ class Outputs:
     def graph(self, name: str = "graph") -> StoredGraph:
         return StoredGraph(self.folder(name))
 
+    def statistics(self, graph: str = "graph") -> StoredStatistics:
+        return StoredStatistics(self.graph(graph), self.path(f"{graph}_tallies"))
+
     def quarantine(self, name: str) -> VersionedFolder:
         """Where input that could not be used is kept, with the reason."""
         return self.folder(f"quarantine/{name}")

@@ -1,4 +1,4 @@
-"""Streams that grow a stored graph, or the stored groups of its ``owl:sameAs`` links.
+"""Streams that grow a stored graph, or what is derived from it: statistics, groups and closures.
 
 The store itself tells what has been seen. So there is no stream state, a replayed batch adds
 nothing, and batch jobs may add to the same store between two runs of a stream.
@@ -6,13 +6,16 @@ nothing, and batch jobs may add to the same store between two runs of a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripleloom.operators.graphs import complete_rows, incomplete_rows
-from tripleloom.operators.traversal import identity_links
+from tripleloom.operators.traversal import identity_links, links_by
 from tripleloom.sinks.results import add_missing_rows
 from tripleloom.sources import feeds
+from tripleloom.storage.closures import StoredClosure
 from tripleloom.storage.groups import StoredGroups
 from tripleloom.storage.outputs import Outputs
 from tripleloom.storage.scratch import cached
@@ -42,16 +45,19 @@ def grow_feed_graph(
 
 
 def merge_arrivals(
-    arrivals: DataFrame, outputs: Outputs, every: str | None = None
+    arrivals: DataFrame, outputs: Outputs, every: str | None = None, *, counting: bool = False
 ) -> StreamingQuery:
-    """Merge arriving triples into ``graph``."""
+    """Merge arriving triples into ``graph`` and, if ``counting``, keep its statistics current."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejects, quarantine = incomplete_rows(batch), outputs.quarantine("arrivals")
         if not rejects.isEmpty():
             quarantine.append_batch(rejects.write.format("parquet"), batch_id)
             quarantine.combine_additions(rejects.schema)
-        _in_session_of(batch, outputs).graph().merge(complete_rows(batch))
+        own = _in_session_of(batch, outputs)
+        own.graph().merge(complete_rows(batch))
+        if counting:
+            own.statistics().refresh()
 
     return core.start(arrivals, write_batch, outputs, "graph", every)
 
@@ -65,6 +71,22 @@ def group_same_as(triples: DataFrame, outputs: Outputs, every: str | None = None
     return core.start(identity_links(triples), write_batch, outputs, "same_as_groups", every)
 
 
+def extend_closure(
+    triples: DataFrame,
+    outputs: Outputs,
+    name: str,
+    predicates: Sequence[str],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep the closure of this ``name`` current from arriving links by any of the predicates."""
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        StoredClosure(_in_session_of(batch, outputs).folder(name)).add(batch)
+
+    arriving = links_by(complete_rows(triples), predicates)
+    return core.start(arriving, write_batch, outputs, name, every)
+
+
 def _in_session_of(batch: DataFrame, outputs: Outputs) -> Outputs:
     """A micro-batch has a session of its own, in which stored tables must be read too."""
     return Outputs(batch.sparkSession, outputs.location)
