@@ -67,6 +67,33 @@ def test_the_library_gets_batches_of_bounded_bytes_even_for_one_long_text(monkey
     assert max(sizes) <= 4096 and min(sizes[:-1]) > 3000
 
 
+@pytest.mark.parametrize("separator", ["\n", "\r\n", "\t"])
+def test_a_long_text_without_spaces_is_cut_at_line_breaks_and_tabs(monkeypatch, separator):
+    path = vocabulary_path(FILES[0])
+    tokenizer, asked = tokenizer_of(path), []
+    lengths = tokenizer.lengths
+    monkeypatch.setattr(tokenizer, "lengths", lambda t: asked.append("".join(t)) or lengths(t))
+    text = separator.join(f"{word}漢字かな。" for word in prose(1, 5_000))
+    counted = TokenCounter(tokenizer).count(pa.array([text]), 4096, 512)
+    assert counted.to_pylist() == [library_count(path)(text)]
+    assert max(len(own.encode()) for own in asked) <= 4096
+
+
+def test_no_boundary_follows_any_kind_of_white_space():
+    spaces = [*(c for c in map(chr, range(0x10000)) if c.isspace()), "\u180e", "▁"]
+    for space in spaces:
+        for after in " \n":
+            assert not token_counts.safe_boundaries(f"{space}{after}x".encode(), True).any()
+
+
+def test_an_added_token_with_a_line_break_is_not_cut(tmp_path):
+    tokenizer, path = Tokenizer.from_file(vocabulary_path(FILES[0])), str(tmp_path / "added.json")
+    tokenizer.add_tokens(["end\nstart"])
+    tokenizer.save(path)
+    counted = TokenCounter(tokenizer_of(path)).count(pa.array(["end\nstart"]), 100, 2)
+    assert counted.to_pylist() == [1]
+
+
 def test_the_memo_tells_apart_words_that_start_alike():
     path = vocabulary_path(FILES[0])
     counter, count = TokenCounter(tokenizer_of(path)), library_count(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from functools import partial
 from pathlib import PurePath
@@ -32,7 +33,7 @@ BATCH_BYTES = 2 * 1024**2
 SEGMENT_BYTES = 64 * 1024
 MEMO_WORDS = 2**21
 
-_SPACE = ord(" ")
+_SPACE, _TAB, _CARRIAGE_RETURN = b" \t\r"
 _PIECES_PER_CALL = 4096
 # How sentencepiece spells a space.
 _WORD_MARK = "▁"
@@ -93,6 +94,7 @@ class JsonTokenizer:
             and all(step in _LOCAL_NORMALIZERS for step in normalizers)
             and not any(token.rstrip or " " in token.content for token in added)
         )
+        self.splits_lines = not any(re.search(r"[\t-\r]", token.content) for token in added)
 
     def lengths(self, pieces: Sequence[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
@@ -103,7 +105,9 @@ class JsonTokenizer:
 
 
 class PieceTokenizer:
-    """A tokenizer of the sentencepiece library."""
+    """A tokenizer of the sentencepiece library. Only a space starts a new word for it."""
+
+    splits_lines = False
 
     def __init__(self, definition: bytes):
         self._processor = processor = SentencePieceProcessor(model_proto=definition)
@@ -137,7 +141,8 @@ class TokenCounter:
 
     def count(self, texts: pa.Array, batch_bytes: int, segment_bytes: int) -> pa.Array:
         can_split = self._tokenizer.has_safe_boundaries
-        split = [segments(text, segment_bytes) if can_split else [text] for text in as_bytes(texts)]
+        cut = partial(segments, size=segment_bytes, at_lines=self._tokenizer.splits_lines)
+        split = [cut(text) if can_split else [text] for text in as_bytes(texts)]
         parts = [segment for own in split for segment in own]
         firsts = offsets_of(list(map(len, split)))
         starts_text = np.isin(np.arange(len(parts)), firsts)
@@ -151,7 +156,7 @@ class TokenCounter:
 
     def _word_by_word(self, parts: list[bytes], starts_text: np.ndarray) -> np.ndarray:
         data, part_starts = b"".join(parts), offsets_of(list(map(len, parts)))
-        is_cut = safe_boundaries(data)
+        is_cut = safe_boundaries(data, self._tokenizer.splits_lines)
         # What follows the last byte of a part belongs to another, so it proves nothing.
         is_cut[part_starts - 1], is_cut[part_starts] = False, True
         cuts = np.flatnonzero(is_cut)
@@ -177,22 +182,30 @@ class TokenCounter:
         return lengths.astype(np.int64)
 
 
-def safe_boundaries(data: bytes) -> np.ndarray:
-    """Marks each space that follows a surely visible character and is not the last byte."""
+def safe_boundaries(data: bytes, at_lines: bool = False) -> np.ndarray:
+    """Marks each space that follows a surely visible character and is not the last byte.
+
+    ``at_lines`` counts line breaks and tabs as spaces. Tables, and scripts that are written without
+    spaces, have no other boundaries.
+    """
     codes = np.frombuffer(b"   " + data, np.uint8)
     third_last, second_last, last, here = codes[:-4], codes[1:-3], codes[2:-2], codes[3:-1]
-    # All white space beyond ASCII, and the word mark, starts with the byte C2, E1, E2 or E3.
-    may_be_space = (second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3)
+    # White space beyond ASCII, and the word mark, starts with C2, E1 or E2, or is E3 80 80.
+    may_be_space = (second_last == 0xC2) | (third_last == 0xE1) | (third_last == 0xE2)
+    may_be_space |= (third_last == 0xE3) & (last == 0x80)
+    is_space = here == _SPACE
+    if at_lines:
+        is_space |= (here >= _TAB) & (here <= _CARRIAGE_RETURN)
     is_safe = np.zeros(len(data) + 1, bool)
-    is_safe[: len(here)] = (here == _SPACE) & (last > _SPACE) & ~may_be_space
+    is_safe[: len(here)] = is_space & (last > _SPACE) & ~may_be_space
     return is_safe
 
 
-def segments(text: bytes, size: int) -> list[bytes]:
+def segments(text: bytes, size: int, at_lines: bool = False) -> list[bytes]:
     """The text cut at safe boundaries into parts of ``size`` bytes at most, where it has any."""
     parts, start, window = [], 0, size
     while len(text) - start > window:
-        cuts = np.flatnonzero(safe_boundaries(text[start : start + window + 2]))
+        cuts = np.flatnonzero(safe_boundaries(text[start : start + window + 2], at_lines))
         if len(cuts):
             parts.append(text[start : start + cuts[-1]])
             start, window = start + cuts[-1], size
