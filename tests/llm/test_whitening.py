@@ -7,7 +7,8 @@ from tests.llm.samples import CLASHING, by_id, with_clashes
 from tripleloom.frames import small_table
 from tripleloom.llm import jobs, whitening
 from tripleloom.llm.spectra import Spectrum, secular_roots
-from tripleloom.llm.whitening import fit_whitening, whiten
+from tripleloom.llm.whitening import Whitening, fit_whitening, whiten
+from tripleloom.storage.outputs import Outputs
 
 CHANCE = np.random.default_rng(1)
 CLOUDS = {
@@ -112,6 +113,29 @@ def test_the_report_fits_each_distinct_vector_once(spark):
     assert 0 < found["identity_error"].max() == found["identity_error"].min() < 1e-12
 
 
+def test_a_saved_fit_comes_back_bit_for_bit_even_without_components(spark, tmp_path):
+    folder = Outputs(spark, tmp_path).folder("whitening")
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(folder)
+    for vectors in (CLOUDS["steep"].tolist(), [[1.0, 2.0]], []):
+        fit = fit_whitening(vector_table(spark, vectors), components=3)
+        fit.save(folder)
+        for name, value in vars(Whitening.load(folder)).items():
+            np.testing.assert_array_equal(value, getattr(fit, name), strict=True)
+
+
+def test_later_embeddings_are_whitened_by_the_earlier_fit(spark, tmp_path):
+    cloud, out_dir = CLOUDS["even"], str(tmp_path / "out")
+    for name, rows in (("first", cloud[:100]), ("later", cloud[100:])):
+        table = vector_table(spark, rows.tolist(), "float")
+        table.write.parquet(str(tmp_path / name / "embeddings.parquet"))
+    jobs.whitened_embeddings(spark, str(tmp_path / "first"), 4, out_dir)
+    later = jobs.whitened_embeddings(spark, str(tmp_path / "later"), fitted_in=out_dir)
+    found = [row["whitened"] for _, row in sorted(by_id(later, "vec_id").items())]
+    stored = cloud.astype(np.float32).astype(float)
+    np.testing.assert_allclose(found, dense_whitening(stored[:100], stored[100:], 4)[0], atol=1e-9)
+
+
 def test_the_job_whitens_every_embedding(spark, corpus_dir):
     found = jobs.whitened_embeddings(spark, corpus_dir, components=4).toArrow()["whitened"]
     if whitened := found.drop_null().to_pylist():

@@ -28,7 +28,7 @@ from tripleloom.llm.token_counts import with_token_counts
 from tripleloom.llm.token_store import TokenStore
 from tripleloom.llm.toxicity import ToxicityModel, fit_toxicity
 from tripleloom.llm.url_rules import ALLOW, BLOCK, judge_urls
-from tripleloom.llm.whitening import fit_whitening, is_usable, usual_length, whiten
+from tripleloom.llm.whitening import Whitening, fit_whitening, is_usable, usual_length
 from tripleloom.sources.tables import read_table
 from tripleloom.sources.vocabularies import vocabulary_path
 from tripleloom.storage.outputs import Outputs
@@ -228,9 +228,25 @@ def top_inner_products(
     return nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
-    """Every embedding with its leading whitened components."""
-    return whiten(read_table(spark, data_dir, "embeddings"), components)
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    components: int = 16,
+    out_dir: str | None = None,
+    fitted_in: str = "",
+) -> DataFrame:
+    """Every embedding with its leading whitened components.
+
+    The fit is saved to ``out_dir``. Name such a folder as ``fitted_in`` to use its fit and its
+    components instead, which puts queries or later embeddings into the same space.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    if fitted_in:
+        fit = Whitening.load(Outputs(spark, fitted_in).folder("whitening"))
+    else:
+        fit = fit_whitening(vectors, components)
+        fit.save(Outputs(spark, out_dir).folder("whitening"))
+    return vectors.withColumn("whitened", fit.transform("embedding"))
 
 
 def whitening_report(vectors: DataFrame, components: int = 16) -> DataFrame:

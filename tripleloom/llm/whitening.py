@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripleloom.llm.batches import Batches, column_function, in_portions, list_array
 from tripleloom.llm.spectra import Spectrum
 from tripleloom.storage.scratch import snapshot
+from tripleloom.storage.versions import VersionedFolder
 
 # A spectrum of so many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4096
@@ -34,6 +35,7 @@ _SPARE_AXES = 8
 # An axis with a smaller share of the largest variance holds nothing but rounding.
 _LEAST_VARIANCE_SHARE = 1e-13
 _SPECTRUM_SCHEMA = "share long, count long, mean binary, values binary, axes binary"
+_FIT_SCHEMA = "component long, count long, variance double, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,31 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    def save(self, folder: VersionedFolder) -> None:
+        """Publish the fit as the folder's next version, so that later vectors get the same axes.
+
+        It is a Parquet table with a row per component. Row 0 has the mean and the total variance.
+        """
+        vectors = np.vstack([self.mean, self.axes.T])
+        rows = {
+            "component": np.arange(len(vectors)),
+            "count": np.full(len(vectors), self.count),
+            "variance": np.append(self.total_variance, self.variances),
+            "vector": list_array(vectors.ravel(), [len(self.mean)] * len(vectors)),
+        }
+        table = folder.spark.createDataFrame(pa.table(rows), _FIT_SCHEMA)
+        folder.replace(table.write.format("parquet"))
+
+    @classmethod
+    def load(cls, folder: VersionedFolder) -> Whitening:
+        """The fit that was last saved to a folder, bit for bit."""
+        rows = folder.read(_FIT_SCHEMA).toArrow().sort_by("component")
+        if not len(rows):
+            raise FileNotFoundError(f"No whitening was saved to {folder.location}.")
+        lists, variances = rows["vector"].combine_chunks(), rows["variance"].to_numpy()
+        vectors = _matrix(lists, len(lists[0]))
+        return cls(rows["count"][0].as_py(), vectors[0], vectors[1:].T, variances[1:], variances[0])
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
