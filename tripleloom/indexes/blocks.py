@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
+from tripleloom.sizing import sorted_rows
 from tripleloom.storage import files
 from tripleloom.storage.versions import VersionedFolder
 
@@ -42,8 +43,17 @@ class BlockTable:
     schema: str
     bits: int
 
-    def write(self, rows: DataFrame, key_hash: Column, order: Sequence[Column | str]) -> None:
-        """Store the rows. ``order`` sorts a block, and spreads that of a hot key over tasks."""
+    def write(
+        self,
+        rows: DataFrame,
+        key_hash: Column,
+        order: Sequence[Column | str],
+        size: int | None = None,
+    ) -> None:
+        """Store the rows. ``order`` sorts a block, and spreads that of a hot key over tasks.
+
+        ``size`` gives the bytes of rows that do not come from files.
+        """
         placed = rows.withColumn("block", prefix(key_hash, self.bits))
         placed = placed.withColumn("folder", F.shiftright("block", FOLDER_BITS))
         options = {
@@ -51,7 +61,7 @@ class BlockTable:
             "parquet.block.size": BYTES_PER_GROUP,
             "parquet.writer.version": "v2",
         }
-        writer = placed.orderBy("folder", "block", *order).write.format("parquet")
+        writer = sorted_rows(placed, ["folder", "block", *order], size).write.format("parquet")
         self.folder.replace(writer.partitionBy("folder").options(**options))
 
     def read(self) -> DataFrame:

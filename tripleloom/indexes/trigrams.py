@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripleloom.frames import small_table
@@ -26,12 +26,15 @@ ship_with_tasks(__name__)
 POSTINGS_SCHEMA = "gram bigint, texts int, text_ids array<bigint>"
 # Only the rarest grams of a literal are looked up. Further ones would cost more than they exclude.
 GRAMS_PER_ALTERNATIVE = 4
+# A sort gives its tasks equally many rows, so those of a frequent gram must not be much larger.
+IDS_PER_LIST = 256
 
 # From this code point on, a character is a gram by itself. The alphabets of Europe lie below it.
 _FIRST_SINGLE = 0x0900
 # An odd multiplier scatters grams over the first bits one to one: 2**64 over the golden ratio.
 _SCATTER = 0x9E3779B97F4A7C15
 _PORTION_BYTES = 2 * 1024**2
+_BYTES_PER_ID = 8
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,17 @@ class Proposal:
 
 @dataclass(frozen=True)
 class TrigramIndex:
-    """A row lists the texts of one gram within a portion of all texts, so no row is large."""
+    """A row lists a bounded number of the texts of one gram, so no row is large."""
 
     table: BlockTable
 
     def write(self, texts: DataFrame) -> None:
         """Index a table of ``text_id`` and ``text``. Different texts may share an id."""
         lists = texts.select("text_id", "text").mapInArrow(_posting_lists, POSTINGS_SCHEMA)
-        self.table.write(checkpointed(lists), F.col("gram"), ["gram", F.get("text_ids", 0)])
+        counted = Observation()
+        lists = checkpointed(lists.observe(counted, F.expr("count(*) AS lists")))
+        most_bytes = counted.get["lists"] * IDS_PER_LIST * _BYTES_PER_ID
+        self.table.write(lists, F.col("gram"), ["gram", F.get("text_ids", 0)], most_bytes)
 
     def propose(self, expressions: Sequence[str], most_texts: float) -> Proposal:
         """Candidates for the expressions that are sure to have ``most_texts`` at most."""
@@ -111,10 +117,13 @@ def _posting_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         numbered = pa.array(grams).dictionary_encode()
         pairs = np.sort(numbered.indices.to_numpy().astype(np.int64) << 32 | owners)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        sizes = np.bincount(pairs >> 32).astype(np.int32)
-        offsets = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+        sizes = np.bincount(pairs >> 32)
+        places = np.arange(len(pairs)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        starts = np.flatnonzero(places % IDS_PER_LIST == 0)
+        offsets = np.append(starts, len(pairs)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.array(ids)[pairs & 0xFFFFFFFF])
-        yield pa.record_batch({"gram": numbered.dictionary, "texts": sizes, "text_ids": lists})
+        listed = numbered.dictionary.take(pairs[starts] >> 32)
+        yield pa.record_batch({"gram": listed, "texts": np.diff(offsets), "text_ids": lists})
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[set[tuple[int, bytes]]]:
