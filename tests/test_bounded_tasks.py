@@ -66,3 +66,13 @@ def test_the_lists_of_frequent_grams_are_short_and_spread(spark, monkeypatch, tm
     assert work.most_bytes_in_a_task < work.shuffled_bytes / 10
     assert table.read().where("size(text_ids) > 256 OR size(text_ids) != texts").isEmpty()
     assert bag(index.propose(["example"], NODES).text_ids) == bag((n,) for n in range(NODES))
+
+
+def test_a_filtered_scan_of_blocks_reads_no_more_than_their_files(spark, graph, tmp_path):
+    folder = Outputs(spark, tmp_path).folder("blocks")
+    table = blocks.BlockTable(folder, "s string, p string, o string, o_kind tinyint", 10)
+    table.write(graph, F.xxhash64("o"), "ops")
+    with measured(spark) as work:
+        assert table.read().where("o_kind != 1 AND o IS NOT NULL").count() == TRIPLES + 300
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert work.input_bytes < 1.2 * stored

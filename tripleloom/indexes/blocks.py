@@ -80,10 +80,12 @@ class BlockTable:
         return self._scan(folders).drop("block")
 
     def _blocks(self, blocks: Collection[int]) -> DataFrame:
-        scan = self._scan({block >> FOLDER_BITS for block in blocks})
+        scan = self._scan({block >> FOLDER_BITS for block in blocks}, is_selective=True)
         return scan.where(is_among("block", blocks)).drop("block")
 
-    def _scan(self, folders: Collection[int] | None = None) -> DataFrame:
+    def _scan(
+        self, folders: Collection[int] | None = None, *, is_selective: bool = False
+    ) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, block bigint"
         paths = self.folder.current_paths()
         if folders is not None:
@@ -91,7 +93,13 @@ class BlockTable:
             paths = [path for path in named if files.exists(spark, path)]
         if not paths:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths).drop("folder")
+        # Seeking to a page index or a dictionary reads more bytes than so small a row group has.
+        # Only dictionaries repay that, and only where they rule out most groups.
+        options = {
+            "parquet.filter.columnindex.enabled": False,
+            "parquet.filter.dictionary.enabled": is_selective,
+        }
+        return spark.read.schema(schema).options(**options).parquet(*paths).drop("folder")
 
 
 def is_among(column: str, numbers: Collection[int]) -> Column:
