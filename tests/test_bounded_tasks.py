@@ -76,3 +76,15 @@ def test_a_filtered_scan_of_blocks_reads_no_more_than_their_files(spark, graph,
         assert table.read().where("o_kind != 1 AND o IS NOT NULL").count() == TRIPLES + 300
     stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
     assert work.input_bytes < 1.2 * stored
+
+
+def test_many_cycles_in_one_large_part_shuffle_their_edges_few_times(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "EDGES_PER_TASK", 2000)
+    within = (f"id - id % 10 + (id + {step}) % 10" for step in (1, 3, 4))
+    numbers = spark.range(4000).selectExpr("id", f"explode(array({', '.join(within)}, id DIV 3)) n")
+    edges = numbers.selectExpr("sha2(string(id), 256)", "sha2(string(n), 256)")
+    with measured(spark) as work:
+        found = cycles.cycle_groups(edges).collect()
+    assert len(found) == 4000 and {row.group_size for row in found} == {10}
+    assert len({row.cycle_group for row in found}) == 400
+    assert work.shuffled_bytes < 8 * 16_000 * 128

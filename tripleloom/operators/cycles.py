@@ -3,7 +3,8 @@
 A round has four steps, each of which works on what the one before has left.
 
 1. Edges that nothing leads to, or that lead nowhere, are trimmed away.
-2. Each unconnected part of bounded size is finished by one task.
+2. Each unconnected part of bounded size is finished by one task. In a large graph, parts are only
+   looked for once step 4 has made them.
 3. Nodes with few links are *bypassed*: their predecessors link to their successors instead. Every
    pass takes a fixed share of such nodes, so deep and narrow parts shrink geometrically. At the end
    they rejoin, in reverse order, the group that both a predecessor and a successor are in.
@@ -11,6 +12,8 @@ A round has four steps, each of which works on what the one before has left.
    and of the first that it reaches (after Orzan, "On Distributed Verification and Verified
    Distribution", 2004). Nodes with one colour twice are that pivot's group. No cycle changes its
    colours, so a large part falls into many at once.
+
+The nodes of a large graph are numbered first, so that no pass shuffles their names.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ MAX_BYPASSES = 12
 _WORTH_TRIMMING = 0.7
 # Bypassing stops once a pass would replace less than this share of the edges.
 _WORTH_BYPASSING = 0.05
+# It also stops once a pass leaves this share of the edges: the graph is then not deep and narrow.
+_STILL_NARROW = 0.85
 _EDGE = ("source", "target")
 
 
@@ -46,9 +51,15 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 
     A node whose only cycle is a self-loop is a group of one.
     """
-    given = snapshot(edges.toDF(*_EDGE).distinct())
-    in_groups = _members(given.part(given.frame.where("source != target"), given.rows))
-    loops = given.frame.where("source = target").toDF("node", "label")
+    # An array gives both ends one type, so that a node hashes alike at either.
+    ends = edges.toDF(*_EDGE).select(F.array(*_EDGE).alias("ends"))
+    given = snapshot(ends.selectExpr("ends[0] AS source", "ends[1] AS target"))
+    steps = given.frame.where("source != target")
+    if given.rows > EDGES_PER_TASK:
+        in_groups = _members_by_number(steps)
+    else:
+        in_groups = _members(given.part(steps.distinct(), given.rows))
+    loops = given.frame.where("source = target").distinct().toDF("node", "label")
     members = in_groups.union(equi_join(loops, in_groups.select("node"), ["node"], "left_anti"))
     groups = members.groupBy("label").agg(
         F.expr("min(node) AS cycle_group"), F.expr("count(*) AS group_size")
@@ -56,16 +67,36 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return equi_join(members, groups, ["label"]).drop("label")
 
 
+def _members_by_number(edges: DataFrame) -> DataFrame:
+    """What :func:`_members` gives, found with a number in place of each node."""
+    nodes = _inner_nodes(edges).sortWithinPartitions("node")
+    numbers = snapshot(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    for end in _EDGE:
+        edges = numbers.prefilter(edges, [end], ["node"])
+    for end in _EDGE:
+        edges = equi_join(edges, numbers.lookup_side().toDF(end, "number"), [end])
+        edges = edges.withColumn(end, F.col("number")).drop("number")
+    members = _members(snapshot(edges.distinct(), PASSES_BETWEEN_TABLES))
+    for column in members.columns:
+        members = equi_join(members, numbers.lookup_side().toDF("name", column), [column])
+        members = members.withColumn(column, F.col("name")).drop("name")
+    return snapshot(members).frame
+
+
 def _members(edges: Snapshot) -> DataFrame:
     """Each ``node`` in a group of two or more, with some one node of that group as ``label``."""
     found, bypassed = GrowingTable(edges.part(edges.frame.toDF("node", "label").limit(0), 0)), []
     for round_number in count(1):
-        edges = _without_small_parts(_trimmed(edges), found)
+        edges = _trimmed(edges)
+        if round_number > 1 or edges.rows <= EDGES_PER_TASK:
+            edges = _without_small_parts(edges, found)
         if not edges.rows:
             break
         while edges.rows > EDGES_PER_TASK and (step := _bypass(edges, len(bypassed) + 1)):
-            edges, surroundings = step
+            before, (edges, surroundings) = edges.rows, step
             bypassed.append(surroundings)
+            if edges.rows >= _STILL_NARROW * before:
+                break
         if edges.rows > EDGES_PER_TASK:
             edges = _split_by_colours(edges, found, round_number)
     for loop_pass, surroundings in enumerate(reversed(bypassed), 1):
@@ -73,13 +104,25 @@ def _members(edges: Snapshot) -> DataFrame:
     return found.whole().frame
 
 
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has edges both in and out."""
+    ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, incoming)")
+    sides = ends.groupBy("node").agg(F.expr("min(incoming) != max(incoming) AS on_both"))
+    return sides.where("on_both").select("node")
+
+
 def _trimmed(edges: Snapshot) -> Snapshot:
-    """Without edges that nothing leads to, or that lead nowhere."""
+    """Without most edges that nothing leads to, or that lead nowhere.
+
+    One that stays does no harm, so a prefilter is enough, and the edges need not be shuffled.
+    """
     for loop_pass in count(1):
-        kept = edges.frame
-        for end, opposite in (_EDGE, _EDGE[::-1]):
-            nodes = edges.frame.selectExpr(f"{opposite} AS {end}").distinct()
-            kept = equi_join(kept, edges.part(nodes, edges.rows).join_side(), [end], "left_semi")
+        kept, nodes = edges.frame, snapshot(_inner_nodes(edges.frame))
+        for end in _EDGE:
+            if nodes.can_prefilter():
+                kept = nodes.prefilter(kept, [end], ["node"])
+            else:
+                kept = equi_join(kept, nodes.lookup_side().toDF(end), [end], "left_semi")
         before, edges = edges.rows, snapshot(kept, loop_pass)
         if edges.rows >= _WORTH_TRIMMING * before or edges.rows <= EDGES_PER_TASK:
             return edges
@@ -137,8 +180,8 @@ def _split_by_colours(edges: Snapshot, found: GrowingTable, round_number: int) -
     """Add the groups of the winning pivots, and return the other edges that may be on a cycle."""
     colours = _colours(edges, round_number).groupBy("node")
     both = colours.agg(
-        F.expr("max(if(forwards, colour.pivot, NULL)) AS label"),
-        F.expr("max(if(forwards, NULL, colour.pivot)) AS goal"),
+        F.expr("max(if(forwards, pivot, NULL)) AS label"),
+        F.expr("max(if(forwards, NULL, pivot)) AS goal"),
     )
     followers = both.where("label = goal AND node != label")
     members = followers.selectExpr("explode(array(node, label)) AS node", "label")
@@ -154,30 +197,34 @@ def _colours(edges: Snapshot, round_number: int) -> DataFrame:
     """For each ``node``, the first pivot that reaches it going ``forwards``, and going backwards.
 
     Only changed colours are passed on. A node also hears from its present pivot, so that a better
-    colour crosses all that pivot's territory in a single pass.
+    colour crosses all that pivot's territory in a single pass. Once few change, neither the edges
+    nor the colours are shuffled. Nodes are 64-bit numbers here, so no two have the same rank.
     """
+    rank = f"xxhash64({round_number}, {{}})".format
+    own, giver = ["forwards", "node"], ["forwards", "giver"]
     steps = edges.frame.selectExpr(
         "stack(2, true, source, target, false, target, source) AS (forwards, giver, node)"
     )
     colours = steps.select("node").distinct().selectExpr(
-        "explode(array(true, false)) AS forwards",
-        "node",
-        f"struct(xxhash64(node, {round_number}) AS rank, node AS pivot) AS colour",
-        "true AS changed",
+        "explode(array(true, false)) AS forwards", "node", "node AS pivot", "true AS changed"
     )
     for loop_pass in count(1):
         stored = snapshot(colours, loop_pass, changed=F.count_if("changed"))
         if not stored.metrics["changed"]:
             return stored.frame
-        changed = stored.frame.where("changed").selectExpr("forwards", "node AS giver", "colour")
-        news = stored.part(changed, stored.metrics["changed"]).join_side()
-        listeners = steps.union(stored.frame.select("forwards", "colour.pivot", "node"))
-        offers = equi_join(listeners, news, ["forwards", "giver"])
-        rivals = offers.selectExpr("forwards", "node", "colour", "true AS changed").union(
-            stored.frame.withColumn("changed", F.lit(False))
+        changed = stored.frame.where("changed").drop("changed").toDF(*giver, "offer")
+        news = stored.part(changed, stored.metrics["changed"])
+        followers = stored.frame.where("pivot != node").select("forwards", "pivot", "node")
+        listeners = steps.union(followers)
+        if loop_pass > 1 and not news.is_small():
+            listeners = news.prefilter(listeners, giver, giver)
+        heard = equi_join(listeners, news.lookup_side(), giver)
+        best = F.expr(f"min_by(offer, {rank('offer')}) AS offer")
+        offers = snapshot(heard.where(f"{rank('offer')} < {rank('node')}").groupBy(*own).agg(best))
+        is_better = f"offer IS NOT NULL AND {rank('offer')} < {rank('pivot')}"
+        colours = equi_join(stored.frame, offers.lookup_side(), own, "left").selectExpr(
+            *own, f"if({is_better}, offer, pivot) AS pivot", f"{is_better} AS changed"
         )
-        best = F.expr("min(struct(colour, changed)) AS best")
-        colours = rivals.groupBy("forwards", "node").agg(best).select("forwards", "node", "best.*")
 
 
 def _groups_of_parts(edges: Rows) -> Rows:

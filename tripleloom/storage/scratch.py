@@ -26,6 +26,8 @@ Key = Column | str
 
 # A hash has 64 bits, so this many make a broadcast table of some 100 MB at most.
 MAX_BROADCAST_HASHES = 2_000_000
+# A hash table cannot spill, so a join builds one only from so many bytes for each partition.
+MAX_HASHED_BYTES = 256 * 1024**2
 # A checkpoint inherits its plan's size estimate, which every join multiplies. In a long loop that
 # number gets so many digits that planning stalls. A written table starts again from its true size.
 PASSES_BETWEEN_TABLES = 5
@@ -34,6 +36,8 @@ MAX_PARTS = 12
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
+# With more keys for each 64 bits, a bitmap would let over two fifths of all other keys pass.
+_KEYS_PER_WORD = 32
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -102,14 +106,34 @@ class Snapshot:
         """The rows, marked for broadcast only if they are small."""
         return F.broadcast(self.frame) if self.is_small() else self.frame
 
+    def lookup_side(self) -> DataFrame:
+        """Like :meth:`join_side`, for rows that each have a key of their own.
+
+        Those spread evenly, so tasks can hash them. The other side then streams past unsorted, and
+        a hot key in it takes no memory.
+        """
+        partitions = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if self.is_small() or self.size > partitions * MAX_HASHED_BYTES:
+            return self.join_side()
+        return self.frame.hint("shuffle_hash")
+
+    def can_prefilter(self) -> bool:
+        return self.rows <= MAX_BROADCAST_HASHES * _KEYS_PER_WORD
+
     def prefilter(self, large: DataFrame, key: Sequence[Key], own_key: Sequence[Key]) -> DataFrame:
         """Drop from a large table, as it is scanned, rows whose ``key`` is in none of these rows.
 
         It spares the exact join that must follow from shuffling the large table. Only hashes are
-        broadcast, and beyond ``MAX_BROADCAST_HASHES`` rows the table is returned whole.
+        broadcast, and beyond ``MAX_BROADCAST_HASHES`` rows a bitmap of as many words. Once that
+        would be too full to help, the table is returned whole.
         """
-        if self.rows > MAX_BROADCAST_HASHES:
+        if not self.can_prefilter():
             return large
+        if self.rows > MAX_BROADCAST_HASHES:
+            (word, bit), (own_word, own_bit) = _place_in_bitmap(key), _place_in_bitmap(own_key)
+            bitmap = self.frame.groupBy(own_word).agg(F.bit_or(own_bit)).toDF("_word", "_bits")
+            is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+            return large.join(F.broadcast(bitmap), is_set, "left_semi")
         wanted = F.broadcast(self.frame.select(F.xxhash64(*own_key).alias("_wanted")))
         return large.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
@@ -127,6 +151,13 @@ class Snapshot:
         )
 
 
+def _place_in_bitmap(key: Sequence[Key]) -> tuple[Column, Column]:
+    """The number of a key's word, and the mask of its bit in that word."""
+    key_hash = F.xxhash64(*key)
+    bit = F.call_function("shiftleft", F.expr("1L"), key_hash.bitwiseAND(63).cast("int"))
+    return F.shiftrightunsigned(key_hash, 6) % MAX_BROADCAST_HASHES, bit
+
+
 class GrowingTable:
     """What a loop has found so far, kept as the snapshots of its passes.
 
