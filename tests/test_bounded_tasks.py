@@ -88,3 +88,12 @@ def test_many_cycles_in_one_large_part_shuffle_their_edges_few_times(spark, monk
     assert len(found) == 4000 and {row.group_size for row in found} == {10}
     assert len({row.cycle_group for row in found}) == 400
     assert work.shuffled_bytes < 8 * 16_000 * 128
+
+
+def test_a_large_graph_is_sorted_in_bounded_shares(spark, graph, small_tasks, tmp_path):
+    with measured(spark) as work:
+        assert Outputs(spark, tmp_path).graph().replace(graph) == TRIPLES
+    assert work.most_rows_in_a_task < TRIPLES / 10 and work.shuffled_rows < 1.5 * TRIPLES
+    parts = sorted(newest_version(tmp_path / "graph").glob("part-*"))
+    rows = [(r["p"], r["s"], r["o"]) for part in parts for r in pq.read_table(part).to_pylist()]
+    assert rows == sorted(bag(graph.select("p", "s", "o")))

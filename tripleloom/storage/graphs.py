@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripleloom.frames import known_distinct, small_table
 from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from tripleloom.operators.routing import equi_join
+from tripleloom.sizing import sorted_rows
 from tripleloom.storage import files
 from tripleloom.storage.scratch import Snapshot, snapshot
 from tripleloom.storage.versions import MAX_ADDITIONS, VersionedFolder
@@ -61,8 +62,7 @@ class StoredGraph:
 
     def replace(self, triples: DataFrame, *, has_repeats: bool = True) -> int:
         """Store these triples in place of the present ones, and return their number."""
-        triples = triples.select(*TRIPLE_COLUMNS)
-        return _write_sorted(triples.distinct() if has_repeats else triples, self.folder.replace)
+        return _write_sorted(triples.select(*TRIPLE_COLUMNS), self.folder.replace, has_repeats)
 
     def replace_as(self, deed: str, triples: DataFrame) -> int:
         """Replace the graph by distinct triples, so that its folder ``has_done`` the deed."""
@@ -150,13 +150,15 @@ def _ranges_of(batch: Snapshot) -> Column:
     return p.between(bounds["min_p"], bounds["max_p"]) & s.between(bounds["min_s"], bounds["max_s"])
 
 
-def _in_order(triples: DataFrame) -> DataFrame:
+def _in_order(triples: DataFrame, has_repeats: bool = False) -> DataFrame:
     # The object is part of the order so that a subject with very many values spans files.
-    return triples.orderBy("p", "s", "o")
+    return sorted_rows(triples, ["p", "s", "o"], distinct=has_repeats)
 
 
-def _write_sorted(triples: DataFrame, publish: Callable[[DataFrameWriter], str]) -> int:
+def _write_sorted(
+    triples: DataFrame, publish: Callable[[DataFrameWriter], str], has_repeats: bool = False
+) -> int:
     observation = Observation()
-    counted = _in_order(triples).observe(observation, F.expr("count(*) AS triples"))
+    counted = _in_order(triples, has_repeats).observe(observation, F.expr("count(*) AS triples"))
     publish(counted.write.format("parquet"))
     return observation.get["triples"]
