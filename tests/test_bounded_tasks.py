@@ -97,3 +97,10 @@ def test_a_large_graph_is_sorted_in_bounded_shares(spark, graph, small_tasks, tm
     parts = sorted(newest_version(tmp_path / "graph").glob("part-*"))
     rows = [(r["p"], r["s"], r["o"]) for part in parts for r in pq.read_table(part).to_pylist()]
     assert rows == sorted(bag(graph.select("p", "s", "o")))
+
+
+def test_aliases_are_looked_up_without_sorting_a_hub(spark, graph, as_if_large):
+    same = graph_of(spark, [(EX.hub, "http://www.w3.org/2002/07/owl#sameAs", EX.centre)])
+    renamed = traversal.with_canonical_iris(graph.union(same))
+    assert "Sort" not in plan_of(renamed)
+    assert bag(renamed) == bag(graph.replace(EX.hub, EX.centre))

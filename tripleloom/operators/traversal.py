@@ -98,7 +98,7 @@ def with_canonical_iris(graph: DataFrame) -> DataFrame:
     may result.
     """
     names = least_reachable(identity_links(graph))
-    aliases = snapshot(names.where("node != canonical")).join_side()
+    aliases = snapshot(names.where("node != canonical")).lookup_side()
     renamed = graph.where(~_is_identity_link())
     # A literal keeps its own text as key, so that literals do not all meet in one task.
     for column, is_node in (("s", F.lit(True)), ("o", F.col("o_kind") == IRI)):
