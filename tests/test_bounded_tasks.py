@@ -104,3 +104,11 @@ def test_aliases_are_looked_up_without_sorting_a_hub(spark, graph, as_if_large):
     renamed = traversal.with_canonical_iris(graph.union(same))
     assert "Sort" not in plan_of(renamed)
     assert bag(renamed) == bag(graph.replace(EX.hub, EX.centre))
+
+
+def test_shapes_of_subjects_are_found_in_bounded_shares(spark, graph_dir, small_tasks):
+    with measured(spark) as work:
+        found = schema.suggest_missing_types(spark, graph_dir, classes=(EX.Thing,)).collect()
+    assert {row.predicted_class for row in found} == {EX.Thing}
+    assert [row.s for row in found if row.role == "untyped"] == [EX.hub]
+    assert work.most_rows_in_a_task < TRIPLES / 20

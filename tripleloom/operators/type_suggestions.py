@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripleloom.model import BLANK_PREFIX, IRI
 from tripleloom.operators.joins import with_scalars
 from tripleloom.operators.routing import equi_join
+from tripleloom.sizing import distinct_rows, shared_out, tasks_for
 from tripleloom.storage.scratch import Snapshot, checkpointed, snapshot
 from tripleloom.vocabulary import RDF
 
@@ -26,6 +27,8 @@ from tripleloom.vocabulary import RDF
 HELD_OUT_DIGITS = ("0", "1", "2")
 DEFAULT_MIN_EXAMPLES = 20
 _SMOOTHING = 0.05
+# A hub states one fact very many times. Its copies are thinned out in so many portions.
+_PORTIONS = 256
 
 
 def suggest_types(
@@ -83,21 +86,24 @@ def _facts(graph: DataFrame, classes: list[str]) -> DataFrame:
     """Facts about IRIs: an ``out`` or ``in`` predicate as its hash, or a ``type``."""
     is_type, is_link = F.col("p") == RDF.type, F.col("o_kind") == IRI
     place = F.array_position(F.lit(classes), F.col("o")).cast("int")
+    graph = graph.withColumn("portion", F.pmod(F.xxhash64("s", "o"), _PORTIONS))
     own = graph.where(~F.col("s").startswith(BLANK_PREFIX)).select(
         "s",
+        "portion",
         F.when(is_type, "type").otherwise("out").alias("kind"),
         F.expr("xxhash64('out', p) AS feature"),
         F.when(is_type & is_link & (place > 0), place - 1).alias("class_number"),
     )
     incoming = graph.where(is_link & ~is_type).selectExpr(
-        "o AS s", "'in' AS kind", "xxhash64('in', p) AS feature"
+        "o AS s", "portion", "'in' AS kind", "xxhash64('in', p) AS feature"
     )
     return own.unionByName(incoming, allowMissingColumns=True)
 
 
 def _subjects(facts: DataFrame) -> DataFrame:
     """One row per subject that has a role. A shape is the combined hash of a set of features."""
-    distinct = facts.distinct()
+    thinned = distinct_rows(facts) if tasks_for(facts) else facts
+    distinct = shared_out(thinned.drop("portion"), ["s"]).distinct()
     summary = distinct.groupBy("s").agg(
         F.expr("bool_or(kind = 'type') AS typed"),
         F.expr("bool_or(kind = 'out') AS described"),
