@@ -112,3 +112,12 @@ def test_shapes_of_subjects_are_found_in_bounded_shares(spark, graph_dir, small_
     assert {row.predicted_class for row in found} == {EX.Thing}
     assert [row.s for row in found if row.role == "untyped"] == [EX.hub]
     assert work.most_rows_in_a_task < TRIPLES / 20
+
+
+def test_a_block_without_a_counterpart_is_not_refined(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "MARKS_PER_TASK", 20)
+    monkeypatch.setattr(shapes, "_large_digests", lambda *_: pytest.fail("Refined a lone block"))
+    chain = [(f"_:n{n}", EX.next, f"_:n{n + 1}") for n in range(50)]
+    old = graph_of(spark, [*chain, ("_:a", EX.next, "_:b")])
+    found = difference.graph_difference(old, graph_of(spark, [("_:y", EX.next, "_:x")]))
+    assert bag(found) == bag(graph_of(spark, chain).selectExpr("'removed'", "*"))

@@ -40,18 +40,36 @@ def graph_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
     blocks = _with_blocks(both.where("subject IS NOT NULL OR object IS NOT NULL").distinct())
-    unpaired = _unpaired(shapes.digests(_marks(blocks)))
-    left_over = equi_join(blocks, unpaired, ["piece"], "left_semi")
+    lone = snapshot(_without_counterpart(blocks))
+    compared = equi_join(blocks, lone.join_side(), ["piece"], "left_anti")
+    unpaired = lone.union(snapshot(_unpaired(shapes.digests(_marks(compared)))))
+    left_over = equi_join(blocks, unpaired.join_side(), ["piece"], "left_semi")
     return changed.union(left_over.select(*changed.columns))
 
 
 def _with_blocks(triples: DataFrame) -> DataFrame:
     """Name each triple's block, as ``piece``, by its change and its least blank label."""
+    triples = checkpointed(triples)
     ends = F.expr("coalesce(subject, object) AS node"), F.expr("coalesce(object, subject)")
     pieces = least_reachable(triples.select(*ends)).toDF("node", "piece")
     return checkpointed(equi_join(triples.select("*", ends[0]), pieces, ["node"]).drop("node"))
 
 
+def _without_counterpart(blocks: DataFrame) -> DataFrame:
+    """The pieces that differ from all of the other side even if blank nodes are not told apart.
+
+    They equal no block, so their shapes, which take many passes for a large one, are not needed.
+    """
+    stated = "if(subject IS NULL, s, ''), p, if(object IS NULL, o, ''), o_kind, o_dt, o_lang"
+    outlines = checkpointed(
+        blocks.groupBy("piece", F.expr(f"change = '{ADDED}' AS is_added")).agg(
+            F.expr(f"xxhash64(count(*), sum(hash({stated}))) AS outline")
+        )
+    )
+    sides = outlines.groupBy("outline").agg(F.expr("min(is_added) = max(is_added) AS is_lone"))
+    return equi_join(outlines, sides.where("is_lone"), ["outline"], "left_semi").select("piece")
+
+
 def _marks(blocks: DataFrame) -> DataFrame:
     """The blocks as :mod:`.shapes` takes them. Each triple is seen from each of its blank ends."""
     stated = F.expr(

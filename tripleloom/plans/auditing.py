@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tripleloom.model import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from tripleloom.operators import difference, patching, quality
 from tripleloom.operators.shapes import bag_digest
 from tripleloom.plans.inputs import graph_at
+from tripleloom.session import side_by_side
 from tripleloom.sinks.results import write_json, write_table
 from tripleloom.sources.tables import read_table, table_location
 from tripleloom.storage import files
@@ -70,8 +72,8 @@ def apply_graph_difference(
     if changes:
         rows = _change_list(spark, changes)
     else:
-        stored.start_from(_version(spark, data_dir, old))
-        rows = graph_difference(spark, data_dir, old, new)
+        start = partial(stored.start_from, _version(spark, data_dir, old))
+        _, rows = side_by_side(spark, [start, partial(graph_difference, spark, data_dir, old, new)])
     listed = snapshot(rows, digest=bag_digest(F.to_json(F.struct("change", *TRIPLE_COLUMNS))))
     deed = f"{old} {new} {listed.metrics['digest']}"
     if listed.rows and not stored.folder.has_done(deed):
