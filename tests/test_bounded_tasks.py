@@ -121,3 +121,22 @@ def test_a_block_without_a_counterpart_is_not_refined(spark, monkeypatch):
     old = graph_of(spark, [*chain, ("_:a", EX.next, "_:b")])
     found = difference.graph_difference(old, graph_of(spark, [("_:y", EX.next, "_:x")]))
     assert bag(found) == bag(graph_of(spark, chain).selectExpr("'removed'", "*"))
+
+
+@pytest.fixture
+def long_file(spark, tmp_path) -> str:
+    """The lines of one long Turtle file, and of a short one that is invalid."""
+    lines = spark.range(0, NODES + 1, numPartitions=1).selectExpr(
+        "if(id = 0, 'bad.ttl', 'long.ttl') AS file_name",
+        "id AS line_no",
+        "if(id = 0, '<a> .', '<a> <b> <' || md5(string(id)) || '> .') AS line",
+    )
+    lines.write.parquet(location := str(tmp_path / "turtle_lines.parquet"))
+    return location
+
+
+def test_the_lines_of_a_long_file_are_read_in_bounded_shares(spark, long_file, small_tasks):
+    with measured(spark) as work:
+        lines = turtle.read_documents(spark, long_file).lines.toArrow()
+    assert lines["line_no"].to_pylist() == list(range(NODES + 1))
+    assert work.most_rows_in_a_task < NODES / 6
