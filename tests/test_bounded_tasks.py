@@ -140,3 +140,19 @@ def test_the_lines_of_a_long_file_are_read_in_bounded_shares(spark, long_file, s
         lines = turtle.read_documents(spark, long_file).lines.toArrow()
     assert lines["line_no"].to_pylist() == list(range(NODES + 1))
     assert work.most_rows_in_a_task < NODES / 6
+
+
+def test_routes_shuffle_only_the_links_that_lead_to_a_goal(spark, graph, as_if_large):
+    route = [(EX.a, EX.next, EX.b), (EX.b, EX.next, EX.c), (EX.c, EX.next, EX.d)]
+    start, goal = (spark.range(1).select(F.lit(node)) for node in (EX.a, EX.d))
+    with measured(spark) as work:
+        found = bag(connections.shortest_routes(graph.union(graph_of(spark, route)), start, goal))
+    assert found == bag((EX.a, n, *link, 3) for n, link in enumerate(route, 1))
+    assert work.shuffled_rows < 4 * TRIPLES
+
+
+def test_a_bitmap_filters_by_more_keys_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_HASHES", 200)
+    wanted = scratch.snapshot(spark.range(0, NODES, 20))
+    kept = bag(wanted.prefilter(spark.range(NODES), ["id"], ["id"]))
+    assert bag(wanted.frame) <= kept and kept.total() < NODES / 5 and max(kept.values()) == 1

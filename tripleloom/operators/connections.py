@@ -14,6 +14,7 @@ from tripleloom.frames import small_table
 from tripleloom.model import LITERAL
 from tripleloom.operators.paths import reachable
 from tripleloom.operators.routing import equi_join
+from tripleloom.sizing import distinct_rows
 from tripleloom.storage.scratch import snapshot
 
 
@@ -26,7 +27,7 @@ def distances_to(graph: DataFrame, goals: DataFrame) -> DataFrame:
     origin = small_table(graph.sparkSession, [("",)], "node string")
     first = goals.toDF("goal").dropna().selectExpr("'' AS source", "'>' || goal AS target")
     backwards = _links(graph).selectExpr("'>' || o AS source", "'>' || s AS target")
-    found = reachable(origin, first.union(backwards).distinct())
+    found = reachable(origin, distinct_rows(first.union(backwards)))
     return found.where("hops > 0").selectExpr("substr(target, 2) AS node", "hops - 1 AS hops")
 
 
@@ -38,9 +39,9 @@ def shortest_routes(graph: DataFrame, subjects: DataFrame, goals: DataFrame) ->
     null, is a goal or leads to none has no rows, and a repeated one counts once.
     """
     distances = snapshot(distances_to(graph, goals))
-    links = _links(graph)
+    links = distances.prefilter(_links(graph), ["o"], ["node"])
     for end, name in (("o", "after"), ("s", "before")):
-        links = equi_join(links, distances.join_side().toDF(end, name), [end])
+        links = equi_join(links, distances.lookup_side().toDF(end, name), [end])
     nearer = links.where("before = after + 1").groupBy("s", "before")
     least = nearer.agg(F.expr("min(struct(p, o)) AS link"))
     exits = snapshot(least.select("s", "link.*", "before"))

@@ -146,7 +146,7 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
     edges = snapshot(path.where("source != target").selectExpr(*_PAIR, "1L AS hops"))
     frontier = _starts(seeds).selectExpr("source", "source AS target", "0L AS hops", "true AS open")
     moves, shortcuts, steps, finishing_from = edges, _shortcuts(edges), 0, STEPS_BEFORE_FINISHING
-    found, is_narrow = None, False
+    found = measured = None
     for loop_pass in count(1):
         if steps >= finishing_from:
             offers, finishing_from = _finish_small_parts(frontier, edges.frame), math.inf
@@ -155,7 +155,7 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
                 frontier = _extend_in_place(frontier, moves.join_side())
             offers, steps = _improvements(frontier, found), steps + _STEPS_PER_SHORTCUT
         else:
-            extended = _extend_frontier(frontier, moves.frame, is_narrow)
+            extended = _extend_frontier(measured or snapshot(frontier), moves.frame)
             offers, steps = _improvements(extended, found), steps + 1
         new = snapshot(offers, loop_pass, open=F.count_if("open"))
         if found is None:
@@ -165,7 +165,7 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
         if not new.metrics["open"]:
             return (new.frame if loop_pass == 1 else _shortest(found.whole().frame)).drop("open")
         frontier = new.frame.where("open")
-        is_narrow = new.part(frontier, new.metrics["open"]).is_small()
+        measured = new.part(frontier, new.metrics["open"])
         if steps % _STEPS_PER_SHORTCUT == 0 and (longer := next(shortcuts, None)):
             moves = moves.union(longer)
 
@@ -187,10 +187,16 @@ def _improvements(offers: DataFrame, found: GrowingTable | None) -> DataFrame:
     return equi_join(offers, rivals, _PAIR, "left_anti", F.expr("known_hops <= hops"))
 
 
-def _extend_frontier(frontier: DataFrame, moves: DataFrame, is_narrow: bool) -> DataFrame:
-    """One step over many moves, in a join that can split those of a hub."""
-    offers = _chain(F.broadcast(frontier) if is_narrow else frontier, moves, "hops", "+")
-    closed = frontier.withColumn("open", F.lit(False))
+def _extend_frontier(frontier: Snapshot, moves: DataFrame) -> DataFrame:
+    """One step over many moves, in a join that can split those of a hub.
+
+    Moves that do not leave the frontier are dropped as they are read, and never shuffled.
+    """
+    hash_alike = frontier.frame.schema["target"].dataType == moves.schema["source"].dataType
+    if hash_alike and not frontier.is_small():
+        moves = frontier.prefilter(moves, ["source"], ["target"])
+    offers = _chain(frontier.join_side(), moves, "hops", "+")
+    closed = frontier.frame.withColumn("open", F.lit(False))
     return _shortest(closed.unionByName(offers.selectExpr("*", "true AS open")))
 
 
