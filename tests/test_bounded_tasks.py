@@ -156,3 +156,10 @@ def test_a_bitmap_filters_by_more_keys_than_can_be_broadcast(spark, monkeypatch)
     wanted = scratch.snapshot(spark.range(0, NODES, 20))
     kept = bag(wanted.prefilter(spark.range(NODES), ["id"], ["id"]))
     assert bag(wanted.frame) <= kept and kept.total() < NODES / 5 and max(kept.values()) == 1
+
+
+def test_leaving_out_an_invalid_file_shuffles_no_parsed_pieces(spark, long_file):
+    parsed = turtle.parse_documents(turtle.read_documents(spark, long_file), str(EX))
+    with measured(spark) as work:
+        assert len(bag(turtle.stated_triples(parsed, strict=False))) == NODES
+    assert work.shuffled_bytes < NODES
