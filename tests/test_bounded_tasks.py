@@ -163,3 +163,11 @@ def test_leaving_out_an_invalid_file_shuffles_no_parsed_pieces(spark, long_file)
     with measured(spark) as work:
         assert len(bag(turtle.stated_triples(parsed, strict=False))) == NODES
     assert work.shuffled_bytes < NODES
+
+
+def test_a_search_shuffles_only_the_links_that_leave_its_frontier(spark, as_if_large):
+    edges = spark.range(NODES).where("id % 4 < 3").selectExpr("id AS source", "id + 1 AS target")
+    with measured(spark) as work:
+        found = bag(paths.reachable(spark.range(0, 40, 4), edges))
+    assert found == bag((n, n + hops, hops) for n in range(0, 40, 4) for hops in range(4))
+    assert work.shuffled_rows < NODES / 10
