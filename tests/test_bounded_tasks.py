@@ -171,3 +171,16 @@ def test_a_search_shuffles_only_the_links_that_leave_its_frontier(spark, as_if_l
         found = bag(paths.reachable(spark.range(0, 40, 4), edges))
     assert found == bag((n, n + hops, hops) for n in range(0, 40, 4) for hops in range(4))
     assert work.shuffled_rows < NODES / 10
+
+
+@pytest.fixture
+def one_partition(configure, small_tasks):
+    """Left to the session, a single task would take all triples."""
+    configure({"spark.sql.shuffle.partitions": "1"})
+
+
+def test_triples_are_counted_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = bag(profiling.count_triples(spark, graph_dir))
+    assert found == {(None, TRIPLES): 1}
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES

@@ -15,6 +15,7 @@ from tripleloom.frames import may_repeat
 from tripleloom.functions import terms
 from tripleloom.model import OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k, top_k_per_group
+from tripleloom.sizing import distinct_rows
 from tripleloom.vocabulary import RDF
 
 DISTINCT_CAP = 1000
@@ -35,7 +36,7 @@ def _count_distinct(graph: DataFrame, by: Sequence[str], measure: str) -> DataFr
 
 
 def _distinct_triples(graph: DataFrame, by: Sequence[str]) -> DataFrame:
-    return graph.select(*by, *TRIPLE_COLUMNS).distinct() if may_repeat(graph) else graph
+    return distinct_rows(graph.select(*by, *TRIPLE_COLUMNS)) if may_repeat(graph) else graph
 
 
 def count_triples(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
