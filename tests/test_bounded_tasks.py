@@ -184,3 +184,10 @@ def test_triples_are_counted_in_shares(spark, graph_dir, one_partition):
         found = bag(profiling.count_triples(spark, graph_dir))
     assert found == {(None, TRIPLES): 1}
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_the_report_counts_predicates_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = schema.exploration_report(spark, graph_dir).collect()
+    assert [row.value for row in found if row.section == "top_predicates"] == [str(NODES)] * 3
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES
