@@ -191,3 +191,10 @@ def test_the_report_counts_predicates_in_shares(spark, graph_dir, one_partition)
         found = schema.exploration_report(spark, graph_dir).collect()
     assert [row.value for row in found if row.section == "top_predicates"] == [str(NODES)] * 3
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_top_predicates_are_counted_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = bag(profiling.top_predicates(spark, graph_dir).select("triples"))
+    assert found == {(NODES,): 3}
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES
