@@ -198,3 +198,10 @@ def test_top_predicates_are_counted_in_shares(spark, graph_dir, one_partition):
         found = bag(profiling.top_predicates(spark, graph_dir).select("triples"))
     assert found == {(NODES,): 3}
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_rarest_properties_are_counted_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = bag(profiling.rarest_properties(spark, graph_dir).select("triples"))
+    assert found == {(NODES,): 3}
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES
