@@ -205,3 +205,10 @@ def test_rarest_properties_are_counted_in_shares(spark, graph_dir, one_partition
         found = bag(profiling.rarest_properties(spark, graph_dir).select("triples"))
     assert found == {(NODES,): 3}
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_schema_uses_are_counted_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = bag(schema.schema_usage_gaps(spark, graph_dir).select("role", "uses"))
+    assert found == {("property", NODES): 3, ("class", NODES): 1}
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES
