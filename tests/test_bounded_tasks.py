@@ -212,3 +212,10 @@ def test_schema_uses_are_counted_in_shares(spark, graph_dir, one_partition):
         found = bag(schema.schema_usage_gaps(spark, graph_dir).select("role", "uses"))
     assert found == {("property", NODES): 3, ("class", NODES): 1}
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_the_size_of_a_graph_is_counted_in_shares(spark, graph_dir, one_partition):
+    with measured(spark) as work:
+        found = bag(profiling.graph_stats(spark, graph_dir))
+    assert found == {(TRIPLES, NODES + 1, 3, NODES + 1): 1}
+    assert work.most_rows_in_a_task < 0.9 * TRIPLES
