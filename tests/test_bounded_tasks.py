@@ -219,3 +219,9 @@ def test_the_size_of_a_graph_is_counted_in_shares(spark, graph_dir, one_partitio
         found = bag(profiling.graph_stats(spark, graph_dir))
     assert found == {(TRIPLES, NODES + 1, 3, NODES + 1): 1}
     assert work.most_rows_in_a_task < 0.9 * TRIPLES
+
+
+def test_ntriples_are_exported_in_bounded_shares(spark, graph_dir, one_partition, tmp_path):
+    lines = bag(exporting.export_graph_ntriples(spark, graph_dir, str(tmp_path)))
+    assert len(lines) == lines.total() == TRIPLES
+    assert max(text.count("\n") for text in written_files(tmp_path / "ntriples")) < TRIPLES / 10
