@@ -225,3 +225,9 @@ def test_ntriples_are_exported_in_bounded_shares(spark, graph_dir, one_partition
     lines = bag(exporting.export_graph_ntriples(spark, graph_dir, str(tmp_path)))
     assert len(lines) == lines.total() == TRIPLES
     assert max(text.count("\n") for text in written_files(tmp_path / "ntriples")) < TRIPLES / 10
+
+
+def test_repeated_triples_of_orphans_are_dropped_in_shares(spark, graph, small_tasks):
+    orphans = structure.orphans(graph)
+    (tasks,) = re.findall(r"hashpartitioning\(s#.*o_lang#\d+, (\d+)\)", plan_of(orphans))
+    assert int(tasks) > 16 and bag(orphans) == {(EX.hub,): NODES}

@@ -10,6 +10,7 @@ from tripleloom.operators.joins import join
 from tripleloom.operators.ordering import capped
 from tripleloom.operators.patterns import links
 from tripleloom.operators.routing import equi_join
+from tripleloom.sizing import distinct_rows
 from tripleloom.storage.scratch import checkpointed
 from tripleloom.vocabulary import RDF
 
@@ -18,7 +19,7 @@ _ROWS_PER_PORTION = 10_000
 
 def orphans(graph: DataFrame, limit: int | None = None, *, distinct: bool = False) -> DataFrame:
     """The subjects ``s`` that nothing links to, once per outgoing triple unless ``distinct``."""
-    stated = graph if distinct else graph.select(*TRIPLE_COLUMNS).distinct()
+    stated = graph if distinct else distinct_rows(graph.select(*TRIPLE_COLUMNS))
     mentions = stated.selectExpr("s", "false AS is_target").union(
         graph.where(F.col("o_kind") != LITERAL).selectExpr("o", "true")
     )
