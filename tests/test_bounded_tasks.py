@@ -231,3 +231,11 @@ def test_repeated_triples_of_orphans_are_dropped_in_shares(spark, graph, small_t
     orphans = structure.orphans(graph)
     (tasks,) = re.findall(r"hashpartitioning\(s#.*o_lang#\d+, (\d+)\)", plan_of(orphans))
     assert int(tasks) > 16 and bag(orphans) == {(EX.hub,): NODES}
+
+
+def test_graphs_are_compared_in_bounded_shares(spark, graph, small_tasks):
+    counted = graphs.occurrences({"whole": graph, "part": graph.where(graph.p == EX.lists)})
+    with measured(spark) as work:
+        found = bag(counted.select("whole", "part"))
+    assert found == {(1, 0): 2 * NODES - 200, (2, 0): 200, (1, 1): NODES - 100, (2, 2): 100}
+    assert work.most_rows_in_a_task < TRIPLES / 20
