@@ -16,11 +16,12 @@ from tripleloom.operators import (
     difference,
     graphs,
     paths,
+    reports,
     shapes,
     structure,
     traversal,
 )
-from tripleloom.plans import exporting, profiling, schema
+from tripleloom.plans import exporting, loading, profiling, schema
 from tripleloom.sources import turtle
 from tripleloom.storage import scratch
 from tripleloom.storage.outputs import Outputs
@@ -239,3 +240,21 @@ def test_graphs_are_compared_in_bounded_shares(spark, graph, small_tasks):
         found = bag(counted.select("whole", "part"))
     assert found == {(1, 0): 2 * NODES - 200, (2, 0): 200, (1, 1): NODES - 100, (2, 2): 100}
     assert work.most_rows_in_a_task < TRIPLES / 20
+
+
+def test_a_long_file_is_stored_in_shares(spark, long_file, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 64 * 1024)
+    outputs = Outputs(spark, tmp_path / "out")
+    with measured(spark) as work:
+        assert loading.load_turtle(long_file, outputs, strict=False) == NODES
+    assert work.most_rows_in_a_task < NODES / 6
+    assert len(bag(outputs.graph().read())) == NODES
+
+
+def test_drawing_a_hub_gathers_its_triples_in_no_task(spark, graph, as_if_large):
+    with measured(spark) as work:
+        (drawing,) = reports.neighbourhood_dot(graph, EX.hub).collect()
+    listed = sorted(node for (node,) in bag(graph.where(graph.s == EX.hub).select("o")))
+    assert drawing.edges == 50 and re.findall(r'-> "(.*?)"', drawing.dot) == listed[:50]
+    assert work.most_rows_in_a_task < NODES / 4

@@ -93,13 +93,15 @@ def neighbourhood_dot(
 
     ``subjects`` is one node, or a frame with the columns ``by`` and then one of nodes.
     """
+    keys, graph = [*by, "s"], graph.select(*by, *TRIPLE_COLUMNS)
     if isinstance(subjects, str):
-        graph = graph.where(F.col("s") == subjects)
-        subjects = small_table(graph.sparkSession, [(subjects,)], "s string")
-    keys = [*by, "s"]
-    asked = subjects.toDF(*keys).dropna().distinct()
-    outgoing = equi_join(graph.select(*by, *TRIPLE_COLUMNS), asked, keys, "left_semi").distinct()
-    first = top_k_per_group(outgoing, keys, ["p", *OBJECT_COLUMNS], max_edges)
+        # A join on the one subject could bring all its triples to one task.
+        asked = small_table(graph.sparkSession, [(subjects,)], "s string")
+        outgoing = graph.where(F.col("s") == subjects)
+    else:
+        asked = subjects.toDF(*keys).dropna().distinct()
+        outgoing = equi_join(graph, asked, keys, "left_semi")
+    first = top_k_per_group(outgoing.distinct(), keys, ["p", *OBJECT_COLUMNS], max_edges)
 
     source, label, target = (syntax.quoted(F.col(name)) for name in "spo")
     edge = F.concat(source, F.lit(" -> "), target, F.lit(" [label="), label, F.lit("];"))

@@ -24,7 +24,7 @@ from tripleloom.sources import feeds, ntriples, tables, turtle
 from tripleloom.sources.records import triples_from_records
 from tripleloom.storage import files
 from tripleloom.storage.outputs import Outputs
-from tripleloom.storage.scratch import cached
+from tripleloom.storage.scratch import cached, measured_size
 from tripleloom.vocabulary import RDF, RDFS, XSD
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,10 @@ def load_turtle(
     """
     documents = turtle.read_documents(outputs.spark, source)
     with cached(turtle.parse_documents(documents, base)) as parsed:
-        loaded = outputs.graph().replace(turtle.stated_triples(parsed, strict=strict))
+        triples = turtle.stated_triples(parsed, strict=strict)
+        # The pieces of large files are checkpointed, so no file is left to estimate a size from.
+        size = None if documents.lines is None else measured_size(triples)
+        loaded = outputs.graph().replace(triples, size=size)
         write_table(turtle.rejected_documents(parsed), outputs.quarantine("turtle"))
     log.info("Loaded %d triples from %s", loaded, source)
     return loaded

@@ -60,9 +60,15 @@ class StoredGraph:
         own = {path.rpartition("/")[2]: reader.parquet(path) for path in paths}
         return own if adopted is None else {"adopted": adopted.distinct()} | own
 
-    def replace(self, triples: DataFrame, *, has_repeats: bool = True) -> int:
-        """Store these triples in place of the present ones, and return their number."""
-        return _write_sorted(triples.select(*TRIPLE_COLUMNS), self.folder.replace, has_repeats)
+    def replace(
+        self, triples: DataFrame, *, has_repeats: bool = True, size: int | None = None
+    ) -> int:
+        """Store these triples in place of the present ones, and return their number.
+
+        ``size``, their bytes in memory if that is known, decides how many tasks sort them.
+        """
+        triples = triples.select(*TRIPLE_COLUMNS)
+        return _write_sorted(triples, self.folder.replace, has_repeats, size)
 
     def replace_as(self, deed: str, triples: DataFrame) -> int:
         """Replace the graph by distinct triples, so that its folder ``has_done`` the deed."""
@@ -104,7 +110,8 @@ class StoredGraph:
             candidates = candidates.distinct()
         unseen = snapshot(equi_join(batch.frame, candidates, TRIPLE_COLUMNS, "left_anti"))
         if unseen.rows:
-            _write_sorted(unseen.frame.withColumn("is_new", F.lit(True)), self.folder.append)
+            added = unseen.frame.withColumn("is_new", F.lit(True))
+            _write_sorted(added, self.folder.append, size=unseen.size)
             self.folder.combine_additions(_STORED_SCHEMA, _in_order, MAX_ADDITIONS)
         return unseen.rows
 
@@ -150,15 +157,18 @@ def _ranges_of(batch: Snapshot) -> Column:
     return p.between(bounds["min_p"], bounds["max_p"]) & s.between(bounds["min_s"], bounds["max_s"])
 
 
-def _in_order(triples: DataFrame, has_repeats: bool = False) -> DataFrame:
+def _in_order(triples: DataFrame, has_repeats: bool = False, size: int | None = None) -> DataFrame:
     # The object is part of the order so that a subject with very many values spans files.
-    return sorted_rows(triples, ["p", "s", "o"], distinct=has_repeats)
+    return sorted_rows(triples, ["p", "s", "o"], size, distinct=has_repeats)
 
 
 def _write_sorted(
-    triples: DataFrame, publish: Callable[[DataFrameWriter], str], has_repeats: bool = False
+    triples: DataFrame,
+    publish: Callable[[DataFrameWriter], str],
+    has_repeats: bool = False,
+    size: int | None = None,
 ) -> int:
-    observation = Observation()
-    counted = _in_order(triples, has_repeats).observe(observation, F.expr("count(*) AS triples"))
+    observation, in_order = Observation(), _in_order(triples, has_repeats, size)
+    counted = in_order.observe(observation, F.expr("count(*) AS triples"))
     publish(counted.write.format("parquet"))
     return observation.get["triples"]

@@ -210,6 +210,11 @@ def snapshot(frame: DataFrame, loop_pass: int = 0, **metrics: Column) -> Snapsho
     return Snapshot(stored, *sizes, measured)
 
 
+def measured_size(frame: DataFrame) -> int:
+    """About how many bytes the rows take in memory. They are read once, and not stored."""
+    return frame.selectExpr(f"coalesce(sum({row_size(frame)}), 0)").first()[0]
+
+
 def row_size(frame: DataFrame) -> str:
     """SQL for about how many bytes a row takes."""
     return " + ".join(_size_of(f"`{column.name}`", column.dataType) for column in frame.schema)
