@@ -15,6 +15,7 @@ from tripleloom.operators import (
     cycles,
     difference,
     graphs,
+    path_expressions,
     paths,
     reports,
     shapes,
@@ -258,3 +259,29 @@ def test_drawing_a_hub_gathers_its_triples_in_no_task(spark, graph, as_if_large)
     listed = sorted(node for (node,) in bag(graph.where(graph.s == EX.hub).select("o")))
     assert drawing.edges == 50 and re.findall(r'-> "(.*?)"', drawing.dot) == listed[:50]
     assert work.most_rows_in_a_task < NODES / 4
+
+
+def test_a_link_is_shuffled_once_however_many_moves_use_it(spark, graph, as_if_large):
+    path = path_expressions.then(*[path_expressions.zero_or_one(EX.partner)] * 4)
+    node, partner = graph.where(graph.p == EX.partner).select("s", "o").first()
+    with measured(spark) as work:
+        found = bag(path_expressions.follow(graph, spark.range(1).select(F.lit(node)), path))
+    assert found == bag([(node, node), (node, partner)])
+    assert work.shuffled_rows < 1.1 * NODES
+
+
+def test_a_wide_search_shuffles_each_pair_few_times(spark, as_if_large):
+    starts, depth = 50_000, 8
+    chain = spark.range(depth - 1).selectExpr("id AS source", "id + 1 AS target")
+    seeds = spark.range(-starts, 0)
+    with measured(spark) as work:
+        found = paths.reachable(seeds, chain.union(seeds.selectExpr("id", "0L")))
+        by_hops = bag(found.groupBy("hops").count())
+    assert by_hops == bag((hops, starts) for hops in range(depth + 1))
+    assert work.shuffled_rows < 2.5 * starts * (depth + 1)
+
+
+def test_a_search_around_a_ring_gives_each_pair_once(spark, as_if_large):
+    ring = spark.range(3).selectExpr("id AS source", "(id + 1) % 3 AS target")
+    found = paths.reachable(spark.range(2), ring)
+    assert bag(found) == bag((n, (n + hops) % 3, hops) for n in range(2) for hops in range(3))

@@ -9,7 +9,8 @@ inner repetition is thus just a loop of the automaton, and no closure of it is e
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -177,14 +178,29 @@ def _any_of(options: Iterable[_Ends]) -> _Ends:
 def _product(graph: DataFrame, automaton: Automaton) -> DataFrame:
     """From one scan, an edge for each link and each move that it allows.
 
-    A state and a node are spelled together, with a space between.
+    A state and a node are spelled together, with a space between. Repeats are dropped before the
+    states are added, so a link is shuffled once, however many moves use it.
     """
-    edges, is_used = [], F.lit(False)
+    steps = list(dict.fromkeys(step for _, step, _ in automaton.moves))
+    between = defaultdict(list)
     for before, step, after in automaton.moves:
+        between[before, after].append(f"by{steps.index(step)}")
+    taken = (F.expr(f"bool_or(step = {number}) AS by{number}") for number in range(len(steps)))
+    pairs = _links_by_step(graph, steps).groupBy("source", "target").agg(*taken)
+    edges = []
+    for (before, after), ways in between.items():
+        edge = f"struct('{before} ' || source AS source, '{after} ' || target AS target)"
+        edges.append(F.when(F.expr(" OR ".join(ways)), F.expr(edge)))
+    return pairs.select(F.inline(F.array(*edges))).where("source IS NOT NULL")
+
+
+def _links_by_step(graph: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """The number of each ``step`` that a link allows, with the step's ``source`` and ``target``."""
+    ways, is_used = [], F.lit(False)
+    for number, step in enumerate(steps):
         source, target = "os" if step.is_backwards else "so"
-        edge = f"struct('{before} ' || {source} AS source, '{after} ' || {target} AS target)"
-        edges.append(F.when(step.allows(F.col("p")), F.expr(edge)))
+        way = f"struct({number} AS step, {source} AS source, {target} AS target)"
+        ways.append(F.when(step.allows(F.col("p")), F.expr(way)))
         is_used |= step.allows(F.col("p"))
-    listed = F.array(*edges).cast("array<struct<source:string,target:string>>")
     links = graph.where(is_used & (F.col("o_kind") != LITERAL))
-    return links.select(F.inline(listed)).where("source IS NOT NULL").distinct()
+    return links.select(F.inline(F.array(*ways))).where("source IS NOT NULL")

@@ -30,6 +30,8 @@ EDGES_PER_TASK = 500_000
 EDGE_VISITS_PER_TASK = 20_000_000
 # A pass of a closure may list this many routes, or so many for each pair that it starts from.
 ROUTES_PER_PASS, ROUTES_PER_PAIR = 50_000_000, 8
+# A frontier is wide if it has this many pairs, and one for so many of all that were found.
+WIDE_FRONTIER, FOUND_PER_OPEN_PAIR = 50_000, 20
 
 _STEPS_PER_SHORTCUT = 5
 _SHORTCUT_GROWTH = 4
@@ -142,12 +144,15 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
     the pairs that are new or got shorter. A search that goes deep gains ever longer shortcuts along
     chains, such as collections, so its passes grow with the logarithm of their length. One that
     goes deeper still is finished within a task, unless its part of the graph is too large for that.
+    Steps from a wide frontier do not count as depth: shortcuts would only find their many pairs
+    several times over.
     """
     edges = snapshot(path.where("source != target").selectExpr(*_PAIR, "1L AS hops"))
     frontier = _starts(seeds).selectExpr("source", "source AS target", "0L AS hops", "true AS open")
     moves, shortcuts, steps, finishing_from = edges, _shortcuts(edges), 0, STEPS_BEFORE_FINISHING
     found = measured = None
     for loop_pass in count(1):
+        earlier_steps = steps
         if steps >= finishing_from:
             offers, finishing_from = _finish_small_parts(frontier, edges.frame), math.inf
         elif moves.is_small():
@@ -155,18 +160,23 @@ def reachable(seeds: DataFrame, path: DataFrame) -> DataFrame:
                 frontier = _extend_in_place(frontier, moves.join_side())
             offers, steps = _improvements(frontier, found), steps + _STEPS_PER_SHORTCUT
         else:
-            extended = _extend_frontier(measured or snapshot(frontier), moves.frame)
-            offers, steps = _improvements(extended, found), steps + 1
+            measured = measured or snapshot(frontier)
+            offers = _extend_frontier(measured, moves.frame, found)
+            steps += 0 if _is_wide(measured, found) else 1
         new = snapshot(offers, loop_pass, open=F.count_if("open"))
         if found is None:
             found = GrowingTable(new)
         else:
             found.add(new)
         if not new.metrics["open"]:
-            return (new.frame if loop_pass == 1 else _shortest(found.whole().frame)).drop("open")
+            # Single steps reach every pair by its fewest hops first, so they store none twice.
+            by_single_steps = moves is edges and finishing_from < math.inf
+            pairs = found.whole().frame
+            return (pairs if by_single_steps else _shortest(pairs)).drop("open")
         frontier = new.frame.where("open")
         measured = new.part(frontier, new.metrics["open"])
-        if steps % _STEPS_PER_SHORTCUT == 0 and (longer := next(shortcuts, None)):
+        is_due = steps > earlier_steps and steps % _STEPS_PER_SHORTCUT == 0
+        if is_due and (longer := next(shortcuts, None)):
             moves = moves.union(longer)
 
 
@@ -174,6 +184,11 @@ def _starts(seeds: DataFrame) -> DataFrame:
     return seeds.toDF("source").dropna().distinct()
 
 
+def _is_wide(frontier: Snapshot, found: GrowingTable | None) -> bool:
+    known = found.whole() if found else frontier
+    return frontier.rows >= max(WIDE_FRONTIER, known.rows / FOUND_PER_OPEN_PAIR)
+
+
 def _improvements(offers: DataFrame, found: GrowingTable | None) -> DataFrame:
     """The offered pairs that are new or shorter. The pairs found so far are read, not shuffled."""
     if found is None:
@@ -187,17 +202,23 @@ def _improvements(offers: DataFrame, found: GrowingTable | None) -> DataFrame:
     return equi_join(offers, rivals, _PAIR, "left_anti", F.expr("known_hops <= hops"))
 
 
-def _extend_frontier(frontier: Snapshot, moves: DataFrame) -> DataFrame:
-    """One step over many moves, in a join that can split those of a hub.
+def _extend_frontier(frontier: Snapshot, moves: DataFrame, found: GrowingTable | None) -> DataFrame:
+    """The new or shorter pairs after a step over many moves, in a join that can split a hub's.
 
-    Moves that do not leave the frontier are dropped as they are read, and never shuffled.
+    Moves that do not leave the frontier are dropped as they are read, and never shuffled. So are
+    known pairs that are not offered again. One grouping then settles repeats and improvements.
     """
     hash_alike = frontier.frame.schema["target"].dataType == moves.schema["source"].dataType
     if hash_alike and not frontier.is_small():
         moves = frontier.prefilter(moves, ["source"], ["target"])
     offers = _chain(frontier.join_side(), moves, "hops", "+")
-    closed = frontier.frame.withColumn("open", F.lit(False))
-    return _shortest(closed.unionByName(offers.selectExpr("*", "true AS open")))
+    known = found.whole() if found else frontier
+    closed = known.frame.withColumn("open", F.lit(False))
+    if found and not known.is_small():
+        offered = snapshot(offers)
+        offers, closed = offered.frame, offered.prefilter(closed, _PAIR, _PAIR)
+    best = _shortest(closed.unionByName(offers.selectExpr("*", "true AS open")))
+    return best.where("open") if found else best
 
 
 def _extend_in_place(reached: DataFrame, moves: DataFrame) -> DataFrame:
