@@ -12,6 +12,7 @@ class Work:
     shuffled_rows: int = 0
     most_bytes_in_a_task: int = 0
     most_rows_in_a_task: int = 0
+    most_rows_held_by_a_scan: int = 0
 
 
 @contextmanager
@@ -34,6 +35,8 @@ def measured(spark):
         work.shuffled_bytes += stage.shuffleWriteBytes()
         work.shuffled_rows += stage.shuffleWriteRecords()
         if not stage.shuffleReadRecords():
+            held = stage.shuffleWriteRecords() if stage.peakExecutionMemory() else 0
+            work.most_rows_held_by_a_scan = max(work.most_rows_held_by_a_scan, held)
             continue
         tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
         for task in map(tasks.apply, range(tasks.size())):

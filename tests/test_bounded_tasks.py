@@ -285,3 +285,22 @@ def test_a_search_around_a_ring_gives_each_pair_once(spark, as_if_large):
     ring = spark.range(3).selectExpr("id AS source", "(id + 1) % 3 AS target")
     found = paths.reachable(spark.range(2), ring)
     assert bag(found) == bag((n, (n + hops) % 3, hops) for n in range(2) for hops in range(3))
+
+
+@pytest.fixture
+def very_many_tasks(monkeypatch, graph):
+    """The graph asks for more partitions than Spark streams rows to."""
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", sizing.estimated_size(graph) // 300)
+
+
+def test_no_scan_of_the_report_gathers_its_split(spark, graph_dir, very_many_tasks):
+    with measured(spark) as work:
+        found = schema.exploration_report(spark, graph_dir).collect()
+    assert [row.value for row in found if row.section == "top_predicates"] == [str(NODES)] * 3
+    assert work.most_rows_held_by_a_scan < 100
+
+
+def test_shares_stop_growing_where_a_split_is_smaller(graph, very_many_tasks, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(sizing.distinct_rows(graph)))
+    assert int(tasks) >= 300

@@ -13,10 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tripleloom.session import size_setting
+
 BYTES_PER_TASK = 64 * 1024**2
 
 # About how many bytes of rows in memory a byte of a file makes.
 _PARQUET_GROWTH, _TEXT_GROWTH = 20, 2
+# A grouping right after a shuffle holds its rows in a partial and in a final hash table.
+_TABLES_PER_GROUPING = 2
 
 
 def estimated_size(frame: DataFrame) -> int:
@@ -36,12 +40,28 @@ def tasks_for(frame: DataFrame, size: int | None = None) -> int | None:
     return tasks if tasks > frame.sparkSession.sparkContext.defaultParallelism else None
 
 
+def _grouping_tasks(frame: DataFrame, size: int | None = None) -> int | None:
+    """Like :func:`tasks_for`, but minding the tasks that write the shuffle too.
+
+    Up to some number of partitions, Spark streams rows into a shuffle. For more, each task first
+    gathers all rows of its split. So shares grow instead, until they would take more than that.
+    """
+    spark = frame.sparkSession
+    if not (tasks := tasks_for(frame, size)):
+        return None
+    settings = spark.sparkContext.getConf()
+    streamed = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    split = _PARQUET_GROWTH * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    hashed = _TABLES_PER_GROUPING * tasks * BYTES_PER_TASK
+    return min(tasks, streamed) if hashed < streamed * split else tasks
+
+
 def shared_out(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, placed so that a grouping on ``keys`` holds a bounded share in each task.
 
     Nothing is combined before the shuffle, so this is for keys that have few rows each.
     """
-    tasks = tasks_for(frame)
+    tasks = _grouping_tasks(frame)
     return frame.repartition(tasks, *(f"`{key}`" for key in keys)) if tasks else frame
 
 
