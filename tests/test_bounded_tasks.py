@@ -304,3 +304,10 @@ def test_shares_stop_growing_where_a_split_is_smaller(graph, very_many_tasks, co
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
     (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(sizing.distinct_rows(graph)))
     assert int(tasks) >= 300
+
+
+def test_no_scan_of_top_predicates_gathers_its_split(spark, graph_dir, very_many_tasks):
+    with measured(spark) as work:
+        found = bag(profiling.top_predicates(spark, graph_dir).select("triples"))
+    assert found == {(NODES,): 3}
+    assert work.most_rows_held_by_a_scan < 100
