@@ -311,3 +311,10 @@ def test_no_scan_of_top_predicates_gathers_its_split(spark, graph_dir, very_many
         found = bag(profiling.top_predicates(spark, graph_dir).select("triples"))
     assert found == {(NODES,): 3}
     assert work.most_rows_held_by_a_scan < 100
+
+
+def test_no_scan_of_rarest_properties_gathers_its_split(spark, graph_dir, very_many_tasks):
+    with measured(spark) as work:
+        found = bag(profiling.rarest_properties(spark, graph_dir).select("triples"))
+    assert found == {(NODES,): 3}
+    assert work.most_rows_held_by_a_scan < 100
