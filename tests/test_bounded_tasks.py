@@ -318,3 +318,11 @@ def test_no_scan_of_rarest_properties_gathers_its_split(spark, graph_dir, very_m
         found = bag(profiling.rarest_properties(spark, graph_dir).select("triples"))
     assert found == {(NODES,): 3}
     assert work.most_rows_held_by_a_scan < 100
+
+
+def test_uses_of_classes_are_counted_in_shares(spark, graph_dir, very_many_tasks, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    with measured(spark) as work:
+        found = bag(schema.schema_usage_gaps(spark, graph_dir).select("role", "uses"))
+    assert found == {("property", NODES): 3, ("class", NODES): 1}
+    assert work.most_rows_held_by_a_scan < 100 and work.most_rows_in_a_task < NODES / 10

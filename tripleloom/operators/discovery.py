@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleloom.frames import may_repeat
 from tripleloom.functions import terms
 from tripleloom.model import IRI
 from tripleloom.operators.labels import look_up_labels, with_labels
@@ -16,6 +17,7 @@ from tripleloom.operators.patterns import instances, links, match
 from tripleloom.operators.routing import equi_join
 from tripleloom.operators.solutions import texts
 from tripleloom.operators.statistics import predicate_frequencies
+from tripleloom.sizing import distinct_rows
 from tripleloom.storage.scratch import snapshot
 from tripleloom.vocabulary import OWL, RDF, RDFS
 
@@ -101,7 +103,8 @@ def schema_usage(graph: DataFrame) -> DataFrame:
     declared = _declarations(graph, roles).selectExpr(
         "type AS role", "entity AS element", "true AS declared", "0L AS uses"
     )
-    class_uses = links(graph, "?entity", RDF.type, "?element").selectExpr(
+    typings = links(graph, "?entity", RDF.type, "?element", has_repeats=False)
+    class_uses = (distinct_rows(typings) if may_repeat(graph) else typings).selectExpr(
         "'class' AS role", "element", "false AS declared", "1L AS uses"
     )
     property_uses = predicate_frequencies(graph).selectExpr(
