@@ -19,6 +19,7 @@ from tripleloom.operators import (
     paths,
     reports,
     shapes,
+    statistics,
     structure,
     traversal,
 )
@@ -326,3 +327,20 @@ def test_uses_of_classes_are_counted_in_shares(spark, graph_dir, very_many_tasks
         found = bag(schema.schema_usage_gaps(spark, graph_dir).select("role", "uses"))
     assert found == {("property", NODES): 3, ("class", NODES): 1}
     assert work.most_rows_held_by_a_scan < 100 and work.most_rows_in_a_task < NODES / 10
+
+
+def test_instances_are_counted_in_shares(spark, graph, one_partition):
+    with measured(spark) as work:
+        found = bag(statistics.class_frequencies(graph).select("class.text", "instances"))
+    assert found == {(EX.Thing, NODES): 1}
+    assert work.most_rows_held_by_a_scan < 100 and work.most_rows_in_a_task < NODES / 10
+
+
+def test_many_objects_and_a_frequent_one_are_counted_in_shares(spark, graph, one_partition):
+    folded = graph.withColumns({"s": F.substring("s", 20, 2), "p": F.substring("s", 22, 2)})
+    triples = bag(folded)
+    terms = [{row[part] for row in triples} for part in (0, 1, slice(2, None))]
+    with measured(spark) as work:
+        found = bag(statistics.graph_size(folded))
+    assert found == {(len(triples), *map(len, terms)): 1}
+    assert work.most_rows_in_a_task < NODES / 5

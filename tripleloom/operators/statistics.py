@@ -15,7 +15,7 @@ from tripleloom.frames import may_repeat
 from tripleloom.functions import terms
 from tripleloom.model import OBJECT_COLUMNS, TRIPLE_COLUMNS
 from tripleloom.operators.ordering import DEFAULT_LIMIT, top_k, top_k_per_group
-from tripleloom.sizing import distinct_rows
+from tripleloom.sizing import distinct_counts, distinct_rows
 from tripleloom.vocabulary import RDF
 
 DISTINCT_CAP = 1000
@@ -50,8 +50,10 @@ def graph_size(graph: DataFrame, by: Sequence[str] = (), *, has_repeats: bool =
     Subjects and predicates are counted from scans of their one column, which is much cheaper than
     the fourfold copy of every row that four distinct counts in one aggregation would make.
     """
-    triples = _distinct_triples(graph, by) if has_repeats else graph
-    per_object = triples.groupBy(*by, *OBJECT_COLUMNS).count()
+    if has_repeats and may_repeat(graph):
+        per_object = distinct_counts(graph.select(*by, *TRIPLE_COLUMNS), [*by, *OBJECT_COLUMNS])
+    else:
+        per_object = graph.groupBy(*by, *OBJECT_COLUMNS).count()
     parts = [
         per_object.groupBy(*by).agg(
             F.expr("sum(count) AS triple_count"), F.expr("count(*) AS unique_objects")
@@ -67,8 +69,9 @@ def graph_size(graph: DataFrame, by: Sequence[str] = (), *, has_repeats: bool =
 
 def class_frequencies(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``class`` term with its number of ``instances``. Nothing is inferred from subclasses."""
-    typings = graph.where(F.col("p") == RDF.type).select(*by, "s", *OBJECT_COLUMNS).distinct()
-    counted = typings.groupBy(*by, *OBJECT_COLUMNS).agg(F.expr("count(*) AS instances"))
+    typings = graph.where(F.col("p") == RDF.type).select(*by, "s", *OBJECT_COLUMNS)
+    by_class = distinct_rows(typings).groupBy(*by, *OBJECT_COLUMNS)
+    counted = by_class.agg(F.expr("count(*) AS instances"))
     return counted.select(*by, terms.object_term().alias("class"), "instances")
 
 

@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripleloom.session import size_setting
 
@@ -70,6 +71,20 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
     return shared_out(frame, frame.columns).distinct()
 
 
+def distinct_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of distinct rows for each of very many ``keys``, some of them very frequent.
+
+    Each share counts its own rows first, so a frequent key leaves it as a single row.
+    """
+    # A share goes through two groupings, so it is made half as large.
+    if not (tasks := _grouping_tasks(frame, 2 * estimated_size(frame))):
+        return frame.distinct().groupBy(*keys).count()
+    share = F.pmod(F.xxhash64(*frame.columns), F.lit(tasks)).cast("int")
+    dealt = frame.withColumn("_share", share).repartitionById(tasks, "_share")
+    counts = dealt.distinct().groupBy("_share", *keys).count()
+    return shared_out(counts, keys).groupBy(*keys).agg(F.expr("sum(count) AS count"))
+
+
 def sorted_rows(
     frame: DataFrame,
     order: Sequence[Column | str],
